@@ -1,7 +1,7 @@
 """The scheduled refreshes: silver, gold, or one after the other."""
 
 import time
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -11,6 +11,7 @@ from ticklake.jobs.alerting import raise_alert
 from ticklake.jobs.stages import Report, Runner, Stage
 from ticklake.operators import alerts, ticks
 from ticklake.operators.rates import DEFAULT_RATE
+from ticklake.session import side_by_side
 from ticklake.sources.lake import Lake
 
 Reports = dict[str, Report]
@@ -26,13 +27,13 @@ SILVER_STAGES = {ticks.TRADES: TRADES_STAGE, ticks.QUOTES: QUOTES_STAGE}
 def refresh_silver(lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run) -> Reports:
     """Load the rates, then merge bronze trades and quotes into silver."""
     with lake.exclusive():
-        return _run(_silver_stages(lake, default_rate), runner)
+        return _run(lake, _silver_stages(lake, default_rate), runner)
 
 
 def refresh_gold(lake: Lake, runner: Runner = Stage.run) -> Reports:
-    """Rebuild the candles and then the daily metrics from all of silver."""
+    """Rebuild the candles and the daily metrics from all of silver."""
     with lake.exclusive():
-        return _run(_gold_stages(lake), runner)
+        return _run(lake, _gold_stages(lake), runner)
 
 
 def refresh_lake(
@@ -52,10 +53,10 @@ def refresh_lake(
     def attempt() -> Reports:
         if gate != "off":
             gates.check_bronze(lake, strict=gate == "strict")
-        reports = _run(_silver_stages(lake, default_rate), runner)
+        reports = _run(lake, _silver_stages(lake, default_rate), runner)
         if gate != "off":
             gates.check_silver(lake, strict=gate == "strict")
-        return reports | _run(_gold_stages(lake), runner)
+        return reports | _run(lake, _gold_stages(lake), runner)
 
     with lake.exclusive():
         while True:
@@ -73,11 +74,13 @@ def refresh_lake(
 def refresh_touched(lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run) -> Reports:
     """Merge silver and correct only the facts that the merge touches, instead of all history."""
     with lake.exclusive():
-        return _run(_silver_stages(lake, default_rate, before_write=partial(gold.follow, lake)), runner)
+        return _run(lake, _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake)), runner)
 
 
-def _run(stages: Iterable[Stage], runner: Runner) -> Reports:
-    return {stage.name: runner(stage) for stage in stages}
+def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
+    """The stages of one layer write different tables, so they run side by side."""
+    reports = side_by_side(lake.spark, [partial(runner, stage) for stage in stages])
+    return {stage.name: report for stage, report in zip(stages, reports, strict=True)}
 
 
 def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:

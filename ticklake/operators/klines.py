@@ -11,7 +11,8 @@ from ticklake.functions.json_text import parse_json
 from ticklake.functions.text import finite_number, whole_number
 from ticklake.operators import candles
 from ticklake.operators.rates import with_rate
-from ticklake.operators.rows import latest_per_key
+from ticklake.operators.rows import evaluate_once, latest_per_key
+from ticklake.session import parallelism
 
 # The most candles that the exchange returns for one request.
 PAGE_SIZE = 1_000
@@ -29,10 +30,16 @@ def _arrays() -> Column:
     return F.get(F.filter(body, lambda page: F.forall(page, lambda it: it.isNotNull())), 0)
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Pages are few and large, so the splits of their files would leave most cores idle."""
+    return pages.repartition(parallelism(pages.sparkSession), "page_id")
+
+
 def unusable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with the ``problem``: ``failed`` or ``unreadable``."""
     problem = F.when(_answered(), "unreadable").otherwise("failed")
-    return pages.where(_arrays().isNull()).withColumn("problem", problem).drop("body")
+    judged = evaluate_once(_spread(pages), "problem", F.when(_arrays().isNull(), problem))
+    return judged.where(F.isnotnull("problem")).drop("body")
 
 
 def decode(pages: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def decode(pages: DataFrame) -> DataFrame:
     """
     items = schemas.KLINE_ITEMS
     page_columns = ["kline_interval", "fetched_timestamp", "page_id"]
-    texts = pages.select(
+    texts = _spread(pages).select(
         F.upper("symbol").alias("symbol"), *page_columns, F.posexplode(_arrays()).alias("position", "items")
     ).selectExpr("*", *(f"get(items, {place}) AS {name}" for place, name in enumerate(items.names)))
     readers = {schemas.LONG: whole_number, schemas.DOUBLE: finite_number}

@@ -13,6 +13,8 @@ from ticklake.operators.rows import explode_range
 DAILY = ("partition_date",)
 HOURLY = ("partition_date", "partition_hour")
 
+_ORDER = ("quote_timestamp", "update_id")
+
 
 def market_metrics(quotes: DataFrame, period: Sequence[Column | str] = DAILY) -> DataFrame:
     """Spread and price statistics per symbol and period. Every row has the same weight."""
@@ -27,28 +29,18 @@ def market_metrics(quotes: DataFrame, period: Sequence[Column | str] = DAILY) ->
     )
 
 
-def last_per_instant(quotes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of the quote that each symbol's millisecond ends with.
-
-    The others never stand for any time. Dropping them first also collapses copies and bursts.
-    """
-    return quotes.groupBy("symbol", "quote_timestamp").agg(
-        *(F.max_by(name, "update_id").alias(name) for name in columns)
-    )
-
-
 def time_weighted_spread(quotes: DataFrame) -> DataFrame:
     """Each symbol's daily mean of tradable spreads, weighted by how long each one stood."""
-    counted = quotes.withColumn("spread", F.when(book.is_tradable(), F.col("spread")))
+    counted = F.when(book.is_tradable(), F.col("spread")).alias("spread")
     chained = series.scan(
-        last_per_instant(counted, ["spread"]),
+        quotes.select("symbol", *_ORDER, counted),
         ["symbol"],
-        ["quote_timestamp"],
-        sample_from=quotes,
+        _ORDER,
+        may_drop_copies=True,
         until=series.following("quote_timestamp"),
     )
     days = explode_range(
-        chained.where(F.isnotnull("spread")),
+        chained.where("spread IS NOT NULL AND until > quote_timestamp"),
         "day",
         epoch.period_number("quote_timestamp", epoch.DAY),
         epoch.period_number(F.col("until") - 1, epoch.DAY),
@@ -63,23 +55,24 @@ def time_weighted_spread(quotes: DataFrame) -> DataFrame:
 
 def crossed_episodes(quotes: DataFrame) -> DataFrame:
     """Each unbroken run of crossed quotes, and when an uncrossed quote ended it."""
-    order = ["quote_timestamp", "update_id"]
     crossed_by = F.when(book.is_crossed(), F.col("spread")).alias("crossed_by")
-    crossed = F.isnotnull("crossed_by")
+    crossed, position = F.isnotnull("crossed_by"), F.struct(*_ORDER)
     # The last uncrossed quote before it names a run, for its members and the quote that ends it.
     marked = series.scan(
-        quotes.select("symbol", *order, crossed_by).distinct(),
+        quotes.select("symbol", *_ORDER, crossed_by),
         ["symbol"],
-        order,
-        sample_from=quotes,
-        run=series.previous(F.when(~crossed, F.struct(*order))),
+        _ORDER,
+        may_drop_copies=True,
+        run=series.previous(F.when(~crossed, position)),
         after_crossed=series.previous(crossed),
     )
     runs = (
         marked.where(crossed | F.col("after_crossed"))
+        .drop("after_crossed")
+        .distinct()
         .groupBy("symbol", "run")
         .agg(
-            F.min(F.struct(*order)).alias("first"),
+            F.min(position).alias("first"),
             F.count("crossed_by").alias("quote_count"),
             F.min("crossed_by").alias("worst_spread"),
             F.max(F.when(~crossed, F.col("quote_timestamp"))).alias("end_timestamp"),

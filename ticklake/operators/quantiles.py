@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ticklake.operators import series
+from ticklake.session import checkpoint
 
 ALL = "ALL"
 
@@ -30,10 +31,9 @@ def exact_quantiles(
     occurrences = F.count("*") if weight is None else F.sum(weight)
     histogram = rows.groupBy(*keys, value).agg(occurrences.alias("_count"))
     ranked = series.scan(
-        histogram,
+        checkpoint(histogram),
         keys,
         [value],
-        sample_from=rows,
         _up_to=series.total("_count"),
         _onwards=series.remaining("_count"),
     ).withColumn("_size", F.expr("_up_to + _onwards - _count"))

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ticklake.functions import epoch
-from ticklake.operators.rows import evaluate_once, union_all
+from ticklake.operators.rows import union_all
 from ticklake.session import parallelism
 
-SLICES_PER_TASK = 8
-SAMPLES_PER_SLICE = 16
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 32
 MAX_SLICES = 2**14
 
-_KEY_HASH = "_key_hash"
+_POSITION = "_position"
 _SLICE = "_slice"
-_IS_OUTSIDE = "_is_outside"
 
 
 @dataclass(frozen=True)
@@ -39,6 +38,10 @@ class Measure:
     includes_own_row: bool = True
     looks_ahead: bool = False
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
     def summary(self, name: str, order: Sequence[str]) -> Column:
         """Aggregate: what a whole slice passes on to the others."""
         if self.aggregate is not None:
@@ -99,37 +102,40 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    sample_from: DataFrame | None = None,
+    may_drop_copies: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add ``measures`` along each key's rows in ``order``, for any spread of keys and positions.
 
     Slices are cut at the quantiles of a bounded sample, so a hot symbol, minute or millisecond
-    is split like everything else. The sample only balances the work; it never affects a result.
+    is split like everything else. The sample only balances the work; it never affects a measure.
     The cuts are constants in the plan, so a task that is run again sees the same slices.
 
-    ``order`` must not be null, and rows that tie in it share a slice, so collapse copies first.
-    If ``rows`` are such an aggregate, pass its input as ``sample_from`` to sample without it.
+    ``order`` must not be null and must tell a key's rows apart, except for exact copies. No cut
+    can divide those, so with ``may_drop_copies`` they are collapsed if they would crowd a slice.
+    ``rows`` are read several times: pass a stored table or a checkpoint.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    position = F.struct(_KEY_HASH, *order)
-    source = rows if sample_from is None else sample_from
-    positions = source.select(key_hash.alias(_KEY_HASH), *order)
-    wanted = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
-    depth = (wanted - 1).bit_length()
+    tasks = parallelism(rows.sparkSession)
+    depth = (min(SLICES_PER_TASK * tasks, MAX_SLICES) - 1).bit_length()
+    key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
+    position = F.expr(f"struct({key_hash} AS key_hash, {', '.join(order)})")
+    positions = rows.select(position.alias(_POSITION)).select(f"{_POSITION}.*")
     cuts = _cuts(positions, 2**depth)
+    if may_drop_copies and len(set(cuts)) < len(cuts):
+        rows = rows.distinct()
 
     # A binary search over the cuts: each step compares with one cut and yields one bit.
-    sliced = evaluate_once(rows, _KEY_HASH, key_hash).withColumn(_SLICE, F.lit(0))
+    sliced = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
     for level in reversed(range(depth if cuts else 0)):
         pivots = json.dumps([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]])
         pivot = F.get(F.from_json(F.lit(pivots), ArrayType(positions.schema)), _SLICE)
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + (position >= pivot).cast("int"))
+        step = F.expr(f"{_SLICE} * 2") + (F.col(_POSITION) >= pivot).cast("int")
+        sliced = sliced.withColumn(_SLICE, step)
 
     # A key lies in several slices only if a cut falls inside it; other keys need no summary.
-    split_hashes = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in cuts} | {0}))
-    split = F.expr(f"{_KEY_HASH} IN ({split_hashes})")
-    return _scan_slices(sliced, [_KEY_HASH, *keys], order, split, measures).drop(_KEY_HASH)
+    split_hashes = ", ".join(f"{value}L" for value in sorted({cut.key_hash for cut in cuts}))
+    is_split = F.expr(f"{key_hash} IN ({split_hashes})" if cuts else "false")
+    return _scan_slices(sliced.drop(_POSITION), keys, order, is_split, measures, tasks)
 
 
 def scan_periods(rows: DataFrame, keys: Sequence[str], time: str, **measures: Measure) -> DataFrame:
@@ -155,24 +161,26 @@ def _scan_slices(
     order: Sequence[str],
     is_split: Column,
     measures: dict[str, Measure],
+    tasks: int | None = None,
 ) -> DataFrame:
-    values = sliced.withColumns(
-        {name: F.col(m.value) if isinstance(m.value, str) else m.value for name, m in measures.items()}
-    )
+    """Slices of equal size are dealt to ``tasks`` in turn; others are left to Spark's hashing."""
+    values = sliced.withColumns({name: measure.column for name, measure in measures.items()})
     summaries = (
         values.where(is_split)
         .groupBy(_SLICE, *keys)
-        .agg(*(m.summary(name, order).alias(name) for name, m in measures.items()))
+        .agg(*(measure.summary(name, order).alias(name) for name, measure in measures.items()))
     )
     across = Window.partitionBy(*keys)
     outside = summaries.withColumns(
-        {name: m.running(name, across, [_SLICE], -1) for name, m in measures.items()}
-        | {_IS_OUTSIDE: F.lit(True)}
+        {name: measure.running(name, across, [_SLICE], -1) for name, measure in measures.items()}
     )
+    together = union_all([values, outside])
+    if tasks is not None:
+        together = together.repartitionById(tasks, _SLICE)
     within = Window.partitionBy(_SLICE, *keys)
     results = {
-        name: m.running(name, within, order, 0 if m.includes_own_row else -1)
-        for name, m in measures.items()
+        name: measure.running(name, within, order, 0 if measure.includes_own_row else -1)
+        for name, measure in measures.items()
     }
-    scanned = union_all([values, outside]).withColumns(results)
-    return scanned.where(F.isnull(_IS_OUTSIDE)).drop(_SLICE, _IS_OUTSIDE)
+    # The extra rows are those without a position.
+    return together.withColumns(results).where(F.isnotnull(order[0])).drop(_SLICE)

@@ -2,13 +2,22 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+Result = TypeVar("Result")
+
+_settings_lock = threading.Lock()
+_originals: dict[tuple[int, str], list[str | None]] = {}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -44,16 +53,36 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply Spark settings for the length of a block and put the caller's values back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Apply a Spark setting for the length of a block and put the caller's value back.
+
+    Blocks in several threads may overlap if they want the same value; the last to end restores.
+    """
+    key = (id(spark), name)
+    with _settings_lock:
+        originals = _originals.setdefault(key, [])
+        originals.append(spark.conf.get(name, None))
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _settings_lock:
+            original = originals.pop()
+            if original is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, original)
+            if not originals:
+                del _originals[key]
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that one's tasks fill the cores that another leaves idle.
+
+    Every step runs to its end before the first failure, if there is one, is raised.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in started]

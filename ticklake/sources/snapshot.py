@@ -1,11 +1,12 @@
 """A folder that holds tables of a lake side by side, each as ``NAME.parquet``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators.rates import newest_series
-from ticklake.session import checkpoint
+from ticklake.session import checkpoint, side_by_side
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import new_folder
 from ticklake.sources.table import Table
@@ -41,8 +42,8 @@ class Snapshot:
         """
         inputs = {name: f"{self.folder}/{name}.parquet" for name in reading}
         lake = Lake(self.spark, new_folder(self.spark, "lake").path, inputs)
-        for name in copying:
-            lake.table(name).append(self.table(name).read())
+        copies = [partial(lake.table(name).append, self.read(name)) for name in copying]
+        side_by_side(self.spark, copies)
         return lake
 
     def working_lake(self) -> Lake:

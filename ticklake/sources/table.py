@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.operators.rows import union_all
-from ticklake.session import session_settings
+from ticklake.session import session_setting
 from ticklake.sources import storage
 
 BATCH_BYTES = 256 * 2**30
 MAX_LISTED_PARTITIONS = 100_000
 
 # Opening a file costs more than a few rows do, so even a small write should use every core.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 # On local and mounted disks, skip the checksum file that Hadoop would put beside each file.
 _NO_CHECKSUM_FILES = {
@@ -26,7 +27,7 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-_PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+_PARTITIONS_AS_TEXT = ("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
 
 _IS_PLACEHOLDER = "_is_placeholder"
 
@@ -124,7 +125,7 @@ class Table:
         listing = schemas.struct(length=schemas.LONG, modificationTime=schemas.TIMESTAMP, **partitions)
         if not self.exists():
             return no_rows(self.spark, listing)
-        with session_settings(self.spark, _PARTITIONS_AS_TEXT):
+        with session_setting(self.spark, *_PARTITIONS_AS_TEXT):
             return _conform(self.spark.read.load(self.path, "binaryFile"), listing, optional=partitions)
 
     def verify_schema(self) -> None:
@@ -253,7 +254,8 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
-        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        spread = session_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES)
+        with spread if self.partition_by else nullcontext():
             writer.save(self.path, self.file_format, mode, list(self.partition_by))
 
     def _require_writable(self) -> None:

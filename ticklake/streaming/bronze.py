@@ -1,6 +1,7 @@
 """Landing the message log in bronze. Nothing is dropped for being late, and nothing lands twice."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ticklake.functions import epoch
 from ticklake.operators import records
 from ticklake.operators.monitoring import LOG_PARTITION, with_pending
+from ticklake.session import side_by_side
 from ticklake.sources import kafka
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
@@ -44,9 +46,9 @@ def ingest_bronze(
         routed.persist()
         try:
             destinations = routed.agg(F.collect_set("destination")).first()[0]
+            writes = [partial(_write, lake, routed, name, may_be_replay) for name in destinations]
             with lake.exclusive("bronze", wait=True):
-                for destination in destinations:
-                    _write(lake, routed, destination, may_be_replay)
+                side_by_side(lake.spark, writes)
             if after_write is not None:
                 after_write(batch_id)
             if destinations:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticklake.session import SHUFFLE_PARTITIONS, parallelism, session_settings
+from ticklake.session import SHUFFLE_PARTITIONS, parallelism, session_setting
 from ticklake.sources.lake import Lake
 
 
@@ -17,7 +17,7 @@ def run(lake: Lake, writers: Mapping[str, DataStreamWriter], every: str | None =
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     queries = []
     try:
-        with session_settings(lake.spark, {SHUFFLE_PARTITIONS: parallelism(lake.spark)}):
+        with session_setting(lake.spark, SHUFFLE_PARTITIONS, parallelism(lake.spark)):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint(name)))
         running = queries
