@@ -22,20 +22,21 @@ _MULTI_BYTE = "|".join(
 )
 
 
-def finite_number(column: str) -> Column:
-    """The double that a text column spells as a decimal numeral; null unless it is finite."""
-    number = f"try_cast({column} AS double)"
+def finite_number(text: str) -> Column:
+    """The double that the SQL expression ``text`` spells in decimal; null unless finite."""
+    number = f"try_cast({text} AS double)"
     return F.expr(
-        f"CASE WHEN {column} RLIKE r'{_NUMERAL}' AND abs({number}) < double('inf') "
+        f"CASE WHEN {text} RLIKE r'{_NUMERAL}' AND abs({number}) < double('inf') "
         f"THEN {number} END"
     )
 
 
-def whole_number(column: str) -> Column:
-    """The bigint that a text column spells, as in ``12`` or ``1.2e1``; null for a fraction."""
-    number = finite_number(column)
-    return F.coalesce(
-        F.col(column).try_cast("long"), F.when(number == F.rint(number), number.try_cast("long"))
+def whole_number(text: str) -> Column:
+    """The bigint that ``text`` spells, as in ``12`` or ``1.2e1``; null for a fraction."""
+    number = f"try_cast({text} AS double)"
+    return F.expr(
+        f"coalesce(try_cast({text} AS bigint), CASE WHEN {text} RLIKE r'{_NUMERAL}' "
+        f"AND {number} % 1 = 0 THEN try_cast({number} AS bigint) END)"
     )
 
 

@@ -15,4 +15,5 @@ def record_scores(lake: Lake, evaluation: Evaluation) -> None:
         one_row(lake.spark, schemas.MODEL_SCORES, metric=metric, value=value, **stamp)
         for metric, value in evaluation.scores.items()
     )
-    lake.model_scores.append(union_all(rows))
+    with lake.exclusive("model_scores", wait=True):
+        lake.model_scores.append(union_all(rows))

@@ -173,6 +173,8 @@ def _quarantine(lake: Lake, kind: TickKind, rejects: DataFrame, row_count: int,
 
     tasks = row_count // _REJECTS_PER_TASK or None
     missing = explode_range(rejects, "copy", held + 1, F.col("copies"), tasks)
+    if table.exists() and missing.isEmpty():
+        return
     stamp = {"rejection_timestamp": F.lit(epoch.now()), "source_table": F.lit(kind.bronze_table)}
     table.append(missing.withColumns(stamp))
 

@@ -41,7 +41,7 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
     if trained_on < _MIN_TRAINING_HOURS:
         forecasts = examples.where(is_test).withColumn("prediction", F.col("own_mean"))
     else:
-        model = LinearRegression(labelCol="log_range", solver="normal").fit(examples.where(~is_test))
+        model = LinearRegression(labelCol="log_range", solver="normal", regParam=1e-6).fit(examples.where(~is_test))
         forecasts = model.transform(examples.where(is_test))
 
     predictions = forecasts.selectExpr(

@@ -45,7 +45,7 @@ def offset_audit(bronze: DataFrame) -> DataFrame:
         *keys,
         "row_count",
         "bit_count(bits) AS offset_count",
-        "base + (length(bin(bits)) - length(rtrim('0', bin(bits)))) AS first_offset",
+        "base + (length(bin(bits)) - length(trim(TRAILING '0' FROM bin(bits)))) AS first_offset",
         "base + (length(bin(bits)) - 1) AS last_offset",
         "transform(regexp_extract_all(bin(bits), '(0+)1'), run -> length(run)) AS inner_gaps",
     )

@@ -1,7 +1,5 @@
 """The exchange's own historical candles ("klines"), decoded from landed answers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,15 +45,22 @@ def decode(pages: DataFrame) -> DataFrame:
 
     Items that are missing or not numbers become null, and surplus items are ignored.
     """
-    items = schemas.KLINE_ITEMS
-    page_columns = ["kline_interval", "fetched_timestamp", "page_id"]
-    texts = _spread(pages).select(
-        F.upper("symbol").alias("symbol"), *page_columns, F.posexplode(_arrays()).alias("position", "items")
-    ).selectExpr("*", *(f"get(items, {place}) AS {name}" for place, name in enumerate(items.names)))
+    open_time, *others = schemas.KLINE_ITEMS
+    listed = _spread(pages).select(
+        F.upper("symbol").alias("symbol"),
+        "kline_interval",
+        "fetched_timestamp",
+        "page_id",
+        F.posexplode(_arrays()).alias("position", "items"),
+    )
+    timed = evaluate_once(listed, open_time.name, whole_number("get(items, 0)"))
     readers = {schemas.LONG: whole_number, schemas.DOUBLE: finite_number}
-    typed = texts.drop("items").withColumns({it.name: readers[it.dataType](it.name) for it in items})
+    values = {
+        item.name: readers[item.dataType](f"get(items, {place})")
+        for place, item in enumerate(others, start=1)
+    }
     return latest_per_key(
-        typed.where(F.isnotnull("open_time")),
+        timed.where(F.isnotnull("open_time")).withColumns(values).drop("items"),
         ["open_time", "symbol", "kline_interval"],
         ["fetched_timestamp", "page_id", "position"],
     ).select(*schemas.KLINES.names)
@@ -63,7 +68,7 @@ def decode(pages: DataFrame) -> DataFrame:
 
 def select_range(
     klines: DataFrame,
-    symbols: Sequence[str] = (),
+    symbols: str = "",
     interval: str = "1m",
     start_time: int = 0,
     end_time: int = 0,
@@ -71,11 +76,11 @@ def select_range(
 ) -> DataFrame:
     """What a history request returns: each symbol's first ``limit`` klines within the bounds.
 
-    Bounds are inclusive, and 0 leaves one unset. No symbols means all of them.
+    Bounds are inclusive, and 0 leaves one unset. ``symbols`` is comma-separated; none means all.
     """
     wanted = F.col("kline_interval") == interval
     if symbols:
-        wanted &= F.col("symbol").isin([symbol.upper() for symbol in symbols])
+        wanted &= F.col("symbol").isin([name.strip() for name in symbols.upper().split(",")])
     if start_time:
         wanted &= F.col("open_time") >= start_time
     if end_time:

@@ -1,7 +1,5 @@
 """The exchange's own historical candles, and the gaps of ours that they fill."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.jobs import backfill, gold
@@ -27,7 +25,7 @@ def kline_unusable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def kline_range(
     spark: SparkSession,
     data_dir: str,
-    symbols: Sequence[str] = (),
+    symbols: str = "",
     interval: str = "1m",
     start_time: int = RANGE_START,
     end_time: int = 0,

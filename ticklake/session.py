@@ -13,12 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Defaults for sessions that the library starts. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression slows planning down severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 _settings_lock = threading.Lock()
 _originals: dict[tuple[int, str], list[str | None]] = {}
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the recommended settings. Master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 

@@ -13,6 +13,8 @@ from ticklake.operators.feed import STREAM_TOPICS
 TOPICS = tuple(STREAM_TOPICS.values())
 DEAD_LETTER_TOPIC = "market.dlq"
 
+_SERVERS = "kafka.bootstrap.servers"
+
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as log records."""
@@ -43,11 +45,16 @@ def dead_letter_records(dead_letters: DataFrame) -> DataFrame:
 
 def read_stream(spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, **options: object) -> DataFrame:
     """The topics from their earliest offsets, as a stream of log records."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = spark.readStream.format("kafka").option(_SERVERS, servers)
     settings = {"subscribe": ",".join(topics), "startingOffsets": "earliest"} | options
     return from_messages(reader.options(**settings).load())
 
 
 def stream_writer(records: DataFrame, servers: str) -> DataStreamWriter:
-    """Publish log records. A broker may get a record twice; silver drops such repeats."""
-    return to_messages(records).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    """Publish a stream of log records. A broker may get one twice; silver drops such repeats."""
+    return to_messages(records).writeStream.format("kafka").option(_SERVERS, servers)
+
+
+def publish(records: DataFrame, servers: str) -> None:
+    """Publish a batch of log records."""
+    to_messages(records).write.format("kafka").option(_SERVERS, servers).save()

@@ -88,8 +88,7 @@ class Lake:
         self.model_scores = table("ops/model_scores", schemas.MODEL_SCORES)
 
         for name, path in (inputs or {}).items():
-            own = self.table(name)
-            setattr(self, name, Table(spark, path, own.schema, own.partition_by, extras=own.extras, read_only=True))
+            setattr(self, name, self.table(name).as_input(path))
 
     def _table(self, folder: str, schema: StructType, partition_by: Sequence[str] = (), **layout) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, **layout)

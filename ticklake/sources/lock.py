@@ -35,7 +35,7 @@ def exclusive(spark: SparkSession, folder: str, wait: bool = False, lease_ms: in
             claim.remove()
             if not wait:
                 raise LakeBusyError(f"Another run holds {folder}.")
-            time.sleep(random.uniform(0.5, 2))
+            time.sleep(random.uniform(0.1, 1))
         with _renewed(spark, claim, lease_ms / epoch.SECOND / 6):
             yield
     finally:

@@ -1,4 +1,4 @@
-"""A folder that holds tables of a lake side by side, each as ``NAME.parquet``."""
+"""Read-only input for the named queries."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators.rates import newest_series
 from ticklake.session import checkpoint, side_by_side
+from ticklake.sources import storage
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import new_folder
 from ticklake.sources.table import Table
 
 
 class Snapshot:
-    """Read-only access to the folder. Jobs that write run on a new lake started from it."""
+    """A folder with tables side by side as ``NAME.parquet``, or the root of a lake.
+
+    It is never written. Jobs run on a new lake that is started from it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        if not storage.exists(spark, self.folder):
+            raise FileNotFoundError(f"There is no folder {self.folder}.")
 
     def table(self, name: str) -> Table:
-        return self.lake(reading=[name]).table(name)
+        nested, flat = Lake(self.spark, self.folder).table(name), f"{self.folder}/{name}.parquet"
+        return nested.as_input(flat if storage.exists(self.spark, flat) else nested.path)
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table. Asking a snapshot for a table that it lacks is a mistake."""
-        table = self.table(name)
-        return self.spark.read.schema(table.schema).parquet(table.path)
+        return self.table(name).read()
 
     def silver(self) -> tuple[DataFrame, DataFrame]:
         """The silver trades and quotes."""
@@ -40,9 +45,10 @@ class Snapshot:
 
         It reads the tables in ``reading`` where they are and gets its own copies of ``copying``.
         """
-        inputs = {name: f"{self.folder}/{name}.parquet" for name in reading}
+        inputs = {name: self.table(name).path for name in reading}
         lake = Lake(self.spark, new_folder(self.spark, "lake").path, inputs)
-        copies = [partial(lake.table(name).append, self.read(name)) for name in copying]
+        present = [name for name in copying if self.table(name).exists()]
+        copies = [partial(lake.table(name).append, self.read(name)) for name in present]
         side_by_side(self.spark, copies)
         return lake
 

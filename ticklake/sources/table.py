@@ -1,9 +1,9 @@
 """A partitioned folder of files with a declared schema, written only through Spark's writers."""
 
+import dataclasses
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def _conform(rows: DataFrame, schema: StructType, optional: Iterable[str]) -> Da
     )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """``schema`` is what users see; ``extras`` is bookkeeping that other writers may leave out."""
 
@@ -75,7 +75,7 @@ class Table:
     schema: StructType
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    extras: StructType = field(default_factory=StructType)
+    extras: StructType = dataclasses.field(default_factory=StructType)
     file_format: str = "parquet"
     read_only: bool = False
 
@@ -83,6 +83,10 @@ class Table:
     def stored_schema(self) -> StructType:
         return schemas.struct(self.schema, self.extras)
 
+    def as_input(self, path: str) -> "Table":
+        """A table of the same shape at ``path`` that may only be read."""
+        return dataclasses.replace(self, path=path, read_only=True)
+
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 

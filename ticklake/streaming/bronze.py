@@ -49,6 +49,8 @@ def ingest_bronze(
             writes = [partial(_write, lake, routed, name, may_be_replay) for name in destinations]
             with lake.exclusive("bronze", wait=True):
                 side_by_side(lake.spark, writes)
+            if kafka_servers is not None and records.DEAD_LETTER in destinations:
+                kafka.publish(kafka.dead_letter_records(records.dead_letters(routed)), kafka_servers)
             if after_write is not None:
                 after_write(batch_id)
             if destinations:
