@@ -118,7 +118,11 @@ def _silver_quotes(chance: random.Random) -> list[dict]:
     rows = []
     for symbol, update_id, instant in sorted(keys):
         bid = _price(chance)
-        bid, ask = chance.choice([(bid, bid + 0.25), (bid, bid + 2), (bid, bid - 1), (bid, bid)] * 3 + [(0.0, bid), (bid, 0.0)])
+        bid, ask = chance.choice(
+            [(bid, bid + 0.25), (bid, bid + 2), (bid, bid - 1), (bid, bid)] * 3 + [
+                (0.0, bid), (bid, 0.0)
+            ]
+        )
         size = chance.choice([2.0, 5.0, 0.0, -1.0])
         rows.append(quote(update_id, instant, bid, ask, symbol=symbol, best_bid_qty=size))
     chance.shuffle(rows)
@@ -133,8 +137,12 @@ def _frames(chance: random.Random) -> list[dict]:
         for text, instant in _payloads(chance, build)
     ]
     good = json.loads(trade_json())
-    envelopes = [{"result": None}, {"stream": "a@trade"}, {"stream": "a@trade", "data": trade_json()}]
-    envelopes += [{"stream": name, "data": good} for name in (None, 7, ["a@trade"], "a@bookTicker@trade")]
+    envelopes = [
+        {"result": None}, {"stream": "a@trade"}, {"stream": "a@trade", "data": trade_json()}
+    ]
+    envelopes += [
+        {"stream": name, "data": good} for name in (None, 7, ["a@trade"], "a@bookTicker@trade")
+    ]
     texts += [(json.dumps(envelope), START) for envelope in envelopes] + [("pong", START)]
     return [
         {"frame_id": number, "received_timestamp": START + instant % HOUR, "frame_text": text}
@@ -144,7 +152,10 @@ def _frames(chance: random.Random) -> list[dict]:
 
 def _log(chance: random.Random) -> list[dict]:
     payloads = _payloads(chance, trade_json)[:300]
-    payloads += [(value, START) for value in (None, b"", b"\xff{}", b'{"s": "\xe2\x82 \xef\xbf\xbd\xed\xa0\x80"}')]
+    payloads += [
+        (value, START)
+        for value in (None, b"", b"\xff{}", b'{"s": "\xe2\x82 \xef\xbf\xbd\xed\xa0\x80"}')
+    ]
     topics = ["market.trades"] * 6 + ["market.book_ticker", "market.status", "MARKET.TRADES"]
     return [
         log_record(
@@ -176,7 +187,9 @@ def _kline_pages(chance: random.Random) -> list[dict]:
         opened = START + chance.randrange(70) * MINUTE + chance.choice([0] * 9 + [1])
         items = [opened, *[str(_price(chance))] * 5, opened + 59_999, "1", chance.randrange(3)]
         items += [2.5, "3", "0", "surplus"]
-        items[chance.randrange(13)] = chance.choice([None, "n/a", 1.5, "7", 7.0, True, [1], "1e999"])
+        items[chance.randrange(13)] = chance.choice(
+            [None, "n/a", 1.5, "7", 7.0, True, [1], "1e999"]
+        )
         return items[: chance.choice([13, 12, 12, 12, 9, 6, 0])]
 
     bodies = [json.dumps([candle() for _ in range(25)]) for _ in range(12)]

@@ -56,11 +56,15 @@ def _payload(members: Mapping[str, object]) -> str:
 
 def trade_json(**changes: object) -> str:
     """A valid trade payload with ``changes``; ``ABSENT`` removes a member."""
-    return _payload({"s": "AAAUSDT", "t": 1, "p": "10.0", "q": "2.0", "T": NOON, "m": False} | changes)
+    return _payload(
+        {"s": "AAAUSDT", "t": 1, "p": "10.0", "q": "2.0", "T": NOON, "m": False} | changes
+    )
 
 
 def quote_json(**changes: object) -> str:
-    return _payload({"s": "AAAUSDT", "u": 1, "b": "9.0", "B": "3.0", "a": "11.0", "A": "4.0"} | changes)
+    return _payload(
+        {"s": "AAAUSDT", "u": 1, "b": "9.0", "B": "3.0", "a": "11.0", "A": "4.0"} | changes
+    )
 
 
 def bronze_row(raw_json: str, offset: int = 0, ingested: int = NOON, **changes: object) -> dict:
@@ -78,7 +82,9 @@ def log_record(value: bytes | str | None, offset: int = 0, **changes: object) ->
     } | changes
 
 
-def trade(trade_id: int, millis: int, price: float = 10.0, quantity: float = 1.0, **changes: object) -> dict:
+def trade(
+    trade_id: int, millis: int, price: float = 10.0, quantity: float = 1.0, **changes: object
+) -> dict:
     """A silver trade converted at 5.0."""
     date = filing(millis)["partition_date"]
     return (
@@ -90,7 +96,9 @@ def trade(trade_id: int, millis: int, price: float = 10.0, quantity: float = 1.0
     )
 
 
-def quote(update_id: int, millis: int, bid: float = 9.0, ask: float = 11.0, **changes: object) -> dict:
+def quote(
+    update_id: int, millis: int, bid: float = 9.0, ask: float = 11.0, **changes: object
+) -> dict:
     return (
         {"update_id": update_id, "symbol": "aaausdt", "quote_timestamp": millis}
         | {"best_bid_price": bid, "best_ask_price": ask, "spread": ask - bid}
@@ -100,11 +108,17 @@ def quote(update_id: int, millis: int, bid: float = 9.0, ask: float = 11.0, **ch
     )
 
 
-def fx_response(items: Mapping[str, object] | str | None, fetch_id: int = 1, **changes: object) -> dict:
+def fx_response(
+    items: Mapping[str, object] | str | None, fetch_id: int = 1, **changes: object
+) -> dict:
     """A rate response from ``{"dd/MM/yyyy": rate}``, or with a body given as text."""
     if isinstance(items, Mapping):
         items = json.dumps([{"data": date, "valor": rate} for date, rate in items.items()])
-    return {"fetch_id": fetch_id, "fetched_timestamp": NOON, "http_status": 200, "body": items} | changes
+    return (
+        {
+            "fetch_id": fetch_id, "fetched_timestamp": NOON, "http_status": 200, "body": items
+        } | changes
+    )
 
 
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:
@@ -125,7 +139,9 @@ def write_snapshot(folder: Path, **tables: Iterable[dict]) -> str:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The named columns as sorted tuples, or as plain values if there is just one."""
-    found = sorted((tuple(row) for row in rows.selectExpr(*columns or "*").collect()), key=_sort_key)
+    found = sorted(
+        (tuple(row) for row in rows.selectExpr(*columns or "*").collect()), key=_sort_key
+    )
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -148,7 +164,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert _types(found) == _types(wanted)
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, expected {wanted.num_rows}"
     columns = sorted(_types(found), key=lambda name: _types(found)[name] == "double")
-    for left, right in zip(_sorted_rows(found, columns), _sorted_rows(wanted, columns), strict=True):
+    for left, right in zip(
+        _sorted_rows(found, columns), _sorted_rows(wanted, columns), strict=True
+    ):
         assert all(map(_is_close, left, right)), f"{columns}\nfound    {left}\nexpected {right}"
 
 

@@ -8,7 +8,9 @@ from ticklake.plans.catalog import named_queries
 
 
 def test_a_job_builds_a_lake_that_queries_can_read(spark, lake, tmp_path):
-    inputs = write_snapshot(tmp_path, bronze_trades=[bronze_row(trade_json())], fx_responses=[fx_response(None)])
+    inputs = write_snapshot(
+        tmp_path, bronze_trades=[bronze_row(trade_json())], fx_responses=[fx_response(None)]
+    )
     cli.main(
         ["refresh", "--lake", lake.root, "--default-rate", "4", "--retries", "0"]
         + ["--rates", f"{inputs}/fx_responses.parquet"]
@@ -18,7 +20,9 @@ def test_a_job_builds_a_lake_that_queries_can_read(spark, lake, tmp_path):
     assert values(lake.run_ledger.read(), "outcome") == ["success"] * 4
 
     output = str(tmp_path / "result")
-    cli.main(["query", "candle_resample", "--data", lake.root, "--intervals", "4h", "--output", output])
+    cli.main(
+        ["query", "candle_resample", "--data", lake.root, "--intervals", "4h", "--output", output]
+    )
     assert values(spark.read.parquet(output), "candle_interval", "volume") == [("4h", 2.0)]
 
 
@@ -31,4 +35,6 @@ def test_help_can_be_shown(arguments, capsys):
 
 def test_every_setting_belongs_to_a_job_or_query():
     functions = [*cli.JOBS.values(), *named_queries().values()]
-    assert set(cli.SETTINGS) <= {name for it in functions for name in inspect.signature(it).parameters}
+    assert set(cli.SETTINGS) <= {
+        name for it in functions for name in inspect.signature(it).parameters
+    }

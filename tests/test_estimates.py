@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_rows
-from tests.support import NOON, assert_same_rows, data_dir, frame, quote, run_sql, trade, values, write_snapshot
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    data_dir,
+    frame,
+    quote,
+    run_sql,
+    trade,
+    values,
+    write_snapshot,
+)
 from ticklake import schemas
 from ticklake.functions.epoch import HOUR
 from ticklake.models.anomalies import score_hours
@@ -61,7 +71,9 @@ def test_spread_quantiles_are_within_their_rank_error(spark, folder):
                    FROM silver_book_ticker
                    WHERE best_bid_price > 0 AND best_ask_price >= best_bid_price"""
     groups = groups_with_overall(statement, folder, ["symbol", "partition_date"])
-    assert_quantiles(microstructure.spread_quantiles_approx(spark, folder), groups, [0.5, 0.9, 0.99])
+    assert_quantiles(
+        microstructure.spread_quantiles_approx(spark, folder), groups, [0.5, 0.9, 0.99]
+    )
 
 
 def test_distinct_payloads_are_within_five_percent(spark, folder):
@@ -91,7 +103,9 @@ def test_the_range_forecast_beats_its_baselines_without_seeing_the_future(market
 
     hours = values(evaluation.predictions, "unix_millis(hour_start)")
     turn = hours[len(hours) // 2]
-    wild = trades.withColumn("price", F.expr(f"if(trade_timestamp < {turn}, price, 1 + trade_id % 7)"))
+    wild = trades.withColumn(
+        "price", F.expr(f"if(trade_timestamp < {turn}, price, 1 + trade_id % 7)")
+    )
     before, after = (
         it.predictions.where(f"unix_millis(hour_start) <= {turn}").drop("actual_range")
         for it in (evaluation, forecast_ranges(wild))
@@ -111,16 +125,27 @@ def test_the_side_model_keeps_up_with_the_rule_without_seeing_test_labels(market
             FROM ({sql("quoted_trades")}) WHERE trade_date::DATE >= {first_test_day}""",
         data_dir("sf0.01"),
     )
-    assert_same_rows(evaluation.predictions.drop("maker_probability", "model_guess"), rule.drop("trade_date"))
+    assert_same_rows(
+        evaluation.predictions.drop("maker_probability", "model_guess"), rule.drop("trade_date")
+    )
 
     is_test = F.col("trade_date") >= min(rule["trade_date"].to_pylist())
-    flipped = infer_sides(trades.withColumn("is_buyer_maker", F.col("is_buyer_maker") != is_test), quotes)
-    assert_same_rows(flipped.predictions.drop("is_buyer_maker"), evaluation.predictions.drop("is_buyer_maker"))
+    flipped = infer_sides(
+        trades.withColumn("is_buyer_maker", F.col("is_buyer_maker") != is_test), quotes
+    )
+    assert_same_rows(
+        flipped.predictions.drop("is_buyer_maker"), evaluation.predictions.drop("is_buyer_maker")
+    )
 
 
 def test_the_side_model_learns_where_the_rule_is_wrong(spark):
-    rows = [trade(it, NOON + it * HOUR // 5, 9.0 + it % 2 * 2, is_buyer_maker=it % 2 == 1) for it in range(1200)]
-    trades, quotes = frame(spark, schemas.SILVER_TRADES, rows), frame(spark, schemas.SILVER_QUOTES, [quote(1, NOON)])
+    rows = [
+        trade(it, NOON + it * HOUR // 5, 9.0 + it % 2 * 2, is_buyer_maker=it % 2 == 1)
+        for it in range(1200)
+    ]
+    trades, quotes = frame(spark, schemas.SILVER_TRADES, rows), frame(
+        spark, schemas.SILVER_QUOTES, [quote(1, NOON)]
+    )
     assert infer_sides(trades, quotes).scores == {"model_accuracy": 1.0, "rule_accuracy": 0.0}
 
 
@@ -139,9 +164,15 @@ def test_regimes_are_converged_ordered_and_tighter_than_quartiles(market):
     assert spread_within(hours.regime) < spread_within(pd.qcut(hours.log_notional, 4, labels=False))
 
 
-@pytest.mark.parametrize(("prices", "regimes"), [([5.0, 5.0], [0, 0]), ([5.0, 5.0, 9.0], [0, 0, 1])])
+@pytest.mark.parametrize(
+    ("prices", "regimes"), [([5.0, 5.0], [0, 0]), ([5.0, 5.0, 9.0], [0, 0, 1])]
+)
 def test_equal_hours_share_a_regime(spark, prices, regimes):
-    rows = [trade(2 * n + late, NOON + n * HOUR, it if late else 5.0) for n, it in enumerate(prices) for late in (0, 1)]
+    rows = [
+        trade(2 * n + late, NOON + n * HOUR, it if late else 5.0)
+        for n, it in enumerate(prices)
+        for late in (0, 1)
+    ]
     found = find_regimes(frame(spark, schemas.SILVER_TRADES, rows))
     assert [regime for _, regime in values(found, "hour_start", "regime")] == regimes
 
@@ -155,7 +186,9 @@ def test_the_spread_fit_recovers_planted_coefficients(spark):
         half_spread = (7 + 2 * np.log(size * (1 + high)) + 30 * np.log(high)) / 2
         trades += [trade(2 * hour, start, 1.0, size), trade(2 * hour + 1, start, high, size)]
         quotes.append(quote(hour, start, 10_000 - half_spread, 10_000 + half_spread))
-    fit = fit_spreads(frame(spark, schemas.SILVER_TRADES, trades), frame(spark, schemas.SILVER_QUOTES, quotes))
+    fit = fit_spreads(
+        frame(spark, schemas.SILVER_TRADES, trades), frame(spark, schemas.SILVER_QUOTES, quotes)
+    )
     assert tuple(fit.first())[1:] == pytest.approx((20, 7, 2, 30, 1))
 
 
@@ -170,6 +203,10 @@ def test_planted_anomalies_and_nothing_else_are_flagged(spark):
         for step in range(count):
             trades.append(trade(len(trades), NOON + hour * HOUR + step, 100 + step % 2 * move))
             quotes.append(quote(len(quotes), NOON + hour * HOUR + step, 100.0, 100 + spread))
-    scores = score_hours(frame(spark, schemas.SILVER_TRADES, trades), frame(spark, schemas.SILVER_QUOTES, quotes))
-    flagged = values(scores.where("is_anomaly"), f"(unix_millis(hour_start) - {NOON}) div {HOUR}", "cause")
+    scores = score_hours(
+        frame(spark, schemas.SILVER_TRADES, trades), frame(spark, schemas.SILVER_QUOTES, quotes)
+    )
+    flagged = values(
+        scores.where("is_anomaly"), f"(unix_millis(hour_start) - {NOON}) div {HOUR}", "cause"
+    )
     assert dict(flagged) == planted

@@ -10,7 +10,9 @@ from ticklake.sources import kafka
 
 
 def frames(spark, *texts):
-    rows = [{"frame_id": n, "received_timestamp": NOON, "frame_text": it} for n, it in enumerate(texts)]
+    rows = [
+        {"frame_id": n, "received_timestamp": NOON, "frame_text": it} for n, it in enumerate(texts)
+    ]
     return feed.unwrap(frame(spark, schemas.FEED_FRAMES, rows))
 
 
@@ -63,7 +65,9 @@ def test_records_keep_the_payload_and_the_case_of_its_symbol(spark):
 
 def test_rows_are_filed_by_the_first_time_that_is_set(spark):
     event, traded = at("2026-02-01 07:59:59.999"), at("2025-12-31 23:00")
-    payloads = [trade_json(E=event), trade_json(E=0, T=traded), trade_json(T=ABSENT), trade_json(E=-1)]
+    payloads = [
+        trade_json(E=event), trade_json(E=0, T=traded), trade_json(T=ABSENT), trade_json(E=-1)
+    ]
     assert values(routed(spark, *payloads), "kafka_offset", "partition_date", "partition_hour") == [
         (0, "2026-02-01", "07"),
         (1, "2025-12-31", "23"),
@@ -84,7 +88,9 @@ def test_unreadable_records_keep_what_is_readable_of_their_text(spark):
 
 def test_broker_messages_map_to_log_records_and_back(spark):
     message = (b"K", b"{", "market.trades", 3, 9, datetime(2026, 1, 5, 12, tzinfo=UTC))
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     log = kafka.from_messages(spark.createDataFrame([message], columns))
     assert log.dtypes == frame(spark, schemas.LOG_RECORDS, []).dtypes
     assert values(kafka.to_messages(log)) == [("market.trades", b"K", b"{")]

@@ -34,7 +34,13 @@ def landed(lake):
     """A lake with a rate, two trades in different minutes, a repeated reject and a quote."""
     reject = bronze_row(trade_json(t=3, p=0), 3)
     land(lake.fx_responses, fx_response({"02/01/2026": "5.0"}))
-    land(lake.bronze_trades, bronze_row(trade_json(), 1), bronze_row(trade_json(t=2, T=NOON + MINUTE), 2), reject, reject)
+    land(
+        lake.bronze_trades,
+        bronze_row(trade_json(), 1),
+        bronze_row(trade_json(t=2, T=NOON + MINUTE), 2),
+        reject,
+        reject,
+    )
     land(lake.bronze_book_ticker, bronze_row(quote_json()))
     return lake
 
@@ -56,7 +62,10 @@ def test_a_rerun_rewrites_no_silver_file_and_doubles_no_fact(landed):
 def test_corrections_move_rows_and_facts_out_of_their_old_partitions(landed):
     refresh.refresh_touched(landed)
     later = NOON + 40 * DAY
-    land(landed.bronze_trades, *(bronze_row(trade_json(t=it, T=later), 10 + it, later) for it in (1, 2)))
+    land(
+        landed.bronze_trades,
+        *(bronze_row(trade_json(t=it, T=later), 10 + it, later) for it in (1, 2)),
+    )
     land(landed.bronze_book_ticker, bronze_row(quote_json(a=12), 1, later))
     refresh.refresh_touched(landed)
 
@@ -132,7 +141,9 @@ def test_a_strict_gate_stops_the_run_before_gold_and_alerts_once(lake):
         refresh.refresh_lake(lake, gate="strict")
     assert not lake.fact_ohlcv_1m.exists()
     alerting.collect_alerts(lake)
-    assert values(lake.alerts.read(), "alert_type") == ["check_failed", "job_failed", "rate_fallback"]
+    assert values(lake.alerts.read(), "alert_type") == [
+        "check_failed", "job_failed", "rate_fallback"
+    ]
 
 
 def test_backfilled_candles_survive_a_rebuild_until_trades_replace_them(lake):
@@ -155,7 +166,10 @@ def test_backfilled_candles_survive_a_rebuild_until_trades_replace_them(lake):
 
 
 def test_an_export_replaces_the_last_and_is_ordered_across_its_files(spark, lake):
-    land(lake.silver_trades, *(trade(it, NOON - it * MINUTE, symbol="béa"[it % 3]) for it in range(300)))
+    land(
+        lake.silver_trades,
+        *(trade(it, NOON - it * MINUTE, symbol="béa"[it % 3]) for it in range(300)),
+    )
     gold.export_candles(lake)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         gold.export_candles(lake)
@@ -183,7 +197,9 @@ def test_compaction_leaves_a_large_partition_in_several_files(spark, lake):
     table = lake.bronze_trades
     rows = frame(spark, table.schema, [bronze_row("")]).join(spark.range(4000))
     noisy = rows.selectExpr("sha2(string(id), 256) AS raw_json", *table.schema.names[1:])
-    noisy.write.option("maxRecordsPerFile", 100).partitionBy(*table.partition_by).parquet(table.path)
+    noisy.write.option("maxRecordsPerFile", 100).partitionBy(*table.partition_by).parquet(
+        table.path
+    )
     result = compaction.compact(table, target_bytes=100_000)
     assert 1 < result.files_after <= 4 < result.files_before
     assert_same_rows(table.read(), noisy)
@@ -191,8 +207,14 @@ def test_compaction_leaves_a_large_partition_in_several_files(spark, lake):
 
 def test_versions_show_a_trade_as_it_was_known_at_any_time(lake):
     prices = [1, 1, 2, 1]
-    land(lake.bronze_trades, *(bronze_row(trade_json(p=it), n, NOON + n) for n, it in enumerate(prices)))
+    land(
+        lake.bronze_trades,
+        *(bronze_row(trade_json(p=it), n, NOON + n) for n, it in enumerate(prices)),
+    )
     silver.publish_trade_versions(lake)
     history = lake.trade_versions.read()
-    seen = [values(versions.as_of(history, NOON + step), "version_number", "price") for step in (-1, 1, 2, 9)]
+    seen = [
+        values(versions.as_of(history, NOON + step), "version_number", "price")
+        for step in (-1, 1, 2, 9)
+    ]
     assert seen == [[], [(1, 1.0)], [(2, 2.0)], [(3, 1.0)]]

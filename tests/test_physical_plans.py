@@ -37,7 +37,13 @@ def test_a_payload_is_parsed_once_and_in_the_jvm(explain, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["trade_quote_asof", "running_vwap", "time_weighted_spread", "trade_id_gaps", "consumer_lag_history"],
+    [
+        "trade_quote_asof",
+        "running_vwap",
+        "time_weighted_spread",
+        "trade_id_gaps",
+        "consumer_lag_history",
+    ],
 )
 def test_ordered_queries_need_no_join_and_no_single_task(explain, name):
     plan = explain(name)
@@ -46,7 +52,9 @@ def test_ordered_queries_need_no_join_and_no_single_task(explain, name):
 
 
 def test_trades_are_not_shuffled_to_meet_their_rates(explain):
-    assert [node for node in nodes(explain("fx_asof_join")) if "Join" in node] == ["BroadcastHashJoin"]
+    assert [node for node in nodes(explain("fx_asof_join")) if "Join" in node] == [
+        "BroadcastHashJoin"
+    ]
 
 
 def test_trades_become_candles_without_being_sorted(explain):
@@ -60,13 +68,17 @@ def test_the_top_trades_are_chosen_before_the_shuffle(explain):
 
 
 def test_scans_read_only_what_they_need(explain):
-    assert "ReadSchema: struct<trade_id:bigint,symbol:string,trade_timestamp:bigint>" in explain("trade_id_gaps")
+    assert "ReadSchema: struct<trade_id:bigint,symbol:string,trade_timestamp:bigint>" in explain(
+        "trade_id_gaps"
+    )
     assert "EqualTo(kline_interval,1m)" in explain("kline_range")
 
 
 def test_a_side_is_broadcast_only_below_its_limit(spark, explain):
     def join(max_rows):
-        return nodes(explain(spark.range(50).join(broadcast_if_small(spark.range(10), max_rows), "id")))
+        return nodes(
+            explain(spark.range(50).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+        )
 
     assert "BroadcastHashJoin" in join(10)
     assert "BroadcastHashJoin" not in join(9)

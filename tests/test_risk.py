@@ -42,12 +42,23 @@ def test_the_size_of_tiles_does_not_change_correlations(spark):
 def test_a_long_chain_of_partners_is_one_group(spark):
     chain = [f"s{number:02}" for number in range(40)]
     pairs = [(a, b, 0.1 + place / 100) for place, (a, b) in enumerate(pairwise(chain))]
-    pairs += [("x", "y", 0.5), ("x", "z", 0.5), ("y", "z", 0.5), ("alone", "x", -0.9), ("alone", "y", None)]
+    pairs += [
+        ("x", "y", 0.5),
+        ("x", "z", 0.5),
+        ("y", "z", 0.5),
+        ("alone", "x", -0.9),
+        ("alone", "y", None),
+    ]
     schema = struct(symbol_a=STRING, symbol_b=STRING, correlation=DOUBLE)
     matrix = frame(spark, schema, [dict(zip(schema.names, pair, strict=True)) for pair in pairs])
-    symbols = frame(spark, struct(symbol=STRING), [{"symbol": it} for it in [*chain, *"xyz", "alone"]])
+    symbols = frame(
+        spark, struct(symbol=STRING), [{"symbol": it} for it in [*chain, *"xyz", "alone"]]
+    )
 
-    groups = {row.symbol: tuple(row)[1:] for row in correlation.correlation_groups(symbols, matrix).collect()}
+    groups = {
+        row.symbol: tuple(row)[1:]
+        for row in correlation.correlation_groups(symbols, matrix).collect()
+    }
     assert {groups[symbol][1:] for symbol in chain} == {("s00", 40)}
     assert [groups[symbol] for symbol in "xyz"] == [("y", "x", 3), ("x", "x", 3), ("x", "x", 3)]
     assert groups["alone"] == (None, "alone", 1)

@@ -33,11 +33,15 @@ def measures():
 
 def by_loop(points):
     def running(items, combine):
-        return list(accumulate(items, lambda a, b: b if a is None else a if b is None else combine(a, b)))
+        return list(
+            accumulate(items, lambda a, b: b if a is None else a if b is None else combine(a, b))
+        )
 
     results = []
     for key in {point["key"] for point in points}:
-        own = sorted((it for it in points if it["key"] == key), key=lambda it: (it["time"], it["id"]))
+        own = sorted(
+            (it for it in points if it["key"] == key), key=lambda it: (it["time"], it["id"])
+        )
         items = [it["value"] for it in own]
         forward = running(items, lambda _, b: b)
         backward = running(items[::-1], lambda _, b: b)[::-1]
@@ -88,7 +92,9 @@ def test_no_task_gets_the_hot_half_of_the_rows(spark, hot_id):
     rows = spark.range(size).selectExpr(
         "if(id % 2 = 0, 0, id % 99) AS key", "if(id % 2 = 0, 5, id) AS time", f"if(id % 2 = 0, {hot_id}, id) AS id"
     )
-    scanned = series.scan(rows, ["key"], ["time", "id"], may_drop_copies=True, before=series.previous("id"))
+    scanned = series.scan(
+        rows, ["key"], ["time", "id"], may_drop_copies=True, before=series.previous("id")
+    )
     loads = values(scanned.groupBy(F.spark_partition_id()).count(), "count")
     assert max(loads) < size / 5
 
@@ -102,9 +108,13 @@ def test_trailing_aggregates_equal_a_loop(spark):
         near = [
             it["value"]
             for it in points
-            if it["key"] == point["key"] and 0 <= point["time"] - it["time"] < 13 and it["value"] is not None
+            if it["key"] == point["key"] and 0 <= point["time"] - it["time"] < 13 and it[
+                "value"
+            ] is not None
         ]
-        return (point["id"], sum(near), max(near), min(near)) if near else (point["id"], None, None, None)
+        return (point["id"], sum(near), max(near), min(near)) if near else (
+            point["id"], None, None, None
+        )
 
     assert values(found, "id", "value", "high", "low") == [expected(point) for point in points]
 
@@ -112,7 +122,9 @@ def test_trailing_aggregates_equal_a_loop(spark):
 def test_exact_quantiles_equal_numpy(spark):
     points = random_points(4, list(range(3000)), 0)
     fractions = {"least": 0, "median": 0.5, "tail": 0.95, "most": 1}
-    for key, count, *found in exact_quantiles(frame(spark, POINTS, points), ["key"], "value", fractions).collect():
+    for key, count, *found in exact_quantiles(
+        frame(spark, POINTS, points), ["key"], "value", fractions
+    ).collect():
         own = [it["value"] for it in points if it["key"] == key]
         assert count == len(own)
         assert found == pytest.approx(np.quantile(own, list(fractions.values())))

@@ -73,7 +73,12 @@ def test_the_feed_is_published_exactly_once(lake, expected):
 
 
 def test_a_batch_that_was_written_in_part_lands_once(lake, monkeypatch):
-    deliver(lake.log_records, log_record(trade_json(), 0), log_record(trade_json(), 1), log_record(None, 2))
+    deliver(
+        lake.log_records,
+        log_record(trade_json(), 0),
+        log_record(trade_json(), 1),
+        log_record(None, 2),
+    )
     append = Table.append
 
     def refuse_dead_letters(table, rows):
@@ -97,8 +102,12 @@ def test_a_batch_that_was_written_in_part_lands_once(lake, monkeypatch):
 
 
 def test_a_successor_that_starts_at_our_positions_consumes_nothing(spark, lake, tmp_path):
-    deliver(lake.log_records, *(log_record(trade_json(), it, kafka_partition=it % 2) for it in range(4)))
-    inherited = spark.sql("VALUES ('market.trades', 1L, 9L) AS it(topic, kafka_partition, committed_offset)")
+    deliver(
+        lake.log_records, *(log_record(trade_json(), it, kafka_partition=it % 2) for it in range(4))
+    )
+    inherited = spark.sql(
+        "VALUES ('market.trades', 1L, 9L) AS it(topic, kafka_partition, committed_offset)"
+    )
     bronze.ingest_bronze(lake, start_positions=inherited)
     assert values(lake.bronze_trades.read(), "kafka_offset") == [0, 2]
 
@@ -109,7 +118,9 @@ def test_a_successor_that_starts_at_our_positions_consumes_nothing(spark, lake,
 
 def test_silver_and_gold_follow_bronze_in_any_order(lake, expected):
     deliver(lake.fx_responses, *TABLES["fx_responses"])
-    run_shuffled(lake, lambda it: follow_bronze(it, with_gold=True), "bronze_trades", "bronze_book_ticker")
+    run_shuffled(
+        lake, lambda it: follow_bronze(it, with_gold=True), "bronze_trades", "bronze_book_ticker"
+    )
     assert_same_rows(lake.silver_trades.read(), expected("silver_trades_load"))
     assert_same_rows(lake.silver_book_ticker.read(), expected("silver_quotes_load"))
     assert_same_rows(lake.fact_ohlcv_1m.read(), expected("ohlcv_1m"))
@@ -151,14 +162,18 @@ def test_an_alert_opens_closes_and_is_withdrawn_by_a_late_quote(lake):
         watch_for_silence(lake)
         return values(lake.silence_alerts.read())
 
-    assert alerts_after(quote(1, NOON), quote(1, NOON + HOUR, symbol="other")) == [("aaausdt", NOON, None, HOUR)]
+    assert alerts_after(quote(1, NOON), quote(1, NOON + HOUR, symbol="other")) == [
+        ("aaausdt", NOON, None, HOUR)
+    ]
     assert alerts_after(quote(2, NOON + HOUR)) == [("aaausdt", NOON, NOON + HOUR, HOUR)]
     assert alerts_after(quote(3, NOON + 30 * MINUTE)) == []
 
 
 def test_a_candle_is_emitted_when_its_delay_has_passed_and_not_before(lake):
     def arrive(trade_id, traded, ingested, price=10):
-        row = bronze_row(trade_json(t=trade_id, T=NOON + traded, p=price), ingested, NOON + ingested)
+        row = bronze_row(
+            trade_json(t=trade_id, T=NOON + traded, p=price), ingested, NOON + ingested
+        )
         deliver(lake.bronze_trades, row)
 
     arrive(1, traded=0, ingested=5)

@@ -106,7 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in named_queries().items():
         command = _add_command(names, name, function, _run_query)
         command.add_argument("--data", required=True, help="a lake, or a folder of NAME.parquet")
-        command.add_argument("--output", help="write Parquet to this new folder instead of printing")
+        command.add_argument(
+            "--output", help="write Parquet to this new folder instead of printing"
+        )
     return parser
 
 

@@ -68,7 +68,9 @@ def _follow_trades(lake: Lake, changes: Changes) -> None:
         publish_candles(lake)
 
     minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
-    moved = changes.accepted.select("symbol", minute).union(changes.displaced.select("symbol", minute))
+    moved = changes.accepted.select("symbol", minute).union(
+        changes.displaced.select("symbol", minute)
+    )
     touched = hold(for_storage(moved.distinct(), FROM_TRADES))
 
     # Partitions follow the event date, which a trade's own date need not; file statistics prune.
@@ -98,7 +100,9 @@ def _follow_quotes(lake: Lake, changes: Changes) -> None:
     table.recover()
     if not table.exists():
         publish_metrics(lake)
-    touched = changes.accepted.select(*table.partition_by).union(changes.displaced.select(*table.partition_by))
+    touched = changes.accepted.select(*table.partition_by).union(
+        changes.displaced.select(*table.partition_by)
+    )
     merged = changes.applied_to(source.only_partitions(source.read(), touched))
     table.replace_partitions(liquidity.market_metrics(merged), touched)
 
@@ -106,7 +110,9 @@ def _follow_quotes(lake: Lake, changes: Changes) -> None:
 def publish_symbols(lake: Lake) -> None:
     """Rebuild the symbol dimension."""
     with lake.exclusive():
-        lake.dim_symbol.replace(dimensions.symbols(lake.silver_trades.read(), lake.silver_book_ticker.read()))
+        lake.dim_symbol.replace(
+            dimensions.symbols(lake.silver_trades.read(), lake.silver_book_ticker.read())
+        )
 
 
 def publish_calendar(lake: Lake) -> None:

@@ -24,7 +24,9 @@ METRICS_STAGE = "gold_market_metrics"
 SILVER_STAGES = {ticks.TRADES: TRADES_STAGE, ticks.QUOTES: QUOTES_STAGE}
 
 
-def refresh_silver(lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run) -> Reports:
+def refresh_silver(
+    lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run
+) -> Reports:
     """Load the rates, then merge bronze trades and quotes into silver."""
     with lake.exclusive():
         return _run(lake, _silver_stages(lake, default_rate), runner)
@@ -71,10 +73,16 @@ def refresh_lake(
             time.sleep(retry_delay_seconds)
 
 
-def refresh_touched(lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run) -> Reports:
+def refresh_touched(
+    lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run
+) -> Reports:
     """Merge silver and correct only the facts that the merge touches, instead of all history."""
     with lake.exclusive():
-        return _run(lake, _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake)), runner)
+        return _run(
+            lake,
+            _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake)),
+            runner,
+        )
 
 
 def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
@@ -90,7 +98,9 @@ def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:
             name,
             source=lake.table(kind.bronze_table),
             target=lake.table(kind.silver_table),
-            work=partial(silver.merge_ticks, lake, kind, series, default_rate=default_rate, **options),
+            work=partial(
+                silver.merge_ticks, lake, kind, series, default_rate=default_rate, **options
+            ),
             side_outputs=[lake.table(kind.quarantine_table)],
         )
         for kind, name in SILVER_STAGES.items()
@@ -98,7 +108,9 @@ def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:
 
 
 def _gold_stages(lake: Lake) -> list[Stage]:
-    build_candles, build_metrics = partial(gold.publish_candles, lake), partial(gold.publish_metrics, lake)
+    build_candles, build_metrics = partial(gold.publish_candles, lake), partial(
+        gold.publish_metrics, lake
+    )
     return [
         Stage(CANDLES_STAGE, lake.silver_trades, lake.fact_ohlcv_1m, build_candles),
         Stage(METRICS_STAGE, lake.silver_book_ticker, lake.fact_market_metrics, build_metrics),

@@ -86,7 +86,9 @@ def merge_ticks(
             "count_if(rejection_code IS NULL)",
         ).first()
         if rejected:
-            _quarantine(lake, kind, collapsed.where(F.isnotnull("rejection_code")), rejected, new_rows)
+            _quarantine(
+                lake, kind, collapsed.where(F.isnotnull("rejection_code")), rejected, new_rows
+            )
 
         matched = 0
         if keys:
@@ -137,7 +139,9 @@ def _old_row_stays(kind: TickKind) -> str:
 
     A trade converted at an official rate also never gives way to one at the default rate.
     """
-    old, new = (f"struct({', '.join(f'{side}.{name}' for name in ARRIVAL)})" for side in ("old", "new"))
+    old, new = (
+        f"struct({', '.join(f'{side}.{name}' for name in ARRIVAL)})" for side in ("old", "new")
+    )
     if kind is not ticks.TRADES:
         return f"{old} >= {new}"
     return f"""{old} > {new}
@@ -156,7 +160,9 @@ def quarantine_rejects(lake: Lake, kind: TickKind) -> int:
     return count
 
 
-def _quarantine(lake: Lake, kind: TickKind, rejects: DataFrame, row_count: int, new_rows: DataFrame | None) -> None:
+def _quarantine(
+    lake: Lake, kind: TickKind, rejects: DataFrame, row_count: int, new_rows: DataFrame | None
+) -> None:
     """Top the quarantine up until it holds each rejected row as often as bronze does."""
     source, table = lake.table(kind.bronze_table), lake.table(kind.quarantine_table)
     identity = [*ARRIVAL, "raw_json"]

@@ -32,7 +32,10 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
     """
     hours = checkpoint(_every_hour(trades, quotes))
     normals = hours.groupBy("symbol").agg(
-        *(F.expr(f"approx_percentile({signal}, array(0.1, 0.5, 0.9)) AS {name}") for name, signal in SIGNALS.items())
+        *(
+            F.expr(f"approx_percentile({signal}, array(0.1, 0.5, 0.9)) AS {name}")
+            for name, signal in SIGNALS.items()
+        )
     )
     scored = hours.join(normals, "symbol").selectExpr(
         *hours.columns,
@@ -54,7 +57,9 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
 
 
 def _every_hour(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    active = checkpoint(trading_hours(trades).join(quoting_hours(quotes), ["symbol", "start"], "full"))
+    active = checkpoint(
+        trading_hours(trades).join(quoting_hours(quotes), ["symbol", "start"], "full")
+    )
     hour = epoch.period_number("start", epoch.HOUR)
     spans = active.groupBy("symbol").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
     clock = explode_range(spans, "hour", F.col("first"), F.col("last"))

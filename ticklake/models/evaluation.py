@@ -24,7 +24,9 @@ class Evaluation:
 
 def evaluate(model: str, predictions: DataFrame, **scores: str) -> Evaluation:
     """Compute and log ``scores``, which are SQL aggregates over the predictions."""
-    values = predictions.selectExpr(*(f"{score} AS {name}" for name, score in scores.items())).first()
+    values = (
+        predictions.selectExpr(*(f"{score} AS {name}" for name, score in scores.items())).first()
+    )
     logger.info("Held-out scores of %s: %s", model, values.asDict())
     return Evaluation(model, predictions, values.asDict())
 

@@ -34,14 +34,18 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
     }
     hours = checkpoint(trading_hours(trades).withColumns(predictors | baselines))
     is_test = F.col("start") >= held_out_from(hours, "start", test_days)
-    trained_on, training_mean = hours.where(~is_test).selectExpr("count(naive_range)", "avg(log_range)").first()
+    trained_on, training_mean = (
+        hours.where(~is_test).selectExpr("count(naive_range)", "avg(log_range)").first()
+    )
 
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
     examples = assembler.transform(hours.where(F.isnotnull("naive_range")))
     if trained_on < _MIN_TRAINING_HOURS:
         forecasts = examples.where(is_test).withColumn("prediction", F.col("own_mean"))
     else:
-        model = LinearRegression(labelCol="log_range", solver="normal", regParam=1e-6).fit(examples.where(~is_test))
+        model = LinearRegression(labelCol="log_range", solver="normal", regParam=1e-6).fit(
+            examples.where(~is_test)
+        )
         forecasts = model.transform(examples.where(is_test))
 
     predictions = forecasts.selectExpr(

@@ -15,7 +15,9 @@ FEATURES = ("log_range", "log_notional", "log_trades")
 def find_regimes(trades: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the standardised hourly features by k-means; regime 0 has the least mean range."""
     hours = checkpoint(
-        trading_hours(trades).selectExpr("symbol", "timestamp_millis(start) AS hour_start", *FEATURES)
+        trading_hours(trades).selectExpr(
+            "symbol", "timestamp_millis(start) AS hour_start", *FEATURES
+        )
     )
     moments = hours.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), varies(F.col(name))) for name in FEATURES)

@@ -24,7 +24,9 @@ def fit_spreads(trades: DataFrame, quotes: DataFrame, min_hours: int = 10) -> Da
         *(F.avg(name).alias(f"mean_{name}") for name in "yvr"),
         *(F.covar_pop(*pair).alias(pair) for pair in ("vv", "rr", "vr", "vy", "ry", "yy")),
     )
-    determinant = f"if(all_vary AND vv * rr - vr * vr > vv * rr * {RELATIVE_NOISE}, vv * rr - vr * vr, NULL)"
+    determinant = (
+        f"if(all_vary AND vv * rr - vr * vr > vv * rr * {RELATIVE_NOISE}, vv * rr - vr * vr, NULL)"
+    )
     fitted = moments.where(F.col("hour_count") >= min_hours).withColumns(
         {
             "volume_coef": F.expr(f"(vy * rr - ry * vr) / {determinant}"),

@@ -23,20 +23,26 @@ def infer_sides(trades: DataFrame, quotes: DataFrame, test_days: int = TEST_DAYS
     step towards coarser ones and finally the mid-price rule (Lee and Ready, 1991). Training is
     therefore one count over the trades, and the model is at most a few hundred rows.
     """
-    described = checkpoint(_describe(trades, quotes, held_out_from(trades, "trade_timestamp", test_days)))
+    described = checkpoint(
+        _describe(trades, quotes, held_out_from(trades, "trade_timestamp", test_days))
+    )
     counts = checkpoint(
         described.where("NOT is_test")
         .groupBy(*FEATURES)
         .agg(F.count("*").alias("seen"), F.count_if("is_buyer_maker").alias("makers"))
     )
 
-    scored = described.where("is_test").withColumn("maker_probability", F.expr("if(rule_guess, 0.75D, 0.25D)"))
+    scored = described.where("is_test").withColumn(
+        "maker_probability", F.expr("if(rule_guess, 0.75D, 0.25D)")
+    )
     shrunk = F.expr(
         f"(coalesce(makers, 0) + {_PRIOR_TRADES} * maker_probability) / (coalesce(seen, 0) + {_PRIOR_TRADES})"
     )
     for depth in range(1, len(FEATURES) + 1):
         keys = list(FEATURES[:depth])
-        level = counts.groupBy(*keys).agg(F.sum("seen").alias("seen"), F.sum("makers").alias("makers"))
+        level = counts.groupBy(*keys).agg(
+            F.sum("seen").alias("seen"), F.sum("makers").alias("makers")
+        )
         scored = scored.join(F.broadcast(level), keys, "left")
         scored = scored.withColumn("maker_probability", shrunk).drop("seen", "makers")
 
@@ -59,7 +65,9 @@ def infer_sides(trades: DataFrame, quotes: DataFrame, test_days: int = TEST_DAYS
 def _describe(trades: DataFrame, quotes: DataFrame, test_start: int) -> DataFrame:
     columns = ["symbol", "trade_id", "is_buyer_maker"]
     quoted = with_standing_quote(
-        trades.select(*columns, "trade_timestamp", "price"), quotes, last_price=series.previous("price")
+        trades.select(
+            *columns, "trade_timestamp", "price"
+        ), quotes, last_price=series.previous("price")
     )
     placement = F.expr("tinyint(sign(price - best_bid_price) + sign(price - best_ask_price))")
     return quoted.select(

@@ -14,7 +14,9 @@ RATE_SUBJECT = "usd_brl"
 JOB_FAILED = "job_failed"
 
 
-def _alerts(events: DataFrame, alert_type: str, subject: Column, detail: Column, count: Column, text: str) -> DataFrame:
+def _alerts(
+    events: DataFrame, alert_type: str, subject: Column, detail: Column, count: Column, text: str
+) -> DataFrame:
     """Count ``events`` by subject and detail. ``text`` is formatted with those two and the count."""
     counted = events.groupBy(
         F.lit(alert_type).alias("alert_type"), subject.alias("subject"), detail.alias("detail")
@@ -48,7 +50,9 @@ def default_rate_trades(trades: DataFrame) -> DataFrame:
 
 def failed_jobs(runs: DataFrame) -> DataFrame:
     """Per job and day, the scheduled runs in which no attempt succeeded."""
-    slots = runs.groupBy("job_name", "scheduled_timestamp").agg(F.expr("any(outcome = 'success') AS done"))
+    slots = runs.groupBy("job_name", "scheduled_timestamp").agg(
+        F.expr("any(outcome = 'success') AS done")
+    )
     return _alerts(
         slots.where("NOT done"),
         JOB_FAILED,

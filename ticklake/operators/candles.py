@@ -75,12 +75,16 @@ def with_trade_dt(rows: DataFrame) -> DataFrame:
 
 def candles(trades: DataFrame, interval: str = "1m") -> DataFrame:
     """Candles as they are published. A period includes its start, ``trade_dt``, but not its end."""
-    return with_trade_dt(bars(trades, epoch.interval_width(interval))).select(*schemas.CANDLES.names)
+    return with_trade_dt(bars(trades, epoch.interval_width(interval))).select(
+        *schemas.CANDLES.names
+    )
 
 
 def resample(fine: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """Roll published candles up to each of the coarser ``intervals``, in one pass."""
-    targets = ", ".join(f"('{name}', {epoch.interval_width(name)}L)" for name in dict.fromkeys(intervals))
+    targets = ", ".join(
+        f"('{name}', {epoch.interval_width(name)}L)" for name in dict.fromkeys(intervals)
+    )
     spread = fine.selectExpr(
         "*", "unix_millis(trade_dt) AS _start", f"inline(array({targets})) AS (candle_interval, _width)"
     )
@@ -93,7 +97,9 @@ def unbroken(trades: DataFrame, interval: str) -> DataFrame:
     """USD candles from each symbol's first trade to its last, flat where nothing traded."""
     width = epoch.interval_width(interval)
     prices = ["open", "high", "low", "close"]
-    traded = checkpoint(bars(trades, width).select("symbol", "start", *prices, "volume", "trade_count"))
+    traded = checkpoint(
+        bars(trades, width).select("symbol", "start", *prices, "volume", "trade_count")
+    )
     spans = series.scan_periods(traded, ["symbol"], "start", next_start=series.following("start"))
     empty_periods = F.expr(f"coalesce((next_start - start) div {width} - 1, 0)")
     return explode_range(spans, "step", F.lit(0), empty_periods).selectExpr(

@@ -20,7 +20,9 @@ BLOCK_SYMBOLS = 256
 BLOCK_HOURS = 4_096
 
 
-def market_correlation(trades: DataFrame, metrics: DataFrame, rates: DataFrame, min_days: int = 3) -> DataFrame:
+def market_correlation(
+    trades: DataFrame, metrics: DataFrame, rates: DataFrame, min_days: int = 3
+) -> DataFrame:
     """Per symbol, correlate daily return, volume and volatility with spread and rate change."""
     minutes = bars(trades).withColumn("day", epoch.period_number("start", epoch.DAY))
     earlier = F.lag("close").over(Window.partitionBy("day", "symbol").orderBy("start"))
@@ -39,7 +41,9 @@ def market_correlation(trades: DataFrame, metrics: DataFrame, rates: DataFrame,
     for name, day in (("rate", F.col("day")), ("rate_before", F.col("day") - 1)):
         rated = with_rate(days, rates, day, default_rate=None, look_ahead=False)
         days = rated.withColumnRenamed("usd_brl", name).drop("exchange_date")
-    spreads = metrics.select("symbol", epoch.day_of_date("partition_date").alias("day"), "avg_spread")
+    spreads = metrics.select(
+        "symbol", epoch.day_of_date("partition_date").alias("day"), "avg_spread"
+    )
     facts = days.join(spreads, ["symbol", "day"], "left").withColumns(
         {"spread": F.col("avg_spread"), "rate_change": F.try_divide("rate", "rate_before") - 1}
     )
@@ -107,7 +111,9 @@ def _return_vectors(hourly: DataFrame, block_hours: int) -> DataFrame:
     """Per symbol and chunk of hours: the span with returns, and the returns that aren't implied."""
     hours = hourly.withColumn("hour", epoch.period_number("start", epoch.HOUR))
     chained = hours.withColumn(
-        "before", F.lag(F.struct("hour", "close")).over(Window.partitionBy("symbol").orderBy("hour"))
+        "before", F.lag(F.struct("hour", "close")).over(
+            Window.partitionBy("symbol").orderBy("hour")
+        )
     )
     pieces = explode_range(
         chained,
@@ -180,7 +186,9 @@ def correlation_groups(hourly: DataFrame, correlations: DataFrame) -> DataFrame:
         .join(_with_root(partners), "symbol", "left")
         .withColumn("root", F.coalesce("root", "symbol"))
     )
-    groups = members.groupBy("root").agg(F.min("symbol").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("root").agg(
+        F.min("symbol").alias("group_id"), F.count("*").alias("group_size")
+    )
     return members.join(groups, "root").drop("root")
 
 

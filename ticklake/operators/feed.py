@@ -32,7 +32,9 @@ def unwrap(frames: DataFrame) -> DataFrame:
     data = F.from_json("frame_text", "data struct<s: variant>")["data"]
     opened = evaluate_once(with_members(frames, _ENVELOPE), "_data", data).withColumns(
         {
-            "stream_name": F.when(_ENVELOPE.is_string_or_absent("stream"), _ENVELOPE.text("stream")),
+            "stream_name": F.when(
+                _ENVELOPE.is_string_or_absent("stream"), _ENVELOPE.text("stream")
+            ),
             "payload": F.when(F.isnotnull("_data"), F.nullif(_ENVELOPE.text("data"), F.lit("{}"))),
         }
     )

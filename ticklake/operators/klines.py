@@ -86,7 +86,11 @@ def select_range(
     if end_time:
         wanted &= F.col("open_time") <= end_time
     number = F.row_number().over(Window.partitionBy("symbol").orderBy("open_time"))
-    return klines.where(wanted).withColumn("candle_number", number).where(F.col("candle_number") <= limit)
+    return (
+        klines.where(wanted)
+        .withColumn("candle_number", number)
+        .where(F.col("candle_number") <= limit)
+    )
 
 
 def final_minutes(klines: DataFrame) -> DataFrame:

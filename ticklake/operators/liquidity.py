@@ -45,12 +45,16 @@ def time_weighted_spread(quotes: DataFrame) -> DataFrame:
         epoch.period_number("quote_timestamp", epoch.DAY),
         epoch.period_number(F.col("until") - 1, epoch.DAY),
     )
-    stood = F.expr(f"least(until, (day + 1) * {epoch.DAY}) - greatest(quote_timestamp, day * {epoch.DAY})")
+    stood = F.expr(
+        f"least(until, (day + 1) * {epoch.DAY}) - greatest(quote_timestamp, day * {epoch.DAY})"
+    )
     totals = days.groupBy("symbol", "day").agg(
         F.sum(stood).alias("covered_ms"),
         (F.sum(stood * F.col("spread")) / F.sum(stood)).alias("weighted_spread"),
     )
-    return totals.select("symbol", epoch.date_of_day("day").alias("quote_date"), "covered_ms", "weighted_spread")
+    return totals.select(
+        "symbol", epoch.date_of_day("day").alias("quote_date"), "covered_ms", "weighted_spread"
+    )
 
 
 def crossed_episodes(quotes: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def bronze_checks(kind: TickKind, bronze: DataFrame, max_delay_ms: int = epoch.M
     checks = {
         "broken_schema": F.col("rejection_code") == ticks.PARSING_ERROR,
         "bad_value": F.col("rejection_code") != ticks.PARSING_ERROR,
-        "delayed": is_valid & (F.col("ingestion_timestamp") - max_delay_ms > F.col(kind.time_column)),
+        "delayed": is_valid & (
+            F.col("ingestion_timestamp") - max_delay_ms > F.col(kind.time_column)
+        ),
     }
     return _run_checks(kind.check(bronze), kind.bronze_table, kind, is_valid, checks)
 
@@ -48,17 +50,23 @@ def has_default_rate() -> Column:
 
 
 def _run_checks(
-    rows: DataFrame, source_table: str, kind: TickKind, has_key: Column, checks: Mapping[str, Column]
+    rows: DataFrame, source_table: str, kind: TickKind, has_key: Column, checks: Mapping[
+        str, Column
+    ]
 ) -> DataFrame:
     """One row per check, plus ``duplicate`` among rows with ``has_key``, from a single pass."""
-    flags = rows.select(*kind.keys, has_key.alias("keyed"), *(it.alias(name) for name, it in checks.items()))
+    flags = rows.select(
+        *kind.keys, has_key.alias("keyed"), *(it.alias(name) for name, it in checks.items())
+    )
     per_key = flags.groupBy(*kind.keys).agg(
         F.expr("count(*) AS rows_checked"),
         F.expr("greatest(count_if(keyed) - 1, 0) AS duplicate"),
         *(F.expr(f"count_if({name}) AS {name}") for name in checks),
     )
     names = ["duplicate", *checks]
-    totals = per_key.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in ["rows_checked", *names]))
+    totals = per_key.selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in ["rows_checked", *names])
+    )
     return totals.unpivot("rows_checked", names, "check_name", "violations").select(
         F.lit(source_table).alias("source_table"),
         "check_name",
@@ -72,7 +80,12 @@ def row_accounting(kind: TickKind, bronze: DataFrame) -> DataFrame:
     """Rows read, rejected, dropped as duplicates and kept, per bronze symbol and date."""
     filed = (
         kind.check(bronze)
-        .groupBy(*kind.keys, F.isnull("rejection_code").alias("is_valid"), "bronze_symbol", "partition_date")
+        .groupBy(
+            *kind.keys,
+            F.isnull("rejection_code").alias("is_valid"),
+            "bronze_symbol",
+            "partition_date",
+        )
         .agg(F.count("*").alias("copies"), F.max(F.struct(*ticks.ARRIVAL)).alias("arrival"))
     )
     # A key now has one row for each partition that it was filed under, whatever its copies.
@@ -94,7 +107,9 @@ def price_spikes(trades: DataFrame, threshold: float = 0.03, min_trades: int = 5
     """Trades priced more than ``threshold`` away from the exact median of their symbol's hour."""
     keys = ["symbol", "hour"]
     columns = ["symbol", "trade_id", "trade_timestamp", "price"]
-    timed = trades.select(*columns, epoch.period_number("trade_timestamp", epoch.HOUR).alias("hour"))
+    timed = trades.select(
+        *columns, epoch.period_number("trade_timestamp", epoch.HOUR).alias("hour")
+    )
 
     def strays(price: str) -> Column:
         return F.abs(F.col(price) / F.col("median_price") - 1) > threshold

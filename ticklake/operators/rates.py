@@ -43,18 +43,27 @@ def decode_responses(responses: DataFrame, default_rate: float = DEFAULT_RATE) -
             "rate_text": F.col("item.valor").try_cast("string"),
         }
     )
-    iso_date = F.regexp_replace(F.regexp_substr("date_text", F.lit(_DAY_FIRST)), _DAY_FIRST, "$3-$2-$1")
+    iso_date = F.regexp_replace(
+        F.regexp_substr("date_text", F.lit(_DAY_FIRST)), _DAY_FIRST, "$3-$2-$1"
+    )
     typed = texts.withColumns(
         {"date": iso_date.try_cast("date").cast("string"), "rate": finite_number("rate_text")}
     )
     all_parse = F.expr("bool_and(if(counts, date IS NOT NULL AND rate IS NOT NULL, NULL))")
     fallback = F.col("is_fallback")
     return (
-        typed.withColumn("is_fallback", ~all_parse.over(Window.partitionBy("fetch_id")).eqNullSafe(True))
+        typed.withColumn(
+            "is_fallback", ~all_parse.over(Window.partitionBy("fetch_id")).eqNullSafe(True)
+        )
         .where("counts OR is_fallback")
-        .withColumn("exchange_date", F.when(fallback, epoch.utc_date("fetched_timestamp")).otherwise(F.col("date")))
+        .withColumn(
+            "exchange_date",
+            F.when(fallback, epoch.utc_date("fetched_timestamp")).otherwise(F.col("date")),
+        )
         .groupBy("fetch_id", "exchange_date", "is_fallback")
-        .agg(F.when(fallback, default_rate).otherwise(F.max_by("rate", "position")).alias("usd_brl"))
+        .agg(
+            F.when(fallback, default_rate).otherwise(F.max_by("rate", "position")).alias("usd_brl")
+        )
     )
 
 
@@ -100,7 +109,9 @@ def _every_day(official: DataFrame) -> DataFrame:
 
 def with_same_day_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     """Add the ``usd_brl`` set on exactly ``day`` (days since the epoch), or null."""
-    joined = rows.withColumn("_rate_day", day).join(F.broadcast(_official(rates)), "_rate_day", "left")
+    joined = rows.withColumn("_rate_day", day).join(
+        F.broadcast(_official(rates)), "_rate_day", "left"
+    )
     return joined.drop("_rate_day", "exchange_date")
 
 
@@ -131,7 +142,9 @@ def with_rate(
     )
 
 
-def convert_trades(trades: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+def convert_trades(
+    trades: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE
+) -> DataFrame:
     """Add ``trade_date``, the rate in force on it, and ``price_brl``."""
     day = epoch.period_number("trade_timestamp", epoch.DAY)
     return _priced(with_rate(trades, rates, day, default_rate=default_rate))
@@ -158,7 +171,9 @@ def restated(trades: DataFrame, rates: DataFrame) -> DataFrame:
     before = trades.withColumnsRenamed(
         {name: f"old_{name}" for name in ("usd_brl", "exchange_date", "price_brl")}
     )
-    is_right = "old_usd_brl = usd_brl AND old_exchange_date = exchange_date AND old_price_brl IS NOT NULL"
+    is_right = (
+        "old_usd_brl = usd_brl AND old_exchange_date = exchange_date AND old_price_brl IS NOT NULL"
+    )
     return (
         convert_trades(before, rates)
         .where(f"exchange_date IS NOT NULL AND ({is_right}) IS NOT TRUE")

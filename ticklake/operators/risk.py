@@ -109,7 +109,9 @@ def ewma_volatility(trades: DataFrame, decay: float = 0.94) -> DataFrame:
             "added", own_terms * F.col("kept")
         )
     )
-    blocks = local.groupBy("block", "symbol").agg(F.expr("max_by((block, kept, added), start) AS step"))
+    blocks = local.groupBy("block", "symbol").agg(
+        F.expr("max_by((block, kept, added), start) AS step")
+    )
     openings = (
         blocks.groupBy("symbol")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
@@ -159,12 +161,18 @@ def value_at_risk(trades: DataFrame, one_in: int = 20) -> DataFrame:
         .selectExpr("symbol", "currency", "close / before.close - 1 AS change")
     )
     ranked = returns.withColumns(
-        {"place": F.row_number().over(history.orderBy("change")), "return_count": F.count("*").over(history)}
+        {
+            "place": F.row_number().over(history.orderBy("change")),
+            "return_count": F.count("*").over(history),
+        }
     )
     return (
         ranked.where(F.col("place") <= F.ceil(F.col("return_count") / one_in))
         .groupBy("symbol", "currency", "return_count")
-        .agg(F.expr("max(change) AS var_return"), F.expr("least(avg(change), max(change)) AS shortfall_return"))
+        .agg(
+            F.expr("max(change) AS var_return"),
+            F.expr("least(avg(change), max(change)) AS shortfall_return"),
+        )
     )
 
 

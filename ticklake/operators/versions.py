@@ -29,12 +29,16 @@ def trade_versions(deliveries: DataFrame) -> DataFrame:
     unchanged = trades.where("NOT is_corrected").withColumn("version_number", F.lit(1))
 
     corrected = broadcast_if_small(trades.where("is_corrected").select(*keys))
-    contested = checkpoint(deliveries.join(corrected, keys, "left_semi").select(*keys, *ARRIVAL, *VALUES).distinct())
+    contested = checkpoint(
+        deliveries.join(corrected, keys, "left_semi").select(*keys, *ARRIVAL, *VALUES).distinct()
+    )
     values = F.struct(*VALUES)
     compared = series.scan(contested, keys, ARRIVAL, before=series.previous(values))
     starts = checkpoint(compared.where(~values.eqNullSafe(F.col("before"))).drop("before"))
     versions = series.scan(
-        starts, keys, ARRIVAL, version_number=series.total(F.lit(1)), valid_to=series.following("ingestion_timestamp")
+        starts, keys, ARRIVAL, version_number=series.total(F.lit(1)), valid_to=series.following(
+            "ingestion_timestamp"
+        )
     ).withColumnRenamed("ingestion_timestamp", "valid_from")
     return union_all([versions, unchanged]).to(schemas.TRADE_VERSIONS)
 

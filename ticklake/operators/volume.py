@@ -38,7 +38,10 @@ def rollup(trades: DataFrame) -> DataFrame:
         sided.groupBy(*levels)
         .agg(*_totals())
         .cube(*levels)
-        .agg(*(F.sum(name).alias(name) for name in sums), F.count_distinct("symbol").alias("symbol_count"))
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            F.count_distinct("symbol").alias("symbol_count"),
+        )
     )
     return cube.fillna(ALL, levels)
 
@@ -71,7 +74,9 @@ def largest(trades: DataFrame, count: int = 10) -> DataFrame:
     """
     keys = ["symbol", "trade_date"]
     sized = trades.withColumn("notional_usd", F.expr("price * quantity"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("notional_usd"), "trade_id"))
+    rank = F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.desc("notional_usd"), "trade_id")
+    )
     top = sized.withColumn("size_rank", rank).where(F.col("size_rank") <= count)
     days = sized.groupBy(*keys).agg(F.sum("notional_usd").alias("day_total"))
     return top.join(days, keys).selectExpr(

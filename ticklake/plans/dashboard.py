@@ -23,7 +23,9 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.rollup(Snapshot(spark, data_dir).read("silver_trades"))
 
 
-def candle_resample(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("15m", "1h", "1d")) -> DataFrame:
+def candle_resample(
+    spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("15m", "1h", "1d")
+) -> DataFrame:
     """One-minute candles rolled up to coarser chart intervals."""
     minutes = candles.candles(Snapshot(spark, data_dir).read("silver_trades"))
     return candles.resample(minutes, intervals)

@@ -9,7 +9,9 @@ from ticklake.sources.snapshot import Snapshot
 def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the best bid and ask that stood when it happened."""
     trades, quotes = Snapshot(spark, data_dir).silver()
-    return matching.with_standing_quote(trades.select("symbol", "trade_id", "trade_timestamp", "price"), quotes)
+    return matching.with_standing_quote(
+        trades.select("symbol", "trade_id", "trade_timestamp", "price"), quotes
+    )
 
 
 def effective_spread_daily(spark: SparkSession, data_dir: str) -> DataFrame:

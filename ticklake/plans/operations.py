@@ -24,7 +24,9 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, rejected, dropped as duplicates and kept, per bronze symbol and day."""
     snapshot = Snapshot(spark, data_dir)
-    return union_all(quality.row_accounting(kind, snapshot.read(kind.bronze_table)) for kind in ticks.KINDS)
+    return union_all(
+        quality.row_accounting(kind, snapshot.read(kind.bronze_table)) for kind in ticks.KINDS
+    )
 
 
 def price_spikes(spark: SparkSession, data_dir: str, threshold: float = 0.03) -> DataFrame:
@@ -69,7 +71,9 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.feed_outages(*Snapshot(spark, data_dir).silver())
 
 
-def run_cost_daily(spark: SparkSession, data_dir: str, hourly_price: float = monitoring.HOURLY_PRICE) -> DataFrame:
+def run_cost_daily(
+    spark: SparkSession, data_dir: str, hourly_price: float = monitoring.HOURLY_PRICE
+) -> DataFrame:
     """Daily run time, data volume, failures and estimated cost of each scheduled job."""
     return monitoring.daily_run_cost(Snapshot(spark, data_dir).read("job_runs"), hourly_price)
 

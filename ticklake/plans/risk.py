@@ -36,7 +36,9 @@ def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How daily return, volume and volatility go with the spread and the official rate."""
     snapshot = Snapshot(spark, data_dir)
     trades, quotes = snapshot.silver()
-    return correlation.market_correlation(trades, liquidity.market_metrics(quotes), snapshot.rates())
+    return correlation.market_correlation(
+        trades, liquidity.market_metrics(quotes), snapshot.rates()
+    )
 
 
 def symbol_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

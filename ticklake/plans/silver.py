@@ -25,7 +25,9 @@ def quote_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(QUOTES, Snapshot(spark, data_dir), schemas.SILVER_QUOTES.names)
 
 
-def trade_dedup(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("trade_id",)) -> DataFrame:
+def trade_dedup(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("trade_id",)
+) -> DataFrame:
     """Deduplicate on ``keys``, and show where they merge trades of different symbols."""
     columns = ["trade_id", "symbol", "price", "quantity", "trade_timestamp"]
     trades = ticks.valid(ticks.check_trades(Snapshot(spark, data_dir).read("bronze_trades")))
@@ -51,7 +53,9 @@ def silver_trades_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_trades_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, late and corrected bronze trades into a copy of silver, and return all of it."""
     snapshot = Snapshot(spark, data_dir)
-    return _merged_trades(snapshot.lake(reading=["bronze_trades", "fx_responses"], copying=["silver_trades"]))
+    return _merged_trades(
+        snapshot.lake(reading=["bronze_trades", "fx_responses"], copying=["silver_trades"])
+    )
 
 
 def silver_trades_rate_outage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def silver_quotes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, late and corrected bronze quotes into a copy of silver, and return all of it."""
     snapshot = Snapshot(spark, data_dir)
-    return _merged_quotes(snapshot.lake(reading=["bronze_book_ticker"], copying=["silver_book_ticker"]))
+    return _merged_quotes(
+        snapshot.lake(reading=["bronze_book_ticker"], copying=["silver_book_ticker"])
+    )
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,9 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def account(kind: TickKind, stage: str) -> DataFrame:
         counts = {name: F.lit(value).cast("long") for name, value in asdict(reports[stage]).items()}
-        counts["rows_rejected"] = lake.table(kind.quarantine_table).read().agg(F.count("*")).scalar()
+        counts["rows_rejected"] = lake.table(
+            kind.quarantine_table
+        ).read().agg(F.count("*")).scalar()
         stored = lake.table(kind.silver_table).read().agg(F.count("*").alias("rows_stored"))
         return stored.select(
             F.lit(kind.bronze_table).alias("source_table"),

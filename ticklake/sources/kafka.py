@@ -43,7 +43,9 @@ def dead_letter_records(dead_letters: DataFrame) -> DataFrame:
     )
 
 
-def read_stream(spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, **options: object) -> DataFrame:
+def read_stream(
+    spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, **options: object
+) -> DataFrame:
     """The topics from their earliest offsets, as a stream of log records."""
     reader = spark.readStream.format("kafka").option(_SERVERS, servers)
     settings = {"subscribe": ",".join(topics), "startingOffsets": "earliest"} | options

@@ -36,21 +36,33 @@ class Lake:
 
         topic = struct(topic=STRING)
         self.bronze_trades = table("bronze/trades", schemas.BRONZE, _BY_HOUR, extras=topic)
-        self.bronze_book_ticker = table("bronze/book_ticker", schemas.BRONZE, _BY_HOUR, extras=topic)
+        self.bronze_book_ticker = table(
+            "bronze/book_ticker", schemas.BRONZE, _BY_HOUR, extras=topic
+        )
         self.bronze_unknown = table("bronze/unknown", schemas.BRONZE, _BY_HOUR, extras=topic)
-        self.dead_letters = table("bronze/dead_letters", schemas.DEAD_LETTERS, ["failed_date"], file_format="json")
+        self.dead_letters = table(
+            "bronze/dead_letters", schemas.DEAD_LETTERS, ["failed_date"], file_format="json"
+        )
 
         self.fx_rates = table("silver/fx_rates", schemas.FX_RATES, sort_by=["exchange_date"])
         self.silver_trades = table(
-            "silver/trades", schemas.SILVER_TRADES, _BY_DAY, sort_by=["trade_id"], extras=schemas.ARRIVAL
+            "silver/trades", schemas.SILVER_TRADES, _BY_DAY, sort_by=[
+                "trade_id"
+            ], extras=schemas.ARRIVAL
         )
         self.silver_book_ticker = table(
-            "silver/book_ticker", schemas.SILVER_QUOTES, _BY_DAY, sort_by=["update_id"], extras=schemas.ARRIVAL
+            "silver/book_ticker", schemas.SILVER_QUOTES, _BY_DAY, sort_by=[
+                "update_id"
+            ], extras=schemas.ARRIVAL
         )
         self.quarantine_trades = table("silver/quarantine_trades", schemas.QUARANTINE)
         self.quarantine_book_ticker = table("silver/quarantine_book_ticker", schemas.QUARANTINE)
-        self.klines = table("silver/klines", schemas.KLINES, sort_by=["kline_interval", "symbol", "open_time"])
-        self.trade_versions = table("silver/trade_versions", schemas.TRADE_VERSIONS, ["symbol"], sort_by=["trade_id"])
+        self.klines = table(
+            "silver/klines", schemas.KLINES, sort_by=["kline_interval", "symbol", "open_time"]
+        )
+        self.trade_versions = table(
+            "silver/trade_versions", schemas.TRADE_VERSIONS, ["symbol"], sort_by=["trade_id"]
+        )
 
         self.fact_ohlcv_1m = table(
             "gold/fact_ohlcv_1m",
@@ -59,10 +71,14 @@ class Lake:
             sort_by=["trade_dt"],
             extras=struct(origin=STRING, trade_month=STRING),
         )
-        self.fact_market_metrics = table("gold/fact_market_metrics", schemas.MARKET_METRICS, _BY_DAY)
+        self.fact_market_metrics = table(
+            "gold/fact_market_metrics", schemas.MARKET_METRICS, _BY_DAY
+        )
         self.dim_symbol = table("gold/dim_symbol", schemas.DIM_SYMBOL)
         self.dim_date = table("gold/dim_date", schemas.DIM_DATE)
-        self.candle_series = table("exports/candle_series", schemas.CANDLE_SERIES, sort_by=["series_position"])
+        self.candle_series = table(
+            "exports/candle_series", schemas.CANDLE_SERIES, sort_by=["series_position"]
+        )
 
         self.closed_candles = table("live/closed_candles", schemas.USD_CANDLES)
         self.late_trades = table("live/late_trades", struct(schemas.TYPED_TRADES, schemas.ARRIVAL))
@@ -77,9 +93,13 @@ class Lake:
         )
         by_batch = struct(tick_date=STRING, batch_id=LONG)
         self.match_ticks = table(
-            "live/match_ticks", schemas.MATCH_TICKS, by_batch.names, sort_by=["tick_timestamp"], extras=by_batch
+            "live/match_ticks", schemas.MATCH_TICKS, by_batch.names, sort_by=[
+                "tick_timestamp"
+            ], extras=by_batch
+        )
+        self.trade_matches = table(
+            "live/trade_matches", schemas.TRADE_MATCHES, by_batch.names, extras=by_batch
         )
-        self.trade_matches = table("live/trade_matches", schemas.TRADE_MATCHES, by_batch.names, extras=by_batch)
 
         self.alerts = table("ops/alerts", schemas.ALERTS, ["alert_type"])
         self.run_ledger = table("ops/run_ledger", schemas.RUN_LEDGER)
@@ -90,7 +110,9 @@ class Lake:
         for name, path in (inputs or {}).items():
             setattr(self, name, self.table(name).as_input(path))
 
-    def _table(self, folder: str, schema: StructType, partition_by: Sequence[str] = (), **layout) -> Table:
+    def _table(
+        self, folder: str, schema: StructType, partition_by: Sequence[str] = (), **layout
+    ) -> Table:
         return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, **layout)
 
     def table(self, name: str) -> Table:
@@ -104,6 +126,8 @@ class Lake:
         """Where a streaming job records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def exclusive(self, layers: str = "silver_and_gold", wait: bool = False) -> AbstractContextManager[None]:
+    def exclusive(
+        self, layers: str = "silver_and_gold", wait: bool = False
+    ) -> AbstractContextManager[None]:
         """Claim the right to write ``layers``. If another run has it, ``wait`` or raise."""
         return lock.exclusive(self.spark, f"{self.root}/locks/{layers}", wait)

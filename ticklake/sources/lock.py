@@ -23,7 +23,9 @@ class LakeBusyError(RuntimeError):
 
 
 @contextmanager
-def exclusive(spark: SparkSession, folder: str, wait: bool = False, lease_ms: int = LEASE_MS) -> Iterator[None]:
+def exclusive(
+    spark: SparkSession, folder: str, wait: bool = False, lease_ms: int = LEASE_MS
+) -> Iterator[None]:
     """Run the block while no other run has a claim in ``folder``; raise or ``wait`` if one has.
 
     A run files its claim first and looks for others second, so two runs can never both proceed.

@@ -98,7 +98,9 @@ class Table:
             rows = no_rows(self.spark, self.stored_schema)
         return rows.selectExpr(*(self.stored_schema if extras else self.schema).names)
 
-    def read_stream(self, max_files: int | None = None, max_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    def read_stream(
+        self, max_files: int | None = None, max_bytes: int | None = BATCH_BYTES
+    ) -> DataFrame:
         """The table's files, present and future, in batches bounded by files or else by bytes."""
         reader = self.spark.readStream.schema(self.stored_schema)
         if max_files is not None:
@@ -126,11 +128,15 @@ class Table:
     def files(self) -> DataFrame:
         """Each data file's partition, ``length`` and ``modificationTime``, without opening it."""
         partitions = {name: self.stored_schema[name].dataType for name in self.partition_by}
-        listing = schemas.struct(length=schemas.LONG, modificationTime=schemas.TIMESTAMP, **partitions)
+        listing = schemas.struct(
+            length=schemas.LONG, modificationTime=schemas.TIMESTAMP, **partitions
+        )
         if not self.exists():
             return no_rows(self.spark, listing)
         with session_setting(self.spark, *_PARTITIONS_AS_TEXT):
-            return _conform(self.spark.read.load(self.path, "binaryFile"), listing, optional=partitions)
+            return _conform(
+                self.spark.read.load(self.path, "binaryFile"), listing, optional=partitions
+            )
 
     def verify_schema(self) -> None:
         """Raise unless the files, taken together, have exactly the declared columns and types."""
@@ -161,7 +167,9 @@ class Table:
         self.recover()
         self.replace_partitions(rows, self.files(), arrange)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
+    ) -> None:
         """Insert ``rows`` and drop the stored rows that they replace, touching no other partition.
 
         ``replacing`` names the stored rows to drop by key and partition. By default they are those
@@ -231,7 +239,9 @@ class Table:
         rows = staged.where(F.isnull(_IS_PLACEHOLDER)) if self.partition_by else staged
         self.overwrite(rows, arrange)
         if self.partition_by:
-            sizes = staged.groupBy(*self.partition_by).agg(F.count_if(F.isnull(_IS_PLACEHOLDER)).alias("size"))
+            sizes = staged.groupBy(*self.partition_by).agg(
+                F.count_if(F.isnull(_IS_PLACEHOLDER)).alias("size")
+            )
             for partition in sizes.where("size = 0").drop("size").toLocalIterator():
                 self._empty_partition(partition.asDict())
 

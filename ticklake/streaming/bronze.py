@@ -34,7 +34,11 @@ def ingest_bronze(
     """
     if log is None:
         from_broker = kafka_servers is not None
-        log = kafka.read_stream(lake.spark, kafka_servers) if from_broker else lake.log_records.read_stream()
+        log = (
+            kafka.read_stream(lake.spark, kafka_servers)
+            if from_broker
+            else lake.log_records.read_stream()
+        )
     if start_positions is not None:
         _commit(lake, start_positions)
         log = with_pending(log, start_positions).where("is_pending")
@@ -50,7 +54,9 @@ def ingest_bronze(
             with lake.exclusive("bronze", wait=True):
                 side_by_side(lake.spark, writes)
             if kafka_servers is not None and records.DEAD_LETTER in destinations:
-                kafka.publish(kafka.dead_letter_records(records.dead_letters(routed)), kafka_servers)
+                kafka.publish(
+                    kafka.dead_letter_records(records.dead_letters(routed)), kafka_servers
+                )
             if after_write is not None:
                 after_write(batch_id)
             if destinations:
@@ -73,7 +79,9 @@ def _write(lake: Lake, routed: DataFrame, destination: str, may_be_replay: bool)
     if destination == records.DEAD_LETTER:
         table, rows, topic = lake.dead_letters, records.dead_letters(routed), "original_topic"
     else:
-        table, rows, topic = lake.table(f"bronze_{destination}"), records.bronze_rows(routed, destination), "topic"
+        table, rows, topic = (
+            lake.table(f"bronze_{destination}"), records.bronze_rows(routed, destination), "topic"
+        )
     table.append(_not_yet_stored(table, rows, [topic, *_POSITION]) if may_be_replay else rows)
 
 
@@ -81,7 +89,9 @@ def _not_yet_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> D
     table.recover()
     if not table.exists():
         return rows
-    return rows.join(table.only_partitions(table.read(extras=True), rows), list(identity), "left_anti")
+    return rows.join(
+        table.only_partitions(table.read(extras=True), rows), list(identity), "left_anti"
+    )
 
 
 def _commit(lake: Lake, reached: DataFrame) -> None:

@@ -9,7 +9,9 @@ from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
 
 
-def emit_closed_candles(lake: Lake, delay_ms: int = 2 * epoch.MINUTE, every: str | None = None) -> None:
+def emit_closed_candles(
+    lake: Lake, delay_ms: int = 2 * epoch.MINUTE, every: str | None = None
+) -> None:
     """Append each USD candle once it is final; set aside trades that came too late or too early.
 
     Lateness is judged by a row's own ingestion time and not by the watermark, so batch boundaries
@@ -20,7 +22,9 @@ def emit_closed_candles(lake: Lake, delay_ms: int = 2 * epoch.MINUTE, every: str
     trades = ticks.valid(ticks.check_trades(lake.bronze_trades.read_stream(max_bytes=None)))
     on_time = F.expr(f"ingestion_timestamp - trade_timestamp BETWEEN 0 AND {delay_ms}")
     writers = {
-        "closed_candles": lake.closed_candles.stream_writer(_candles(trades.where(on_time), delay_ms)),
+        "closed_candles": lake.closed_candles.stream_writer(
+            _candles(trades.where(on_time), delay_ms)
+        ),
         "late_trades": lake.late_trades.stream_writer(trades.where(~on_time)),
     }
     runner.run(lake, writers, every)

@@ -19,7 +19,9 @@ def run(lake: Lake, writers: Mapping[str, DataStreamWriter], every: str | None =
     try:
         with session_setting(lake.spark, SHUFFLE_PARTITIONS, parallelism(lake.spark)):
             for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint(name)))
+                queries.append(
+                    writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint(name))
+                )
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]

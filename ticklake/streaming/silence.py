@@ -9,7 +9,9 @@ from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
 
 
-def watch_for_silence(lake: Lake, limit_ms: int = 30 * epoch.MINUTE, every: str | None = None) -> None:
+def watch_for_silence(
+    lake: Lake, limit_ms: int = 30 * epoch.MINUTE, every: str | None = None
+) -> None:
     """Keep an alert for each stretch of more than ``limit_ms`` in which a symbol had no quote.
 
     An alert opens as soon as any symbol's quotes show that the time has passed, and closes when

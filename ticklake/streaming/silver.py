@@ -32,7 +32,9 @@ def follow_bronze(
     def merge(kind: TickKind, batch: DataFrame, batch_id: int) -> None:
         series = load_rates() if kind is ticks.TRADES else None
         with lake.exclusive(wait=True):
-            silver.merge_ticks(lake, kind, series, default_rate=default_rate, new_rows=batch, before_write=follower)
+            silver.merge_ticks(
+                lake, kind, series, default_rate=default_rate, new_rows=batch, before_write=follower
+            )
 
     sources = {kind: lake.table(kind.bronze_table) for kind in ticks.KINDS}
     writers = {
