@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tests import odd_rows
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -12,15 +13,19 @@ from tests.support import (
     frame,
     fx_response,
     quote_json,
+    run_sql,
     trade,
     trade_json,
     values,
+    write_snapshot,
 )
 from ticklake.functions.epoch import DAY, HOUR, MINUTE
 from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, silver
 from ticklake.jobs.ledger import Ledger
 from ticklake.jobs.stages import Report
 from ticklake.operators import candles, liquidity, ticks, versions
+from ticklake.plans import sql
+from ticklake.plans.silver import silver_quotes_upsert
 from ticklake.session import session_setting
 from ticklake.sources.lock import LakeBusyError
 
@@ -218,3 +223,11 @@ def test_versions_show_a_trade_as_it_was_known_at_any_time(lake):
         for step in (-1, 1, 2, 9)
     ]
     assert seen == [[], [(1, 1.0)], [(2, 2.0)], [(3, 1.0)]]
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ticks, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ticks, "_STRETCHES", 10)
+    folder = write_snapshot(tmp_path, **odd_rows.tables())
+    expected = run_sql(sql("silver_quotes_upsert"), folder)
+    assert_same_rows(silver_quotes_upsert(spark, folder), expected)

@@ -90,7 +90,9 @@ def test_a_scan_by_days_equals_a_loop(spark):
 def test_no_task_gets_the_hot_half_of_the_rows(spark, hot_id):
     size = 200_000
     rows = spark.range(size).selectExpr(
-        "if(id % 2 = 0, 0, id % 99) AS key", "if(id % 2 = 0, 5, id) AS time", f"if(id % 2 = 0, {hot_id}, id) AS id"
+        "if(id % 2 = 0, 0, id % 99) AS key",
+        "if(id % 2 = 0, 5, id) AS time",
+        f"if(id % 2 = 0, {hot_id}, id) AS id",
     )
     scanned = series.scan(
         rows, ["key"], ["time", "id"], may_drop_copies=True, before=series.previous("id")

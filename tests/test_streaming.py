@@ -15,6 +15,7 @@ from tests.support import (
     frame,
     log_record,
     quote,
+    quote_json,
     run_sql,
     trade_json,
     values,
@@ -151,6 +152,13 @@ def test_trades_match_quotes_of_other_batches(lake, expected):
     assert_same_rows(current_matches(lake), expected("stream_trade_quote_join"))
 
 
+def test_live_jobs_can_read_valid_ticks_straight_from_bronze(lake):
+    deliver(lake.bronze_trades, bronze_row(trade_json(p=12)))
+    deliver(lake.bronze_book_ticker, bronze_row(quote_json()), bronze_row(quote_json(b=-1), 1))
+    match_trades(lake, from_bronze=True)
+    assert values(current_matches(lake), "quote_count", "is_outside") == [(1, True)]
+
+
 def test_silences_are_the_same_in_any_order(lake, expected):
     run_shuffled(lake, watch_for_silence, "silver_book_ticker")
     assert_same_rows(lake.silence_alerts.read(), expected("stream_silence_alerts"))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, values
 from ticklake import session
 from ticklake.schemas import LONG, STRING, struct
-from ticklake.sources import lock
-from ticklake.sources import table as table_module
+from ticklake.sources import lock, partitions
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.snapshot import Snapshot
 from ticklake.sources.table import SchemaMismatchError, Table
@@ -47,13 +46,13 @@ def test_a_snapshot_must_exist(spark, tmp_path):
         Snapshot(spark, tmp_path / "misspelt")
 
 
-@pytest.mark.parametrize("listed_partitions", [100, 1], ids=["filter", "join"])
+@pytest.mark.parametrize("listed_partitions", [100, 0], ids=["filter", "join"])
 def test_an_upsert_rewrites_only_what_it_touches(spark, table, monkeypatch, listed_partitions):
-    monkeypatch.setattr(table_module, "MAX_LISTED_PARTITIONS", listed_partitions)
-    untouched = data_files(f"{table.path}/hour=09")
+    monkeypatch.setattr(partitions, "MAX_LISTED", listed_partitions)
+    untouched = data_files(table.path) - data_files(f"{table.path}/hour=07")
     table.upsert(rows(spark, (1, "08")), ["id"], replacing=rows(spark, (1, "07")))
     assert values(table.read()) == [(1, "08"), (2, "08"), (3, "09")]
-    assert data_files(f"{table.path}/hour=09") == untouched
+    assert untouched < data_files(table.path)
     assert not data_files(f"{table.path}/hour=07")
     assert not data_files(f"{table.path}/../_staging")
 

@@ -58,6 +58,7 @@ SETTINGS: dict[str, dict] = {
     "delay_ms": {"type": int, "help": "how late a trade may be ingested and still count"},
     "end_time": {"type": int, "help": "last open time in epoch ms; 0 for no bound"},
     "every": {"help": "keep running, with a batch at this interval, such as '2 seconds'"},
+    "from_bronze": {"action": "store_true", "help": "read ticks as they land, not from silver"},
     "gate": {"choices": ["off", "report", "strict"], "help": "quality checks between layers"},
     "hourly_price": {"type": float, "help": "what an hour of compute costs"},
     "interval": {"help": "candle interval, such as 1m or 4h"},

@@ -68,8 +68,10 @@ class JsonObject:
     def is_string_or_absent(self, key: str) -> Column:
         """False for a member of any other type, JSON null included."""
         text = self._member(key)
+        # Of all other JSON values, only the two booleans start with a letter.
+        is_word = f"({text} BETWEEN 'A' AND 'Z~' OR {text} BETWEEN 'a' AND 'z~')"
         return F.expr(
-            f"""CASE WHEN {text} RLIKE '^[A-Za-z]' AND {text} NOT IN ('true', 'false') THEN true
+            f"""CASE WHEN {is_word} AND {text} NOT IN ('true', 'false') THEN true
                      ELSE coalesce(schema_of_variant({self._reparsed(key)}) = 'STRING', true) END"""
         )
 

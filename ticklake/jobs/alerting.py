@@ -8,8 +8,8 @@ from ticklake import schemas
 from ticklake.operators import alerts, quality, ticks
 from ticklake.operators.rows import union_all
 from ticklake.sources.lake import Lake
+from ticklake.sources.literals import one_row
 from ticklake.sources.scratch import Scratch
-from ticklake.sources.table import one_row
 
 logger = logging.getLogger(__name__)
 

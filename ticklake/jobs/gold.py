@@ -68,10 +68,7 @@ def _follow_trades(lake: Lake, changes: Changes) -> None:
         publish_candles(lake)
 
     minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
-    moved = changes.accepted.select("symbol", minute).union(
-        changes.displaced.select("symbol", minute)
-    )
-    touched = hold(for_storage(moved.distinct(), FROM_TRADES))
+    touched = hold(for_storage(changes.touched("symbol", minute), FROM_TRADES))
 
     # Partitions follow the event date, which a trade's own date need not; file statistics prune.
     dates = touched.agg(F.collect_set(epoch.utc_date(F.unix_millis("trade_dt")))).first()[0]
@@ -79,7 +76,7 @@ def _follow_trades(lake: Lake, changes: Changes) -> None:
     stored = nearby.select("*", minute).join(touched, candles.KEYS, "left_semi").drop("trade_dt")
     recomputed = hold(for_storage(candles.candles(changes.applied_to(stored)), FROM_TRADES))
 
-    before = table.only_partitions(table.read(extras=True), touched)
+    before = table.read_partitions_of(touched, extras=True)
     noted = (
         before.selectExpr(*candles.KEYS, "true AS was")
         .join(touched, candles.KEYS, "left_semi")
@@ -91,7 +88,8 @@ def _follow_trades(lake: Lake, changes: Changes) -> None:
         )
     )
     lake.candle_changes.append(noted)
-    table.upsert(recomputed, candles.KEYS, replacing=touched)
+    untouched = before.join(touched, candles.KEYS, "left_anti")
+    table.replace_partitions(untouched.unionByName(recomputed), vacated=touched)
 
 
 def _follow_quotes(lake: Lake, changes: Changes) -> None:
@@ -100,11 +98,9 @@ def _follow_quotes(lake: Lake, changes: Changes) -> None:
     table.recover()
     if not table.exists():
         publish_metrics(lake)
-    touched = changes.accepted.select(*table.partition_by).union(
-        changes.displaced.select(*table.partition_by)
-    )
-    merged = changes.applied_to(source.only_partitions(source.read(), touched))
-    table.replace_partitions(liquidity.market_metrics(merged), touched)
+    touched = changes.touched(*table.partition_by)
+    merged = changes.applied_to(source.read_partitions_of(touched))
+    table.replace_partitions(liquidity.market_metrics(merged), vacated=touched)
 
 
 def publish_symbols(lake: Lake) -> None:

@@ -5,7 +5,7 @@ from ticklake.functions import epoch
 from ticklake.models.evaluation import Evaluation
 from ticklake.operators.rows import union_all
 from ticklake.sources.lake import Lake
-from ticklake.sources.table import one_row
+from ticklake.sources.literals import one_row
 
 
 def record_scores(lake: Lake, evaluation: Evaluation) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
@@ -17,8 +17,9 @@ from ticklake.operators.rows import explode_range
 from ticklake.operators.ticks import ARRIVAL, TickKind
 from ticklake.session import checkpoint
 from ticklake.sources.lake import Lake
+from ticklake.sources.literals import no_rows
 from ticklake.sources.scratch import Scratch
-from ticklake.sources.table import Table, no_rows
+from ticklake.sources.table import Table
 
 _REJECTS_PER_TASK = 1_000_000
 
@@ -38,10 +39,13 @@ class Changes:
     displaced: DataFrame
     scratch: Scratch
 
+    def touched(self, *columns: Column | str) -> DataFrame:
+        """The distinct values of ``columns`` among the rows going in or out."""
+        return self.accepted.select(*columns).union(self.displaced.select(*columns)).distinct()
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """``stored`` rows as they will be after the merge."""
-        gone = self.displaced.select(*self.kind.keys).distinct()
-        kept = stored.join(gone, self.kind.keys, "left_anti")
+        kept = stored.join(self.displaced, self.kind.keys, "left_anti")
         return kept.unionByName(self.accepted.select(*stored.columns))
 
 
@@ -86,52 +90,48 @@ def merge_ticks(
             "count_if(rejection_code IS NULL)",
         ).first()
         if rejected:
-            _quarantine(
-                lake, kind, collapsed.where(F.isnotnull("rejection_code")), rejected, new_rows
-            )
+            rejects = collapsed.where(F.isnotnull("rejection_code"))
+            _quarantine(lake, kind, rejects, rejected, new_rows)
 
         matched = 0
         if keys:
             winners = ticks.valid(collapsed).drop("copies")
             if kind is ticks.TRADES:
                 winners = rates.convert_trades(winners, series, default_rate)
-            matched = _merge(target, kind, winners, scratch, before_write)
-    return Report(read == 0, read, rejected, read - rejected - keys, matched, keys - matched)
+            changes, matched, unchanged = _plan_merge(target, kind, winners, keys, scratch)
+            if unchanged < keys:
+                if before_write is not None:
+                    before_write(changes)
+                target.upsert(changes.accepted, kind.keys, replacing=changes.displaced)
+    return Report(
+        skipped=read == 0,
+        rows_read=read,
+        rows_rejected=rejected,
+        duplicates_removed=read - rejected - keys,
+        keys_matched=matched,
+        keys_inserted=keys - matched,
+    )
 
 
-def _merge(
-    target: Table,
-    kind: TickKind,
-    winners: DataFrame,
-    scratch: Scratch,
-    before_write: Callable[[Changes], None] | None,
-) -> int:
-    """Upsert ``winners`` and return how many of their keys were stored already.
-
-    A redelivered key can come under another date, so the keys of the whole table are searched.
-    Only partitions that gain or lose a row are then read in full and rewritten.
-    """
-    accepted, displaced, matched = winners, target.read(), 0
-    if target.exists():
-        pairs = target.read(extras=True).alias("old").join(winners.alias("new"), kind.keys)
-        matches = scratch.hold(
-            pairs.selectExpr(
-                *kind.keys,
-                "old.partition_date",
-                f"old.{kind.time_column}",
-                f"({_old_row_stays(kind)}) IS TRUE AS stays",
-            )
-        )
-        matched = matches.select(*kind.keys).distinct().count()
-        accepted = winners.join(matches.where("stays"), kind.keys, "left_anti")
-        displaced = matches.where("NOT stays").drop("stays")
-        accepted = scratch.hold(accepted)
-        if accepted.isEmpty():
-            return matched
-    if before_write is not None:
-        before_write(Changes(kind, accepted, displaced, scratch))
-    target.upsert(accepted, kind.keys, replacing=displaced)
-    return matched
+def _plan_merge(
+    target: Table, kind: TickKind, winners: DataFrame, count: int, scratch: Scratch
+) -> tuple[Changes, int, int]:
+    """The changes that ``count`` winners make, the keys they match, and those left unchanged."""
+    stored = target.read(extras=True)
+    if not target.exists():
+        return Changes(kind, winners, stored, scratch), 0, 0
+
+    rate = ["usd_brl", "exchange_date"] if kind is ticks.TRADES else []
+    narrow = stored.select(*kind.keys, "partition_date", kind.time_column, *ARRIVAL, *rate)
+    pairs = ticks.pair_with_stored(kind, narrow, winners, count)
+    stays = f"({_old_row_stays(kind)}) IS TRUE AS stays"
+    judged = pairs.selectExpr(*kind.keys, "old.partition_date", f"old.{kind.time_column}", stays)
+    matches = scratch.hold(judged.distinct())
+    verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
+    matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
+    if 0 < unchanged < count:
+        winners = scratch.hold(winners.join(verdicts.where("stays"), kind.keys, "left_anti"))
+    return Changes(kind, winners, matches.where("NOT stays"), scratch), matched, unchanged
 
 
 def _old_row_stays(kind: TickKind) -> str:
@@ -144,9 +144,10 @@ def _old_row_stays(kind: TickKind) -> str:
     )
     if kind is not ticks.TRADES:
         return f"{old} >= {new}"
+    same_rate = "old.usd_brl <=> new.usd_brl AND old.exchange_date <=> new.exchange_date"
     return f"""{old} > {new}
-        OR {old} = {new} AND old.usd_brl <=> new.usd_brl AND old.exchange_date <=> new.exchange_date
-        OR old.exchange_date IS NOT NULL AND new.exchange_date IS NULL"""
+        OR ({old} = {new} AND {same_rate})
+        OR (old.exchange_date IS NOT NULL AND new.exchange_date IS NULL)"""
 
 
 def quarantine_rejects(lake: Lake, kind: TickKind) -> int:
@@ -173,7 +174,7 @@ def _quarantine(
         rejects, held = rejects.join(stored, identity, "left"), F.coalesce("held", held)
         # A new row that is known already is either a replay or one more copy. Bronze knows which.
         if new_rows is not None and not rejects.where(held > 0).isEmpty():
-            landed = source.only_partitions(source.read(), new_rows)
+            landed = source.read_partitions_of(new_rows)
             counts = landed.groupBy(*identity).agg(F.count("*").alias("copies"))
             rejects = rejects.drop("copies").join(counts, identity)
 

@@ -45,7 +45,8 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
             for name, signal in SIGNALS.items()
         ),
     )
-    return scored.withColumn("anomaly_score", F.greatest(F.abs("rate_score"), "spread_score", "movement_score")).selectExpr(
+    most_unusual = F.greatest(F.abs("rate_score"), "spread_score", "movement_score")
+    return scored.withColumn("anomaly_score", most_unusual).selectExpr(
         "*",
         f"anomaly_score > {threshold} AS is_anomaly",
         f"""CASE WHEN anomaly_score <= {threshold} THEN NULL

@@ -39,7 +39,8 @@ def held_out_from(rows: DataFrame, time: str, days: int) -> int:
 
 def trading_hours(trades: DataFrame) -> DataFrame:
     """Per symbol and hour with trades, the logs of price range, traded value and trade count."""
-    return trades.groupBy("symbol", epoch.floor_to("trade_timestamp", epoch.HOUR).alias("start")).agg(
+    hour = epoch.floor_to("trade_timestamp", epoch.HOUR).alias("start")
+    return trades.groupBy("symbol", hour).agg(
         F.expr("ln(max(price) / min(price)) AS log_range"),
         F.expr("ln(sum(price * quantity)) AS log_notional"),
         F.expr("ln(count(*)) AS log_trades"),
@@ -49,6 +50,7 @@ def trading_hours(trades: DataFrame) -> DataFrame:
 
 def quoting_hours(quotes: DataFrame) -> DataFrame:
     """Per symbol and hour with quotes, their count and the mean tradable spread in basis points."""
-    return quotes.groupBy("symbol", epoch.floor_to("quote_timestamp", epoch.HOUR).alias("start")).agg(
+    hour = epoch.floor_to("quote_timestamp", epoch.HOUR).alias("start")
+    return quotes.groupBy("symbol", hour).agg(
         F.avg(book.relative_spread()).alias("spread_bps"), F.count("*").alias("quote_count")
     )

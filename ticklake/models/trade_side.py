@@ -36,7 +36,8 @@ def infer_sides(trades: DataFrame, quotes: DataFrame, test_days: int = TEST_DAYS
         "maker_probability", F.expr("if(rule_guess, 0.75D, 0.25D)")
     )
     shrunk = F.expr(
-        f"(coalesce(makers, 0) + {_PRIOR_TRADES} * maker_probability) / (coalesce(seen, 0) + {_PRIOR_TRADES})"
+        f"(coalesce(makers, 0) + {_PRIOR_TRADES} * maker_probability) "
+        f"/ (coalesce(seen, 0) + {_PRIOR_TRADES})"
     )
     for depth in range(1, len(FEATURES) + 1):
         keys = list(FEATURES[:depth])

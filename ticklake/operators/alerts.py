@@ -1,4 +1,4 @@
-"""What operators must hear about, as rows of ``alert_type, subject, detail, event_count, message``."""
+"""What people must hear about, counted per type of alert, subject and detail."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ JOB_FAILED = "job_failed"
 def _alerts(
     events: DataFrame, alert_type: str, subject: Column, detail: Column, count: Column, text: str
 ) -> DataFrame:
-    """Count ``events`` by subject and detail. ``text`` is formatted with those two and the count."""
+    """Count ``events`` by subject and detail. ``text`` takes those two and the count."""
     counted = events.groupBy(
         F.lit(alert_type).alias("alert_type"), subject.alias("subject"), detail.alias("detail")
     ).agg(count.alias("event_count"))

@@ -86,7 +86,9 @@ def resample(fine: DataFrame, intervals: Sequence[str]) -> DataFrame:
         f"('{name}', {epoch.interval_width(name)}L)" for name in dict.fromkeys(intervals)
     )
     spread = fine.selectExpr(
-        "*", "unix_millis(trade_dt) AS _start", f"inline(array({targets})) AS (candle_interval, _width)"
+        "*",
+        "unix_millis(trade_dt) AS _start",
+        f"inline(array({targets})) AS (candle_interval, _width)",
     )
     bucket = F.expr("timestamp_millis(_start - pmod(_start, _width))").alias("trade_dt")
     merged = _merge(spread, ["candle_interval", "symbol", bucket], "_start", "_start")
@@ -120,7 +122,8 @@ def numbered(published: DataFrame) -> DataFrame:
 
 def rolling_day(trades: DataFrame) -> DataFrame:
     """For each minute with trades, the 24 hours that end with it: range, volume and mean price."""
-    minutes = trades.groupBy("symbol", epoch.floor_to("trade_timestamp", epoch.MINUTE).alias("start")).agg(
+    minute = epoch.floor_to("trade_timestamp", epoch.MINUTE).alias("start")
+    minutes = trades.groupBy("symbol", minute).agg(
         F.max("price").alias("high_24h"),
         F.min("price").alias("low_24h"),
         F.sum("quantity").alias("volume_24h"),
@@ -136,9 +139,8 @@ def rolling_day(trades: DataFrame) -> DataFrame:
         highs=["high_24h"],
         lows=["low_24h"],
     )
-    return with_trade_dt(days).selectExpr(
-        *KEYS, "high_24h", "low_24h", "volume_24h", "trades_24h", "notional / volume_24h AS vwap_24h"
-    )
+    priced = with_trade_dt(days).withColumn("vwap_24h", F.expr("notional / volume_24h"))
+    return priced.select(*KEYS, "high_24h", "low_24h", "volume_24h", "trades_24h", "vwap_24h")
 
 
 def with_daily_metrics(published: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -48,10 +48,9 @@ def market_correlation(
         {"spread": F.col("avg_spread"), "rate_change": F.try_divide("rate", "rate_before") - 1}
     )
 
-    causes = ["spread", "rate_change"]
-    pairs = facts.unpivot(["symbol", *causes], ["return", "volume", "volatility"], "measure", "x").unpivot(
-        ["symbol", "measure", "x"], causes, "driver", "y"
-    )
+    measures, causes = ["return", "volume", "volatility"], ["spread", "rate_change"]
+    by_measure = facts.unpivot(["symbol", *causes], measures, "measure", "x")
+    pairs = by_measure.unpivot(["symbol", "measure", "x"], causes, "driver", "y")
     day_count = F.regr_count("y", "x")
     return pairs.groupBy("symbol", "measure", "driver").agg(
         day_count.alias("day_count"),
@@ -95,9 +94,10 @@ def symbol_correlation(
         .groupBy("symbol_a", "symbol_b")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
+    spread_a, spread_b = "(aa - a * a / n)", "(bb - b * b / n)"
     coefficient = F.expr(
-        f"""CASE WHEN aa - a * a / n > aa * {RELATIVE_NOISE} AND bb - b * b / n > bb * {RELATIVE_NOISE}
-                 THEN (ab - a * b / n) / sqrt((aa - a * a / n) * (bb - b * b / n)) END"""
+        f"""CASE WHEN {spread_a} > aa * {RELATIVE_NOISE} AND {spread_b} > bb * {RELATIVE_NOISE}
+                 THEN (ab - a * b / n) / sqrt({spread_a} * {spread_b}) END"""
     )
     return totals.where(F.col("n") >= min_hours).select(
         "symbol_a",

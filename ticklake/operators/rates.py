@@ -100,11 +100,8 @@ def _every_day(official: DataFrame) -> DataFrame:
     spans = ordered.selectExpr(
         "inline(transform(rates, (rate, i) -> struct(rate, get(rates, i + 1)))) AS (rate, next)"
     )
-    return spans.selectExpr(
-        "explode(sequence(rate._rate_day, coalesce(next._rate_day - 1, rate._rate_day))) AS _rate_day",
-        "rate.exchange_date",
-        "rate.usd_brl",
-    )
+    days = "explode(sequence(rate._rate_day, coalesce(next._rate_day - 1, rate._rate_day)))"
+    return spans.selectExpr(f"{days} AS _rate_day", "rate.exchange_date", "rate.usd_brl")
 
 
 def with_same_day_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:

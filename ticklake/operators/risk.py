@@ -28,9 +28,8 @@ def closes(trades: DataFrame, width: int, *columns: str) -> DataFrame:
 
 def _by_currency(periods: DataFrame) -> DataFrame:
     """One row per period and currency in which it closed at a price above zero."""
-    stacked = periods.selectExpr(
-        "symbol", "start", "inline(array(('usd', close), ('brl', close_brl AS close))) AS (currency, close)"
-    )
+    named = periods.withColumnsRenamed({"close": "usd", "close_brl": "brl"})
+    stacked = named.unpivot(["symbol", "start"], ["usd", "brl"], "currency", "close")
     return stacked.where("close > 0")
 
 

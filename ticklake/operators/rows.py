@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.json_text import JsonObject
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 
 _RUN_LENGTH = 10_000
 

@@ -10,7 +10,13 @@ from ticklake import schemas
 from ticklake.functions import epoch
 from ticklake.functions.json_text import JsonObject
 from ticklake.functions.text import lake_symbol
-from ticklake.operators.rows import latest_per_key, with_members
+from ticklake.operators.rows import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    latest_per_key,
+    with_members,
+)
+from ticklake.session import checkpoint
 
 ARRIVAL = tuple(schemas.ARRIVAL.names)
 
@@ -44,6 +50,9 @@ _QUOTE_RULES = {
     f"{PARSING_ERROR}: A": "best_ask_qty IS NULL",
 }
 
+# How many stretches consecutive ids are grouped into when searching for stored keys.
+_STRETCHES = 1_000
+
 _TRADE = JsonObject("raw_json", ["s", "t", "p", "q", "T", "m"])
 _QUOTE = JsonObject("raw_json", ["s", "u", "b", "B", "a", "A"], typed_keys=["E", "T"])
 _TIMES = JsonObject("raw_json", typed_keys=["E", "T"])
@@ -162,6 +171,23 @@ def collapse(kind: TickKind, checked: DataFrame) -> DataFrame:
     return latest_per_key(slim, keys, ARRIVAL, copies=F.count("*")).drop("_reject")
 
 
+def pair_with_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: int) -> DataFrame:
+    """Join ``count`` new ticks to the stored ones with their key, as ``new`` and ``old``.
+
+    A key can come again under any date, so all of history is searched, but it is not shuffled.
+    Few new ticks are broadcast. Many still lie in a few stretches of each symbol's ids, and only
+    the stored ticks in those stretches go on to the join, without their exact copies.
+    """
+    if count <= MAX_BROADCAST_ROWS:
+        new = F.broadcast(new)
+    else:
+        stretch = F.shiftright(kind.id_column, (count // _STRETCHES).bit_length()).alias("_stretch")
+        stretches = broadcast_if_small(checkpoint(new.select("symbol", stretch).distinct()))
+        near = stored.select("*", stretch).join(stretches, ["symbol", "_stretch"], "left_semi")
+        stored = near.drop("_stretch").distinct()
+    return stored.alias("old").join(new.alias("new"), kind.keys)
+
+
 def key_collisions(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deduplicate on ``keys`` and count the copies and the symbols that each key merges."""
     with_symbol = list(dict.fromkeys([*keys, "symbol"]))

@@ -20,20 +20,21 @@ def trade_versions(deliveries: DataFrame) -> DataFrame:
     """
     keys = TRADES.keys
     differs = " OR ".join(f"min({name}) != max({name})" for name in VALUES)
-    trades = deliveries.groupBy(*keys).agg(
-        F.expr(differs).alias("is_corrected"),
-        F.min("ingestion_timestamp").alias("valid_from"),
-        *(F.min(name).alias(name) for name in VALUES),
+    trades = checkpoint(
+        deliveries.groupBy(*keys).agg(
+            F.expr(differs).alias("is_corrected"),
+            F.min("ingestion_timestamp").alias("valid_from"),
+            *(F.min(name).alias(name) for name in VALUES),
+        )
     )
-    trades = checkpoint(trades)
     unchanged = trades.where("NOT is_corrected").withColumn("version_number", F.lit(1))
 
     corrected = broadcast_if_small(trades.where("is_corrected").select(*keys))
-    contested = checkpoint(
-        deliveries.join(corrected, keys, "left_semi").select(*keys, *ARRIVAL, *VALUES).distinct()
-    )
+    contested = checkpoint(deliveries.join(corrected, keys, "left_semi"))
     values = F.struct(*VALUES)
-    compared = series.scan(contested, keys, ARRIVAL, before=series.previous(values))
+    compared = series.scan(
+        contested, keys, ARRIVAL, may_drop_copies=True, before=series.previous(values)
+    )
     starts = checkpoint(compared.where(~values.eqNullSafe(F.col("before"))).drop("before"))
     versions = series.scan(
         starts, keys, ARRIVAL, version_number=series.total(F.lit(1)), valid_to=series.following(

@@ -91,14 +91,15 @@ def largest(trades: DataFrame, count: int = 10) -> DataFrame:
 
 def order_flow(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per symbol and hour, the takers' buying share beside the bids' share of quoted size."""
-    taken = trades.groupBy("symbol", epoch.period_start("trade_timestamp", epoch.HOUR).alias("hour_start")).agg(
+    hour = epoch.period_start("trade_timestamp", epoch.HOUR).alias("hour_start")
+    taken = trades.groupBy("symbol", hour).agg(
         F.expr("sum(if(is_buyer_maker, 0, quantity)) AS buy_volume"),
         F.expr("sum(if(is_buyer_maker, quantity, 0)) AS sell_volume"),
     )
-    bid_share = F.expr(
-        "if(best_bid_qty > 0 AND best_ask_qty > 0, best_bid_qty / (best_bid_qty + best_ask_qty), NULL)"
-    )
-    offered = quotes.groupBy("symbol", epoch.period_start("quote_timestamp", epoch.HOUR).alias("hour_start")).agg(
+    bid, ask = F.col("best_bid_qty"), F.col("best_ask_qty")
+    bid_share = F.when((bid > 0) & (ask > 0), bid / (bid + ask))
+    hour = epoch.period_start("quote_timestamp", epoch.HOUR).alias("hour_start")
+    offered = quotes.groupBy("symbol", hour).agg(
         F.count(bid_share).alias("quote_count"), F.avg(bid_share).alias("bid_share")
     )
     return (

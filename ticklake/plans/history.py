@@ -33,13 +33,13 @@ def kline_range(
 ) -> DataFrame:
     """Historical candles selected as a backfill request does: by symbol, time and limit."""
     decoded = klines.decode(Snapshot(spark, data_dir).read("kline_pages"))
-    return klines.select_range(decoded, symbols, interval, start_time, end_time, limit).select(
-        "symbol", "open_time", "candle_number", "open", "high", "low", "close", "volume", "number_of_trades"
-    )
+    selected = klines.select_range(decoded, symbols, interval, start_time, end_time, limit)
+    values = ["open", "high", "low", "close", "volume", "number_of_trades"]
+    return selected.select("symbol", "open_time", "candle_number", *values)
 
 
 def kline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the stored candles' missing minutes from the exchange's; return all with their origin."""
+    """Fill missing minutes from the exchange's candles; return all candles with their origin."""
     lake = Snapshot(spark, data_dir).lake(reading=["silver_trades", "kline_pages", "fx_responses"])
     gold.publish_candles(lake)
     backfill.backfill_candles(lake)

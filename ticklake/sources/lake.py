@@ -60,9 +60,7 @@ class Lake:
         self.klines = table(
             "silver/klines", schemas.KLINES, sort_by=["kline_interval", "symbol", "open_time"]
         )
-        self.trade_versions = table(
-            "silver/trade_versions", schemas.TRADE_VERSIONS, ["symbol"], sort_by=["trade_id"]
-        )
+        self.trade_versions = table("silver/trade_versions", schemas.TRADE_VERSIONS)
 
         self.fact_ohlcv_1m = table(
             "gold/fact_ohlcv_1m",
@@ -91,14 +89,14 @@ class Lake:
             ["window_date"],
             extras=struct(total_spread=DOUBLE, batch_id=LONG, window_date=STRING),
         )
-        by_batch = struct(tick_date=STRING, batch_id=LONG)
         self.match_ticks = table(
-            "live/match_ticks", schemas.MATCH_TICKS, by_batch.names, sort_by=[
-                "tick_timestamp"
-            ], extras=by_batch
+            "live/match_ticks",
+            schemas.MATCH_TICKS,
+            ["tick_day", "batch_id"],
+            extras=struct(tick_day=LONG, batch_id=LONG),
         )
         self.trade_matches = table(
-            "live/trade_matches", schemas.TRADE_MATCHES, by_batch.names, extras=by_batch
+            "live/trade_matches", schemas.TRADE_MATCHES, ["batch_id"], extras=struct(batch_id=LONG)
         )
 
         self.alerts = table("ops/alerts", schemas.ALERTS, ["alert_type"])

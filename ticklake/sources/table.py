@@ -14,9 +14,10 @@ from ticklake import schemas
 from ticklake.operators.rows import union_all
 from ticklake.session import session_setting
 from ticklake.sources import storage
+from ticklake.sources.literals import no_rows
+from ticklake.sources.partitions import Partitions
 
 BATCH_BYTES = 256 * 2**30
-MAX_LISTED_PARTITIONS = 100_000
 
 # Opening a file costs more than a few rows do, so even a small write should use every core.
 _SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
@@ -41,20 +42,12 @@ class SchemaMismatchError(ValueError):
     """The files of a table do not have the declared columns and types."""
 
 
-def one_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
-    """A single row of constants. Columns without a value are null."""
-    cells = (
-        f"CAST({f':{it.name}' if it.name in values else 'NULL'} AS {it.dataType.simpleString()})"
-        for it in schema
-    )
-    return spark.sql(f"VALUES ({', '.join(cells)}) AS one({', '.join(schema.names)})", args=values)
-
+def as_they_are(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows of so few partitions that a shuffle would save no files."""
+    return rows
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return one_row(spark, schema).limit(0)
 
-
-def _conform(rows: DataFrame, schema: StructType, optional: Iterable[str]) -> DataFrame:
+def _as_schema(rows: DataFrame, schema: StructType, optional: Iterable[str]) -> DataFrame:
     """Exactly the columns and types of ``schema``. Missing ``optional`` columns become null."""
     missing = set(optional) - set(rows.columns)
     return rows.selectExpr(
@@ -102,7 +95,10 @@ class Table:
         self, max_files: int | None = None, max_bytes: int | None = BATCH_BYTES
     ) -> DataFrame:
         """The table's files, present and future, in batches bounded by files or else by bytes."""
-        reader = self.spark.readStream.schema(self.stored_schema)
+        # Batches list partition columns last, even if the table had no partition at the start.
+        fields = [it for it in self.stored_schema if it.name not in self.partition_by]
+        fields += [self.stored_schema[name] for name in self.partition_by]
+        reader = self.spark.readStream.schema(StructType(fields))
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         elif max_bytes is not None:
@@ -112,18 +108,11 @@ class Table:
         source = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         return reader.load(source, self.file_format).selectExpr(*self.schema.names)
 
-    def only_partitions(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Narrow ``rows`` of this table to the partitions that occur in ``wanted``.
-
-        Up to a limit the partitions become a constant filter, so that no other file is opened.
-        """
-        partitions = wanted.select(*self.partition_by).distinct()
-        digest = f"xxhash64({', '.join(self.partition_by)})"
-        listed = partitions.selectExpr(digest).limit(MAX_LISTED_PARTITIONS + 1).collect()
-        if len(listed) > MAX_LISTED_PARTITIONS:
-            return rows.join(partitions, list(self.partition_by), "left_semi")
-        digests = ", ".join(f"{row[0]}L" for row in listed)
-        return rows.where(f"{digest} IN ({digests})" if listed else "false")
+    def read_partitions_of(self, rows: DataFrame, extras: bool = False) -> DataFrame:
+        """The stored rows of just the partitions that ``rows`` belong to."""
+        if not self.exists():
+            return self.read(extras)
+        return Partitions(rows, self.partition_by).inside(self.read(extras))
 
     def files(self) -> DataFrame:
         """Each data file's partition, ``length`` and ``modificationTime``, without opening it."""
@@ -134,9 +123,8 @@ class Table:
         if not self.exists():
             return no_rows(self.spark, listing)
         with session_setting(self.spark, *_PARTITIONS_AS_TEXT):
-            return _conform(
-                self.spark.read.load(self.path, "binaryFile"), listing, optional=partitions
-            )
+            found = self.spark.read.load(self.path, "binaryFile")
+        return _as_schema(found, listing, optional=partitions)
 
     def verify_schema(self) -> None:
         """Raise unless the files, taken together, have exactly the declared columns and types."""
@@ -165,30 +153,32 @@ class Table:
     def replace(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from it."""
         self.recover()
-        self.replace_partitions(rows, self.files(), arrange)
+        self.replace_partitions(rows, self.files() if self.partition_by else None, arrange)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
-        """Insert ``rows`` and drop the stored rows that they replace, touching no other partition.
+        """Insert ``rows`` and drop the stored rows that they replace.
 
-        ``replacing`` names the stored rows to drop by key and partition. By default they are those
-        with the keys of ``rows``, in the same partitions. Both are read twice, so pass held rows.
+        ``replacing`` names the stored rows to drop by key and partition. Only those partitions are
+        rewritten; others are appended to. By default, ``rows`` replace their own keys in their own
+        partitions. Both are read several times, so they should be cheap to compute.
         """
         self.recover()
-        if not self.exists():
+        gone = rows if replacing is None else replacing
+        if not self.exists() or (rewritten := Partitions(gone, self.partition_by)).is_empty:
             self.append(rows)
             return
-        replacing = rows if replacing is None else replacing
-        touched = rows.select(*self.partition_by).union(replacing.select(*self.partition_by))
-        stored = self.only_partitions(self.read(extras=True), touched)
-        kept = stored.join(replacing.select(*keys).distinct(), list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(self._conform(rows)), replacing)
+        stored = rewritten.inside(self.read(extras=True))
+        kept = stored.join(gone, list(keys), "left_anti")
+        self.replace_partitions(kept.unionByName(self._conform(rewritten.inside(rows))), replacing)
+        if replacing is not None:
+            self.append(rewritten.outside(rows))
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: DataFrame, arrange: Arrangement | None = None
+        self, rows: DataFrame, vacated: DataFrame | None = None, arrange: Arrangement | None = None
     ) -> None:
-        """Overwrite the partitions of ``rows``, and empty those of ``partitions`` that get none.
+        """Overwrite the partitions of ``rows``, and empty those of ``vacated`` that get none.
 
         Spark swaps partitions one by one, so a stop half-way could lose rows. The new content is
         therefore staged in full first, and ``recover`` finishes a swap that was cut short.
@@ -199,8 +189,8 @@ class Table:
             self._write((arrange or self._balance)(rows), "append")
             return
         staged = storage.OwnPath(self.spark, self._staging, "rows")
-        if self.partition_by:
-            placeholders = partitions.select(*self.partition_by).distinct()
+        if vacated is not None:
+            placeholders = vacated.select(*self.partition_by).distinct()
             rows = union_all([rows, placeholders.withColumn(_IS_PLACEHOLDER, F.lit(True))])
         try:
             rows.write.parquet(staged.path)
@@ -236,14 +226,14 @@ class Table:
         return f"{parent or '.'}/_staging/{name}"
 
     def _swap_in(self, staged: DataFrame, arrange: Arrangement | None = None) -> None:
-        rows = staged.where(F.isnull(_IS_PLACEHOLDER)) if self.partition_by else staged
-        self.overwrite(rows, arrange)
-        if self.partition_by:
-            sizes = staged.groupBy(*self.partition_by).agg(
-                F.count_if(F.isnull(_IS_PLACEHOLDER)).alias("size")
-            )
-            for partition in sizes.where("size = 0").drop("size").toLocalIterator():
-                self._empty_partition(partition.asDict())
+        if _IS_PLACEHOLDER not in staged.columns:
+            self.overwrite(staged, arrange)
+            return
+        is_row = F.isnull(_IS_PLACEHOLDER)
+        self.overwrite(staged.where(is_row), arrange)
+        sizes = staged.groupBy(*self.partition_by).agg(F.count_if(is_row).alias("size"))
+        for partition in sizes.where("size = 0").drop("size").toLocalIterator():
+            self._empty_partition(partition.asDict())
 
     def _empty_partition(self, values: dict[str, object]) -> None:
         """A dynamic overwrite never visits a partition that gets no rows; a static one does."""
@@ -256,7 +246,7 @@ class Table:
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return _conform(rows, self.stored_schema, optional=self.extras.names)
+        return _as_schema(rows, self.stored_schema, optional=self.extras.names)
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """One file for a small partition; a hot one is split over as many tasks as it needs."""

@@ -1,6 +1,6 @@
 """Landing the message log in bronze. Nothing is dropped for being late, and nothing lands twice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,8 @@ from ticklake.operators.monitoring import LOG_PARTITION, with_pending
 from ticklake.session import side_by_side
 from ticklake.sources import kafka
 from ticklake.sources.lake import Lake
-from ticklake.sources.table import Table
 from ticklake.streaming import runner
 
-_POSITION = ("kafka_partition", "kafka_offset")
-
 
 def ingest_bronze(
     lake: Lake,
@@ -77,21 +74,15 @@ def positions(lake: Lake) -> DataFrame:
 
 def _write(lake: Lake, routed: DataFrame, destination: str, may_be_replay: bool) -> None:
     if destination == records.DEAD_LETTER:
-        table, rows, topic = lake.dead_letters, records.dead_letters(routed), "original_topic"
+        table, rows = lake.dead_letters, records.dead_letters(routed)
+        position = ["original_topic", "kafka_partition", "kafka_offset"]
     else:
-        table, rows, topic = (
-            lake.table(f"bronze_{destination}"), records.bronze_rows(routed, destination), "topic"
-        )
-    table.append(_not_yet_stored(table, rows, [topic, *_POSITION]) if may_be_replay else rows)
-
-
-def _not_yet_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        table, rows = lake.table(f"bronze_{destination}"), records.bronze_rows(routed, destination)
+        position = ["topic", "kafka_partition", "kafka_offset"]
     table.recover()
-    if not table.exists():
-        return rows
-    return rows.join(
-        table.only_partitions(table.read(extras=True), rows), list(identity), "left_anti"
-    )
+    if may_be_replay and table.exists():
+        rows = rows.join(table.read_partitions_of(rows, extras=True), position, "left_anti")
+    table.append(rows)
 
 
 def _commit(lake: Lake, reached: DataFrame) -> None:

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
 from ticklake.operators import gaps
+from ticklake.operators.ticks import QUOTES
 from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
+from ticklake.streaming.tick_streams import read_ticks
 
 
 def watch_for_silence(
-    lake: Lake, limit_ms: int = 30 * epoch.MINUTE, every: str | None = None
+    lake: Lake,
+    limit_ms: int = 30 * epoch.MINUTE,
+    from_bronze: bool = False,
+    every: str | None = None,
 ) -> None:
     """Keep an alert for each stretch of more than ``limit_ms`` in which a symbol had no quote.
 
@@ -26,7 +31,7 @@ def watch_for_silence(
         lake.silences.replace(gaps.silences(spans, ["symbol"], limit_ms))
         lake.silence_alerts.replace(_alerts(lake.silences.read(), limit_ms))
 
-    quotes = lake.silver_book_ticker.read_stream().select("symbol", "quote_timestamp")
+    quotes = read_ticks(lake, QUOTES, from_bronze).select("symbol", "quote_timestamp")
     runner.run(lake, {"silence": quotes.writeStream.foreachBatch(update)}, every)
 
 

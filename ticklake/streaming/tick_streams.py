@@ -1,0 +1,19 @@
+"""Where the live jobs get their trades and quotes."""
+
+from pyspark.sql import DataFrame
+
+from ticklake.operators import ticks
+from ticklake.operators.ticks import TickKind
+from ticklake.sources.lake import Lake
+
+
+def read_ticks(lake: Lake, kind: TickKind, from_bronze: bool = False) -> DataFrame:
+    """A stream of the rows in new silver files or, ``from_bronze``, of valid ticks as they land.
+
+    A merge that corrects a silver partition writes its other rows again, and a file stream takes
+    them for new. Jobs that count ticks should therefore read bronze unless silver only grows.
+    Bronze is also fresher, but it has the ticks that the exchange sent twice.
+    """
+    if from_bronze:
+        return ticks.valid(kind.check(lake.table(kind.bronze_table).read_stream()))
+    return lake.table(kind.silver_table).read_stream()
