@@ -20,7 +20,8 @@ from tests.support import (
     write_snapshot,
 )
 from ticklake.functions.epoch import DAY, HOUR, MINUTE
-from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, silver
+from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, reporting, silver
+from ticklake.jobs.exchange_rates import load_rates, restate_rates
 from ticklake.jobs.ledger import Ledger
 from ticklake.jobs.stages import Report
 from ticklake.operators import candles, liquidity, ticks, versions
@@ -84,7 +85,7 @@ def test_corrections_move_rows_and_facts_out_of_their_old_partitions(landed):
 
 def test_an_outage_spoils_no_conversion_and_is_made_good_afterwards(landed):
     def merge():
-        silver.merge_ticks(landed, ticks.TRADES, silver.load_rates(landed))
+        silver.merge_ticks(landed, ticks.TRADES, load_rates(landed))
 
     def conversions():
         return values(landed.silver_trades.read(), "trade_id", "price_brl", "exchange_date")
@@ -95,12 +96,14 @@ def test_an_outage_spoils_no_conversion_and_is_made_good_afterwards(landed):
     merge()
     assert conversions() == [(1, 50.0, "2026-01-02"), (2, 50.0, "2026-01-02"), (4, 55.0, None)]
     assert values(landed.alerts.read(), "alert_type") == ["rate_fallback"]
-    assert silver.restate_rates(landed) == 0
+    assert restate_rates(landed) == 0
 
     land(landed.fx_responses, fx_response({"02/01/2026": "5.0"}, 3))
-    assert silver.restate_rates(landed) == 1
+    gold.publish_candles(landed)
+    assert restate_rates(landed) == 1
+    assert values(landed.fact_ohlcv_1m.read(), "high_brl") == [50.0, 50.0]
     assert conversions()[2] == (4, 50.0, "2026-01-02")
-    assert silver.restate_rates(landed) == 0
+    assert restate_rates(landed) == 0
 
 
 def test_without_a_valid_row_only_the_quarantine_is_written(lake):
@@ -175,9 +178,9 @@ def test_an_export_replaces_the_last_and_is_ordered_across_its_files(spark, lake
         lake.silver_trades,
         *(trade(it, NOON - it * MINUTE, symbol="béa"[it % 3]) for it in range(300)),
     )
-    gold.export_candles(lake)
+    reporting.export_candles(lake)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        gold.export_candles(lake)
+        reporting.export_candles(lake)
     files = sorted(data_files(lake.candle_series.path))
     assert len(files) > 1
     positions = [it for file in files for it in pq.read_table(file)["series_position"].to_pylist()]

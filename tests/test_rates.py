@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, at, frame, fx_response, trade, values
 from ticklake import schemas
 from ticklake.functions import epoch
-from ticklake.jobs.silver import load_rates
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.operators import rates
 from ticklake.sources.lake import Lake
 

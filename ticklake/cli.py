@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, silver
+from ticklake.jobs import alerting, backfill, compaction, gates, refresh, reporting, silver
+from ticklake.jobs.exchange_rates import restate_rates
 from ticklake.jobs.ledger import Ledger
 from ticklake.operators.monitoring import HOURLY_PRICE, committed_positions
 from ticklake.plans.catalog import named_queries
@@ -36,13 +37,13 @@ JOBS: dict[str, Callable] = {
     "check-silver": gates.check_silver,
     "collect-alerts": alerting.collect_alerts,
     "compact-bronze": compaction.compact_bronze,
-    "restate-rates": silver.restate_rates,
+    "restate-rates": restate_rates,
     "trade-versions": silver.publish_trade_versions,
     "load-klines": backfill.load_klines,
     "backfill-candles": backfill.backfill_candles,
-    "dim-symbol": gold.publish_symbols,
-    "dim-date": gold.publish_calendar,
-    "export-candles": gold.export_candles,
+    "dim-symbol": reporting.publish_symbols,
+    "dim-date": reporting.publish_calendar,
+    "export-candles": reporting.export_candles,
     "closed-candles": emit_closed_candles,
     "price-board": maintain_price_board,
     "silence-alerts": watch_for_silence,

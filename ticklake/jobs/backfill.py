@@ -2,8 +2,8 @@
 
 import logging
 
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.gold import FROM_KLINE, for_storage
-from ticklake.jobs.silver import load_rates
 from ticklake.operators import klines
 from ticklake.sources.lake import Lake
 

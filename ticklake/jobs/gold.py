@@ -1,12 +1,12 @@
-"""Silver to gold: the two fact tables, their dimensions, and the export for dashboards."""
+"""Silver to gold: rebuilding the two fact tables, or correcting just what a merge touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
-from ticklake.jobs.silver import Changes, load_rates
+from ticklake.jobs.silver import Changes
 from ticklake.jobs.stages import Report
-from ticklake.operators import candles, dimensions, liquidity, ticks
+from ticklake.operators import candles, liquidity, ticks
 from ticklake.session import checkpoint
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
@@ -101,25 +101,3 @@ def _follow_quotes(lake: Lake, changes: Changes) -> None:
     touched = changes.touched(*table.partition_by)
     merged = changes.applied_to(source.read_partitions_of(touched))
     table.replace_partitions(liquidity.market_metrics(merged), vacated=touched)
-
-
-def publish_symbols(lake: Lake) -> None:
-    """Rebuild the symbol dimension."""
-    with lake.exclusive():
-        lake.dim_symbol.replace(
-            dimensions.symbols(lake.silver_trades.read(), lake.silver_book_ticker.read())
-        )
-
-
-def publish_calendar(lake: Lake) -> None:
-    """Rebuild the date dimension."""
-    with lake.exclusive():
-        trades, quotes = lake.silver_trades.read(), lake.silver_book_ticker.read()
-        lake.dim_date.replace(dimensions.calendar(trades, quotes, load_rates(lake)))
-
-
-def export_candles(lake: Lake) -> None:
-    """Replace the export with files that, read in name order, run by symbol and then time."""
-    with lake.exclusive():
-        series = candles.numbered(candles.candles(lake.silver_trades.read()))
-        lake.candle_series.replace(series, lambda rows: rows.repartitionByRange("series_position"))

@@ -8,6 +8,7 @@ from typing import Literal
 from ticklake.functions import epoch
 from ticklake.jobs import gates, gold, silver
 from ticklake.jobs.alerting import raise_alert
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.stages import Report, Runner, Stage
 from ticklake.operators import alerts, ticks
 from ticklake.operators.rates import DEFAULT_RATE
@@ -78,11 +79,8 @@ def refresh_touched(
 ) -> Reports:
     """Merge silver and correct only the facts that the merge touches, instead of all history."""
     with lake.exclusive():
-        return _run(
-            lake,
-            _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake)),
-            runner,
-        )
+        stages = _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake))
+        return _run(lake, stages, runner)
 
 
 def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
@@ -92,15 +90,13 @@ def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
 
 
 def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:
-    series = silver.load_rates(lake, default_rate)
+    rates = load_rates(lake, default_rate)
     return [
         Stage(
             name,
             source=lake.table(kind.bronze_table),
             target=lake.table(kind.silver_table),
-            work=partial(
-                silver.merge_ticks, lake, kind, series, default_rate=default_rate, **options
-            ),
+            work=partial(silver.merge_ticks, lake, kind, rates, default_rate, **options),
             side_outputs=[lake.table(kind.quarantine_table)],
         )
         for kind, name in SILVER_STAGES.items()
@@ -108,9 +104,8 @@ def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:
 
 
 def _gold_stages(lake: Lake) -> list[Stage]:
-    build_candles, build_metrics = partial(gold.publish_candles, lake), partial(
-        gold.publish_metrics, lake
-    )
+    build_candles = partial(gold.publish_candles, lake)
+    build_metrics = partial(gold.publish_metrics, lake)
     return [
         Stage(CANDLES_STAGE, lake.silver_trades, lake.fact_ohlcv_1m, build_candles),
         Stage(METRICS_STAGE, lake.silver_book_ticker, lake.fact_market_metrics, build_metrics),

@@ -1,30 +1,20 @@
-"""Bronze to silver: load rates, quarantine rejects, and merge the rest into the stored tables."""
+"""Bronze to silver: quarantine the rejects, and merge the rest into the stored tables."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions import epoch
-from ticklake.jobs.alerting import raise_alert
+from ticklake.jobs import quarantine
 from ticklake.jobs.stages import Report
-from ticklake.operators import alerts, rates, ticks, versions
-from ticklake.operators.rates import DEFAULT_RATE
-from ticklake.operators.rows import explode_range
-from ticklake.operators.ticks import ARRIVAL, TickKind
-from ticklake.session import checkpoint
+from ticklake.operators import ticks, versions
+from ticklake.operators.rates import DEFAULT_RATE, convert_trades
+from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
-from ticklake.sources.literals import no_rows
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.table import Table
 
-_REJECTS_PER_TASK = 1_000_000
-
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -49,32 +39,19 @@ class Changes:
         return kept.unionByName(self.accepted.select(*stored.columns))
 
 
-def load_rates(lake: Lake, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """The newest rate series, decoded once. If there is no good one, alert and carry on."""
-    responses = lake.fx_responses
-    landed = responses.read() if _is_reachable(responses) else no_rows(lake.spark, responses.schema)
-    series = checkpoint(rates.newest_series(landed, default_rate))
-    first = series.first()
-    if first is None or first.is_fallback:
-        date = epoch.today() if first is None else first.exchange_date
-        message = f"No usable USD/BRL series on {date}; converting at {default_rate:.2f}."
-        raise_alert(lake, alerts.RATE_FALLBACK, alerts.RATE_SUBJECT, date, message)
-    return series
-
-
 def merge_ticks(
     lake: Lake,
     kind: TickKind,
-    series: DataFrame | None = None,
-    *,
+    rates: DataFrame | None = None,
     default_rate: float = DEFAULT_RATE,
+    *,
     new_rows: DataFrame | None = None,
     before_write: Callable[[Changes], None] | None = None,
 ) -> Report:
-    """Merge a bronze table, or only its ``new_rows``, into silver. Trades need the rate ``series``.
+    """Merge a bronze table, or only its ``new_rows``, into silver. Trades need ``rates``.
 
     ``before_write`` can update what derives from silver. It runs first so that a retry, which
-    must see the same changes, still finds silver as it was.
+    must see the same changes, still finds silver as it was. The caller holds the lake's lock.
     """
     source, target = lake.table(kind.bronze_table), lake.table(kind.silver_table)
     if new_rows is None and not source.exists():
@@ -90,19 +67,16 @@ def merge_ticks(
             "count_if(rejection_code IS NULL)",
         ).first()
         if rejected:
-            rejects = collapsed.where(F.isnotnull("rejection_code"))
-            _quarantine(lake, kind, rejects, rejected, new_rows)
-
-        matched = 0
-        if keys:
-            winners = ticks.valid(collapsed).drop("copies")
-            if kind is ticks.TRADES:
-                winners = rates.convert_trades(winners, series, default_rate)
-            changes, matched, unchanged = _plan_merge(target, kind, winners, keys, scratch)
-            if unchanged < keys:
-                if before_write is not None:
-                    before_write(changes)
-                target.upsert(changes.accepted, kind.keys, replacing=changes.displaced)
+            quarantine.top_up(lake, kind, ticks.rejected(collapsed), new_rows)
+
+        winners = ticks.valid(collapsed).drop("copies")
+        if kind is ticks.TRADES:
+            winners = convert_trades(winners, rates, default_rate)
+        changes, matched, unchanged = _plan(target, kind, winners, keys, scratch)
+        if unchanged < keys:
+            if before_write is not None:
+                before_write(changes)
+            target.upsert(changes.accepted, kind.keys, replacing=changes.displaced)
     return Report(
         skipped=read == 0,
         rows_read=read,
@@ -113,20 +87,15 @@ def merge_ticks(
     )
 
 
-def _plan_merge(
+def _plan(
     target: Table, kind: TickKind, winners: DataFrame, count: int, scratch: Scratch
 ) -> tuple[Changes, int, int]:
     """The changes that ``count`` winners make, the keys they match, and those left unchanged."""
     stored = target.read(extras=True)
-    if not target.exists():
-        return Changes(kind, winners, stored, scratch), 0, 0
-
-    rate = ["usd_brl", "exchange_date"] if kind is ticks.TRADES else []
-    narrow = stored.select(*kind.keys, "partition_date", kind.time_column, *ARRIVAL, *rate)
-    pairs = ticks.pair_with_stored(kind, narrow, winners, count)
-    stays = f"({_old_row_stays(kind)}) IS TRUE AS stays"
-    judged = pairs.selectExpr(*kind.keys, "old.partition_date", f"old.{kind.time_column}", stays)
-    matches = scratch.hold(judged.distinct())
+    if count == 0 or not target.exists():
+        return Changes(kind, winners, stored.limit(0), scratch), 0, 0
+
+    matches = scratch.hold(ticks.match_stored(kind, stored, winners, count))
     verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
     matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
     if 0 < unchanged < count:
@@ -134,85 +103,9 @@ def _plan_merge(
     return Changes(kind, winners, matches.where("NOT stays"), scratch), matched, unchanged
 
 
-def _old_row_stays(kind: TickKind) -> str:
-    """A stored row stays if it arrived later, or is the very same row converted the same way.
-
-    A trade converted at an official rate also never gives way to one at the default rate.
-    """
-    old, new = (
-        f"struct({', '.join(f'{side}.{name}' for name in ARRIVAL)})" for side in ("old", "new")
-    )
-    if kind is not ticks.TRADES:
-        return f"{old} >= {new}"
-    same_rate = "old.usd_brl <=> new.usd_brl AND old.exchange_date <=> new.exchange_date"
-    return f"""{old} > {new}
-        OR ({old} = {new} AND {same_rate})
-        OR (old.exchange_date IS NOT NULL AND new.exchange_date IS NULL)"""
-
-
-def quarantine_rejects(lake: Lake, kind: TickKind) -> int:
-    """Only validate a bronze table and store its rejected rows; return their number."""
-    checked = kind.check(lake.table(kind.bronze_table).read())
-    with lake.exclusive(), Scratch(lake.spark) as scratch:
-        rejects = scratch.hold(ticks.collapse(kind, checked.where(F.isnotnull("rejection_code"))))
-        count = rejects.agg(F.sum("copies")).first()[0] or 0
-        if count:
-            _quarantine(lake, kind, rejects, count, new_rows=None)
-    return count
-
-
-def _quarantine(
-    lake: Lake, kind: TickKind, rejects: DataFrame, row_count: int, new_rows: DataFrame | None
-) -> None:
-    """Top the quarantine up until it holds each rejected row as often as bronze does."""
-    source, table = lake.table(kind.bronze_table), lake.table(kind.quarantine_table)
-    identity = [*ARRIVAL, "raw_json"]
-    rejects = rejects.select(*identity, "rejection_code", "rejection_reason", "copies")
-    held = F.lit(0)
-    if table.exists():
-        stored = table.read().groupBy(*identity).agg(F.count("*").alias("held"))
-        rejects, held = rejects.join(stored, identity, "left"), F.coalesce("held", held)
-        # A new row that is known already is either a replay or one more copy. Bronze knows which.
-        if new_rows is not None and not rejects.where(held > 0).isEmpty():
-            landed = source.read_partitions_of(new_rows)
-            counts = landed.groupBy(*identity).agg(F.count("*").alias("copies"))
-            rejects = rejects.drop("copies").join(counts, identity)
-
-    tasks = row_count // _REJECTS_PER_TASK or None
-    missing = explode_range(rejects, "copy", held + 1, F.col("copies"), tasks)
-    if table.exists() and missing.isEmpty():
-        return
-    stamp = {"rejection_timestamp": F.lit(epoch.now()), "source_table": F.lit(kind.bronze_table)}
-    table.append(missing.withColumns(stamp))
-
-
-def restate_rates(lake: Lake) -> int:
-    """Convert stored trades again where their rate isn't the official one; return their number.
-
-    What each trade had before is kept in the ``restatements`` table.
-    """
-    table = lake.silver_trades
-    with lake.exclusive(), Scratch(lake.spark) as scratch:
-        table.recover()
-        restated = scratch.hold(rates.restated(table.read(extras=True), load_rates(lake)))
-        count = restated.count()
-        if count:
-            lake.restatements.append(restated.withColumn("restated_timestamp", F.lit(epoch.now())))
-            table.upsert(restated, ticks.TRADES.keys)
-    return count
-
-
 def publish_trade_versions(lake: Lake) -> None:
     """Rebuild the history of every trade's versions from bronze."""
     with lake.exclusive("trade_versions"), Scratch(lake.spark) as scratch:
         trades = ticks.valid(ticks.check_trades(lake.bronze_trades.read()))
         deliveries = scratch.hold(trades.drop("partition_date", "partition_hour"))
         lake.trade_versions.replace(versions.trade_versions(deliveries))
-
-
-def _is_reachable(table: Table) -> bool:
-    try:
-        return table.exists()
-    except Py4JJavaError as error:
-        logger.warning("Cannot reach %s: %s", table.path, error.java_exception)
-        return False

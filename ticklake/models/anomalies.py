@@ -18,8 +18,9 @@ SIGNALS = {
 # Standard deviations between the first and the ninth decile of a normal distribution.
 _DECILE_SPAN = 2.5631
 
-# A symbol that never varies would make any change infinitely unusual; assume at least 10%.
-_MIN_DEVIATION = 0.1
+# A symbol that never varies would make any change infinitely unusual, so at least 10% is assumed,
+# and for the message count at least the noise of counting, one over its square root.
+_MIN_DEVIATIONS = {"rate": "greatest(0.1, exp(-rate[1] / 2))", "spread": "0.1", "movement": "0.1"}
 
 
 def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -41,7 +42,7 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
         *hours.columns,
         *(
             f"({signal} - {name}[1]) / greatest(({name}[2] - {name}[0]) / {_DECILE_SPAN}, "
-            f"{_MIN_DEVIATION}) AS {name}_score"
+            f"{_MIN_DEVIATIONS[name]}) AS {name}_score"
             for name, signal in SIGNALS.items()
         ),
     )

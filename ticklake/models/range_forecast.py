@@ -18,9 +18,9 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
     """Train on all but the last ``test_days`` and forecast each hour of those.
 
     The model is a heterogeneous autoregression (Corsi, 2009), pooled over symbols: a linear fit
-    on the mean range over several horizons. Ranges enter as square roots, so that one stray price
-    does not dominate the forecasts after it. With too little to train on, it forecasts the
-    symbol's own mean.
+    on the mean range over several horizons. Predictors are square roots and the widest training
+    ranges are clipped, so that a stray price dominates neither the fit nor later forecasts. With
+    too little to train on, the forecast is the symbol's own mean.
     """
     history = Window.partitionBy("symbol").orderBy("start")
     predictors = {
@@ -34,8 +34,10 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
     }
     hours = checkpoint(trading_hours(trades).withColumns(predictors | baselines))
     is_test = F.col("start") >= held_out_from(hours, "start", test_days)
-    trained_on, training_mean = (
-        hours.where(~is_test).selectExpr("count(naive_range)", "avg(log_range)").first()
+    trained_on, training_mean, ceiling = (
+        hours.where(~is_test)
+        .agg(F.count("naive_range"), F.avg("log_range"), F.approx_percentile("log_range", 0.995))
+        .first()
     )
 
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
@@ -43,9 +45,10 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
     if trained_on < _MIN_TRAINING_HOURS:
         forecasts = examples.where(is_test).withColumn("prediction", F.col("own_mean"))
     else:
-        model = LinearRegression(labelCol="log_range", solver="normal", regParam=1e-6).fit(
-            examples.where(~is_test)
+        training = examples.where(~is_test).withColumn(
+            "label", F.least("log_range", F.lit(ceiling))
         )
+        model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
         forecasts = model.transform(examples.where(is_test))
 
     predictions = forecasts.selectExpr(

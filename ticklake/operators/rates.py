@@ -1,8 +1,8 @@
 """The official daily USD/BRL series, and converting prices with it.
 
 Markets trade every day but the rate is set on business days only, so conversion is an as-of join.
-A series has at most one row per calendar day, however many ticks there are. That bound is why it
-is broadcast and ticks are never shuffled to meet it.
+A series has at most one row per calendar day, however many ticks there are. That bound is why one
+task may hold it and why it is broadcast, so that ticks are never shuffled to meet it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from ticklake.operators.rows import evaluate_once
 DEFAULT_RATE = 5.50
 
 # Items are {"data": "day/month/year", "valor": rate}; zero-padding is optional.
+_ITEMS = "array<struct<data: variant, valor: variant>>"
 _DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
@@ -28,43 +29,38 @@ def decode_responses(responses: DataFrame, default_rate: float = DEFAULT_RATE) -
     at all: if it failed, has no item left or has one that does not parse, it yields one fallback
     row with the default rate on the day it was fetched.
     """
-    body = parse_json("body", "array<struct<data: variant, valor: variant>>")
-    answered = F.when(F.col("http_status").between(200, 299), body)
-    items = evaluate_once(responses, "_items", answered).selectExpr(
+    parses = F.when(F.col("is_filled"), F.isnotnull("date") & F.isnotnull("rate"))
+    is_good = F.bool_and(parses).over(Window.partitionBy("fetch_id")).eqNullSafe(True)
+    fallback = F.col("is_fallback")
+    date = F.when(fallback, epoch.utc_date("fetched_timestamp")).otherwise(F.col("date"))
+    rate = F.when(fallback, default_rate).otherwise(F.max_by("rate", "position"))
+    return (
+        _items(responses)
+        .withColumn("is_fallback", ~is_good)
+        .where("is_filled OR is_fallback")
+        .groupBy("fetch_id", date.alias("exchange_date"), "is_fallback")
+        .agg(rate.alias("usd_brl"))
+    )
+
+
+def _items(responses: DataFrame) -> DataFrame:
+    """One row per item. A response that is no array of objects gets one row of nulls."""
+    answered = F.when(F.col("http_status").between(200, 299), parse_json("body", _ITEMS))
+    listed = evaluate_once(responses, "items", answered).selectExpr(
         "fetch_id",
         "fetched_timestamp",
-        "posexplode_outer(if(exists(_items, it -> it IS NULL), NULL, _items)) AS (position, item)",
+        "posexplode_outer(if(exists(items, it -> it IS NULL), NULL, items)) AS (position, item)",
     )
-    is_filled = [~F.to_json(F.col(f"item.{key}")).isin(*BLANKS) for key in ("data", "valor")]
-    texts = items.withColumns(
+    has_date, has_rate = (~F.to_json(it).isin(*BLANKS) for it in ("item.data", "item.valor"))
+    day_first = F.regexp_substr(F.col("item.data").try_cast("string"), F.lit(_DAY_FIRST))
+    date = F.regexp_replace(day_first, _DAY_FIRST, "$3-$2-$1").try_cast("date")
+    return listed.withColumns(
         {
-            "counts": F.coalesce(is_filled[0] & is_filled[1], F.lit(False)),
-            "date_text": F.col("item.data").try_cast("string"),
-            "rate_text": F.col("item.valor").try_cast("string"),
+            "is_filled": has_date & has_rate,
+            "date": date.cast("string"),
+            "rate": finite_number("try_cast(item.valor AS string)"),
         }
     )
-    iso_date = F.regexp_replace(
-        F.regexp_substr("date_text", F.lit(_DAY_FIRST)), _DAY_FIRST, "$3-$2-$1"
-    )
-    typed = texts.withColumns(
-        {"date": iso_date.try_cast("date").cast("string"), "rate": finite_number("rate_text")}
-    )
-    all_parse = F.expr("bool_and(if(counts, date IS NOT NULL AND rate IS NOT NULL, NULL))")
-    fallback = F.col("is_fallback")
-    return (
-        typed.withColumn(
-            "is_fallback", ~all_parse.over(Window.partitionBy("fetch_id")).eqNullSafe(True)
-        )
-        .where("counts OR is_fallback")
-        .withColumn(
-            "exchange_date",
-            F.when(fallback, epoch.utc_date("fetched_timestamp")).otherwise(F.col("date")),
-        )
-        .groupBy("fetch_id", "exchange_date", "is_fallback")
-        .agg(
-            F.when(fallback, default_rate).otherwise(F.max_by("rate", "position")).alias("usd_brl")
-        )
-    )
 
 
 def newest_series(responses: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
@@ -88,28 +84,13 @@ def fetch_status(responses: DataFrame) -> DataFrame:
     )
 
 
-def _official(rates: DataFrame) -> DataFrame:
-    return rates.where("NOT is_fallback").select(
-        epoch.day_of_date("exchange_date").alias("_rate_day"), "exchange_date", "usd_brl"
-    )
-
-
-def _every_day(official: DataFrame) -> DataFrame:
-    """The rate in force on each day from the first rate to the last."""
-    ordered = official.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rates"))
-    spans = ordered.selectExpr(
-        "inline(transform(rates, (rate, i) -> struct(rate, get(rates, i + 1)))) AS (rate, next)"
-    )
-    days = "explode(sequence(rate._rate_day, coalesce(next._rate_day - 1, rate._rate_day)))"
-    return spans.selectExpr(f"{days} AS _rate_day", "rate.exchange_date", "rate.usd_brl")
-
-
 def with_same_day_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     """Add the ``usd_brl`` set on exactly ``day`` (days since the epoch), or null."""
-    joined = rows.withColumn("_rate_day", day).join(
-        F.broadcast(_official(rates)), "_rate_day", "left"
+    return (
+        rows.withColumn("_rate_day", day)
+        .join(F.broadcast(_official(rates)), "_rate_day", "left")
+        .drop("_rate_day", "exchange_date")
     )
-    return joined.drop("_rate_day", "exchange_date")
 
 
 def with_rate(
@@ -126,17 +107,31 @@ def with_rate(
     rate get ``default_rate`` and a null ``exchange_date``, which marks them for restatement.
     """
     official = _official(rates)
-    span = official.agg(F.expr("struct(min(_rate_day) AS first, max(_rate_day) AS last)")).scalar()
-    nearest = F.least(day, "_span.last")
+    first, last = official.selectExpr("min(_rate_day)", "max(_rate_day)").first()
+    nearest = F.least(day, F.lit(last))
     if look_ahead:
-        nearest = F.greatest(nearest, "_span.first")
+        nearest = F.greatest(nearest, F.lit(first))
     return (
-        rows.withColumn("_span", span)
-        .withColumn("_rate_day", nearest)
+        rows.withColumn("_rate_day", nearest)
         .join(F.broadcast(_every_day(official)), "_rate_day", "left")
         .withColumn("usd_brl", F.coalesce("usd_brl", F.lit(default_rate)))
-        .drop("_span", "_rate_day")
+        .drop("_rate_day")
+    )
+
+
+def _official(rates: DataFrame) -> DataFrame:
+    day = epoch.day_of_date("exchange_date").alias("_rate_day")
+    return rates.where("NOT is_fallback").select(day, "exchange_date", "usd_brl").coalesce(1)
+
+
+def _every_day(official: DataFrame) -> DataFrame:
+    """The rate in force on each day from the first rate to the last."""
+    ordered = official.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rates"))
+    spans = ordered.selectExpr(
+        "inline(transform(rates, (rate, i) -> struct(rate, get(rates, i + 1)))) AS (rate, next)"
     )
+    days = "explode(sequence(rate._rate_day, coalesce(next._rate_day - 1, rate._rate_day)))"
+    return spans.selectExpr(f"{days} AS _rate_day", "rate.exchange_date", "rate.usd_brl")
 
 
 def convert_trades(
@@ -168,14 +163,10 @@ def restated(trades: DataFrame, rates: DataFrame) -> DataFrame:
     before = trades.withColumnsRenamed(
         {name: f"old_{name}" for name in ("usd_brl", "exchange_date", "price_brl")}
     )
-    is_right = (
-        "old_usd_brl = usd_brl AND old_exchange_date = exchange_date AND old_price_brl IS NOT NULL"
-    )
-    return (
-        convert_trades(before, rates)
-        .where(f"exchange_date IS NOT NULL AND ({is_right}) IS NOT TRUE")
-        .drop("old_price_brl")
-    )
+    same_rate = F.expr("old_usd_brl <=> usd_brl AND old_exchange_date <=> exchange_date")
+    is_wrong = ~same_rate | F.isnull("old_price_brl")
+    converted = convert_trades(before, rates)
+    return converted.where(F.isnotnull("exchange_date") & is_wrong).drop("old_price_brl")
 
 
 def fill_from_neighbours(trades: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
@@ -19,6 +19,7 @@ from ticklake.operators.rows import (
 from ticklake.session import checkpoint
 
 ARRIVAL = tuple(schemas.ARRIVAL.names)
+_RATE = ("usd_brl", "exchange_date")
 
 # Rejection codes, as quarantine tables store them.
 PARSING_ERROR = "PARSING_ERROR"
@@ -87,7 +88,9 @@ def check_quotes(bronze: DataFrame) -> DataFrame:
     return checked.withColumn("spread", F.expr("best_ask_price - best_bid_price"))
 
 
-def _check(bronze: DataFrame, payload: JsonObject, fields: dict, rules: dict) -> DataFrame:
+def _check(
+    bronze: DataFrame, payload: JsonObject, fields: dict[str, Column], rules: dict[str, str]
+) -> DataFrame:
     """``symbol`` becomes the payload's; the one that bronze filed it under is ``bronze_symbol``."""
     fields = fields | {
         "_is_malformed": payload.is_malformed(),
@@ -145,6 +148,11 @@ def valid(checked: DataFrame) -> DataFrame:
     )
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that break a rule."""
+    return checked.where(F.isnotnull("rejection_reason"))
+
+
 def deduplicate(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last row to arrive for each key, so that a correction replaces what it corrects."""
     return latest_per_key(ticks, keys, ARRIVAL)
@@ -171,13 +179,15 @@ def collapse(kind: TickKind, checked: DataFrame) -> DataFrame:
     return latest_per_key(slim, keys, ARRIVAL, copies=F.count("*")).drop("_reject")
 
 
-def pair_with_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: int) -> DataFrame:
-    """Join ``count`` new ticks to the stored ones with their key, as ``new`` and ``old``.
+def match_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: int) -> DataFrame:
+    """Key, partition and time of each stored tick that ``count`` new ones meet, and if it stays.
 
     A key can come again under any date, so all of history is searched, but it is not shuffled.
     Few new ticks are broadcast. Many still lie in a few stretches of each symbol's ids, and only
     the stored ticks in those stretches go on to the join, without their exact copies.
     """
+    place = ["partition_date", kind.time_column]
+    stored = stored.select(*kind.keys, *place, *ARRIVAL, *(_RATE if kind is TRADES else ()))
     if count <= MAX_BROADCAST_ROWS:
         new = F.broadcast(new)
     else:
@@ -185,7 +195,27 @@ def pair_with_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: i
         stretches = broadcast_if_small(checkpoint(new.select("symbol", stretch).distinct()))
         near = stored.select("*", stretch).join(stretches, ["symbol", "_stretch"], "left_semi")
         stored = near.drop("_stretch").distinct()
-    return stored.alias("old").join(new.alias("new"), kind.keys)
+    pairs = stored.alias("old").join(new.alias("new"), kind.keys)
+    old_place = (f"old.{name}" for name in place)
+    return pairs.select(*kind.keys, *old_place, _old_stays(kind).alias("stays")).distinct()
+
+
+def _old_stays(kind: TickKind) -> Column:
+    """A stored tick stays if it arrived later, or is the very same row converted the same way.
+
+    One that does not tell its arrival counts as earlier. A trade converted at an official rate
+    never gives way to one at the default rate.
+    """
+
+    def both(names: Sequence[str]) -> list[Column]:
+        return [F.struct(*(f"{side}.{name}" for name in names)) for side in ("old", "new")]
+
+    old, new = both(ARRIVAL)
+    if kind is not TRADES:
+        return old >= new
+    old_rate, new_rate = both(_RATE)
+    would_spoil = F.isnotnull("old.exchange_date") & F.isnull("new.exchange_date")
+    return (old > new) | ((old == new) & (old_rate == new_rate)) | would_spoil
 
 
 def key_collisions(trades: DataFrame, keys: Sequence[str]) -> DataFrame:

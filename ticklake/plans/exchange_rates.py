@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import schemas
-from ticklake.jobs import silver
+from ticklake.jobs.exchange_rates import load_rates, restate_rates
 from ticklake.operators import rates, ticks
 from ticklake.sources.snapshot import Snapshot
 
 
 def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series in the newest response; if that is bad, the default rate, with an alert."""
-    return silver.load_rates(Snapshot(spark, data_dir).lake(reading=["fx_responses"]))
+    return load_rates(Snapshot(spark, data_dir).lake(reading=["fx_responses"]))
 
 
 def fx_rates_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def trade_rate_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert stored trades again where their rate is wrong; return them before and after."""
     lake = Snapshot(spark, data_dir).lake(reading=["fx_responses"], copying=["silver_trades"])
-    silver.restate_rates(lake)
+    restate_rates(lake)
     return (
         lake.restatements.read()
         .join(lake.silver_trades.read(), ticks.TRADES.keys)

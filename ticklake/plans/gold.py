@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
-from ticklake.jobs import gold, refresh
+from ticklake.jobs import gold, refresh, reporting
 from ticklake.operators import candles, liquidity, rates, ticks
 from ticklake.sources.snapshot import Snapshot
 
@@ -70,7 +70,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the symbol dimension that both fact tables share."""
     lake = Snapshot(spark, data_dir).lake(reading=["silver_trades", "silver_book_ticker"])
-    gold.publish_symbols(lake)
+    reporting.publish_symbols(lake)
     return lake.dim_symbol.read()
 
 
@@ -78,12 +78,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the calendar, with the official rate carried over days without one."""
     inputs = ["silver_trades", "silver_book_ticker", "fx_responses"]
     lake = Snapshot(spark, data_dir).lake(reading=inputs)
-    gold.publish_calendar(lake)
+    reporting.publish_calendar(lake)
     return lake.dim_date.read()
 
 
 def candle_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all candles as files in symbol and time order, and return what they hold."""
     lake = Snapshot(spark, data_dir).lake(reading=["silver_trades"])
-    gold.export_candles(lake)
+    reporting.export_candles(lake)
     return lake.candle_series.read()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.jobs import refresh, silver
+from ticklake.jobs.exchange_rates import load_rates
+from ticklake.jobs.quarantine import quarantine_rejects
 from ticklake.operators import ticks
 from ticklake.operators.rows import union_all
 from ticklake.operators.ticks import QUOTES, TRADES, TickKind
@@ -112,13 +114,13 @@ def _verdicts(kind: TickKind, snapshot: Snapshot, columns: Sequence[str]) -> Dat
 
 def _quarantined(kind: TickKind, snapshot: Snapshot) -> DataFrame:
     lake = snapshot.lake(reading=[kind.bronze_table])
-    silver.quarantine_rejects(lake, kind)
+    quarantine_rejects(lake, kind)
     stored = lake.table(kind.quarantine_table).read()
     return stored.select("raw_json", "rejection_code", "rejection_reason", "source_table")
 
 
 def _merged_trades(lake: Lake) -> DataFrame:
-    silver.merge_ticks(lake, TRADES, silver.load_rates(lake))
+    silver.merge_ticks(lake, TRADES, load_rates(lake))
     return lake.silver_trades.read()
 
 

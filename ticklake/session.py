@@ -70,7 +70,7 @@ def parallelism(spark: SparkSession) -> int:
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Apply a Spark setting for the length of a block and put the caller's value back.
 
-    Blocks in several threads may overlap if they want the same value; the last to end restores.
+    Blocks in several threads may overlap, and then see each other's value until the last ends.
     """
     key = (id(spark), name)
     with _settings_lock:

@@ -1,7 +1,8 @@
 """Where each table of a lake lies and how it is laid out."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -34,26 +35,20 @@ class Lake:
         self.log_records = table("log/records", schemas.LOG_RECORDS, ["topic"])
         self.offset_commits = table("log/offset_commits", schemas.OFFSET_COMMITS)
 
-        topic = struct(topic=STRING)
-        self.bronze_trades = table("bronze/trades", schemas.BRONZE, _BY_HOUR, extras=topic)
-        self.bronze_book_ticker = table(
-            "bronze/book_ticker", schemas.BRONZE, _BY_HOUR, extras=topic
+        bronze = partial(
+            table, schema=schemas.BRONZE, partition_by=_BY_HOUR, extras=struct(topic=STRING)
         )
-        self.bronze_unknown = table("bronze/unknown", schemas.BRONZE, _BY_HOUR, extras=topic)
+        self.bronze_trades = bronze("bronze/trades")
+        self.bronze_book_ticker = bronze("bronze/book_ticker")
+        self.bronze_unknown = bronze("bronze/unknown")
         self.dead_letters = table(
             "bronze/dead_letters", schemas.DEAD_LETTERS, ["failed_date"], file_format="json"
         )
 
-        self.fx_rates = table("silver/fx_rates", schemas.FX_RATES, sort_by=["exchange_date"])
-        self.silver_trades = table(
-            "silver/trades", schemas.SILVER_TRADES, _BY_DAY, sort_by=[
-                "trade_id"
-            ], extras=schemas.ARRIVAL
-        )
-        self.silver_book_ticker = table(
-            "silver/book_ticker", schemas.SILVER_QUOTES, _BY_DAY, sort_by=[
-                "update_id"
-            ], extras=schemas.ARRIVAL
+        silver = partial(table, partition_by=_BY_DAY, extras=schemas.ARRIVAL)
+        self.silver_trades = silver("silver/trades", schemas.SILVER_TRADES, sort_by=["trade_id"])
+        self.silver_book_ticker = silver(
+            "silver/book_ticker", schemas.SILVER_QUOTES, sort_by=["update_id"]
         )
         self.quarantine_trades = table("silver/quarantine_trades", schemas.QUARANTINE)
         self.quarantine_book_ticker = table("silver/quarantine_book_ticker", schemas.QUARANTINE)
@@ -124,8 +119,13 @@ class Lake:
         """Where a streaming job records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def exclusive(
-        self, layers: str = "silver_and_gold", wait: bool = False
-    ) -> AbstractContextManager[None]:
-        """Claim the right to write ``layers``. If another run has it, ``wait`` or raise."""
-        return lock.exclusive(self.spark, f"{self.root}/locks/{layers}", wait)
+    @contextmanager
+    def exclusive(self, *areas: str, wait: bool = False) -> Iterator[None]:
+        """Claim the right to write ``areas``. If another run has one of them, ``wait`` or raise.
+
+        By default they are ``trades`` and ``book_ticker``: all of silver and gold.
+        """
+        with ExitStack() as claims:
+            for area in areas or ("trades", "book_ticker"):
+                claims.enter_context(lock.exclusive(self.spark, f"{self.root}/locks/{area}", wait))
+            yield

@@ -14,14 +14,12 @@ from ticklake import schemas
 from ticklake.operators.rows import union_all
 from ticklake.session import session_setting
 from ticklake.sources import storage
+from ticklake.sources.file_sizes import file_sizing
 from ticklake.sources.literals import no_rows
 from ticklake.sources.partitions import Partitions
 
 BATCH_BYTES = 256 * 2**30
 
-# Opening a file costs more than a few rows do, so even a small write should use every core.
-_SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-
 # On local and mounted disks, skip the checksum file that Hadoop would put beside each file.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -258,8 +256,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
-        spread = session_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES)
-        with spread if self.partition_by else nullcontext():
+        with file_sizing(rows) if self.partition_by else nullcontext():
             writer.save(self.path, self.file_format, mode, list(self.partition_by))
 
     def _require_writable(self) -> None:

@@ -1,10 +1,11 @@
 """Keeping silver, and gold with it, up to date from only the bronze rows that are new."""
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ticklake.jobs import gold, silver
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.operators import ticks
 from ticklake.operators.rates import DEFAULT_RATE
 from ticklake.operators.ticks import TickKind
@@ -15,25 +16,24 @@ from ticklake.streaming import runner
 def follow_bronze(
     lake: Lake,
     with_gold: bool = False,
+    rates: DataFrame | None = None,
     default_rate: float = DEFAULT_RATE,
     every: str | None = None,
 ) -> None:
     """Merge new bronze files into silver and, ``with_gold``, correct the facts that they touch.
 
     There is no watermark and no state besides the tables. Silver keeps each row's arrival, so
-    the result equals the batch job's however the files are cut, ordered or replayed. A run that
-    ends reads the rates once; one that goes on reads them for every batch.
+    the result equals the batch job's however the files are cut, ordered or replayed. Each batch
+    of trades is converted at the newest rates, unless ``rates`` are given.
     """
-    load_rates = partial(silver.load_rates, lake, default_rate)
-    if every is None:
-        load_rates = cache(load_rates)
     follower = partial(gold.follow, lake) if with_gold else None
 
     def merge(kind: TickKind, batch: DataFrame, batch_id: int) -> None:
-        series = load_rates() if kind is ticks.TRADES else None
-        with lake.exclusive(wait=True):
+        must_load = rates is None and kind is ticks.TRADES
+        series = load_rates(lake, default_rate) if must_load else rates
+        with lake.exclusive(kind.name, wait=True):
             silver.merge_ticks(
-                lake, kind, series, default_rate=default_rate, new_rows=batch, before_write=follower
+                lake, kind, series, default_rate, new_rows=batch, before_write=follower
             )
 
     sources = {kind: lake.table(kind.bronze_table) for kind in ticks.KINDS}
