@@ -114,11 +114,8 @@ def fx_response(
     """A rate response from ``{"dd/MM/yyyy": rate}``, or with a body given as text."""
     if isinstance(items, Mapping):
         items = json.dumps([{"data": date, "valor": rate} for date, rate in items.items()])
-    return (
-        {
-            "fetch_id": fetch_id, "fetched_timestamp": NOON, "http_status": 200, "body": items
-        } | changes
-    )
+    request = {"fetch_id": fetch_id, "fetched_timestamp": NOON, "http_status": 200}
+    return request | {"body": items} | changes
 
 
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -143,9 +143,8 @@ def test_the_side_model_learns_where_the_rule_is_wrong(spark):
         trade(it, NOON + it * HOUR // 5, 9.0 + it % 2 * 2, is_buyer_maker=it % 2 == 1)
         for it in range(1200)
     ]
-    trades, quotes = frame(spark, schemas.SILVER_TRADES, rows), frame(
-        spark, schemas.SILVER_QUOTES, [quote(1, NOON)]
-    )
+    trades = frame(spark, schemas.SILVER_TRADES, rows)
+    quotes = frame(spark, schemas.SILVER_QUOTES, [quote(1, NOON)])
     assert infer_sides(trades, quotes).scores == {"model_accuracy": 1.0, "rule_accuracy": 0.0}
 
 

@@ -1,5 +1,7 @@
 """What the batch jobs promise about reruns, corrections and failures."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -203,11 +205,12 @@ def test_compaction_merges_only_crowded_partitions_and_keeps_every_row(lake):
 
 def test_compaction_leaves_a_large_partition_in_several_files(spark, lake):
     table = lake.bronze_trades
-    rows = frame(spark, table.schema, [bronze_row("")]).join(spark.range(4000))
-    noisy = rows.selectExpr("sha2(string(id), 256) AS raw_json", *table.schema.names[1:])
-    noisy.write.option("maxRecordsPerFile", 100).partitionBy(*table.partition_by).parquet(
-        table.path
+    chance = random.Random(0)
+    noisy = frame(
+        spark, table.schema, [bronze_row(chance.randbytes(32).hex()) for _ in range(4000)]
     )
+    writer = noisy.write.option("maxRecordsPerFile", 100)
+    writer.partitionBy(*table.partition_by).parquet(table.path)
     result = compaction.compact(table, target_bytes=100_000)
     assert 1 < result.files_after <= 4 < result.files_before
     assert_same_rows(table.read(), noisy)

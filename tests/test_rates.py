@@ -72,6 +72,5 @@ def test_an_unreachable_source_raises_an_alert_instead_of_an_error(spark, tmp_pa
 
 def test_no_rate_can_be_filled_if_no_trade_has_one(spark):
     trades = frame(spark, schemas.SILVER_TRADES, [trade(1, NOON, usd_brl=None)])
-    assert values(
-        rates.fill_from_neighbours(trades), "filled_rate", "fill_kind"
-    ) == [(None, "none")]
+    filled = rates.fill_from_neighbours(trades)
+    assert values(filled, "filled_rate", "fill_kind") == [(None, "none")]

@@ -110,9 +110,9 @@ def test_trailing_aggregates_equal_a_loop(spark):
         near = [
             it["value"]
             for it in points
-            if it["key"] == point["key"] and 0 <= point["time"] - it["time"] < 13 and it[
-                "value"
-            ] is not None
+            if it["key"] == point["key"]
+            and 0 <= point["time"] - it["time"] < 13
+            and it["value"] is not None
         ]
         return (point["id"], sum(near), max(near), min(near)) if near else (
             point["id"], None, None, None
@@ -124,9 +124,8 @@ def test_trailing_aggregates_equal_a_loop(spark):
 def test_exact_quantiles_equal_numpy(spark):
     points = random_points(4, list(range(3000)), 0)
     fractions = {"least": 0, "median": 0.5, "tail": 0.95, "most": 1}
-    for key, count, *found in exact_quantiles(
-        frame(spark, POINTS, points), ["key"], "value", fractions
-    ).collect():
+    quantiles = exact_quantiles(frame(spark, POINTS, points), ["key"], "value", fractions)
+    for key, count, *found in quantiles.collect():
         own = [it["value"] for it in points if it["key"] == key]
         assert count == len(own)
         assert found == pytest.approx(np.quantile(own, list(fractions.values())))

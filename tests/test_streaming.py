@@ -1,6 +1,8 @@
 """Streams give the batch result however they are cut, ordered, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,6 +23,7 @@ from tests.support import (
     values,
     write_snapshot,
 )
+from ticklake import schemas
 from ticklake.functions.epoch import HOUR, MINUTE
 from ticklake.plans import sql
 from ticklake.sources.lake import Lake
@@ -102,6 +105,24 @@ def test_a_batch_that_was_written_in_part_lands_once(lake, monkeypatch):
     assert data_files(lake.root) == files
 
 
+def test_an_ingest_that_keeps_running_picks_up_a_log_that_started_empty(spark, lake):
+    Path(lake.log_records.path).mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(bronze.ingest_bronze, lake, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            lake.log_records.append(
+                frame(spark, schemas.LOG_RECORDS, [log_record(trade_json(), 7)])
+            )
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert values(lake.bronze_trades.read(), "symbol", "kafka_offset") == [("aaausdt", 7)]
+
+
 def test_a_successor_that_starts_at_our_positions_consumes_nothing(spark, lake, tmp_path):
     deliver(
         lake.log_records, *(log_record(trade_json(), it, kafka_partition=it % 2) for it in range(4))

@@ -64,7 +64,7 @@ def _follow_trades(lake: Lake, changes: Changes) -> None:
     """Recompute the minutes that gain or lose a trade, and note them in ``candle_changes``."""
     table, hold = lake.fact_ohlcv_1m, changes.scratch.hold
     table.recover()
-    if not table.exists():
+    if not table.has_files():
         publish_candles(lake)
 
     minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
@@ -96,7 +96,7 @@ def _follow_quotes(lake: Lake, changes: Changes) -> None:
     """Recompute the metrics of the partitions that gain or lose a quote."""
     source, table = lake.silver_book_ticker, lake.fact_market_metrics
     table.recover()
-    if not table.exists():
+    if not table.has_files():
         publish_metrics(lake)
     touched = changes.touched(*table.partition_by)
     merged = changes.applied_to(source.read_partitions_of(touched))

@@ -111,9 +111,8 @@ def _return_vectors(hourly: DataFrame, block_hours: int) -> DataFrame:
     """Per symbol and chunk of hours: the span with returns, and the returns that aren't implied."""
     hours = hourly.withColumn("hour", epoch.period_number("start", epoch.HOUR))
     chained = hours.withColumn(
-        "before", F.lag(F.struct("hour", "close")).over(
-            Window.partitionBy("symbol").orderBy("hour")
-        )
+        "before",
+        F.lag(F.struct("hour", "close")).over(Window.partitionBy("symbol").orderBy("hour")),
     )
     pieces = explode_range(
         chained,

@@ -16,10 +16,10 @@ UNKNOWN_KEY = "UNKNOWN"
 _ENVELOPE = JsonObject("frame_text", ["stream", "data"])
 
 
-def subscriptions(symbols: str) -> dict[str, str]:
-    """The stream names for a comma-separated list of symbols, each with its symbol."""
-    entries = (entry.strip().lower() for entry in symbols.split(","))
-    return {entry + suffix: entry for entry in entries if entry for suffix in STREAM_TOPICS}
+def subscriptions(symbols: str) -> list[str]:
+    """The stream names for a comma-separated list of symbols in any case and padding."""
+    entries = dict.fromkeys(entry.strip().lower() for entry in symbols.split(","))
+    return [entry + suffix for entry in entries if entry for suffix in STREAM_TOPICS]
 
 
 def unwrap(frames: DataFrame) -> DataFrame:
@@ -30,14 +30,11 @@ def unwrap(frames: DataFrame) -> DataFrame:
     """
     # Read as text, an object looks like a string that holds one; read as a struct, it doesn't.
     data = F.from_json("frame_text", "data struct<s: variant>")["data"]
-    opened = evaluate_once(with_members(frames, _ENVELOPE), "_data", data).withColumns(
-        {
-            "stream_name": F.when(
-                _ENVELOPE.is_string_or_absent("stream"), _ENVELOPE.text("stream")
-            ),
-            "payload": F.when(F.isnotnull("_data"), F.nullif(_ENVELOPE.text("data"), F.lit("{}"))),
-        }
-    )
+    name = F.when(_ENVELOPE.is_string_or_absent("stream"), _ENVELOPE.text("stream"))
+    payload = F.when(F.isnotnull("_data"), F.nullif(_ENVELOPE.text("data"), F.lit("{}")))
+    parsed = evaluate_once(with_members(frames, _ENVELOPE), "_data", data)
+    opened = parsed.withColumns({"stream_name": name, "payload": payload})
+
     stream = F.col("stream_name")
     topic = F.coalesce(*(F.when(stream.contains(part), to) for part, to in STREAM_TOPICS.items()))
     outcome = (
@@ -48,12 +45,12 @@ def unwrap(frames: DataFrame) -> DataFrame:
         .when(F.schema_of_variant("_data.s") != "STRING", "bad_symbol")
         .otherwise(topic)
     )
-    return opened.select(
+    return evaluate_once(opened, "outcome", outcome).select(
         *frames.columns,
         "stream_name",
         "payload",
         F.col("_data.s").try_cast("string").alias("payload_symbol"),
-        outcome.alias("outcome"),
+        "outcome",
     )
 
 

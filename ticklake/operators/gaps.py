@@ -39,9 +39,8 @@ def offset_audit(bronze: DataFrame) -> DataFrame:
     """
     keys = ["source_table", "kafka_partition"]
     bitmaps = bronze.groupBy(*keys, F.expr("kafka_offset & -64 AS base")).agg(
-        F.expr("bit_or(shiftleft(1L, int(kafka_offset & 63))) AS bits"), F.expr(
-            "count(*) AS row_count"
-        )
+        F.expr("bit_or(shiftleft(1L, int(kafka_offset & 63))) AS bits"),
+        F.expr("count(*) AS row_count"),
     )
     spans = bitmaps.selectExpr(
         *keys,
@@ -84,9 +83,10 @@ def backfill_plan(trades: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         "symbol", "origin", "before + 1 - origin AS first", "minute - 1 - origin AS last"
     )
     pieces = explode_range(
-        gaps, "page", epoch.period_number("first", page_size), epoch.period_number(
-            "last", page_size
-        )
+        gaps,
+        "page",
+        epoch.period_number("first", page_size),
+        epoch.period_number("last", page_size),
     ).selectExpr(
         "symbol",
         "page + 1 AS page_number",

@@ -50,9 +50,11 @@ def has_default_rate() -> Column:
 
 
 def _run_checks(
-    rows: DataFrame, source_table: str, kind: TickKind, has_key: Column, checks: Mapping[
-        str, Column
-    ]
+    rows: DataFrame,
+    source_table: str,
+    kind: TickKind,
+    has_key: Column,
+    checks: Mapping[str, Column],
 ) -> DataFrame:
     """One row per check, plus ``duplicate`` among rows with ``has_key``, from a single pass."""
     flags = rows.select(

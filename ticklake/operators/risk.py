@@ -103,11 +103,8 @@ def ewma_volatility(trades: DataFrame, decay: float = 0.94) -> DataFrame:
 
     in_block = Window.partitionBy("block", "symbol").orderBy("start")
     own_terms = F.expr("sum(weight * log_return * log_return / kept)").over(in_block)
-    local = checkpoint(
-        returns.withColumn("kept", F.pow(decay, F.row_number().over(in_block))).withColumn(
-            "added", own_terms * F.col("kept")
-        )
-    )
+    decayed = returns.withColumn("kept", F.pow(decay, F.row_number().over(in_block)))
+    local = checkpoint(decayed.withColumn("added", own_terms * F.col("kept")))
     blocks = local.groupBy("block", "symbol").agg(
         F.expr("max_by((block, kept, added), start) AS step")
     )

@@ -37,9 +37,11 @@ def trade_versions(deliveries: DataFrame) -> DataFrame:
     )
     starts = checkpoint(compared.where(~values.eqNullSafe(F.col("before"))).drop("before"))
     versions = series.scan(
-        starts, keys, ARRIVAL, version_number=series.total(F.lit(1)), valid_to=series.following(
-            "ingestion_timestamp"
-        )
+        starts,
+        keys,
+        ARRIVAL,
+        version_number=series.total(F.lit(1)),
+        valid_to=series.following("ingestion_timestamp"),
     ).withColumnRenamed("ingestion_timestamp", "valid_from")
     return union_all([versions, unchanged]).to(schemas.TRADE_VERSIONS)
 

@@ -1,7 +1,6 @@
 """From bronze to silver: validation, quarantine, deduplication and merges."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,14 +84,18 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = refresh.refresh_silver(lake)
 
     def account(kind: TickKind, stage: str) -> DataFrame:
-        counts = {name: F.lit(value).cast("long") for name, value in asdict(reports[stage]).items()}
-        counts["rows_rejected"] = lake.table(
-            kind.quarantine_table
-        ).read().agg(F.count("*")).scalar()
+        report = reports[stage]
+        quarantined = lake.table(kind.quarantine_table).read().agg(F.count("*"))
         stored = lake.table(kind.silver_table).read().agg(F.count("*").alias("rows_stored"))
+        counts = {
+            name: F.lit(getattr(report, name)).cast("long").alias(name)
+            for name in ("rows_read", "duplicates_removed", "keys_matched", "keys_inserted")
+        }
         return stored.select(
             F.lit(kind.bronze_table).alias("source_table"),
-            *(count.alias(name) for name, count in counts.items() if name != "skipped"),
+            counts.pop("rows_read"),
+            quarantined.scalar().alias("rows_rejected"),
+            *counts.values(),
             "rows_stored",
         )
 

@@ -35,6 +35,16 @@ def children(spark: SparkSession, folder: str) -> dict[str, int]:
     return {it.getPath().getName(): it.getModificationTime() for it in store.listStatus(location)}
 
 
+def write_options(spark: SparkSession) -> dict[str, str]:
+    """Unless ``file:`` paths are configured, skip the checksum file beside each of their files."""
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl") is not None:
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 class OwnPath:
     """A fresh name that this run makes up. It is the only kind of path the library removes."""
 

@@ -20,12 +20,6 @@ from ticklake.sources.partitions import Partitions
 
 BATCH_BYTES = 256 * 2**30
 
-# On local and mounted disks, skip the checksum file that Hadoop would put beside each file.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 _PARTITIONS_AS_TEXT = ("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
 
 _IS_PLACEHOLDER = "_is_placeholder"
@@ -81,6 +75,10 @@ class Table:
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
+    def has_files(self) -> bool:
+        """Unlike ``exists``, false for the empty folder that a failed first write leaves."""
+        return self.exists() and not self.files().isEmpty()
+
     def read(self, extras: bool = False) -> DataFrame:
         """All rows. Only a missing table reads as empty; any other trouble raises."""
         if self.exists():
@@ -126,17 +124,18 @@ class Table:
 
     def verify_schema(self) -> None:
         """Raise unless the files, taken together, have exactly the declared columns and types."""
-        if not self.read().inputFiles():
+        if not self.has_files():
             return
         found = self.spark.read.load(self.path, self.file_format, mergeSchema=True).schema
         types = {it.name: it.dataType for it in found}
-        wrong = set(self.schema.names) - set(types) | set(types) - set(self.stored_schema.names)
-        wrong |= {
+        missing = set(self.schema.names) - set(types)
+        surplus = set(types) - set(self.stored_schema.names)
+        retyped = {
             it.name
             for it in self.stored_schema
             if it.name not in self.partition_by and types.get(it.name, it.dataType) != it.dataType
         }
-        if wrong:
+        if wrong := missing | surplus | retyped:
             raise SchemaMismatchError(f"{self.path} differs from its schema in {sorted(wrong)}")
 
     def append(self, rows: DataFrame) -> None:
@@ -255,9 +254,9 @@ class Table:
         rows = self._conform(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+        options = {"partitionOverwriteMode": "dynamic"} | storage.write_options(self.spark)
         with file_sizing(rows) if self.partition_by else nullcontext():
-            writer.save(self.path, self.file_format, mode, list(self.partition_by))
+            rows.write.save(self.path, self.file_format, mode, list(self.partition_by), **options)
 
     def _require_writable(self) -> None:
         if self.read_only:

@@ -29,13 +29,10 @@ def ingest_bronze(
     takes over from another consumer: records before its ``committed_offset`` are left out.
     ``after_write`` is told of each batch once it is stored, before its progress is recorded.
     """
-    if log is None:
-        from_broker = kafka_servers is not None
-        log = (
-            kafka.read_stream(lake.spark, kafka_servers)
-            if from_broker
-            else lake.log_records.read_stream()
-        )
+    if log is None and kafka_servers is not None:
+        log = kafka.read_stream(lake.spark, kafka_servers)
+    elif log is None:
+        log = lake.log_records.read_stream()
     if start_positions is not None:
         _commit(lake, start_positions)
         log = with_pending(log, start_positions).where("is_pending")
@@ -51,9 +48,8 @@ def ingest_bronze(
             with lake.exclusive("bronze", wait=True):
                 side_by_side(lake.spark, writes)
             if kafka_servers is not None and records.DEAD_LETTER in destinations:
-                kafka.publish(
-                    kafka.dead_letter_records(records.dead_letters(routed)), kafka_servers
-                )
+                letters = kafka.dead_letter_records(records.dead_letters(routed))
+                kafka.publish(letters, kafka_servers)
             if after_write is not None:
                 after_write(batch_id)
             if destinations:
