@@ -22,11 +22,12 @@ from tests.support import (
 from ticklake import schemas
 from ticklake.functions.epoch import HOUR
 from ticklake.models.anomalies import score_hours
+from ticklake.models.evaluation import TEST_DAYS, held_out_from
 from ticklake.models.range_forecast import forecast_ranges
 from ticklake.models.regimes import FEATURES, find_regimes
 from ticklake.models.spread_regression import fit_spreads
 from ticklake.models.trade_side import infer_sides
-from ticklake.plans import gold, microstructure, operations, sql
+from ticklake.plans import gold, learned, microstructure, operations, sql
 from ticklake.sources.snapshot import Snapshot
 
 
@@ -93,6 +94,46 @@ def test_symbol_keys_are_distinct_and_stable(spark, folder):
     assert_same_rows(gold.dim_symbol(spark, folder), dimension)
 
 
+HOURS = """SELECT symbol, date_trunc('hour', epoch_ms(trade_timestamp)) AS hour_start,
+               ln(max(price) / min(price)) AS log_range, ln(sum(price * quantity)) AS log_notional,
+               ln(count(*)) AS log_trades
+           FROM silver_trades GROUP BY ALL"""
+
+
+def test_every_held_out_hour_with_a_past_gets_a_forecast(spark, folder):
+    statement = f"""SELECT symbol, hour_start, log_range AS actual_range,
+                        lag(log_range) OVER (PARTITION BY symbol ORDER BY hour_start) AS naive_range
+                    FROM ({HOURS})
+                    QUALIFY naive_range >= 0 AND hour_start >= max(hour_start::DATE) OVER () - 4"""
+    forecasts = learned.volatility_forecast(spark, folder).where("forecast_range BETWEEN 0 AND 9")
+    assert_same_rows(forecasts.drop("forecast_range"), run_sql(statement, folder))
+
+
+def test_every_hour_gets_a_regime(spark, folder):
+    regimes = learned.market_regimes(spark, folder).where("regime BETWEEN 0 AND 3")
+    assert_same_rows(regimes.drop("regime"), run_sql(HOURS, folder))
+
+
+def test_every_held_out_trade_gets_a_probability_and_the_rules_guess(spark, folder):
+    statement = f"""SELECT symbol, trade_id, is_buyer_maker,
+                        (price < (best_bid_price + best_ask_price) / 2) IS TRUE AS rule_guess
+                    FROM ({sql("quoted_trades")})
+                    QUALIFY trade_date::DATE >= max(trade_date::DATE) OVER () - 4"""
+    guesses = learned.trade_side_model(spark, folder).where("maker_probability BETWEEN 0 AND 1")
+    assert_same_rows(guesses.drop("maker_probability", "model_guess"), run_sql(statement, folder))
+
+
+def test_anomaly_scores_cover_every_message_and_every_hour_between(spark, folder):
+    statement = """SELECT symbol, count(*) AS messages,
+                       max(time) // 3600000 - min(time) // 3600000 + 1 AS hours
+                   FROM (SELECT symbol, trade_timestamp AS time FROM silver_trades
+                         UNION ALL SELECT symbol, quote_timestamp FROM silver_book_ticker)
+                   GROUP BY symbol"""
+    scored = learned.feed_anomaly_scores(spark, folder).where("anomaly_score BETWEEN 0 AND 1000")
+    totals = [F.sum("message_count").alias("messages"), F.count("*").alias("hours")]
+    assert_same_rows(scored.groupBy("symbol").agg(*totals), run_sql(statement, folder))
+
+
 def test_the_range_forecast_beats_its_baselines_without_seeing_the_future(market):
     trades, _ = market
     evaluation = forecast_ranges(trades)
@@ -118,18 +159,7 @@ def test_the_side_model_keeps_up_with_the_rule_without_seeing_test_labels(market
     evaluation = infer_sides(trades, quotes)
     assert evaluation.scores["model_accuracy"] > evaluation.scores["rule_accuracy"] - 0.02
 
-    first_test_day = "(SELECT max(trade_date)::DATE - 4 FROM silver_trades)"
-    rule = run_sql(
-        f"""SELECT symbol, trade_id, is_buyer_maker, trade_date,
-                (price < (best_bid_price + best_ask_price) / 2) IS TRUE AS rule_guess
-            FROM ({sql("quoted_trades")}) WHERE trade_date::DATE >= {first_test_day}""",
-        data_dir("sf0.01"),
-    )
-    assert_same_rows(
-        evaluation.predictions.drop("maker_probability", "model_guess"), rule.drop("trade_date")
-    )
-
-    is_test = F.col("trade_date") >= min(rule["trade_date"].to_pylist())
+    is_test = F.col("trade_timestamp") >= held_out_from(trades, "trade_timestamp", TEST_DAYS)
     flipped = infer_sides(
         trades.withColumn("is_buyer_maker", F.col("is_buyer_maker") != is_test), quotes
     )

@@ -26,7 +26,7 @@ from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh,
 from ticklake.jobs.exchange_rates import load_rates, restate_rates
 from ticklake.jobs.ledger import Ledger
 from ticklake.jobs.stages import Report
-from ticklake.operators import candles, liquidity, ticks, versions
+from ticklake.operators import candles, liquidity, merging, ticks, versions
 from ticklake.plans import sql
 from ticklake.plans.silver import silver_quotes_upsert
 from ticklake.session import session_setting
@@ -231,9 +231,13 @@ def test_versions_show_a_trade_as_it_was_known_at_any_time(lake):
     assert seen == [[], [(1, 1.0)], [(2, 2.0)], [(3, 1.0)]]
 
 
-def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ticks, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ticks, "_STRETCHES", 10)
+@pytest.mark.parametrize("max_stretches", [1000, 1], ids=["clustered ids", "scattered ids"])
+def test_a_merge_too_large_to_broadcast_gives_the_same_table(
+    spark, tmp_path, monkeypatch, max_stretches
+):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(merging, "_STRETCHES", 10)
+    monkeypatch.setattr(merging, "_MAX_STRETCHES", max_stretches)
     folder = write_snapshot(tmp_path, **odd_rows.tables())
     expected = run_sql(sql("silver_quotes_upsert"), folder)
     assert_same_rows(silver_quotes_upsert(spark, folder), expected)

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import NOON, data_dir, frame, trade
+from ticklake.operators.merging import covering_ranges, match_stored
 from ticklake.operators.rows import broadcast_if_small
+from ticklake.operators.ticks import TRADES
 from ticklake.plans.catalog import named_queries
 from ticklake.session import session_setting
+from ticklake.sources.snapshot import Snapshot
 
 
 @pytest.fixture
@@ -74,6 +77,18 @@ def test_scans_read_only_what_they_need(explain):
     assert "EqualTo(kline_interval,1m)" in explain("kline_range")
 
 
+def test_a_merge_pushes_the_ranges_of_its_ids_into_the_scan(spark, explain):
+    stored = Snapshot(spark, data_dir("sf0.001")).table("silver_trades")
+    new = frame(spark, stored.stored_schema, [trade(it, NOON) for it in (5, 6, 7, 900)])
+    plan = explain(match_stored(TRADES, stored.read(extras=True), new, 4))
+    assert "GreaterThanOrEqual(trade_id,5),LessThanOrEqual(trade_id,7)" in plan
+
+
+def test_too_many_ranges_are_joined_across_their_narrowest_gaps():
+    assert covering_ranges([-9, 1, 2, 5, 100], 3) == [(-9, -9), (1, 5), (100, 100)]
+    assert covering_ranges([4], 3) == [(4, 4)]
+
+
 def test_a_side_is_broadcast_only_below_its_limit(spark, explain):
     def join(max_rows):
         return nodes(

@@ -57,6 +57,14 @@ def test_an_upsert_rewrites_only_what_it_touches(spark, table, monkeypatch, list
     assert not data_files(f"{table.path}/../_staging")
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    skewed = Table(spark, str(tmp_path / "skewed"), SCHEMA, ["hour"])
+    ids = spark.range(1_000_000, numPartitions=8)
+    skewed.append(ids.selectExpr("xxhash64(id) AS id", "if(id % 100 = 0, '07', '08') AS hour"))
+    assert len(data_files(f"{skewed.path}/hour=07")) == 1
+    assert len(data_files(f"{skewed.path}/hour=08")) > 3
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(table):
     table.replace(table.read().where("id > 1").withColumn("id", F.col("id") * 10))
     assert values(table.read()) == [(20, "08"), (30, "09")]

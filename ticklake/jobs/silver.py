@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticklake.jobs import quarantine
 from ticklake.jobs.stages import Report
 from ticklake.operators import ticks, versions
+from ticklake.operators.merging import match_stored
 from ticklake.operators.rates import DEFAULT_RATE, convert_trades
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
@@ -95,7 +96,7 @@ def _plan(
     if count == 0 or not target.exists():
         return Changes(kind, winners, stored.limit(0), scratch), 0, 0
 
-    matches = scratch.hold(ticks.match_stored(kind, stored, winners, count))
+    matches = scratch.hold(match_stored(kind, stored, winners, count))
     verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
     matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
     if 0 < unchanged < count:
