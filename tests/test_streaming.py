@@ -25,6 +25,7 @@ from tests.support import (
 )
 from ticklake import schemas
 from ticklake.functions.epoch import HOUR, MINUTE
+from ticklake.jobs.compaction import compact_bronze
 from ticklake.plans import sql
 from ticklake.sources.lake import Lake
 from ticklake.sources.replay import as_inbox
@@ -158,6 +159,18 @@ def test_a_copy_of_a_reject_in_a_later_batch_is_quarantined_too(lake):
     assert lake.quarantine_book_ticker.read().count() == 2
 
 
+def test_following_bronze_survives_its_compaction(spark, lake):
+    for number in range(2):
+        rows = [bronze_row(quote_json(u=number), number), bronze_row("[]", 9)]
+        lake.bronze_book_ticker.append(frame(spark, schemas.BRONZE, rows))
+    follow_bronze(lake)
+    forget_last_commit(lake)
+    compact_bronze(lake)
+    follow_bronze(lake)
+    assert values(lake.silver_book_ticker.read(), "update_id") == [0, 1]
+    assert lake.quarantine_book_ticker.read().count() == 2
+
+
 def test_spread_windows_count_every_quote_once(lake, expected):
     run_shuffled(lake, maintain_spread_windows, "silver_book_ticker")
     assert_same_rows(lake.spread_windows.read(), expected("stream_spread_sliding"))

@@ -88,13 +88,21 @@ class Table:
         return rows.selectExpr(*(self.stored_schema if extras else self.schema).names)
 
     def read_stream(
-        self, max_files: int | None = None, max_bytes: int | None = BATCH_BYTES
+        self,
+        max_files: int | None = None,
+        max_bytes: int | None = BATCH_BYTES,
+        allow_rewrites: bool = False,
     ) -> DataFrame:
-        """The table's files, present and future, in batches bounded by files or else by bytes."""
+        """The table's files, present and future, in batches bounded by files or else by bytes.
+
+        A rewrite removes files and brings their rows again in new ones. A reader that doesn't
+        mind repeats can ``allow_rewrites``; for others, a file that is gone fails the stream.
+        """
         # Batches list partition columns last, even if the table had no partition at the start.
         fields = [it for it in self.stored_schema if it.name not in self.partition_by]
         fields += [self.stored_schema[name] for name in self.partition_by]
         reader = self.spark.readStream.schema(StructType(fields))
+        reader = reader.option("ignoreMissingFiles", allow_rewrites)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         elif max_bytes is not None:

@@ -31,7 +31,8 @@ def watch_for_silence(
         lake.silences.replace(gaps.silences(spans, ["symbol"], limit_ms))
         lake.silence_alerts.replace(_alerts(lake.silences.read(), limit_ms))
 
-    quotes = read_ticks(lake, QUOTES, from_bronze).select("symbol", "quote_timestamp")
+    stream = read_ticks(lake, QUOTES, from_bronze, allow_rewrites=True)
+    quotes = stream.select("symbol", "quote_timestamp")
     runner.run(lake, {"silence": quotes.writeStream.foreachBatch(update)}, every)
 
 

@@ -1,5 +1,6 @@
 """Keeping silver, and gold with it, up to date from only the bronze rows that are new."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
 
+logger = logging.getLogger(__name__)
+
 
 def follow_bronze(
     lake: Lake,
@@ -36,10 +39,12 @@ def follow_bronze(
                 lake, kind, series, default_rate, new_rows=batch, before_write=follower
             )
 
-    sources = {kind: lake.table(kind.bronze_table) for kind in ticks.KINDS}
-    writers = {
-        kind.silver_table: source.read_stream().writeStream.foreachBatch(partial(merge, kind))
-        for kind, source in sources.items()
-        if source.exists()
-    }
+    writers = {}
+    for kind in ticks.KINDS:
+        source = lake.table(kind.bronze_table)
+        if source.exists():
+            stream = source.read_stream(allow_rewrites=True)
+            writers[kind.silver_table] = stream.writeStream.foreachBatch(partial(merge, kind))
+        else:
+            logger.warning("Not following %s, which does not exist yet.", source.path)
     runner.run(lake, writers, every)

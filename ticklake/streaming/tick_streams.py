@@ -7,7 +7,7 @@ from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
 
 
-def read_ticks(lake: Lake, kind: TickKind, from_bronze: bool = False) -> DataFrame:
+def read_ticks(lake: Lake, kind: TickKind, from_bronze: bool = False, **options) -> DataFrame:
     """A stream of the rows in new silver files or, ``from_bronze``, of valid ticks as they land.
 
     A merge that corrects a silver partition writes its other rows again, and a file stream takes
@@ -15,5 +15,5 @@ def read_ticks(lake: Lake, kind: TickKind, from_bronze: bool = False) -> DataFra
     Bronze is also fresher, but it has the ticks that the exchange sent twice.
     """
     if from_bronze:
-        return ticks.valid(kind.check(lake.table(kind.bronze_table).read_stream()))
-    return lake.table(kind.silver_table).read_stream()
+        return ticks.valid(kind.check(lake.table(kind.bronze_table).read_stream(**options)))
+    return lake.table(kind.silver_table).read_stream(**options)
