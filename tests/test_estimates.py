@@ -1,6 +1,7 @@
 """Queries that SQL cannot state, against exact figures or held-out data."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -154,6 +155,17 @@ def test_the_range_forecast_beats_its_baselines_without_seeing_the_future(market
     assert_same_rows(after, before)
 
 
+def test_one_wild_symbol_does_not_spoil_the_range_forecast(spark):
+    chance = random.Random(0)
+    rows = []
+    for symbol, hour in product(range(60), range(0, 480, 6)):
+        high = (5000 if symbol == 0 else 1) * chance.uniform(1, 1.01)
+        for price in (1.0, high):
+            rows.append(trade(len(rows), NOON + hour * HOUR, price, symbol=str(symbol)))
+    scores = forecast_ranges(frame(spark, schemas.SILVER_TRADES, rows)).scores
+    assert scores["model_rmse"] < scores["naive_rmse"]
+
+
 def test_the_side_model_keeps_up_with_the_rule_without_seeing_test_labels(market):
     trades, quotes = market
     evaluation = infer_sides(trades, quotes)
@@ -168,12 +180,16 @@ def test_the_side_model_keeps_up_with_the_rule_without_seeing_test_labels(market
     )
 
 
-def test_the_side_model_learns_where_the_rule_is_wrong(spark):
+def test_the_side_model_learns_where_the_rule_is_wrong_despite_a_burst(spark):
     rows = [
         trade(it, NOON + it * HOUR // 5, 9.0 + it % 2 * 2, is_buyer_maker=it % 2 == 1)
         for it in range(1200)
     ]
-    trades = frame(spark, schemas.SILVER_TRADES, rows)
+    burst = [
+        trade(5000 + it, NOON + 99 * HOUR + 1, 9 - it / 1e4, is_buyer_maker=True)
+        for it in range(1, 3000)
+    ]
+    trades = frame(spark, schemas.SILVER_TRADES, rows + burst)
     quotes = frame(spark, schemas.SILVER_QUOTES, [quote(1, NOON)])
     assert infer_sides(trades, quotes).scores == {"model_accuracy": 1.0, "rule_accuracy": 0.0}
 

@@ -31,6 +31,7 @@ def parse_json(text: Column | str, kind: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"value {kind}, complete boolean, corrupt string", _STRICT)
+    # A lambda over a one-item array names the result, so that the text is parsed only once.
     checked = F.transform(
         F.array(parsed), lambda it: F.when(it["complete"] & it["corrupt"].isNull(), it["value"])
     )

@@ -22,7 +22,7 @@ def check_bronze(lake: Lake, strict: bool = False, max_delay_ms: int = epoch.MIN
         quality.bronze_checks(kind, lake.table(kind.bronze_table).read(), max_delay_ms)
         for kind in ticks.KINDS
     )
-    return _judge(lake, results, strict)
+    return _report(lake, results, strict)
 
 
 def check_silver(lake: Lake, strict: bool = False) -> DataFrame:
@@ -31,10 +31,10 @@ def check_silver(lake: Lake, strict: bool = False) -> DataFrame:
     for table in tables.values():
         table.verify_schema()
     results = (quality.silver_checks(kind, table.read()) for kind, table in tables.items())
-    return _judge(lake, results, strict)
+    return _report(lake, results, strict)
 
 
-def _judge(lake: Lake, results: Iterable[DataFrame], strict: bool) -> DataFrame:
+def _report(lake: Lake, results: Iterable[DataFrame], strict: bool) -> DataFrame:
     report = checkpoint(union_all(results))
     failures = alerts.failed_checks(report)
     alerting.record(lake, failures)

@@ -8,55 +8,51 @@ from pyspark.sql import functions as F
 from ticklake.models.evaluation import TEST_DAYS, Evaluation, evaluate, held_out_from, trading_hours
 from ticklake.session import checkpoint
 
-# How many earlier trading hours each predictor averages over.
+# How many earlier trading hours each trailing mean covers.
 HORIZONS = (1, 6, 24, 168)
 
+_SIGNALS = {"range": "log_range", "root": "sqrt(log_range)", "activity": "log_trades"}
+_PREDICTORS = [f"{signal}_{hours}" for signal in ("root", "activity") for hours in HORIZONS]
+
+# The forecasters and their weights at equal error. Trailing means echo every stray price, so they
+# must halve the regression's error to count as much.
+_FORECASTERS = {"pooled": 16.0} | {f"range_{hours}": 1.0 for hours in HORIZONS}
+
+# Errors far below ten basis points are all equally good.
+_ERROR_FLOOR = 0.001
+
 _MIN_TRAINING_HOURS = 100
 
+# Training ranges are clipped four deviations above their mean, on the square-root scale.
+_CEILING = "pow(avg(sqrt(log_range)) + 4 * stddev_pop(sqrt(log_range)), 2)"
+
 
 def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation:
     """Train on all but the last ``test_days`` and forecast each hour of those.
 
-    The model is a heterogeneous autoregression (Corsi, 2009), pooled over symbols: a linear fit
-    on the mean range over several horizons. Predictors are square roots and the widest training
-    ranges are clipped, so that a stray price dominates neither the fit nor later forecasts. With
-    too little to train on, the forecast is the symbol's own mean.
+    One regression serves all symbols, and each symbol's own trailing means stand beside it. They
+    are combined by how well each did for that symbol in training (Bates and Granger, 1969), so a
+    symbol that is unlike the others is not forced into their mould.
     """
     history = Window.partitionBy("symbol").orderBy("start")
-    predictors = {
-        f"{name}_{hours}": F.avg(value).over(history.rowsBetween(-hours, -1))
+    trailing_means = {
+        f"{name}_{hours}": F.avg(F.expr(signal)).over(history.rowsBetween(-hours, -1))
+        for name, signal in _SIGNALS.items()
         for hours in HORIZONS
-        for name, value in (("range", F.sqrt("log_range")), ("activity", F.col("log_trades")))
     }
-    baselines = {
-        "naive_range": F.lag("log_range").over(history),
-        "own_mean": F.avg("log_range").over(history.rowsBetween(Window.unboundedPreceding, -1)),
-    }
-    hours = checkpoint(trading_hours(trades).withColumns(predictors | baselines))
-    is_test = F.col("start") >= held_out_from(hours, "start", test_days)
-    trained_on, training_mean, ceiling = (
-        hours.where(~is_test)
-        .agg(F.count("naive_range"), F.avg("log_range"), F.approx_percentile("log_range", 0.995))
-        .first()
-    )
+    hours = checkpoint(trading_hours(trades).withColumns(trailing_means))
+    hours = hours.withColumn("is_test", F.col("start") >= held_out_from(hours, "start", test_days))
+    training_mean = hours.where("NOT is_test").agg(F.avg("log_range")).first()[0]
 
-    assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
-    examples = assembler.transform(hours.where(F.isnotnull("naive_range")))
-    if trained_on < _MIN_TRAINING_HOURS:
-        forecasts = examples.where(is_test).withColumn("prediction", F.col("own_mean"))
-    else:
-        training = examples.where(~is_test).withColumn(
-            "label", F.least("log_range", F.lit(ceiling))
+    forecasts = _combine(_with_pooled_forecast(hours.where(F.isnotnull("range_1"))))
+    predictions = checkpoint(
+        forecasts.selectExpr(
+            "symbol",
+            "timestamp_millis(start) AS hour_start",
+            "log_range AS actual_range",
+            "range_1 AS naive_range",
+            "forecast_range",
         )
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
-        forecasts = model.transform(examples.where(is_test))
-
-    predictions = forecasts.selectExpr(
-        "symbol",
-        "timestamp_millis(start) AS hour_start",
-        "log_range AS actual_range",
-        "naive_range",
-        "greatest(prediction, 0) AS forecast_range",
     )
     error = "sqrt(avg(pow(actual_range - {}, 2)))"
     return evaluate(
@@ -66,3 +62,37 @@ def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation
         naive_rmse=error.format("naive_range"),
         training_mean_rmse=error.format("NULL" if training_mean is None else f"{training_mean!r}D"),
     )
+
+
+def _with_pooled_forecast(hours: DataFrame) -> DataFrame:
+    """Add a heterogeneous autoregression (Corsi, 2009): a linear fit on means of several horizons.
+
+    Predictors are square roots and the widest training ranges are clipped, so that a stray price
+    dominates neither the fit nor later forecasts. With too little to train on, it is left out.
+    """
+    training = hours.where("NOT is_test")
+    count, ceiling = training.selectExpr("count(*)", _CEILING).first()
+    if count < _MIN_TRAINING_HOURS or ceiling == 0:
+        return hours.withColumn("pooled", F.col(f"range_{HORIZONS[-1]}"))
+    assembler = VectorAssembler(inputCols=_PREDICTORS, outputCol="features")
+    labelled = training.withColumn("label", F.least("log_range", F.lit(ceiling)))
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(assembler.transform(labelled))
+    predicted = model.transform(assembler.transform(hours))
+    return predicted.withColumn("pooled", F.expr("greatest(prediction, 0)"))
+
+
+def _combine(hours: DataFrame) -> DataFrame:
+    """The test hours with ``forecast_range``. Twice the training error earns 1/16 of the weight."""
+    priors = {f"{name}_weight": prior for name, prior in _FORECASTERS.items()}
+    weights = (
+        F.expr(f"{prior} / pow(avg(abs({name} - log_range)) + {_ERROR_FLOOR}, 4) AS {name}_weight")
+        for name, prior in _FORECASTERS.items()
+    )
+    learned = hours.where("NOT is_test").groupBy("symbol").agg(*weights)
+    weighted = " + ".join(f"{name} * {name}_weight" for name in _FORECASTERS)
+    return (
+        hours.where("is_test")
+        .join(learned, "symbol", "left")
+        .fillna(priors)
+        .withColumn("forecast_range", F.expr(f"({weighted}) / ({' + '.join(priors)})"))
+    )

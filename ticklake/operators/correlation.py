@@ -85,6 +85,7 @@ def symbol_correlation(
     # Tiles are small in bytes but costly to compute, so they must not be coalesced by size.
     tile = ["chunk", "low", "high"]
     tasks = min(parallelism(hourly.sparkSession), blocks**2)
+    # Over the hours that two symbols share: the count, and the sums of returns and their products.
     sums = ["n", "a", "b", "aa", "bb", "ab"]
     schema = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in sums)
     totals = (
@@ -94,10 +95,10 @@ def symbol_correlation(
         .groupBy("symbol_a", "symbol_b")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    spread_a, spread_b = "(aa - a * a / n)", "(bb - b * b / n)"
+    scatter_a, scatter_b = "(aa - a * a / n)", "(bb - b * b / n)"
     coefficient = F.expr(
-        f"""CASE WHEN {spread_a} > aa * {RELATIVE_NOISE} AND {spread_b} > bb * {RELATIVE_NOISE}
-                 THEN (ab - a * b / n) / sqrt({spread_a} * {spread_b}) END"""
+        f"""CASE WHEN {scatter_a} > aa * {RELATIVE_NOISE} AND {scatter_b} > bb * {RELATIVE_NOISE}
+                 THEN (ab - a * b / n) / sqrt({scatter_a} * {scatter_b}) END"""
     )
     return totals.where(F.col("n") >= min_hours).select(
         "symbol_a",
@@ -108,7 +109,7 @@ def symbol_correlation(
 
 
 def _return_vectors(hourly: DataFrame, block_hours: int) -> DataFrame:
-    """Per symbol and chunk of hours: the span with returns, and the returns that aren't implied."""
+    """Per symbol and chunk of hours: the span that has returns, and those that may not be 0."""
     hours = hourly.withColumn("hour", epoch.period_number("start", epoch.HOUR))
     chained = hours.withColumn(
         "before",
@@ -148,6 +149,7 @@ def _tile_multiplier(block_hours: int):
         returns[changes.value_parent_indices().to_numpy(), places] = values
 
         counts = present @ present.T
+        # Two symbols of one block belong to the tile that pairs that block with itself.
         own_tile = np.add.outer(column["block"], column["block"]) == column["low"] + column["high"]
         a, b = np.nonzero(np.triu(own_tile & (counts > 0), k=1))
         sums, squares = returns @ present.T, returns**2 @ present.T

@@ -36,8 +36,8 @@ def _spread(pages: DataFrame) -> DataFrame:
 def unusable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with the ``problem``: ``failed`` or ``unreadable``."""
     problem = F.when(_answered(), "unreadable").otherwise("failed")
-    judged = evaluate_once(_spread(pages), "problem", F.when(_arrays().isNull(), problem))
-    return judged.where(F.isnotnull("problem")).drop("body")
+    marked = evaluate_once(_spread(pages), "problem", F.when(_arrays().isNull(), problem))
+    return marked.where(F.isnotnull("problem")).drop("body")
 
 
 def decode(pages: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def missing_candles(klines: DataFrame, stored: DataFrame, rates: DataFrame) -> D
 
 
 def reconcile(klines: DataFrame, built: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Judge each final kline against our candle: ``match``, ``mismatch``, ``missing`` or ``quiet``.
+    """Hold each final kline against our candle: ``match``, ``mismatch``, ``missing`` or ``quiet``.
 
     Prices and volume match within ``tolerance``, relative to our value.
     """

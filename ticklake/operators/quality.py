@@ -92,8 +92,8 @@ def row_accounting(kind: TickKind, bronze: DataFrame) -> DataFrame:
     )
     # A key now has one row for each partition that it was filed under, whatever its copies.
     rivals = Window.partitionBy(*kind.keys, "is_valid").orderBy(F.desc("arrival"))
-    judged = filed.withColumn("is_kept", F.col("is_valid") & (F.row_number().over(rivals) == 1))
-    return judged.groupBy(
+    marked = filed.withColumn("is_kept", F.col("is_valid") & (F.row_number().over(rivals) == 1))
+    return marked.groupBy(
         F.lit(kind.bronze_table).alias("source_table"),
         F.col("bronze_symbol").alias("symbol"),
         "partition_date",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from ticklake.functions import epoch
 from ticklake.operators.rows import union_all
@@ -123,19 +123,12 @@ def scan(
     cuts = _cuts(positions, 2**depth)
     if may_drop_copies and len(set(cuts)) < len(cuts):
         rows = rows.distinct()
-
-    # A binary search over the cuts: each step compares with one cut and yields one bit.
-    sliced = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-    for level in reversed(range(depth if cuts else 0)):
-        pivots = json.dumps([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]])
-        pivot = F.get(F.from_json(F.lit(pivots), ArrayType(positions.schema)), _SLICE)
-        step = F.expr(f"{_SLICE} * 2") + (F.col(_POSITION) >= pivot).cast("int")
-        sliced = sliced.withColumn(_SLICE, step)
+    sliced = _with_slice(rows, position, positions.schema, cuts)
 
     # A key lies in several slices only if a cut falls inside it; other keys need no summary.
     split_hashes = ", ".join(f"{value}L" for value in sorted({cut.key_hash for cut in cuts}))
     is_split = F.expr(f"{key_hash} IN ({split_hashes})" if cuts else "false")
-    return _scan_slices(sliced.drop(_POSITION), keys, order, is_split, measures, tasks)
+    return _scan_slices(sliced, keys, order, is_split, measures, tasks)
 
 
 def scan_periods(rows: DataFrame, keys: Sequence[str], time: str, **measures: Measure) -> DataFrame:
@@ -155,6 +148,17 @@ def _cuts(positions: DataFrame, slices: int) -> list[Row]:
     return [sample[part * len(sample) // slices] for part in range(1, slices) if sample]
 
 
+def _with_slice(rows: DataFrame, position: Column, kind: StructType, cuts: list[Row]) -> DataFrame:
+    """A binary search over the cuts: each step compares with one cut and yields one bit."""
+    sliced = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = json.dumps([cut.asDict() for cut in cuts[2**level - 1 :: 2 ** (level + 1)]])
+        pivot = F.get(F.from_json(F.lit(pivots), ArrayType(kind)), _SLICE)
+        step = F.expr(f"{_SLICE} * 2") + (F.col(_POSITION) >= pivot).cast("int")
+        sliced = sliced.withColumn(_SLICE, step)
+    return sliced.drop(_POSITION)
+
+
 def _scan_slices(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -170,6 +174,7 @@ def _scan_slices(
         .groupBy(_SLICE, *keys)
         .agg(*(measure.summary(name, order).alias(name) for name, measure in measures.items()))
     )
+    # This window has one row per slice, so it is small even without keys.
     across = Window.partitionBy(*keys)
     outside = summaries.withColumns(
         {name: measure.running(name, across, [_SLICE], -1) for name, measure in measures.items()}

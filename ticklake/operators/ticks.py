@@ -158,11 +158,11 @@ def collapse(kind: TickKind, checked: DataFrame) -> DataFrame:
 
     One pass and one shuffle serve both silver and quarantine, so payloads are parsed only once.
     """
-    rejected = F.isnotnull("rejection_reason")
+    is_rejected = F.isnotnull("rejection_reason")
     slim = checked.drop("topic", "bronze_symbol").withColumns(
         {
-            "raw_json": F.when(rejected, F.col("raw_json")),
-            "_reject": F.when(rejected, F.struct(*ARRIVAL, "raw_json")),
+            "raw_json": F.when(is_rejected, F.col("raw_json")),
+            "_reject": F.when(is_rejected, F.struct(*ARRIVAL, "raw_json")),
         }
     )
     keys = [*kind.keys, "_reject"]

@@ -47,7 +47,7 @@ def kline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kline_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our one-minute candles judged against the exchange's."""
+    """Our one-minute candles checked against the exchange's."""
     snapshot = Snapshot(spark, data_dir)
     ours = candles.candles(snapshot.read("silver_trades"))
     return klines.reconcile(klines.decode(snapshot.read("kline_pages")), ours)

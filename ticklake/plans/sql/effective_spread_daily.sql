@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *,
         CASE WHEN quote_age_ms <= 60000 AND best_bid_price > 0 AND best_ask_price >= best_bid_price
              THEN (best_bid_price + best_ask_price) / 2 END AS mid
@@ -9,5 +9,5 @@ SELECT symbol, trade_date, count(*) AS trade_count, count(mid) AS matched_count,
         AS effective_spread_bps,
     sum(quantity * 10000 * spread / mid) / sum(quantity) FILTER (mid IS NOT NULL)
         AS quoted_spread_bps
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -1,7 +1,7 @@
 WITH listed AS (
     SELECT upper(symbol) AS symbol, kline_interval, page_id, fetched_timestamp,
         unnest(arrays) AS candle, generate_subscripts(arrays, 1) AS place
-    FROM {{judged_pages}}
+    FROM {{checked_pages}}
     WHERE problem IS NULL
 ), numbered AS (
     SELECT *,

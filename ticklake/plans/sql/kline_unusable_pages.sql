@@ -1,3 +1,3 @@
 SELECT page_id, symbol, kline_interval, fetched_timestamp, http_status, problem
-FROM {{judged_pages}}
+FROM {{checked_pages}}
 WHERE problem IS NOT NULL

@@ -13,7 +13,7 @@ WITH decoded AS (
                  THEN try_cast((doc -> '$.T')::VARCHAR AS DOUBLE)
              ELSE log_timestamp END AS event_time
     FROM parsed
-), judged AS (
+), marked AS (
     SELECT *,
         CASE WHEN record_value IS NULL THEN 'the record has no value'
              WHEN raw_json IS NULL THEN 'the value is not valid UTF-8'
@@ -32,4 +32,4 @@ SELECT *,
     CASE WHEN error IS NULL THEN coalesce(nullif(lower(doc ->> '$.s'), ''), 'unknown') END AS symbol,
     strftime(event_at, '%Y-%m-%d') AS partition_date,
     strftime(event_at, '%H') AS partition_hour
-FROM judged
+FROM marked

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Defaults for sessions that the library starts. No result depends on them.
+# For sessions that the library starts. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, a stream that runs for months would never free its checkpointed data.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # Recording the Python call site of every column expression slows planning down severalfold.
+    # Recording the Python call site of every column expression takes extra calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
 from ticklake.operators import ticks
+from ticklake.session import session_setting
 from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def emit_closed_candles(
     lake: Lake, delay_ms: int = 2 * epoch.MINUTE, every: str | None = None
 ) -> None:
     """Append each USD candle once it is final; set aside trades that came too late or too early.
 
-    Lateness is judged by a row's own ingestion time and not by the watermark, so batch boundaries
+    Lateness is told by a row's own ingestion time and not by the watermark, so batch boundaries
     don't matter. As long as bronze is read in ingestion order, the watermark then drops nothing:
     it only closes minutes and frees their state.
     """
@@ -27,7 +31,9 @@ def emit_closed_candles(
         ),
         "late_trades": lake.late_trades.stream_writer(trades.where(~on_time)),
     }
-    runner.run(lake, writers, every)
+    # Catching up can hold more open trades than fit in memory, so state is kept on disk.
+    with session_setting(lake.spark, _STATE_STORE, lake.spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        runner.run(lake, writers, every)
 
 
 def _candles(trades: DataFrame, delay_ms: int) -> DataFrame:
