@@ -27,15 +27,17 @@ def parse_json(text: Column | str, kind: str) -> Column:
     """``text`` as the DDL type ``kind``, or null unless all of it is one JSON value of that type.
 
     Spark ignores whatever follows the first value and keeps parts of a broken one. The text is
-    therefore put in a wrapper whose last member is reached only if the text ends where it should.
+    therefore wrapped: it must be an array's only item, and the member after that must be read.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {kind}, complete boolean, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, f"items array<{kind}>, complete boolean, corrupt string", _STRICT)
+
+    def unwrap(wrapper: Column) -> Column:
+        is_whole = wrapper["complete"] & wrapper["corrupt"].isNull()
+        return F.when(is_whole & (F.size(wrapper["items"]) == 1), wrapper["items"][0])
+
     # A lambda over a one-item array names the result, so that the text is parsed only once.
-    checked = F.transform(
-        F.array(parsed), lambda it: F.when(it["complete"] & it["corrupt"].isNull(), it["value"])
-    )
-    return checked[0]
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 class JsonObject:
