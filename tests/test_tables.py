@@ -92,6 +92,13 @@ def test_the_next_write_finishes_a_swap_that_was_cut_short(spark, table, monkeyp
     assert values(table.read(), "id") == [2, 3, 4, 5]
 
 
+def test_a_delta_table_is_neither_read_nor_written_as_plain_files(spark, table):
+    Path(table.path, "_delta_log").mkdir()
+    for use in (table.read, table.read_stream, lambda: table.append(rows(spark, (9, "07")))):
+        with pytest.raises(ValueError, match="Delta"):
+            use()
+
+
 def test_an_input_cannot_be_written(spark, table):
     source = table.as_input(table.path)
     for write in (source.append, source.overwrite, source.replace, source.stream_writer):

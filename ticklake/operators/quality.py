@@ -16,12 +16,11 @@ from ticklake.session import checkpoint
 def bronze_checks(kind: TickKind, bronze: DataFrame, max_delay_ms: int = epoch.MINUTE) -> DataFrame:
     """Count broken payloads, bad values, duplicates and rows that arrived late."""
     is_valid = F.isnull("rejection_code")
+    is_late = F.col("ingestion_timestamp") - max_delay_ms > F.col(kind.time_column)
     checks = {
         "broken_schema": F.col("rejection_code") == ticks.PARSING_ERROR,
         "bad_value": F.col("rejection_code") != ticks.PARSING_ERROR,
-        "delayed": is_valid & (
-            F.col("ingestion_timestamp") - max_delay_ms > F.col(kind.time_column)
-        ),
+        "delayed": is_valid & is_late,
     }
     return _run_checks(kind.check(bronze), kind.bronze_table, kind, is_valid, checks)
 

@@ -21,6 +21,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def is_delta_table(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.isDirectory(location) and store.exists(location.suffix("/_delta_log"))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, or renew its modification time."""
     store, location = _locate(spark, path)

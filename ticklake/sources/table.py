@@ -73,6 +73,7 @@ class Table:
         return dataclasses.replace(self, path=path, read_only=True)
 
     def exists(self) -> bool:
+        self._require_plain_files()
         return storage.exists(self.spark, self.path)
 
     def has_files(self) -> bool:
@@ -98,6 +99,7 @@ class Table:
         A rewrite removes files and brings their rows again in new ones. A reader that doesn't
         mind repeats can ``allow_rewrites``; for others, a file that is gone fails the stream.
         """
+        self._require_plain_files()
         # Batches list partition columns last, even if the table had no partition at the start.
         fields = [it for it in self.stored_schema if it.name not in self.partition_by]
         fields += [self.stored_schema[name] for name in self.partition_by]
@@ -269,3 +271,9 @@ class Table:
     def _require_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is an input of this lake and cannot be written.")
+        self._require_plain_files()
+
+    def _require_plain_files(self) -> None:
+        """Taken as plain files, a Delta table would show deleted rows and be spoiled by a write."""
+        if storage.is_delta_table(self.spark, self.path):
+            raise ValueError(f"{self.path} is a Delta table. Export it to Parquet first.")
