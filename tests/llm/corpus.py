@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import cycle
 
 import duckdb
 import pyarrow as pa
@@ -21,8 +22,8 @@ ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "12345 !!!", "\x00\x1c\x85 \xa0é", "
 
 # Names that the operators use for results or along the way, and some that need quoting.
 CLASHING_NAMES = (
-    "score kept count label digest content words key node root size salt shard slot bucket position "
-    "length n_tokens n_words token_ids decoded lang_pred fingerprint weight end depth a.b `c"
+    "score kept count label digest content words key node root size salt shard slot bucket end "
+    "position length n_tokens n_words token_ids decoded lang_pred fingerprint weight depth a.b `c"
 ).split()
 
 
@@ -41,9 +42,8 @@ def prose(n_words: int, seed: int, lang: str = "aa") -> str:
 
 def mixed_prose(count: int, n_words: int = 120, first_id: int = 0) -> list[tuple]:
     """Rows in all languages."""
-    langs = list(LANGUAGES) * count
-    return [(it, prose(n_words, it, langs[it - first_id]), langs[it - first_id])
-            for it in range(first_id, first_id + count)]
+    numbered = zip(range(first_id, first_id + count), cycle(LANGUAGES))
+    return [(doc_id, prose(n_words, doc_id, lang), lang) for doc_id, lang in numbered]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

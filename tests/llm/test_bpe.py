@@ -59,7 +59,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, tokenizer, library):
     chance = random.Random(1)
     parts = [*"   \n\t\r\x1c\x85\xa0 .,'aAé語7²=", "'s", "'ll", " the", "<|endoftext|>", "<|"]
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(1_500)]
-    texts += ["a" * 30_001, " " * 5_000 + "x", "=" * 9_999, "".join(chance.choices("abc", k=50_000))]
+    texts += ["a" * 30_001, " " * 5_000 + "x", "=" * 9_999]
+    texts += ["".join(chance.choices("abc", k=50_000))]
     texts += ["'s ".join(map(chr, [*range(0x80, 0xD800, 7), *range(0xE000, 0x34000, 29)]))]
     docs = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]))
     coded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
@@ -74,7 +75,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, tokenizer, library):
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     chance = random.Random(1)
     sequences = [chance.choices([*range(90, 260), 50_256, 60_000], k=6) for _ in range(500)]
-    rows = spark.createDataFrame([(it,) for it in [*sequences, None, [None, -1]]], "token_ids array<int>")
+    given = [(it,) for it in [*sequences, None, [None, -1]]]
+    rows = spark.createDataFrame(given, "token_ids array<int>")
     expected = [library.decode(it, skip_special_tokens=False) for it in sequences] + ["", ""]
     assert [it.decoded for it in bpe.decode(rows, tokenizer).collect()] == expected
 

@@ -51,7 +51,11 @@ def test_orphans_are_roots_and_circles_have_no_path(spark):
 
 
 def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
-    rows = [(1, 1, None, 0, "user", "é?"), (1, 2, 1, 1, "assistant", "no"), (1, 3, 1, 5, "assistant", "</s>")]
+    rows = [
+        (1, 1, None, 0, "user", "é?"),
+        (1, 2, 1, 1, "assistant", "no"),
+        (1, 3, 1, 5, "assistant", "</s>"),
+    ]
     messages = with_clashes(table(spark, f"{LINKS}, role string, text string", rows))
     (row,) = chat.format_reply_trees(messages).collect()
     assert row.formatted == r"<|start|>user<|text|>é?<|end|><|start|>assistant<|text|><\/s><|end|>"
@@ -69,12 +73,13 @@ def test_escaping_removes_every_control_string_and_can_be_undone(spark):
 
 def test_transcripts_read_back_as_they_were_given(spark):
     hostile = hostile_texts(90)
-    rows = [(at % 2, 3 * at, ("user", "assistant", it)[at % 3], it) for at, it in enumerate(hostile)]
+    rows = [(n % 2, 3 * n, ("user", "assistant", it)[n % 3], it) for n, it in enumerate(hostile)]
     rows += [(5, at // 2, "assistant", it) for at, it in enumerate([*ODD_TEXTS, "long " * 50_000])]
     rows += [(6, None, "user", "last"), (6, 1, None, "first"), *[(None, None, None, None)] * 2]
     turns = table(spark, TURNS, rows)
     digests = chat_digests(with_clashes(turns))
-    assert_same_rows(digests.drop("formatted_chars"), run_sql(sql("chat_digests"), conversations=turns))
+    expected = run_sql(sql("chat_digests"), conversations=turns)
+    assert_same_rows(digests.drop("formatted_chars"), expected)
     assert "Python" not in plan_of(digests)
 
 

@@ -42,7 +42,8 @@ def test_a_long_document_is_cut_and_loses_nothing(spark):
 def test_batches_are_full_keep_their_budget_and_hold_every_token(spark):
     rows = odd_rows() + [(it, "w " * (it % 70)) for it in range(500)] + [(7, "hot row")] * 300
     packed = pack(with_clashes(documents(spark, rows)), None, 64, 4, 500).collect()
-    assert sum(it.n_tokens for it in packed) == sum(len((it[1] or "").encode().split()) + 1 for it in rows)
+    words = sum(len((it[1] or "").encode().split()) for it in rows)
+    assert sum(it.n_tokens for it in packed) == words + len(rows)
     places = defaultdict(list)
     for it in packed:
         assert it.n_tokens <= it.padded_length

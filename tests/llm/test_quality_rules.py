@@ -22,7 +22,8 @@ from ticklake.llm.text import character_counts
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return quality_rules.fit_references(with_clashes(documents(spark, mixed_prose(90) + odd_rows())))
+    docs = documents(spark, mixed_prose(90) + odd_rows())
+    return quality_rules.fit_references(with_clashes(docs))
 
 
 def distance(left, right):

@@ -24,7 +24,8 @@ def published_jump_hash(key, shards):
 @pytest.mark.parametrize("shards", [1, 8, 1_000, 2**31 - 1])
 def test_jump_hash_is_the_published_algorithm(spark, shards):
     chance = random.Random(1)
-    keys = sorted([0, 1, -1, 2**63 - 1, -(2**63), *(chance.getrandbits(64) - 2**63 for _ in range(300))])
+    edges = [0, 1, -1, 2**63 - 1, -(2**63)]
+    keys = sorted(edges + [chance.getrandbits(64) - 2**63 for _ in range(300)])
     rows = table(spark, "key int64", [(it,) for it in keys])
     found = rows.withColumn("shard", sharding.jump_hash(F.col("key"), shards))
     assert values(found) == [(it, published_jump_hash(it, shards)) for it in keys]
@@ -45,7 +46,8 @@ def test_every_row_has_its_size_checksum_and_own_slot(spark):
         (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in stored
     )
     sizes = Counter(values(manifest, "shard"))
-    assert values(manifest, "shard", "slot") == [(it, at) for it in range(3) for at in range(sizes[it])]
+    gapless = [(shard, slot) for shard in range(3) for slot in range(sizes[shard])]
+    assert values(manifest, "shard", "slot") == gapless
 
 
 def test_written_shards_follow_the_manifest(spark, tmp_path):

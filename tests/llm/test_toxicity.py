@@ -35,7 +35,8 @@ def model(spark):
 
 
 def scores(spark, model, texts):
-    return [it for _, it in values(toxicity.score(documents(spark, enumerate(texts)), model), "doc_id", "score")]
+    scored = toxicity.score(documents(spark, enumerate(texts)), model)
+    return [it for _, it in values(scored, "doc_id", "score")]
 
 
 def test_kernel_matches_its_definition():
@@ -46,13 +47,16 @@ def test_kernel_matches_its_definition():
                 found["".join(padded[it] for it in places)] += DECAY**skipped
         return found
 
+    def product(left, right):
+        return sum(left[it] * right[it] for it in left)
+
     def cosine(left, right):
-        products = [sum(a[it] * b[it] for it in a) for a, b in [(left, right), (left, left), (right, right)]]
-        return products[0] and products[0] / np.sqrt(products[1] * products[2])
+        return product(left, right) / np.sqrt(product(left, left) * product(right, right) or 1)
 
     words, landmarks = ["snarfle", "snaxrfle", "aaaaaa", "a", "", "ñandú"], ["snarfle", "aaa", "ñu"]
     expected = [[cosine(features(a), features(b)) ** 3 for b in landmarks] for a in words]
-    assert SubsequenceKernel(landmarks).matrix(words * 400)[-6:] == pytest.approx(np.array(expected))
+    found = SubsequenceKernel(landmarks).matrix(words * 400)
+    assert found[-6:] == pytest.approx(np.array(expected))
 
 
 def test_sentences_end_at_stops_and_lines_and_join_spaced_out_words():
@@ -69,7 +73,8 @@ def test_the_machine_finds_the_widest_margin():
 
 
 def test_held_out_texts_are_told_apart(spark, model):
-    assert min(scores(spark, model, [insulting(it, INSULTS[it % 4]) for it in range(500, 560)])) > 0.9
+    toxic = [insulting(it, INSULTS[it % 4]) for it in range(500, 560)]
+    assert min(scores(spark, model, toxic)) > 0.9
     assert max(scores(spark, model, [prose(200, it) for it in range(600, 700)])) < 0.3
 
 
@@ -95,5 +100,6 @@ def test_a_few_labelled_sentences_are_enough(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)], [(2, 1), (1, 0)]])
 def test_too_few_labels_still_give_a_model(spark, labels):
-    poor = toxicity.fit(documents(spark, [(1, "some words"), (2, None)]), table(spark, LABELS, labels))
+    docs = documents(spark, [(1, "some words"), (2, None)])
+    poor = toxicity.fit(docs, table(spark, LABELS, labels))
     assert max(scores(spark, poor, [None, "other text"])) < 0.3

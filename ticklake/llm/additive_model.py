@@ -19,7 +19,7 @@ _DAMPING = 2.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """``bins`` for each feature, the number of ``pairs``, and the cycles over each kind of table."""
+    """The ``bins`` of a feature, the number of ``pairs``, and the cycles over their tables."""
 
     bins: int = 32
     pairs: int = 6
@@ -30,14 +30,14 @@ class Boosting:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """``tables`` maps one feature's number, or two, to the log odds that each of their bins adds."""
+    """``tables`` maps one feature's number, or two, to the log odds that each bin adds."""
 
     edges: list[np.ndarray]
     intercept: float
     tables: dict[Term, np.ndarray]
 
     def bins(self, features: np.ndarray) -> list[np.ndarray]:
-        return [np.searchsorted(it, column) for it, column in zip(self.edges, features.T, strict=True)]
+        return list(map(np.searchsorted, self.edges, features.T))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         bins, log_odds = self.bins(features), np.full(len(features), self.intercept)

@@ -100,6 +100,5 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
         piece = F.substr(encoded, span["start"] + 1, span["end"] - span["start"])
         return unescape(piece.cast("string"))
 
-    return let(
-        formatted.cast("binary"), lambda encoded: F.transform(loss_spans, lambda it: cut(encoded, it))
-    )
+    encoded = formatted.cast("binary")
+    return let(encoded, lambda it: F.transform(loss_spans, lambda span: cut(it, span)))

@@ -77,7 +77,7 @@ def fit(
     sample: SampleSize = SampleSize(max_rows=20_000, max_bytes=100_000_000),
     boosting: Boosting = Boosting(),
 ) -> AdditiveModel:
-    """Learn ``labels.quality`` from a ``sample`` of ``docs``. With no labels, all scores are 0.5."""
+    """Learn ``labels.quality`` from a ``sample`` of ``docs``. Without any, all scores are 0.5."""
     drawn = training_sample.draw(docs, F.col("quality").cast("boolean"), sample, labels)
     described = drawn.select(text_features(F.col("text")).alias("features"), "label").toArrow()
     rows = np.column_stack([_matrix(described["features"].combine_chunks()), described["label"]])

@@ -214,7 +214,9 @@ def _verdict(references: Sequence[Reference], rules: Rules) -> Column:
                 n_repeat_words.alias("n_repeat_words"),
                 base_failed.alias("base_failed"),
                 (~base_failed & F.coalesce(nearest["excess"] <= 1, F.lit(True))).alias("kept"),
-                *(nearest[it].alias(it) for it in ("nearest_lang", "char_distance", "word_distance")),
+                nearest["nearest_lang"].alias("nearest_lang"),
+                nearest["char_distance"].alias("char_distance"),
+                nearest["word_distance"].alias("word_distance"),
             ),
         )
 

@@ -44,7 +44,8 @@ class Sentences:
         places = np.arange(len(is_first))
         is_first = (places - np.maximum.accumulate(places * is_first)) % _MAX_WORDS == 0
         word_ids = words.indices.to_numpy()[spelling_ids]
-        return cls(words.dictionary.to_pylist(), word_ids, np.cumsum(is_first) - 1, owners[is_first])
+        sentence_ids = np.cumsum(is_first) - 1
+        return cls(words.dictionary.to_pylist(), word_ids, sentence_ids, owners[is_first])
 
     def as_sets(self) -> Self:
         """The same sentences with each of their words once."""

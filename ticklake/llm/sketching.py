@@ -71,7 +71,8 @@ def banded_sketch(text: Column, width: int, bands: int, band_size: int) -> Colum
         for row, cell in enumerate(texts):
             hashes = shingle_hashes(cell.as_py(), width)
             if len(hashes):
-                sizes[row], sketches[row] = len(hashes), similarity_sketch(hashes, sketches.shape[1])
+                sizes[row] = len(hashes)
+                sketches[row] = similarity_sketch(hashes, bands * band_size)
         keys = np.arange(bands, dtype=np.uint64)
         for coordinates in np.split(sketches, band_size, axis=1):
             keys = mix(keys) + coordinates

@@ -21,7 +21,9 @@ DECAY = 0.7
 _BLOCK_WORDS = 2 ** (32 - _SLOT_BITS - 2)
 
 
-def subsequences(words: Sequence[str]) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
+def subsequences(
+    words: Sequence[str],
+) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of the words' unit feature vectors: the block, and sparse rows, slots and values.
 
     A feature is a subsequence of a word between two blanks, hashed to a slot.
@@ -34,7 +36,8 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[range, np.ndarray, np.n
         values = np.bincount(np.cumsum(is_new) - 1, weights)
         features = occurrences[is_new].astype(np.int64) >> 2
         rows = features >> _SLOT_BITS
-        yield block, rows, features & (SLOTS - 1), values / np.sqrt(np.bincount(rows, values**2))[rows]
+        norms = np.sqrt(np.bincount(rows, values**2))
+        yield block, rows, features & (SLOTS - 1), values / norms[rows]
 
 
 def _occurrences(words: Sequence[str]) -> np.ndarray:

@@ -219,7 +219,8 @@ def _evidence(running: Sentences, in_toxic_text: np.ndarray) -> tuple[np.ndarray
 
 def _lookalikes(insults: list[str], clean_words: list[str], n_landmarks: int) -> list[str]:
     """The clean words nearest to an insult. As landmarks they let the machine tell them apart."""
-    nearness = np.concatenate([it.max(axis=1) for it in SubsequenceKernel(insults).blocks(clean_words)])
+    likenesses = SubsequenceKernel(insults).blocks(clean_words)
+    nearness = np.concatenate([block.max(axis=1) for block in likenesses])
     nearest = np.argsort(-nearness, kind="stable")[: n_landmarks - len(insults)]
     return [clean_words[it] for it in nearest if 0 < nearness[it] < 0.999]
 
@@ -232,7 +233,8 @@ def _misspelled(sentences: Sentences, insults: set[str], chance: np.random.Gener
         place = chance.integers(1, max(len(word), 2))
         return word[:place] + chance.choice(letters) + word[place:]
 
-    return replace(sentences, words=[misspell(it) if it in insults else it for it in sentences.words])
+    words = [misspell(word) if word in insults else word for word in sentences.words]
+    return replace(sentences, words=words)
 
 
 def _kernel_rows(sentences: Sentences, kernel: SubsequenceKernel) -> np.ndarray:
