@@ -1,8 +1,8 @@
 """From raw documents to training batches: filter, deduplicate and pack.
 
-Each stage reads what the one before it wrote as Parquet, in the folder that ``spark.checkpoint.dir``
-names, so no stage is computed twice and none is lost with an executor. All but the last return
-rows of their input unchanged, whatever further columns those have. No rows in gives no rows out.
+Each stage reads what the one before it wrote as Parquet under ``spark.checkpoint.dir``, so no stage
+is computed twice and none is lost with an executor. All but the last return rows of their input
+unchanged, whatever further columns those have. No rows in gives no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
