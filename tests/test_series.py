@@ -94,11 +94,16 @@ def test_no_task_gets_the_hot_half_of_the_rows(spark, hot_id):
         "if(id % 2 = 0, 5, id) AS time",
         f"if(id % 2 = 0, {hot_id}, id) AS id",
     )
-    scanned = series.scan(
-        rows, ["key"], ["time", "id"], may_drop_copies=True, before=series.previous("id")
-    )
+    scanned = series.scan(rows, ["key"], ["time", "id"], before=series.previous("id"))
     loads = values(scanned.groupBy(F.spark_partition_id()).count(), "count")
     assert max(loads) < size / 5
+    assert sum(loads) == size
+
+
+def test_copies_that_span_slices_each_count_once(spark):
+    rows = spark.range(5_000).selectExpr("0 AS key", "if(id < 4000, 4500, id) AS time")
+    scanned = series.scan(rows, ["key"], ["time"], number=series.total(F.lit(1)))
+    assert values(scanned, "number") == list(range(1, 5_001))
 
 
 def test_trailing_aggregates_equal_a_loop(spark):

@@ -16,6 +16,12 @@ HOURLY = ("partition_date", "partition_hour")
 _ORDER = ("quote_timestamp", "update_id")
 
 
+def every(interval: str) -> list[Column]:
+    """The period of ``market_metrics`` for buckets of quote time, such as ``5m``."""
+    width = epoch.interval_width(interval)
+    return [epoch.period_start("quote_timestamp", width).alias("period_start")]
+
+
 def market_metrics(quotes: DataFrame, period: Sequence[Column | str] = DAILY) -> DataFrame:
     """Spread and price statistics per symbol and period. Every row has the same weight."""
     return quotes.groupBy("symbol", *period).agg(
@@ -36,7 +42,6 @@ def time_weighted_spread(quotes: DataFrame) -> DataFrame:
         quotes.select("symbol", *_ORDER, counted),
         ["symbol"],
         _ORDER,
-        may_drop_copies=True,
         until=series.following("quote_timestamp"),
     )
     days = explode_range(
@@ -66,7 +71,6 @@ def crossed_episodes(quotes: DataFrame) -> DataFrame:
         quotes.select("symbol", *_ORDER, crossed_by),
         ["symbol"],
         _ORDER,
-        may_drop_copies=True,
         run=series.previous(F.when(~crossed, position)),
         after_crossed=series.previous(crossed),
     )

@@ -98,12 +98,7 @@ def following(value: Column | str) -> Measure:
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    may_drop_copies: bool = False,
-    **measures: Measure,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add ``measures`` along each key's rows in ``order``, for any spread of keys and positions.
 
@@ -111,18 +106,18 @@ def scan(
     is split like everything else. The sample only balances the work; it never affects a measure.
     The cuts are constants in the plan, so a task that is run again sees the same slices.
 
-    ``order`` must not be null and must tell a key's rows apart, except for exact copies. No cut
-    can divide those, so with ``may_drop_copies`` they are collapsed if they would crowd a slice.
-    ``rows`` are read several times: pass a stored table or a checkpoint.
+    ``order`` must not be null and must tell a key's rows apart, except for exact copies. Every
+    copy is kept, and cuts can fall between them by their place in the input. ``rows`` are read
+    several times: pass a stored table or a checkpoint.
     """
     tasks = parallelism(rows.sparkSession)
     depth = (min(SLICES_PER_TASK * tasks, MAX_SLICES) - 1).bit_length()
     key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
-    position = F.expr(f"struct({key_hash} AS key_hash, {', '.join(order)})")
+    position = F.expr(
+        f"struct({key_hash} AS key_hash, {', '.join(order)}, monotonically_increasing_id() AS copy)"
+    )
     positions = rows.select(position.alias(_POSITION)).select(f"{_POSITION}.*")
     cuts = _cuts(positions, 2**depth)
-    if may_drop_copies and len(set(cuts)) < len(cuts):
-        rows = rows.distinct()
     sliced = _with_slice(rows, position, positions.schema, cuts)
 
     # A key lies in several slices only if a cut falls inside it; other keys need no summary.

@@ -41,10 +41,11 @@ def rolling_24h_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.rolling_day(Snapshot(spark, data_dir).read("silver_trades"))
 
 
-def spread_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's spread through the day, hour by hour."""
+def spread_intraday(spark: SparkSession, data_dir: str, interval: str | None = None) -> DataFrame:
+    """Each symbol's spread through the day, by the hour it is filed under or by an ``interval``."""
     quotes = Snapshot(spark, data_dir).read("silver_book_ticker")
-    return liquidity.market_metrics(quotes, liquidity.HOURLY)
+    period = liquidity.HOURLY if interval is None else liquidity.every(interval)
+    return liquidity.market_metrics(quotes, period)
 
 
 def fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
