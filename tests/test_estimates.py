@@ -131,7 +131,7 @@ def test_anomaly_scores_cover_every_message_and_every_hour_between(spark, folder
                          UNION ALL SELECT symbol, quote_timestamp FROM silver_book_ticker)
                    GROUP BY symbol"""
     scored = learned.feed_anomaly_scores(spark, folder).where("anomaly_score BETWEEN 0 AND 1000")
-    totals = [F.sum("message_count").alias("messages"), F.count("*").alias("hours")]
+    totals = [F.sum("message_count").alias("messages"), F.sum("hour_count").alias("hours")]
     assert_same_rows(scored.groupBy("symbol").agg(*totals), run_sql(statement, folder))
 
 
@@ -255,3 +255,38 @@ def test_planted_anomalies_and_nothing_else_are_flagged(spark):
         scores.where("is_anomaly"), f"(unix_millis(hour_start) - {NOON}) div {HOUR}", "cause"
     )
     assert dict(flagged) == planted
+
+
+def test_a_trade_in_1970_changes_no_other_score_and_adds_two_rows(spark, market):
+    trades, quotes = market
+    stray = frame(spark, schemas.SILVER_TRADES, [trade(-1, 1_000, symbol=trades.first().symbol)])
+    before, after = score_hours(trades, quotes), score_hours(trades.union(stray), quotes)
+    assert after.count() == before.count() + 2
+    assert_same_rows(after.where("year(hour_start) > 1970"), before)
+
+
+def test_the_side_model_learns_from_the_second_trade_of_a_millisecond(spark):
+    def estimate(second_label):
+        burst = [trade(1, NOON), trade(2, NOON, is_buyer_maker=second_label)]
+        trades = frame(spark, schemas.SILVER_TRADES, [*burst, trade(3, NOON + 999 * HOUR)])
+        quotes = frame(spark, schemas.SILVER_QUOTES, [])
+        return infer_sides(trades, quotes).predictions.first().maker_probability
+
+    assert estimate(True) > estimate(False)
+
+
+def test_the_range_forecast_has_one_method_however_short_its_training(spark, caplog):
+    def forecast(training_hours):
+        rows = [
+            trade(2 * hour + late, NOON + hour * HOUR, 1 + late * (0.05 if hour % 2 else 0.01))
+            for hour in range(11 - training_hours, 14)
+            for late in (0, 1)
+        ]
+        return forecast_ranges(frame(spark, schemas.SILVER_TRADES, rows), test_days=1).scores
+
+    # Only the regression can learn that wide and narrow hours alternate.
+    few, some, more = (forecast(it)["model_rmse"] for it in (30, 99, 101))
+    assert few < 0.01 and some == pytest.approx(more, rel=0.05)
+    assert "No hour to fit" not in caplog.text
+    assert forecast(1)["model_rmse"] > 0 and forecast(0)["model_rmse"] > 0
+    assert caplog.text.count("No hour to fit") == 1

@@ -1,6 +1,6 @@
 """Scoring hours in which a symbol's feed behaves unlike itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
@@ -22,6 +22,12 @@ _DECILE_SPAN = 2.5631
 # and for the message count at least the noise of counting, one over its square root.
 _MIN_DEVIATIONS = {"rate": "greatest(0.1, exp(-rate[1] / 2))", "spread": "0.1", "movement": "0.1"}
 
+# A silence of more hours than this ends a stretch of activity.
+_LONG_HOURS = 24
+
+# A stretch with fewer active hours is taken for stray ticks, unless the symbol has no longer one.
+_STEADY_HOURS = 6
+
 
 def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score every hour from a symbol's first tick to its last, silent hours included.
@@ -30,9 +36,13 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
     which the anomalies themselves hardly move. A score is the distance from normal in such
     deviations. Message rates are unusual either way, spreads and movements only when high.
     ``anomaly_score`` is the most unusual of the three and ``cause`` names it.
+
+    A silence of over a day is one row, for ``hour_count`` hours. Such silences and the stray ticks
+    beyond them, like a trade dated 1970, are scored but do not shape the normal.
     """
-    hours = checkpoint(_every_hour(trades, quotes))
-    normals = hours.groupBy("symbol").agg(
+    periods = checkpoint(_periods(trades, quotes))
+    hours, typical = periods.drop("is_typical"), periods.where("is_typical")
+    normals = typical.groupBy("symbol").agg(
         *(
             F.expr(f"approx_percentile({signal}, array(0.1, 0.5, 0.9)) AS {name}")
             for name, signal in SIGNALS.items()
@@ -58,21 +68,28 @@ def score_hours(trades: DataFrame, quotes: DataFrame, threshold: float = 3.5) ->
     )
 
 
-def _every_hour(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    active = checkpoint(
-        trading_hours(trades).join(quoting_hours(quotes), ["symbol", "start"], "full")
+def _periods(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Hours with ticks and the silences after them, marked if the normal is learned from them."""
+    in_order = Window.partitionBy("symbol").orderBy("start")
+    pause = (F.lead("start").over(in_order) - F.col("start")) / epoch.HOUR - 1
+    breaks = F.count_if("is_long").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = F.max("stretch_hours").over(Window.partitionBy("symbol"))
+    active = (
+        trading_hours(trades)
+        .join(quoting_hours(quotes), ["symbol", "start"], "full")
+        .withColumn("pause", F.coalesce(pause.cast("long"), F.lit(0)))
+        .withColumn("is_long", F.col("pause") > _LONG_HOURS)
+        .withColumn("stretch", breaks)
+        .withColumn("stretch_hours", F.count("*").over(Window.partitionBy("symbol", "stretch")))
+        .withColumn("is_steady", F.col("stretch_hours") >= F.least(longest, F.lit(_STEADY_HOURS)))
     )
-    hour = epoch.period_number("start", epoch.HOUR)
-    spans = active.groupBy("symbol").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    clock = explode_range(spans, "hour", F.col("first"), F.col("last"))
-    return (
-        clock.withColumn("start", F.col("hour") * epoch.HOUR)
-        .join(active, ["symbol", "start"], "left")
-        .selectExpr(
-            "symbol",
-            "timestamp_millis(start) AS hour_start",
-            "coalesce(trade_count, 0) + coalesce(quote_count, 0) AS message_count",
-            "spread_bps",
-            "10000 * log_range AS range_bps",
-        )
+    silent_rows = F.expr("if(is_long, 1, pause)")
+    return explode_range(active, "step", F.lit(0), silent_rows).selectExpr(
+        "symbol",
+        f"timestamp_millis(start + step * {epoch.HOUR}) AS hour_start",
+        "if(step > 0 AND is_long, pause, 1) AS hour_count",
+        "if(step = 0, coalesce(trade_count, 0) + coalesce(quote_count, 0), 0) AS message_count",
+        "if(step = 0, spread_bps, NULL) AS spread_bps",
+        "if(step = 0, 10000 * log_range, NULL) AS range_bps",
+        "is_steady AND NOT (step > 0 AND is_long) AS is_typical",
     )

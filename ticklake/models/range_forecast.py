@@ -1,5 +1,7 @@
 """Forecasting a symbol's hourly price range from its earlier hours."""
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -21,11 +23,14 @@ _FORECASTERS = {"pooled": 16.0} | {f"range_{hours}": 1.0 for hours in HORIZONS}
 # Errors far below ten basis points are all equally good.
 _ERROR_FLOOR = 0.001
 
-_MIN_TRAINING_HOURS = 100
+# The ridge penalty weighs as much as this many training hours, so it fades as they accumulate.
+_PRIOR_HOURS = 10
 
 # Training ranges are clipped four deviations above their mean, on the square-root scale.
 _CEILING = "pow(avg(sqrt(log_range)) + 4 * stddev_pop(sqrt(log_range)), 2)"
 
+logger = logging.getLogger(__name__)
+
 
 def forecast_ranges(trades: DataFrame, test_days: int = TEST_DAYS) -> Evaluation:
     """Train on all but the last ``test_days`` and forecast each hour of those.
@@ -68,15 +73,21 @@ def _with_pooled_forecast(hours: DataFrame) -> DataFrame:
     """Add a heterogeneous autoregression (Corsi, 2009): a linear fit on means of several horizons.
 
     Predictors are square roots and the widest training ranges are clipped, so that a stray price
-    dominates neither the fit nor later forecasts. With too little to train on, it is left out.
+    dominates neither the fit nor later forecasts. Without any training hour there is no fit, which
+    is reported, and the longest trailing mean stands in for it.
     """
     training = hours.where("NOT is_test")
-    count, ceiling = training.selectExpr("count(*)", _CEILING).first()
-    if count < _MIN_TRAINING_HOURS or ceiling == 0:
+    count, ceiling, deviation = training.selectExpr(
+        "count(*)", _CEILING, "stddev_pop(log_range)"
+    ).first()
+    if count == 0:
+        logger.warning("No hour to fit the range regression on; forecasting by trailing means.")
         return hours.withColumn("pooled", F.col(f"range_{HORIZONS[-1]}"))
     assembler = VectorAssembler(inputCols=_PREDICTORS, outputCol="features")
     labelled = training.withColumn("label", F.least("log_range", F.lit(ceiling)))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(assembler.transform(labelled))
+    # Spark divides the penalty by the label's deviation.
+    regression = LinearRegression(solver="normal", regParam=deviation * _PRIOR_HOURS / count)
+    model = regression.fit(assembler.transform(labelled))
     predicted = model.transform(assembler.transform(hours))
     return predicted.withColumn("pooled", F.expr("greatest(prediction, 0)"))
 

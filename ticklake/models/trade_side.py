@@ -1,6 +1,6 @@
 """Inferring which side took a trade, for payloads that don't say."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions import book
@@ -22,16 +22,12 @@ def infer_sides(trades: DataFrame, quotes: DataFrame, test_days: int = TEST_DAYS
     The model is the share of true labels among trades of the same description, shrunk step by
     step towards coarser ones and finally the mid-price rule (Lee and Ready, 1991). Training is
     therefore one count over the trades, and the model is at most a few hundred rows. Trades in
-    one millisecond are mostly fills of one order, so only the first counts and no burst dominates.
+    one millisecond are mostly fills of one order, so they share the weight of one trade.
     """
     described = checkpoint(
         _describe(trades, quotes, held_out_from(trades, "trade_timestamp", test_days))
     )
-    counts = checkpoint(
-        described.where("NOT is_test AND is_first_fill")
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("seen"), F.count_if("is_buyer_maker").alias("makers"))
-    )
+    counts = checkpoint(_weighted_counts(described.where("NOT is_test")))
 
     scored = described.where("is_test").withColumn(
         "maker_probability", F.expr("if(rule_guess, 0.75D, 0.25D)")
@@ -64,20 +60,26 @@ def infer_sides(trades: DataFrame, quotes: DataFrame, test_days: int = TEST_DAYS
     )
 
 
-def _describe(trades: DataFrame, quotes: DataFrame, test_start: int) -> DataFrame:
-    columns = ["symbol", "trade_id", "is_buyer_maker"]
-    priced = trades.select(*columns, "trade_timestamp", "price")
-    quoted = with_standing_quote(
-        priced,
-        quotes,
-        last_price=series.previous("price"),
-        last_time=series.previous(F.when(F.isnotnull("price"), F.col("trade_timestamp"))),
+def _weighted_counts(training: DataFrame) -> DataFrame:
+    """Trades and true labels by description. A burst is counted before it meets in a window."""
+    burst = ["symbol", "trade_timestamp"]
+    return (
+        training.groupBy(*burst, *FEATURES)
+        .agg(F.count("*").alias("seen"), F.count_if("is_buyer_maker").alias("makers"))
+        .withColumn("fills", F.sum("seen").over(Window.partitionBy(*burst)))
+        .groupBy(*FEATURES)
+        .agg(F.expr("sum(seen / fills) AS seen"), F.expr("sum(makers / fills) AS makers"))
     )
+
+
+def _describe(trades: DataFrame, quotes: DataFrame, test_start: int) -> DataFrame:
+    columns = ["symbol", "trade_id", "trade_timestamp", "is_buyer_maker"]
+    priced = trades.select(*columns, "price")
+    quoted = with_standing_quote(priced, quotes, last_price=series.previous("price"))
     placement = F.expr("tinyint(sign(price - best_bid_price) + sign(price - best_ask_price))")
     return quoted.select(
         *columns,
         (F.col("trade_timestamp") >= test_start).alias("is_test"),
-        F.expr("last_time IS DISTINCT FROM trade_timestamp").alias("is_first_fill"),
         (F.col("price") < book.mid_price()).eqNullSafe(True).alias("rule_guess"),
         # -2 below the bid, -1 at it, 0 inside, 1 at the ask, 2 above it, 3 without a usable quote.
         F.when(book.is_tradable(), placement).otherwise(3).alias("placement"),
