@@ -3,16 +3,22 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, trade_json, values
+from tests.support import bronze_row, frame, fx_response, log_record, trade_json, values
+from ticklake import schemas
 from ticklake.functions.json_text import JsonObject, parse_json
 from ticklake.functions.text import salvaged_text, utf8_text
+from ticklake.operators import feed, klines, rates, records, ticks
 from ticklake.operators.rows import with_members
 from ticklake.schemas import BINARY, STRING, struct
 
 DEBRIS = [*'{}[]",:\\ \n\t0-+.eE\'/\x00é', "null", "true", "NaN", "\\u12", "/*", ',"z":{}']
 
+# Endings that try to close whatever a parser may have put around the text.
+TAILS = ['],"x":[', '],"complete":true} junk', ',"x":null', ',"text":null', ',"x":null}} x', "}}"]
+
 
 def damaged(spark, original, count=20_000):
     chance = random.Random(0)
@@ -58,6 +64,25 @@ def test_arrays_of_arrays_are_recognised_as_python_does(spark):
         assert (arrays is not None) == fits, text
 
 
+@pytest.mark.parametrize("tail", ["", *TAILS])
+def test_nothing_may_follow_a_value_anywhere(spark, tail):
+    def table(schema, row):
+        return frame(spark, schema, [row])
+
+    wrapped = {"frame_text": f'{{"stream": "a@trade", "data": {trade_json()}}}{tail}'}
+    rate = fx_response('[{"data": "02/01/2026", "valor": 5}]' + tail)
+    accepted = [
+        feed.to_records(feed.unwrap(table(schemas.FEED_FRAMES, wrapped))),
+        records.route(table(schemas.LOG_RECORDS, log_record(trade_json() + tail))).where(
+            "error IS NULL"
+        ),
+        ticks.current(ticks.TRADES, table(schemas.BRONZE, bronze_row(trade_json() + tail))),
+        rates.newest_series(table(schemas.FX_RESPONSES, rate)).where("NOT is_fallback"),
+        klines.decode(table(schemas.KLINE_PAGES, {"http_status": 200, "body": "[[1]]" + tail})),
+    ]
+    assert [it.count() for it in accepted] == [0 if tail else 1] * 5
+
+
 def test_bytes_are_decoded_and_salvaged_as_python_does(spark):
     chance = random.Random(0)
     edges = b"a\x00\x7f\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"

@@ -23,6 +23,7 @@ def trades_on(spark, *dates):
 
 def test_blank_items_are_skipped_and_the_last_item_of_a_date_wins(spark):
     items = {"02/01/2026": "5.0", "03/01/2026": "", "04/01/2026": None, "2/1/2026": 5.25, "": 1}
+    items["06/01/2026"] = False
     assert values(series(spark, fx_response(items))) == [("2026-01-02", 5.25, False)]
 
 

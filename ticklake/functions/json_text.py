@@ -6,6 +6,7 @@ than the variant type but forgets the last two distinctions, so members are read
 document is parsed again as a variant only for the rare rows where the text is ambiguous.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.text import finite_number
 
-# How ``to_json`` spells a value that is null, zero or empty.
-BLANKS = ("null", "0", "0.0", "-0.0", '""', "[]", "{}")
+# How ``to_json`` spells a value that is null, false, zero or empty.
+BLANKS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,19 +23,23 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_LAST_MEMBER = secrets.token_hex(8)
+
 
 def parse_json(text: Column | str, kind: str) -> Column:
     """``text`` as the DDL type ``kind``, or null unless all of it is one JSON value of that type.
 
     Spark ignores whatever follows the first value and keeps parts of a broken one. The text is
-    therefore wrapped: it must be an array's only item, and the member after that must be read.
+    therefore wrapped: it must be the first of an object's two members. The second has a name that
+    no text can know, so a text that closes the object itself, or adds members, is found out.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"items array<{kind}>, complete boolean, corrupt string", _STRICT)
+    ending = f',"{_LAST_MEMBER}":null}}}}'
+    wrapped = F.concat(F.lit('{"members":{"text":'), text, F.lit(ending))
+    parsed = F.from_json(wrapped, f"members map<string, {kind}>, corrupt string", _STRICT)
 
     def unwrap(wrapper: Column) -> Column:
-        is_whole = wrapper["complete"] & wrapper["corrupt"].isNull()
-        return F.when(is_whole & (F.size(wrapper["items"]) == 1), wrapper["items"][0])
+        is_alone = F.map_keys(wrapper["members"]) == F.lit(["text", _LAST_MEMBER])
+        return F.when(is_alone & wrapper["corrupt"].isNull(), F.map_values(wrapper["members"])[0])
 
     # A lambda over a one-item array names the result, so that the text is parsed only once.
     return F.transform(F.array(parsed), unwrap)[0]
@@ -109,7 +114,7 @@ class JsonObject:
 
     def first_set(self, *typed_keys: str) -> Column:
         """The JSON of the first of these members that is not absent, false or blank."""
-        unset = ", ".join(f"'{spelling}'" for spelling in ("false", *BLANKS))
+        unset = ", ".join(f"'{spelling}'" for spelling in BLANKS)
         choices = ", ".join(f"to_json({self._member(key)})" for key in typed_keys)
         return F.expr(f"get(filter(array({choices}), json -> json NOT IN ({unset})), 0)")
 

@@ -11,8 +11,8 @@ WITH answered AS (
         try_cast(item ->> '$.valor' AS DOUBLE) AS rate
     FROM items
     WHERE json_type(item) IS DISTINCT FROM 'OBJECT'
-       OR (item -> '$.data')::VARCHAR NOT IN ('null', '0', '0.0', '""', '[]', '{}')
-          AND (item -> '$.valor')::VARCHAR NOT IN ('null', '0', '0.0', '""', '[]', '{}')
+       OR (item -> '$.data')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{}')
+          AND (item -> '$.valor')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{}')
 ), good AS (
     SELECT fetch_id FROM typed GROUP BY ALL
     HAVING bool_and(day IS NOT NULL AND isfinite(rate) IS TRUE)
