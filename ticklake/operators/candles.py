@@ -10,7 +10,7 @@ from ticklake.functions import epoch
 from ticklake.operators import series
 from ticklake.operators.rows import explode_range
 from ticklake.operators.trailing import trailing
-from ticklake.session import checkpoint
+from ticklake.session import checkpoint, parallelism
 
 KEYS = ["symbol", "trade_dt"]
 
@@ -104,7 +104,8 @@ def unbroken(trades: DataFrame, interval: str) -> DataFrame:
     )
     spans = series.scan_periods(traded, ["symbol"], "start", next_start=series.following("start"))
     empty_periods = F.expr(f"coalesce((next_start - start) div {width} - 1, 0)")
-    return explode_range(spans, "step", F.lit(0), empty_periods).selectExpr(
+    tasks = parallelism(trades.sparkSession)
+    return explode_range(spans, "step", F.lit(0), empty_periods, tasks).selectExpr(
         "symbol",
         f"timestamp_millis(start + step * {width}) AS trade_dt",
         *(f"if(step = 0, {name}, close) AS {name}" for name in prices),

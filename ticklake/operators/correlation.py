@@ -75,16 +75,17 @@ def symbol_correlation(
     nothing traded. Joining symbols on the hour would make symbols² x hours rows. The sums that a
     correlation needs are matrix products instead, computed in tiles of bounded size.
     """
-    blocks = max(1, math.ceil(hourly.select("symbol").distinct().count() / block_symbols))
+    vectors = checkpoint(_return_vectors(hourly, block_hours))
+    symbols, chunks = vectors.agg(F.count_distinct("symbol"), F.count_distinct("chunk")).first()
+    blocks = max(1, math.ceil(symbols / block_symbols))
     tiles = (
-        _return_vectors(hourly, block_hours)
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("other", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     # Tiles are small in bytes but costly to compute, so they must not be coalesced by size.
     tile = ["chunk", "low", "high"]
-    tasks = min(parallelism(hourly.sparkSession), blocks**2)
+    tasks = min(parallelism(hourly.sparkSession), blocks**2 * max(chunks, 1))
     # Over the hours that two symbols share: the count, and the sums of returns and their products.
     sums = ["n", "a", "b", "aa", "bb", "ab"]
     schema = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in sums)
