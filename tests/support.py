@@ -3,7 +3,8 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklake import schemas
+from ticklake.sources.table import Table
 
 INPUT_SCHEMAS = {
     "feed_frames": schemas.FEED_FRAMES,
@@ -33,6 +35,8 @@ ABSENT = object()
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -142,6 +146,26 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def land(table: Table, *rows: dict) -> None:
+    table.append(frame(table.spark, table.schema, rows))
+
+
+@contextmanager
+def failing_writes(monkeypatch, table: Table, times: int = 1) -> Iterator[None]:
+    """Make the next writes of ``table`` fail."""
+    write, left = Table._write, [times]
+
+    def fail_or_write(target: Table, rows: DataFrame, mode: str) -> None:
+        if target.path == table.path and left[0]:
+            left[0] -= 1
+            raise OSError("the store is full")
+        write(target, rows, mode)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_write", fail_or_write)
+        yield
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 

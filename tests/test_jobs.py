@@ -14,6 +14,7 @@ from tests.support import (
     data_files,
     frame,
     fx_response,
+    land,
     quote_json,
     run_sql,
     trade,
@@ -23,8 +24,9 @@ from tests.support import (
 )
 from ticklake.functions.epoch import DAY, HOUR, MINUTE
 from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, reporting, silver
-from ticklake.jobs.exchange_rates import load_rates, restate_rates
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.ledger import Ledger
+from ticklake.jobs.restatement import restate_rates
 from ticklake.jobs.stages import Report
 from ticklake.operators import candles, liquidity, merging, ticks, versions
 from ticklake.plans import sql
@@ -33,10 +35,6 @@ from ticklake.session import session_setting
 from ticklake.sources.lock import LakeBusyError
 
 
-def land(table, *rows):
-    table.append(frame(table.spark, table.schema, rows))
-
-
 @pytest.fixture
 def landed(lake):
     """A lake with a rate, two trades in different minutes, a repeated reject and a quote."""
@@ -53,13 +51,13 @@ def landed(lake):
     return lake
 
 
-def test_a_rerun_rewrites_no_silver_file_and_doubles_no_fact(landed):
+def test_a_full_rerun_rewrites_no_silver_file_and_doubles_no_fact(landed):
     first = refresh.refresh_lake(landed, retries=0)
     assert first[refresh.TRADES_STAGE] == Report(rows_read=4, rows_rejected=2, keys_inserted=2)
     files = data_files(f"{landed.root}/silver")
     facts = values(landed.fact_ohlcv_1m.read()), values(landed.fact_market_metrics.read())
 
-    second = refresh.refresh_lake(landed, retries=0)
+    second = refresh.refresh_lake(landed, retries=0, full=True)
     assert second[refresh.TRADES_STAGE] == Report(rows_read=4, rows_rejected=2, keys_matched=2)
     assert data_files(f"{landed.root}/silver") == files
     assert (values(landed.fact_ohlcv_1m.read()), values(landed.fact_market_metrics.read())) == facts
@@ -68,14 +66,14 @@ def test_a_rerun_rewrites_no_silver_file_and_doubles_no_fact(landed):
 
 
 def test_corrections_move_rows_and_facts_out_of_their_old_partitions(landed):
-    refresh.refresh_touched(landed)
+    refresh.refresh_lake(landed, retries=0)
     later = NOON + 40 * DAY
     land(
         landed.bronze_trades,
         *(bronze_row(trade_json(t=it, T=later), 10 + it, later) for it in (1, 2)),
     )
     land(landed.bronze_book_ticker, bronze_row(quote_json(a=12), 1, later))
-    refresh.refresh_touched(landed)
+    refresh.refresh_lake(landed, retries=0)
 
     trades, quotes = landed.silver_trades.read(), landed.silver_book_ticker.read()
     assert values(trades, "partition_date") == ["2026-02-14"] * 2
@@ -103,8 +101,8 @@ def test_an_outage_spoils_no_conversion_and_is_made_good_afterwards(landed):
     land(landed.fx_responses, fx_response({"02/01/2026": "5.0"}, 3))
     gold.publish_candles(landed)
     assert restate_rates(landed) == 1
-    assert values(landed.fact_ohlcv_1m.read(), "high_brl") == [50.0, 50.0]
-    assert conversions()[2] == (4, 50.0, "2026-01-02")
+    assert values(landed.fact_ohlcv_1m.read(), "high_brl") == [50.0, 495.0]
+    assert conversions()[::2] == [(1, 495.0, "2026-01-02"), (4, 50.0, "2026-01-02")]
     assert restate_rates(landed) == 0
 
 
@@ -121,17 +119,18 @@ def test_a_failed_write_holds_gold_back_and_is_alerted_and_recorded(landed, tmp_
     with pytest.raises(Py4JJavaError):
         refresh.refresh_lake(landed, retry_delay_seconds=0, runner=Ledger(landed).run)
     assert not landed.fact_ohlcv_1m.exists()
-    assert values(landed.alerts.read(), "alert_type") == ["job_failed"]
+    assert values(landed.alerts.read(), "alert_type") == ["job_failed"] * 2
     assert values(landed.run_ledger.read(), "outcome") == ["failed"] * 4
 
 
-def test_the_ledger_measures_bytes_and_prices_the_time(landed):
+def test_the_ledger_measures_bytes_and_prices_each_second_once(landed):
     refresh.refresh_silver(landed, runner=Ledger(landed, hourly_price=3600).run)
     entries = landed.run_ledger.read().collect()
     assert len(entries) == 2
     for entry in entries:
         assert entry.bytes_read > 0 and entry.bytes_written > 0
-        assert entry.estimated_cost == pytest.approx(entry.duration_seconds)
+    wall_time = max(it.end_timestamp for it in entries) - min(it.start_timestamp for it in entries)
+    assert sum(it.estimated_cost for it in entries) == pytest.approx(wall_time / 1000)
 
 
 def test_a_lake_allows_one_refresh_at_a_time(lake):
@@ -148,7 +147,7 @@ def test_a_strict_gate_stops_the_run_before_silver(landed):
 def test_a_strict_gate_stops_the_run_before_gold_and_alerts_once(lake):
     land(lake.silver_trades, trade(1, NOON, price_brl=None))
     with pytest.raises(gates.QualityError, match="missing_rate"):
-        refresh.refresh_lake(lake, gate="strict")
+        refresh.refresh_lake(lake, gate="strict", full=True)
     assert not lake.fact_ohlcv_1m.exists()
     alerting.collect_alerts(lake)
     assert values(lake.alerts.read(), "alert_type") == [

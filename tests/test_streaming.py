@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     bronze_row,
     data_files,
+    failing_writes,
     frame,
     log_record,
     quote,
@@ -37,9 +38,10 @@ from ticklake.streaming.price_board import maintain_price_board
 from ticklake.streaming.silence import watch_for_silence
 from ticklake.streaming.silver import follow_bronze
 from ticklake.streaming.spread_windows import maintain_spread_windows
-from ticklake.streaming.trade_matches import current_matches, match_trades
+from ticklake.streaming.trade_matches import match_trades
 
 TABLES = odd_rows.tables()
+BRONZE = ("bronze_trades", "bronze_book_ticker")
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +144,7 @@ def test_a_successor_that_starts_at_our_positions_consumes_nothing(spark, lake,
 def test_silver_and_gold_follow_bronze_in_any_order(lake, expected):
     deliver(lake.fx_responses, *TABLES["fx_responses"])
     run_shuffled(
-        lake, lambda it: follow_bronze(it, with_gold=True), "bronze_trades", "bronze_book_ticker"
+        lake, lambda it: follow_bronze(it, with_gold=True, retries=0), *BRONZE
     )
     assert_same_rows(lake.silver_trades.read(), expected("silver_trades_load"))
     assert_same_rows(lake.silver_book_ticker.read(), expected("silver_quotes_load"))
@@ -155,7 +157,7 @@ def test_silver_and_gold_follow_bronze_in_any_order(lake, expected):
 def test_a_copy_of_a_reject_in_a_later_batch_is_quarantined_too(lake):
     for _ in range(2):
         deliver(lake.bronze_book_ticker, bronze_row("[]"))
-        follow_bronze(lake)
+        follow_bronze(lake, retries=0)
     assert lake.quarantine_book_ticker.read().count() == 2
 
 
@@ -163,10 +165,10 @@ def test_following_bronze_survives_its_compaction(spark, lake):
     for number in range(2):
         rows = [bronze_row(quote_json(u=number), number), bronze_row("[]", 9)]
         lake.bronze_book_ticker.append(frame(spark, schemas.BRONZE, rows))
-    follow_bronze(lake)
+    follow_bronze(lake, retries=0)
     forget_last_commit(lake)
     compact_bronze(lake)
-    follow_bronze(lake)
+    follow_bronze(lake, retries=0)
     assert values(lake.silver_book_ticker.read(), "update_id") == [0, 1]
     assert lake.quarantine_book_ticker.read().count() == 2
 
@@ -183,14 +185,15 @@ def test_the_price_board_ignores_late_rows(lake, expected):
 
 def test_trades_match_quotes_of_other_batches(lake, expected):
     run_shuffled(lake, match_trades, "silver_trades", "silver_book_ticker")
-    assert_same_rows(current_matches(lake), expected("stream_trade_quote_join"))
+    assert_same_rows(lake.trade_matches.read(), expected("stream_trade_quote_join"))
 
 
-def test_live_jobs_can_read_valid_ticks_straight_from_bronze(lake):
-    deliver(lake.bronze_trades, bronze_row(trade_json(p=12)))
-    deliver(lake.bronze_book_ticker, bronze_row(quote_json()), bronze_row(quote_json(b=-1), 1))
-    match_trades(lake, from_bronze=True)
-    assert values(current_matches(lake), "quote_count", "is_outside") == [(1, True)]
+def test_silences_can_be_heard_in_the_valid_quotes_of_bronze(lake):
+    broken = bronze_row(quote_json(b=-1), 1, NOON + 30 * MINUTE)
+    heard = [bronze_row(quote_json(), 0), bronze_row(quote_json(u=2), 2, NOON + HOUR)]
+    deliver(lake.bronze_book_ticker, *heard, broken)
+    watch_for_silence(lake, from_bronze=True)
+    assert values(lake.silence_alerts.read()) == [("aaausdt", NOON, NOON + HOUR, HOUR)]
 
 
 def test_silences_are_the_same_in_any_order(lake, expected):
@@ -230,3 +233,43 @@ def test_a_candle_is_emitted_when_its_delay_has_passed_and_not_before(lake):
     emit_closed_candles(lake)
     assert values(lake.closed_candles.read(), "high", "trade_count") == [(10.0, 1)]
     assert values(lake.late_trades.read(), "trade_id") == [2]
+
+
+def prompt_trade(trade_id, minute):
+    traded = NOON + minute * MINUTE
+    return bronze_row(trade_json(t=trade_id, T=traded), trade_id, traded + 5)
+
+
+def test_a_backlog_in_small_batches_and_any_order_loses_no_trade(lake):
+    for minute in (9, 0, 4):
+        deliver(lake.bronze_trades, prompt_trade(minute, minute))
+    emit_closed_candles(lake, max_files=1)
+    assert values(lake.closed_candles.read(), "trade_count") == [1, 1]
+    assert values(lake.open_trades.read(), "trade_id") == [9]
+    assert lake.late_trades.read().isEmpty()
+
+
+def test_a_lagging_trade_is_set_aside_once_despite_replay_and_compaction(spark, lake):
+    for rows in ([prompt_trade(1, 0), prompt_trade(2, 9)], [prompt_trade(3, 0)]):
+        lake.bronze_trades.append(frame(spark, schemas.BRONZE, rows))
+        emit_closed_candles(lake)
+        forget_last_commit(lake)
+    lake.bronze_trades.append(frame(spark, schemas.BRONZE, [prompt_trade(4, 1)]))
+    compact_bronze(lake)
+    emit_closed_candles(lake)
+    assert values(lake.closed_candles.read(), "trade_count") == [1]
+    assert values(lake.open_trades.read(), "trade_id") == [2]
+    assert values(lake.late_trades.read(), "trade_id") == [3, 4]
+
+
+def test_a_replay_of_dead_letters_that_stops_half_way_is_completed(lake, monkeypatch):
+    # Made up for the test: a payload with a byte that is not UTF-8.
+    damaged = b"\xff" + trade_json().encode()
+    deliver(lake.log_records, log_record(damaged, 0), log_record(damaged, 1), log_record("[", 2))
+    bronze.ingest_bronze(lake)
+    with failing_writes(monkeypatch, lake.dead_letters), pytest.raises(OSError, match="full"):
+        bronze.replay_dead_letters(lake)
+    bronze.replay_dead_letters(lake)
+    assert bronze.replay_dead_letters(lake) == 0
+    assert values(lake.bronze_trades.read(), "kafka_offset") == [0, 1]
+    assert values(lake.dead_letters.read(), "kafka_offset") == [2]

@@ -5,13 +5,13 @@ import time
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import data_files, values
 from ticklake import session
 from ticklake.schemas import LONG, STRING, struct
-from ticklake.sources import lock, partitions
+from ticklake.sources import lock, partitions, storage
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.snapshot import Snapshot
 from ticklake.sources.table import SchemaMismatchError, Table
@@ -148,3 +148,18 @@ def test_overlapping_settings_end_with_the_callers_value(spark):
     assert spark.conf.get(name) == "2k"
     second.__exit__(None, None, None)
     assert spark.conf.get(name, None) is None
+
+
+def test_a_run_that_could_not_renew_its_claim_writes_nothing_more(lake, monkeypatch):
+    def unreachable(*_):
+        raise Py4JError("the store does not answer")
+
+    lake.lease_ms = 300
+    with lake.exclusive():
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "touch", unreachable)
+            time.sleep(0.5)
+        time.sleep(0.2)
+        with pytest.raises(lock.LeaseLostError):
+            lake.alerts.append(lake.alerts.no_rows())
+    lake.alerts.append(lake.alerts.no_rows())

@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.jobs import alerting, backfill, compaction, gates, refresh, reporting, silver
-from ticklake.jobs.exchange_rates import restate_rates
 from ticklake.jobs.ledger import Ledger
+from ticklake.jobs.restatement import restate_rates
 from ticklake.operators.monitoring import HOURLY_PRICE, committed_positions
 from ticklake.plans.catalog import named_queries
 from ticklake.session import session_builder
 from ticklake.sources.lake import Lake
-from ticklake.streaming.bronze import ingest_bronze
+from ticklake.streaming.bronze import ingest_bronze, replay_dead_letters
 from ticklake.streaming.closed_candles import emit_closed_candles
 from ticklake.streaming.end_to_end import feed_to_gold
 from ticklake.streaming.feed import publish_feed
@@ -27,10 +27,10 @@ from ticklake.streaming.trade_matches import match_trades
 JOBS: dict[str, Callable] = {
     "publish-feed": publish_feed,
     "ingest-bronze": ingest_bronze,
+    "replay-dead-letters": replay_dead_letters,
     "refresh": refresh.refresh_lake,
     "refresh-silver": refresh.refresh_silver,
     "refresh-gold": refresh.refresh_gold,
-    "refresh-touched": refresh.refresh_touched,
     "follow-bronze": follow_bronze,
     "feed-to-gold": feed_to_gold,
     "check-bronze": gates.check_bronze,
@@ -60,6 +60,7 @@ SETTINGS: dict[str, dict] = {
     "end_time": {"type": int, "help": "last open time in epoch ms; 0 for no bound"},
     "every": {"help": "keep running, with a batch at this interval, such as '2 seconds'"},
     "from_bronze": {"action": "store_true", "help": "read ticks as they land, not from silver"},
+    "full": {"action": "store_true", "help": "process all history, not only what is new"},
     "gate": {"choices": ["off", "report", "strict"], "help": "quality checks between layers"},
     "hourly_price": {"type": float, "help": "what an hour of compute costs"},
     "interval": {"help": "candle interval, such as 1m or 4h"},
@@ -70,6 +71,7 @@ SETTINGS: dict[str, dict] = {
     "limit_ms": {"type": int, "help": "the longest silence that raises no alert"},
     "look_back_ms": {"type": int, "help": "how long before a trade a quote may be"},
     "max_delay_ms": {"type": int, "help": "the longest delay that passes the check"},
+    "max_files": {"type": int, "help": "the most files in a batch"},
     "minutes": {"type": int, "help": "the length of a window"},
     "retries": {"type": int, "help": "further attempts after a failure"},
     "retry_delay_seconds": {"type": float, "help": "the pause before another attempt"},
@@ -99,7 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         parameters = inspect.signature(job).parameters
         if "runner" in parameters:
-            command.add_argument("--hourly-price", default=HOURLY_PRICE, **SETTINGS["hourly_price"])
+            if "hourly_price" not in parameters:
+                command.add_argument("--hourly-price", **SETTINGS["hourly_price"])
+            command.set_defaults(hourly_price=HOURLY_PRICE)
         if "start_positions" in parameters:
             command.add_argument("--take-over", help="start at the offsets committed in this table")
 

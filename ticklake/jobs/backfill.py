@@ -2,30 +2,50 @@
 
 import logging
 
-from ticklake.jobs.exchange_rates import load_rates
-from ticklake.jobs.gold import FROM_KLINE, for_storage
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticklake.jobs import gold
 from ticklake.operators import klines
+from ticklake.operators.rows import latest_per_key
+from ticklake.operators.ticks import TRADES
+from ticklake.sources.file_log import FileLog
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
 
 def load_klines(lake: Lake) -> dict[str, int]:
-    """Rebuild the kline table from the landed pages; return the unusable pages per problem."""
-    pages = lake.kline_pages.read()
-    with lake.exclusive("klines"):
-        lake.klines.replace(klines.decode(pages))
-    problems = dict(klines.unusable_pages(pages).groupBy("problem").count().collect())
+    """Merge the newly landed pages into the kline table; return the unusable ones per problem."""
+    with lake.exclusive(TRADES.name, wait=True), Scratch(lake.spark) as scratch:
+        pages = FileLog(lake.kline_pages, lake.decoded_pages)
+        if not pages.n_new_files:
+            return {}
+        decoded = scratch.hold(klines.decode_with_problems(pages.new_rows()))
+        problems = dict(decoded.groupBy("problem").agg(F.sum("pages")).collect())
+        if problems.pop(None, None) is not None:
+            _merge(lake, decoded.where(F.isnull("problem")).drop("problem", "pages"))
+        pages.commit()
     if problems:
         logger.warning("Pages of historical candles that must be fetched again: %s", problems)
     return problems
 
 
 def backfill_candles(lake: Lake) -> None:
-    """Add the exchange's candle for each minute that has none. Stored candles are not rewritten."""
+    """Load new pages, and give each minute without trades the exchange's latest final candle."""
     load_klines(lake)
-    table = lake.fact_ohlcv_1m
-    with lake.exclusive():
-        table.recover()
-        missing = klines.missing_candles(lake.klines.read(), table.read(), load_rates(lake))
-        table.append(for_storage(missing, FROM_KLINE))
+    with lake.exclusive(TRADES.name, wait=True):
+        gold.correct_candles(lake)
+
+
+def _merge(lake: Lake, decoded: DataFrame) -> None:
+    """Rewrite only the weeks that the new klines fall in."""
+    table, new = lake.klines, decoded.select("*", klines.week_of("open_time"))
+    table.recover()
+    stored = table.read_partitions_of(new, extras=True)
+    rivals = stored.join(new, list(klines.KEYS), "left_semi")
+    gold.mark_stale_candles(lake, klines.final_minutes(new.unionByName(rivals)))
+    if table.exists():
+        new = latest_per_key(stored.unionByName(new), klines.KEYS, klines.RECENCY)
+    table.replace_partitions(new)

@@ -1,20 +1,16 @@
-"""Loading the official rates, and repairing conversions that were made without them."""
+"""Loading the official rates."""
 
 import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
-from ticklake.jobs import gold
 from ticklake.jobs.alerting import raise_alert
-from ticklake.jobs.silver import Changes
-from ticklake.operators import alerts, rates, ticks
+from ticklake.operators import alerts, rates
 from ticklake.session import checkpoint
 from ticklake.sources.lake import Lake
 from ticklake.sources.literals import no_rows
-from ticklake.sources.scratch import Scratch
 from ticklake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -38,23 +34,3 @@ def _reachable_rows(source: Table) -> DataFrame:
     except Py4JJavaError as error:
         logger.warning("Cannot reach %s: %s", source.path, error.java_exception)
         return no_rows(source.spark, source.schema)
-
-
-def restate_rates(lake: Lake) -> int:
-    """Convert stored trades again where their rate isn't the official one; return their number.
-
-    What each trade had before is kept in the ``restatements`` table. Candles that have been
-    published are corrected with them.
-    """
-    table = lake.silver_trades
-    with lake.exclusive(ticks.TRADES.name), Scratch(lake.spark) as scratch:
-        table.recover()
-        restated = scratch.hold(rates.restated(table.read(extras=True), load_rates(lake)))
-        count = restated.count()
-        if count:
-            stamped = restated.withColumn("restated_timestamp", F.lit(epoch.now()))
-            lake.restatements.append(stamped)
-            if lake.fact_ohlcv_1m.exists():
-                gold.follow(lake, Changes(ticks.TRADES, restated, restated, scratch))
-            table.upsert(restated, ticks.TRADES.keys)
-    return count

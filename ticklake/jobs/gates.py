@@ -1,6 +1,6 @@
 """Quality gates between the layers. They always alert; in strict mode they also stop the run."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -8,29 +8,44 @@ from ticklake.functions import epoch
 from ticklake.jobs import alerting
 from ticklake.operators import alerts, quality, ticks
 from ticklake.operators.rows import union_all
+from ticklake.operators.ticks import TickKind
 from ticklake.session import checkpoint
 from ticklake.sources.lake import Lake
+from ticklake.sources.tick_index import TickIndex
+
+NewRows = Mapping[TickKind, DataFrame]
 
 
 class QualityError(RuntimeError):
     """A check failed in strict mode."""
 
 
-def check_bronze(lake: Lake, strict: bool = False, max_delay_ms: int = epoch.MINUTE) -> DataFrame:
-    """Check both bronze tables before silver is built from them."""
-    results = (
-        quality.bronze_checks(kind, lake.table(kind.bronze_table).read(), max_delay_ms)
-        for kind in ticks.KINDS
-    )
+def check_bronze(
+    lake: Lake,
+    strict: bool = False,
+    max_delay_ms: int = epoch.MINUTE,
+    new_rows: NewRows | None = None,
+) -> DataFrame:
+    """Check both bronze tables, or only their ``new_rows``, before silver is built from them."""
+    given = new_rows or {kind: lake.table(kind.bronze_table).read() for kind in ticks.KINDS}
+    results = (quality.bronze_checks(kind, rows, max_delay_ms) for kind, rows in given.items())
     return _report(lake, results, strict)
 
 
-def check_silver(lake: Lake, strict: bool = False) -> DataFrame:
-    """Check both silver tables before gold is built. A wrong schema fails in any mode."""
-    tables = {kind: lake.table(kind.silver_table) for kind in ticks.KINDS}
-    for table in tables.values():
-        table.verify_schema()
-    results = (quality.silver_checks(kind, table.read()) for kind, table in tables.items())
+def check_silver(lake: Lake, strict: bool = False, new_rows: NewRows | None = None) -> DataFrame:
+    """Check both silver tables before gold is built. A wrong schema fails in any mode.
+
+    With ``new_rows`` of bronze, only the stored rows that have their keys are checked.
+    """
+
+    def checked_rows(kind: TickKind) -> DataFrame:
+        if new_rows is None:
+            lake.table(kind.silver_table).verify_schema()
+            return lake.table(kind.silver_table).read()
+        keys = checkpoint(ticks.valid(kind.check(new_rows[kind])).select(*kind.keys).distinct())
+        return TickIndex(lake, kind).near_keys(keys).join(keys, kind.keys, "left_semi")
+
+    results = (quality.silver_checks(kind, checked_rows(kind)) for kind in new_rows or ticks.KINDS)
     return _report(lake, results, strict)
 
 

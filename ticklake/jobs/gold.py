@@ -1,103 +1,164 @@
-"""Silver to gold: rebuilding the two fact tables, or correcting just what a merge touches."""
+"""Silver to gold: rebuilding the two fact tables, or correcting just the facts that are stale.
+
+Whoever changes silver first lists the facts that this touches. They are recomputed from silver
+once it is written, and only then struck off the list, so a stop at any point is made good by the
+next run.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
-from ticklake.jobs.silver import Changes
+from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.stages import Report
-from ticklake.operators import candles, liquidity, ticks
-from ticklake.session import checkpoint
+from ticklake.operators import candles, klines, liquidity, ticks
+from ticklake.operators.rows import union_all
+from ticklake.operators.ticks import TickKind
+from ticklake.sources.file_sizes import scanned_bytes
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import Scratch
 from ticklake.sources.table import Table
+from ticklake.sources.tick_index import TickIndex, hour_of
 
 FROM_TRADES = "trades"
 FROM_KLINE = "kline"
 
+_TRADES_IN_CANDLE = f"if(origin = '{FROM_TRADES}', trade_count, 0)"
 
-def for_storage(rows: DataFrame, origin: str) -> DataFrame:
-    """Add what the candle table keeps beside a candle: its origin and its month's partition."""
-    month = F.substring(epoch.utc_date(F.unix_millis("trade_dt")), 1, len("yyyy-MM"))
-    return rows.withColumns({"origin": F.lit(origin), "trade_month": month})
 
+def mark_stale(lake: Lake, kind: TickKind, *changed: DataFrame) -> None:
+    """List the facts of ticks that are about to enter or leave silver, if any are published."""
+    if kind is ticks.TRADES:
+        minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
+        mark_stale_candles(lake, union_all(it.select("symbol", minute) for it in changed))
+    elif lake.fact_market_metrics.exists():
+        days = union_all(it.select("symbol", "partition_date") for it in changed)
+        lake.stale_metrics.append(days.distinct())
 
-def _settled_rows(table: Table) -> DataFrame | None:
-    """The table's rows, or nothing if it is missing or empty."""
-    table.recover()
-    rows = table.read()
-    return None if rows.isEmpty() else rows
+
+def mark_stale_candles(lake: Lake, minutes: DataFrame) -> None:
+    if lake.fact_ohlcv_1m.exists():
+        lake.stale_candles.append(minutes.select(*candles.KEYS).distinct())
 
 
 def publish_candles(lake: Lake) -> Report:
-    """Rebuild the one-minute candles. Backfilled ones stay where there are still no trades."""
-    trades, table = _settled_rows(lake.silver_trades), lake.fact_ohlcv_1m
-    if trades is None:
+    """Rebuild the one-minute candles. A minute without trades takes the exchange's, if loaded."""
+    trades = _settled_rows(lake.silver_trades)
+    if trades.isEmpty() and not lake.klines.exists():
         return Report(skipped=True)
-    table.recover()
-    rebuilt = for_storage(candles.candles(trades), FROM_TRADES)
-    backfilled = table.read(extras=True).where(F.col("origin") == FROM_KLINE)
-    if not backfilled.isEmpty():
-        rebuilt = checkpoint(rebuilt)
-        rebuilt = rebuilt.unionByName(backfilled.join(rebuilt, candles.KEYS, "left_anti"))
-    table.replace(rebuilt)
-    return Report()
+    with Scratch(lake.spark) as scratch:
+        rebuilt = _candles(lake, trades, None, scratch)
+        lake.fact_ohlcv_1m.replace(rebuilt)
+        _strike_off(lake.stale_candles)
+        return _report(trades, rebuilt, _TRADES_IN_CANDLE)
 
 
 def publish_metrics(lake: Lake) -> Report:
     """Rebuild the daily spread metrics."""
     quotes = _settled_rows(lake.silver_book_ticker)
-    if quotes is None:
+    if quotes.isEmpty():
         return Report(skipped=True)
-    lake.fact_market_metrics.replace(liquidity.market_metrics(quotes))
-    return Report()
+    with Scratch(lake.spark) as scratch:
+        rebuilt = scratch.hold(liquidity.market_metrics(quotes))
+        lake.fact_market_metrics.replace(rebuilt)
+        _strike_off(lake.stale_metrics)
+        return _report(quotes, rebuilt, "ticker_count")
 
 
-def follow(lake: Lake, changes: Changes) -> None:
-    """Bring a fact table in line with a coming merge, recomputing only what that touches."""
-    if changes.kind is ticks.TRADES:
-        _follow_trades(lake, changes)
-    else:
-        _follow_quotes(lake, changes)
+def correct_candles(lake: Lake) -> Report:
+    """Recompute the stale candles, or all if there are none yet, and note the changes."""
+    table = lake.fact_ohlcv_1m
+    table.recover()
+    if not table.has_files():
+        report = publish_candles(lake)
+        if not report.skipped:
+            _note_changes(lake, table.no_rows(), table.read())
+        return report
+    if (stale := lake.stale_candles.read()).isEmpty():
+        return Report()
+
+    with Scratch(lake.spark) as scratch:
+        touched = scratch.hold(_filed(stale.distinct(), FROM_TRADES))
+        hours = touched.select("symbol", hour_of(F.unix_millis("trade_dt"))).distinct()
+        minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
+        nearby = TickIndex(lake, ticks.TRADES).in_hours(hours).select("*", minute)
+        trades = nearby.join(touched, candles.KEYS, "left_semi").drop("trade_dt")
+        recomputed = _candles(lake, trades, touched, scratch)
+
+        before = table.read_partitions_of(touched, extras=True)
+        _note_changes(lake, before.join(touched, candles.KEYS, "left_semi"), recomputed)
+        untouched = before.join(touched, candles.KEYS, "left_anti")
+        table.replace_partitions(untouched.unionByName(recomputed), vacated=touched)
+        _strike_off(lake.stale_candles)
+        return _report(trades, recomputed, _TRADES_IN_CANDLE)
+
+
+def correct_metrics(lake: Lake) -> Report:
+    """Recompute the stale daily metrics, or all if there are none yet."""
+    table = lake.fact_market_metrics
+    table.recover()
+    if not table.has_files():
+        return publish_metrics(lake)
+    if (stale := lake.stale_metrics.read()).isEmpty():
+        return Report()
+
+    lake.silver_book_ticker.recover()
+    quotes = lake.silver_book_ticker.read_partitions_of(stale)
+    with Scratch(lake.spark) as scratch:
+        recomputed = scratch.hold(liquidity.market_metrics(quotes))
+        table.replace_partitions(recomputed, vacated=stale)
+        _strike_off(lake.stale_metrics)
+        return _report(quotes, recomputed, "ticker_count")
 
 
-def _follow_trades(lake: Lake, changes: Changes) -> None:
-    """Recompute the minutes that gain or lose a trade, and note them in ``candle_changes``."""
-    table, hold = lake.fact_ohlcv_1m, changes.scratch.hold
+def _settled_rows(table: Table) -> DataFrame:
     table.recover()
-    if not table.has_files():
-        publish_candles(lake)
-
-    minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
-    touched = hold(for_storage(changes.touched("symbol", minute), FROM_TRADES))
-
-    # Partitions follow the event date, which a trade's own date need not; file statistics prune.
-    dates = touched.agg(F.collect_set(epoch.utc_date(F.unix_millis("trade_dt")))).first()[0]
-    nearby = lake.silver_trades.read().where(F.col("trade_date").isin(dates))
-    stored = nearby.select("*", minute).join(touched, candles.KEYS, "left_semi").drop("trade_dt")
-    recomputed = hold(for_storage(candles.candles(changes.applied_to(stored)), FROM_TRADES))
-
-    before = table.read_partitions_of(touched, extras=True)
-    noted = (
-        before.selectExpr(*candles.KEYS, "true AS was")
-        .join(touched, candles.KEYS, "left_semi")
-        .join(recomputed.selectExpr(*candles.KEYS, "true AS stays"), candles.KEYS, "full")
-        .selectExpr(
+    return table.read()
+
+
+def _strike_off(stale: Table) -> None:
+    if stale.exists():
+        stale.clear()
+
+
+def _report(source: DataFrame, facts: DataFrame, ticks_in_fact: str) -> Report:
+    read, written = facts.selectExpr(f"coalesce(sum({ticks_in_fact}), 0)", "count(*)").first()
+    return Report(rows_read=read, facts_written=written, bytes_read=scanned_bytes(source))
+
+
+def _filed(rows: DataFrame, origin: str) -> DataFrame:
+    """Add what the candle table keeps beside a candle: its origin and its month's partition."""
+    month = F.substring(epoch.utc_date(F.unix_millis("trade_dt")), 1, len("yyyy-MM"))
+    return rows.withColumns({"origin": F.lit(origin), "trade_month": month})
+
+
+def _candles(
+    lake: Lake, trades: DataFrame, minutes: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """The candles of ``trades``, and the exchange's for the others of ``minutes``, or of all."""
+    built = scratch.hold(_filed(candles.candles(trades), FROM_TRADES))
+    if not lake.klines.exists():
+        return built
+    lake.klines.recover()
+    if minutes is None:
+        missing = klines.missing_candles(lake.klines.read(), built, load_rates(lake))
+    else:
+        weeks = minutes.select(klines.week_of(F.unix_millis("trade_dt")))
+        history = lake.klines.read_partitions_of(weeks)
+        missing = klines.missing_candles(history, built, load_rates(lake))
+        missing = missing.join(minutes, candles.KEYS, "left_semi")
+    return built.unionByName(scratch.hold(_filed(missing, FROM_KLINE)))
+
+
+def _note_changes(lake: Lake, before: DataFrame, after: DataFrame) -> None:
+    was, stays = (
+        rows.selectExpr(*candles.KEYS, f"true AS {name}")
+        for name, rows in {"was": before, "stays": after}.items()
+    )
+    lake.candle_changes.append(
+        was.join(stays, candles.KEYS, "full").selectExpr(
             *candles.KEYS,
             "if(was, if(stays, 'recomputed', 'deleted'), 'inserted') AS change_kind",
             f"{epoch.now()}L AS changed_timestamp",
         )
     )
-    lake.candle_changes.append(noted)
-    untouched = before.join(touched, candles.KEYS, "left_anti")
-    table.replace_partitions(untouched.unionByName(recomputed), vacated=touched)
-
-
-def _follow_quotes(lake: Lake, changes: Changes) -> None:
-    """Recompute the metrics of the partitions that gain or lose a quote."""
-    source, table = lake.silver_book_ticker, lake.fact_market_metrics
-    table.recover()
-    if not table.has_files():
-        publish_metrics(lake)
-    touched = changes.touched(*table.partition_by)
-    merged = changes.applied_to(source.read_partitions_of(touched))
-    table.replace_partitions(liquidity.market_metrics(merged), vacated=touched)

@@ -29,29 +29,23 @@ def top_up(
     Pass ``new_rows`` if the rejects come from only that part of bronze.
     """
     table = lake.table(kind.quarantine_table)
-    counted = (
-        rejects.select(*_IDENTITY, "rejection_code", "rejection_reason", "copies")
-        .join(_count(table.read(), "held"), _IDENTITY, "left")
-        .fillna(0, ["held"])
+    filed = rejects.select(*_IDENTITY, "rejection_code", "rejection_reason", "copies").withColumn(
+        "ingestion_date", epoch.utc_date("ingestion_timestamp")
     )
-    lacking, any_known = (
-        counted.selectExpr("sum(greatest(copies - held, 0))", "any(held > 0)").first()
-    )
-    if new_rows is not None and any_known:
-        # A new row that is known already is either a replay or one more copy. Bronze knows which.
-        landed = lake.table(kind.bronze_table).read_partitions_of(new_rows)
-        top_up(lake, kind, rejects.drop("copies").join(_count(landed, "copies"), _IDENTITY))
-    elif lacking:
-        tasks = lacking // _ROWS_PER_TASK or None
-        rows = explode_range(counted, "copy", F.col("held") + 1, F.col("copies"), tasks)
-        table.append(
-            rows.withColumns(
-                {
-                    "rejection_timestamp": F.lit(epoch.now()),
-                    "source_table": F.lit(kind.bronze_table),
-                }
-            )
-        )
+    with Scratch(lake.spark) as scratch:
+        counted = filed.withColumn("held", F.lit(0))
+        if table.exists():
+            held = _count(table.read_partitions_of(filed), "held")
+            counted = scratch.hold(filed.join(held, _IDENTITY, "left").fillna(0, ["held"]))
+        if new_rows is not None and not counted.where("held > 0").isEmpty():
+            # A new row that is known already is a replay or one more copy. Bronze knows which.
+            landed = lake.table(kind.bronze_table).read_partitions_of(new_rows)
+            counted = scratch.hold(counted.drop("copies").join(_count(landed, "copies"), _IDENTITY))
+        if lacking := counted.selectExpr("sum(greatest(copies - held, 0))").first()[0]:
+            tasks = lacking // _ROWS_PER_TASK or None
+            rows = explode_range(counted, "copy", F.col("held") + 1, F.col("copies"), tasks)
+            stamp = {"rejection_timestamp": epoch.now(), "source_table": kind.bronze_table}
+            table.append(rows.withColumns({name: F.lit(it) for name, it in stamp.items()}))
 
 
 def _count(rows: DataFrame, name: str) -> DataFrame:

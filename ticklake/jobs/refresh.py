@@ -1,18 +1,24 @@
 """The scheduled refreshes: silver, gold, or one after the other."""
 
-import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
-from ticklake.functions import epoch
+from pyspark.sql import DataFrame
+
 from ticklake.jobs import gates, gold, silver
-from ticklake.jobs.alerting import raise_alert
 from ticklake.jobs.exchange_rates import load_rates
+from ticklake.jobs.gates import NewRows
+from ticklake.jobs.restatement import follow_rates
 from ticklake.jobs.stages import Report, Runner, Stage
-from ticklake.operators import alerts, ticks
+from ticklake.jobs.supervisor import RETRY_DELAY_SECONDS, Supervisor
+from ticklake.operators import ticks
 from ticklake.operators.rates import DEFAULT_RATE
+from ticklake.operators.ticks import TickKind
 from ticklake.session import side_by_side
+from ticklake.sources.file_log import FileLog
+from ticklake.sources.file_sizes import scanned_bytes
 from ticklake.sources.lake import Lake
 
 Reports = dict[str, Report]
@@ -26,17 +32,20 @@ SILVER_STAGES = {ticks.TRADES: TRADES_STAGE, ticks.QUOTES: QUOTES_STAGE}
 
 
 def refresh_silver(
-    lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run
+    lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run, full: bool = False
 ) -> Reports:
-    """Load the rates, then merge bronze trades and quotes into silver."""
+    """Load the rates, then merge the new bronze files, or in a ``full`` run all, into silver."""
     with lake.exclusive():
-        return _run(lake, _silver_stages(lake, default_rate), runner)
+        logs, new_rows = _take_delivery(lake, full)
+        reports = Delivery(lake, new_rows, default_rate, runner).merge()
+        _acknowledge(lake, logs)
+    return reports
 
 
 def refresh_gold(lake: Lake, runner: Runner = Stage.run) -> Reports:
     """Rebuild the candles and the daily metrics from all of silver."""
     with lake.exclusive():
-        return _run(lake, _gold_stages(lake), runner)
+        return _run(lake, _gold_stages(lake, ticks.KINDS, full=True), runner)
 
 
 def refresh_lake(
@@ -44,43 +53,127 @@ def refresh_lake(
     default_rate: float = DEFAULT_RATE,
     gate: GateMode = "off",
     retries: int = 1,
-    retry_delay_seconds: float = 300,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
     runner: Runner = Stage.run,
+    full: bool = False,
+    hourly_price: float | None = None,
 ) -> Reports:
-    """The hourly job: merge silver and, only if that succeeds, rebuild gold.
+    """The hourly job: merge the new bronze files into silver, and then correct gold.
 
-    Every stage can be repeated, so a retry starts again on the lake as the failure left it.
-    Each failure is recorded as an alert. Data that fails a strict gate is not retried.
+    A ``full`` run reads all of bronze and rebuilds all of gold instead, with the same result.
+    Each failed stage is alerted and retried. The files count as merged only once all stages have
+    succeeded. With an ``hourly_price``, every attempt is recorded in ``run_attempts``.
     """
+    supervisor = Supervisor(lake, "lake_refresh", retries, retry_delay_seconds, hourly_price)
+    with lake.exclusive():
+        logs, new_rows = _take_delivery(lake, full)
+        delivery = Delivery(lake, new_rows, default_rate, runner)
+        reports = delivery.process(supervisor, gate, full=full)
+        _acknowledge(lake, logs)
+    return reports
 
-    def attempt() -> Reports:
-        if gate != "off":
-            gates.check_bronze(lake, strict=gate == "strict")
-        reports = _run(lake, _silver_stages(lake, default_rate), runner)
+
+@dataclass(frozen=True)
+class Delivery:
+    """Bronze rows on their way to silver and gold. The caller holds the locks of their kinds.
+
+    Trades are converted at the newest rates, unless ``rates`` are given.
+    """
+
+    lake: Lake
+    new_rows: NewRows
+    default_rate: float = DEFAULT_RATE
+    runner: Runner = Stage.run
+    rates: DataFrame | None = None
+
+    def merge(self) -> Reports:
+        return _run(self.lake, self._silver_stages(), self.runner)
+
+    def process(
+        self, supervisor: Supervisor, gate: GateMode, with_gold: bool = True, full: bool = False
+    ) -> Reports:
+        """Bronze gate, silver, silver gate and gold, each only if the one before succeeded."""
+        lake, strict = self.lake, gate == "strict"
         if gate != "off":
-            gates.check_silver(lake, strict=gate == "strict")
-        return reports | _run(lake, _gold_stages(lake), runner)
+            check = partial(gates.check_bronze, lake, strict, new_rows=self.new_rows)
+            supervisor.run("bronze_gate", check, self._gate_counts)
 
-    with lake.exclusive():
-        while True:
-            try:
-                return attempt()
-            except Exception as error:
-                message = f"The lake refresh failed with {retries} retry(s) left: {error}"
-                raise_alert(lake, alerts.JOB_FAILED, "lake_refresh", epoch.today(), message)
-                if retries <= 0 or isinstance(error, gates.QualityError):
-                    raise
-            retries -= 1
-            time.sleep(retry_delay_seconds)
-
-
-def refresh_touched(
-    lake: Lake, default_rate: float = DEFAULT_RATE, runner: Runner = Stage.run
-) -> Reports:
-    """Merge silver and correct only the facts that the merge touches, instead of all history."""
-    with lake.exclusive():
-        stages = _silver_stages(lake, default_rate, before_write=partial(gold.follow, lake))
-        return _run(lake, stages, runner)
+        merges = self._silver_stages()
+        written = [table for it in merges for table in (it.target, *it.side_outputs)]
+        reports = supervisor.run("silver", self.merge, _silver_counts, written)
+
+        if gate != "off":
+            check = partial(gates.check_silver, lake, strict, None if full else self.new_rows)
+            supervisor.run("silver_gate", check, self._gate_counts)
+        if with_gold:
+            stages = _gold_stages(lake, self.new_rows, full)
+            publish, facts = partial(_run, lake, stages, self.runner), [it.target for it in stages]
+            reports |= supervisor.run("gold", publish, partial(_gold_counts, stages), facts)
+        return reports
+
+    def _silver_stages(self) -> list[Stage]:
+        return [
+            Stage(
+                SILVER_STAGES[kind],
+                source=self.lake.table(kind.bronze_table),
+                target=self.lake.table(kind.silver_table),
+                work=partial(self._merge_kind, kind),
+                side_outputs=[self.lake.table(kind.quarantine_table)],
+            )
+            for kind in self.new_rows
+        ]
+
+    def _merge_kind(self, kind: TickKind) -> Report:
+        rows, rates = self.new_rows[kind], self.rates
+        if kind is ticks.TRADES:
+            rates = load_rates(self.lake, self.default_rate) if rates is None else rates
+            follow_rates(self.lake, rates)
+        if rows.isEmpty():
+            return Report(skipped=True)
+        report = silver.merge_ticks(self.lake, kind, rates, self.default_rate, new_rows=rows)
+        return replace(report, bytes_read=scanned_bytes(rows))
+
+    def _gate_counts(self, checks: DataFrame) -> dict[str, int]:
+        results = checks.collect()
+        return {
+            "row_count": sum({it.source_table: it.rows_checked for it in results}.values()),
+            "flagged_count": sum(it.violations for it in results),
+            "alert_count": sum(not it.passed for it in results),
+            "bytes_read": sum(map(scanned_bytes, self.new_rows.values())),
+        }
+
+
+def _silver_counts(reports: Reports) -> dict[str, int]:
+    return {
+        "row_count": sum(it.keys_matched + it.keys_inserted for it in reports.values()),
+        "flagged_count": sum(it.rows_rejected for it in reports.values()),
+        "bytes_read": sum(it.bytes_read for it in reports.values()),
+    }
+
+
+def _gold_counts(stages: Sequence[Stage], reports: Reports) -> dict[str, int]:
+    return {
+        "row_count": sum(stage.target.read().count() for stage in stages),
+        "flagged_count": 0,
+        "bytes_read": sum(it.bytes_read for it in reports.values()),
+    }
+
+
+def _take_delivery(lake: Lake, full: bool) -> tuple[list[FileLog], NewRows]:
+    """What has landed in bronze since the last run that succeeded, or else everything."""
+
+    def take(kind: TickKind) -> tuple[FileLog, DataFrame]:
+        source = lake.table(kind.bronze_table)
+        log = FileLog(source, lake.table(f"merged_{kind.name}"))
+        return log, source.read() if full else log.new_rows().drop("file_id")
+
+    taken = side_by_side(lake.spark, [partial(take, kind) for kind in ticks.KINDS])
+    logs, rows = zip(*taken, strict=True)
+    return list(logs), dict(zip(ticks.KINDS, rows, strict=True))
+
+
+def _acknowledge(lake: Lake, logs: Sequence[FileLog]) -> None:
+    side_by_side(lake.spark, [log.commit for log in logs])
 
 
 def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
@@ -89,24 +182,9 @@ def _run(lake: Lake, stages: Sequence[Stage], runner: Runner) -> Reports:
     return {stage.name: report for stage, report in zip(stages, reports, strict=True)}
 
 
-def _silver_stages(lake: Lake, default_rate: float, **options) -> list[Stage]:
-    rates = load_rates(lake, default_rate)
-    return [
-        Stage(
-            name,
-            source=lake.table(kind.bronze_table),
-            target=lake.table(kind.silver_table),
-            work=partial(silver.merge_ticks, lake, kind, rates, default_rate, **options),
-            side_outputs=[lake.table(kind.quarantine_table)],
-        )
-        for kind, name in SILVER_STAGES.items()
-    ]
-
-
-def _gold_stages(lake: Lake) -> list[Stage]:
-    build_candles = partial(gold.publish_candles, lake)
-    build_metrics = partial(gold.publish_metrics, lake)
-    return [
-        Stage(CANDLES_STAGE, lake.silver_trades, lake.fact_ohlcv_1m, build_candles),
-        Stage(METRICS_STAGE, lake.silver_book_ticker, lake.fact_market_metrics, build_metrics),
-    ]
+def _gold_stages(lake: Lake, kinds: Iterable[TickKind], full: bool) -> list[Stage]:
+    candles = partial(gold.publish_candles if full else gold.correct_candles, lake)
+    metrics = partial(gold.publish_metrics if full else gold.correct_metrics, lake)
+    of_trades = Stage(CANDLES_STAGE, lake.silver_trades, lake.fact_ohlcv_1m, candles)
+    of_quotes = Stage(METRICS_STAGE, lake.silver_book_ticker, lake.fact_market_metrics, metrics)
+    return [of_trades if kind is ticks.TRADES else of_quotes for kind in kinds]

@@ -1,43 +1,17 @@
 """Bronze to silver: quarantine the rejects, and merge the rest into the stored tables."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.jobs import quarantine
+from ticklake.jobs import gold, quarantine
 from ticklake.jobs.stages import Report
 from ticklake.operators import ticks, versions
 from ticklake.operators.merging import match_stored
-from ticklake.operators.rates import DEFAULT_RATE, convert_trades
+from ticklake.operators.rates import DEFAULT_RATE, convert_trades, is_official
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
-from ticklake.sources.table import Table
-
-
-@dataclass(frozen=True)
-class Changes:
-    """A merge that is about to be written.
-
-    ``accepted`` are the rows going in. ``displaced`` has the key, partition and time of the
-    stored rows going out. Both are readable for as long as ``scratch`` is open.
-    """
-
-    kind: TickKind
-    accepted: DataFrame
-    displaced: DataFrame
-    scratch: Scratch
-
-    def touched(self, *columns: Column | str) -> DataFrame:
-        """The distinct values of ``columns`` among the rows going in or out."""
-        return self.accepted.select(*columns).union(self.displaced.select(*columns)).distinct()
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """``stored`` rows as they will be after the merge."""
-        kept = stored.join(self.displaced, self.kind.keys, "left_anti")
-        return kept.unionByName(self.accepted.select(*stored.columns))
+from ticklake.sources.tick_index import TickIndex
 
 
 def merge_ticks(
@@ -47,17 +21,17 @@ def merge_ticks(
     default_rate: float = DEFAULT_RATE,
     *,
     new_rows: DataFrame | None = None,
-    before_write: Callable[[Changes], None] | None = None,
 ) -> Report:
     """Merge a bronze table, or only its ``new_rows``, into silver. Trades need ``rates``.
 
-    ``before_write`` can update what derives from silver. It runs first so that a retry, which
-    must see the same changes, still finds silver as it was. The caller holds the lake's lock.
+    Without official rates, a trade is stored at the default rate, or refused if it would replace
+    one that has an official rate. Either way it is also kept for ``merge_deferred``. The caller
+    holds the lake's lock.
     """
-    source, target = lake.table(kind.bronze_table), lake.table(kind.silver_table)
+    source = lake.table(kind.bronze_table)
     if new_rows is None and not source.exists():
         return Report(skipped=True)
-    target.recover()
+    lake.table(kind.silver_table).recover()
 
     with Scratch(lake.spark) as scratch:
         bronze = source.read() if new_rows is None else new_rows
@@ -71,13 +45,11 @@ def merge_ticks(
             quarantine.top_up(lake, kind, ticks.rejected(collapsed), new_rows)
 
         winners = ticks.valid(collapsed).drop("copies")
-        if kind is ticks.TRADES:
+        if kind is ticks.TRADES and keys:
+            if not is_official(rates):
+                lake.deferred_trades.append(winners)
             winners = convert_trades(winners, rates, default_rate)
-        changes, matched, unchanged = _plan(target, kind, winners, keys, scratch)
-        if unchanged < keys:
-            if before_write is not None:
-                before_write(changes)
-            target.upsert(changes.accepted, kind.keys, replacing=changes.displaced)
+        matched = _upsert(lake, kind, winners, keys, scratch) if keys else 0
     return Report(
         skipped=read == 0,
         rows_read=read,
@@ -88,20 +60,33 @@ def merge_ticks(
     )
 
 
-def _plan(
-    target: Table, kind: TickKind, winners: DataFrame, count: int, scratch: Scratch
-) -> tuple[Changes, int, int]:
-    """The changes that ``count`` winners make, the keys they match, and those left unchanged."""
-    stored = target.read(extras=True)
-    if count == 0 or not target.exists():
-        return Changes(kind, winners, stored.limit(0), scratch), 0, 0
-
-    matches = scratch.hold(match_stored(kind, stored, winners, count))
-    verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
-    matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
-    if 0 < unchanged < count:
-        winners = scratch.hold(winners.join(verdicts.where("stays"), kind.keys, "left_anti"))
-    return Changes(kind, winners, matches.where("NOT stays"), scratch), matched, unchanged
+def merge_deferred(lake: Lake, rates: DataFrame) -> None:
+    """Merge the trades that came during a rate outage again, at these official ``rates``."""
+    waiting = lake.deferred_trades.read()
+    if not waiting.isEmpty():
+        with Scratch(lake.spark) as scratch:
+            latest = ticks.deduplicate(waiting, ticks.TRADES.keys)
+            winners = scratch.hold(convert_trades(latest, rates))
+            _upsert(lake, ticks.TRADES, winners, winners.count(), scratch)
+        lake.deferred_trades.clear()
+
+
+def _upsert(lake: Lake, kind: TickKind, winners: DataFrame, count: int, scratch: Scratch) -> int:
+    """Store those of the ``count`` winners that change silver; return how many keys it had."""
+    target = lake.table(kind.silver_table)
+    displaced, matched, unchanged = target.no_rows(), 0, 0
+    if target.exists():
+        stored = TickIndex(lake, kind).near_keys(winners)
+        matches = scratch.hold(match_stored(kind, stored, winners, count))
+        displaced = matches.where("NOT stays")
+        verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
+        matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
+        if 0 < unchanged < count:
+            winners = scratch.hold(winners.join(verdicts.where("stays"), kind.keys, "left_anti"))
+    if unchanged < count:
+        gold.mark_stale(lake, kind, winners, displaced)
+        target.upsert(winners, kind.keys, replacing=displaced)
+    return matched
 
 
 def publish_trade_versions(lake: Lake) -> None:

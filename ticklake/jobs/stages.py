@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from ticklake.sources.table import Table
 
@@ -11,7 +11,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """What a stage did. For a merge, ``rows_read`` is the sum of the other four counts."""
+    """What a stage did. For a merge, ``rows_read`` is the sum of the next four counts."""
 
     skipped: bool = False
     rows_read: int = 0
@@ -19,6 +19,8 @@ class Report:
     duplicates_removed: int = 0
     keys_matched: int = 0
     keys_inserted: int = 0
+    facts_written: int = 0
+    bytes_read: int = field(default=0, compare=False)
 
 
 @dataclass(frozen=True)

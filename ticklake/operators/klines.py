@@ -15,9 +15,17 @@ from ticklake.session import parallelism
 # The most candles that the exchange returns for one request.
 PAGE_SIZE = 1_000
 
+KEYS = ("open_time", "symbol", "kline_interval")
+RECENCY = ("fetched_timestamp", "page_id")
+
 _PRICES = ("open", "high", "low", "close")
 
 
+def week_of(open_time: Column | str) -> Column:
+    """The partition in which a kline is stored."""
+    return epoch.period_number(open_time, 7 * epoch.DAY).alias("open_week")
+
+
 def _answered() -> Column:
     return F.expr("(http_status BETWEEN 200 AND 299) IS TRUE")
 
@@ -33,10 +41,13 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(parallelism(pages.sparkSession), "page_id")
 
 
+def _problem() -> Column:
+    return F.when(_answered(), "unreadable").otherwise("failed")
+
+
 def unusable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield nothing, with the ``problem``: ``failed`` or ``unreadable``."""
-    problem = F.when(_answered(), "unreadable").otherwise("failed")
-    marked = evaluate_once(_spread(pages), "problem", F.when(_arrays().isNull(), problem))
+    marked = evaluate_once(_spread(pages), "problem", F.when(_arrays().isNull(), _problem()))
     return marked.where(F.isnotnull("problem")).drop("body")
 
 
@@ -45,14 +56,20 @@ def decode(pages: DataFrame) -> DataFrame:
 
     Items that are missing or not numbers become null, and surplus items are ignored.
     """
+    return decode_with_problems(pages).where(F.isnull("problem")).select(*schemas.KLINES.names)
+
+
+def decode_with_problems(pages: DataFrame) -> DataFrame:
+    """The rows of ``decode`` and, from the same pass, rows that count a problem's ``pages``."""
     open_time, *others = schemas.KLINE_ITEMS
-    listed = _spread(pages).select(
+    listed = evaluate_once(_spread(pages), "arrays", _arrays()).select(
         F.upper("symbol").alias("symbol"),
         "kline_interval",
-        "fetched_timestamp",
-        "page_id",
-        F.posexplode(_arrays()).alias("position", "items"),
+        *RECENCY,
+        F.when(F.isnull("arrays"), _problem()).alias("problem"),
+        "arrays",
     )
+    listed = listed.select("*", F.posexplode_outer("arrays").alias("position", "items"))
     timed = evaluate_once(listed, open_time.name, whole_number("get(items, 0)"))
     readers = {schemas.LONG: whole_number, schemas.DOUBLE: finite_number}
     values = {
@@ -60,10 +77,13 @@ def decode(pages: DataFrame) -> DataFrame:
         for place, item in enumerate(others, start=1)
     }
     return latest_per_key(
-        timed.where(F.isnotnull("open_time")).withColumns(values).drop("items"),
-        ["open_time", "symbol", "kline_interval"],
-        ["fetched_timestamp", "page_id", "position"],
-    ).select(*schemas.KLINES.names)
+        timed.where("open_time IS NOT NULL OR problem IS NOT NULL")
+        .withColumns(values)
+        .drop("arrays", "items"),
+        [*KEYS, "problem"],
+        [*RECENCY, "position"],
+        pages=F.count("problem"),
+    ).select(*schemas.KLINES.names, "problem", "pages")
 
 
 def select_range(

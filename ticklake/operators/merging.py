@@ -1,8 +1,8 @@
 """Finding the stored ticks that new ones replace.
 
-A key can come again under any date, so no partition can be ruled out by its name. But ids grow
-with time, so new ticks lie in a few short stretches of ids. Those let the scan skip nearly all of
-history by its files' statistics, and keep the rest of it out of the shuffle.
+A key can come again under any date, so the tick index chooses the files to search. Ids grow with
+time, so within those files new ticks lie in a few short stretches of ids. These let the scan skip
+row groups by their statistics, and keep the other rows out of the shuffle.
 """
 
 from collections.abc import Sequence

@@ -69,6 +69,19 @@ def newest_series(responses: DataFrame, default_rate: float = DEFAULT_RATE) -> D
     return decode_responses(newest, default_rate).select("exchange_date", "usd_brl", "is_fallback")
 
 
+def is_official(rates: DataFrame) -> bool:
+    """Whether the series has real rates, and is not empty or the fallback."""
+    return not rates.where("NOT is_fallback").isEmpty()
+
+
+def first_changed_day(before: DataFrame, after: DataFrame) -> int | None:
+    """The first day since the epoch that two official series can convert differently, if any."""
+    old, new = ({day: rate for day, _, rate in _official(it).collect()} for it in (before, after))
+    changed = min((day for day in old | new if old.get(day) != new.get(day)), default=None)
+    # The first rate also serves all earlier days.
+    return 0 if changed == min(old | new) else changed
+
+
 def fetch_status(responses: DataFrame) -> DataFrame:
     """One row per response: whether it forces the default rate, and the span of its series."""
     date = F.expr("if(is_fallback, NULL, exchange_date)")
@@ -135,11 +148,11 @@ def _every_day(official: DataFrame) -> DataFrame:
 
 
 def convert_trades(
-    trades: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE
+    trades: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_RATE, look_ahead: bool = True
 ) -> DataFrame:
-    """Add ``trade_date``, the rate in force on it, and ``price_brl``."""
+    """Add ``trade_date``, the rate in force on it as ``with_rate`` finds it, and ``price_brl``."""
     day = epoch.period_number("trade_timestamp", epoch.DAY)
-    return _priced(with_rate(trades, rates, day, default_rate=default_rate))
+    return _priced(with_rate(trades, rates, day, default_rate=default_rate, look_ahead=look_ahead))
 
 
 def convert_trades_same_day(trades: DataFrame, rates: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import schemas
-from ticklake.jobs.exchange_rates import load_rates, restate_rates
+from ticklake.jobs.exchange_rates import load_rates
+from ticklake.jobs.restatement import restate_rates
 from ticklake.operators import rates, ticks
 from ticklake.sources.snapshot import Snapshot
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.jobs import backfill, gold
+from ticklake.jobs import backfill, gold, refresh
 from ticklake.operators import candles, gaps, klines
+from ticklake.sources.replay import replay
 from ticklake.sources.snapshot import Snapshot
 
 # 21 March 2026, 00:00 UTC.
@@ -46,6 +47,17 @@ def kline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.fact_ohlcv_1m.read(extras=True).drop("trade_month")
 
 
+def backfill_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, merge new trades and backfill again on one candle table; return all of it."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.lake(reading=["bronze_trades", "fx_responses"], copying=["silver_trades"])
+    gold.publish_candles(lake)
+    for _ in replay(snapshot.read("kline_pages"), lake.kline_pages, 2, by="fetched_timestamp"):
+        backfill.backfill_candles(lake)
+        refresh.refresh_lake(lake, retries=0)
+    return lake.fact_ohlcv_1m.read(extras=True).drop("trade_month")
+
+
 def kline_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our one-minute candles checked against the exchange's."""
     snapshot = Snapshot(spark, data_dir)

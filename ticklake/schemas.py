@@ -179,6 +179,24 @@ TRADE_VERSIONS = struct(
     valid_to=LONG,
 )
 
+# What jobs keep in order to do only what is new.
+
+FILES = struct(file_id=LONG)
+
+TICK_EXTENTS = struct(FILES, symbol=STRING, hour=LONG, first_id=LONG, last_id=LONG)
+
+ARRIVED_TRADES = struct(TYPED_TRADES, ARRIVAL)
+
+STALE_CANDLES = struct(symbol=STRING, trade_dt=TIMESTAMP)
+
+STALE_METRICS = struct(symbol=STRING, partition_date=STRING)
+
+# The last batch of closed candles and the latest landing time in any so far; then both as they were
+# at the last closing, and the instant before which it closed all minutes.
+CLOSINGS = struct(
+    batch_id=LONG, taken_until=LONG, closing_batch_id=LONG, landed_until=LONG, closed_until=LONG
+)
+
 # Gold.
 
 _OHLCV = struct(
@@ -274,6 +292,22 @@ ALERTS = struct(alert_type=STRING, subject=STRING, detail=STRING, event_count=LO
 
 RUN_LEDGER = struct(JOB_RUNS, rows_rejected=LONG, duration_seconds=DOUBLE, estimated_cost=DOUBLE)
 
+RUN_ATTEMPTS = struct(
+    job_name=STRING,
+    run_timestamp=LONG,
+    stage=STRING,
+    attempt=INT,
+    outcome=STRING,
+    row_count=LONG,
+    flagged_count=LONG,
+    alert_count=LONG,
+    bytes_read=LONG,
+    bytes_written=LONG,
+    duration_seconds=DOUBLE,
+    estimated_cost=DOUBLE,
+    error_text=STRING,
+)
+
 CANDLE_CHANGES = struct(
     symbol=STRING, trade_dt=TIMESTAMP, change_kind=STRING, changed_timestamp=LONG
 )

@@ -1,4 +1,4 @@
-"""Telling adaptive execution how much one task of a partitioned write should get."""
+"""How much a query reads, and how much one task of a partitioned write should get."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +27,16 @@ def file_sizing(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that computing ``rows`` opens, once Spark has pruned the others."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    sources = [leaves.apply(it) for it in range(leaves.size())]
+    scans = [it for it in sources if it.getClass().getSimpleName() == "FileSourceScanExec"]
+    if not scans:
+        return _input_bytes(rows)
+    return sum(scan.selectedPartitions().totalFileSize() for scan in scans)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of what ``rows`` are computed from, which takes no job to get."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from ticklake import schemas
-from ticklake.schemas import DOUBLE, LONG, STRING, struct
+from ticklake.schemas import LONG, STRING, struct
 from ticklake.sources import lock
 from ticklake.sources.table import Table
 
@@ -25,6 +25,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, inputs: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lease_ms = lock.LEASE_MS
+        self._leases: list[lock.Lease] = []
         table = self._table
 
         self.feed_frames = table("landing/feed_frames", schemas.FEED_FRAMES)
@@ -35,9 +37,9 @@ class Lake:
         self.log_records = table("log/records", schemas.LOG_RECORDS, ["topic"])
         self.offset_commits = table("log/offset_commits", schemas.OFFSET_COMMITS)
 
-        bronze = partial(
-            table, schema=schemas.BRONZE, partition_by=_BY_HOUR, extras=struct(topic=STRING)
-        )
+        # Compaction notes when a row first landed, which its new file no longer tells.
+        origin = struct(topic=STRING, landed_timestamp=LONG)
+        bronze = partial(table, schema=schemas.BRONZE, partition_by=_BY_HOUR, extras=origin)
         self.bronze_trades = bronze("bronze/trades")
         self.bronze_book_ticker = bronze("bronze/book_ticker")
         self.bronze_unknown = bronze("bronze/unknown")
@@ -50,10 +52,21 @@ class Lake:
         self.silver_book_ticker = silver(
             "silver/book_ticker", schemas.SILVER_QUOTES, sort_by=["update_id"]
         )
-        self.quarantine_trades = table("silver/quarantine_trades", schemas.QUARANTINE)
-        self.quarantine_book_ticker = table("silver/quarantine_book_ticker", schemas.QUARANTINE)
+        quarantine = partial(
+            table,
+            schema=schemas.QUARANTINE,
+            partition_by=["ingestion_date"],
+            extras=struct(ingestion_date=STRING),
+        )
+        self.quarantine_trades = quarantine("silver/quarantine_trades")
+        self.quarantine_book_ticker = quarantine("silver/quarantine_book_ticker")
+        self.deferred_trades = table("silver/deferred_trades", schemas.ARRIVED_TRADES)
         self.klines = table(
-            "silver/klines", schemas.KLINES, sort_by=["kline_interval", "symbol", "open_time"]
+            "silver/klines",
+            schemas.KLINES,
+            ["open_week"],
+            sort_by=["kline_interval", "symbol", "open_time"],
+            extras=struct(open_week=LONG),
         )
         self.trade_versions = table("silver/trade_versions", schemas.TRADE_VERSIONS)
 
@@ -73,40 +86,50 @@ class Lake:
             "exports/candle_series", schemas.CANDLE_SERIES, sort_by=["series_position"]
         )
 
-        self.closed_candles = table("live/closed_candles", schemas.USD_CANDLES)
-        self.late_trades = table("live/late_trades", struct(schemas.TYPED_TRADES, schemas.ARRIVAL))
+        by_batch = partial(table, partition_by=["batch_id"], extras=struct(batch_id=LONG))
+        self.closed_candles = by_batch("live/closed_candles", schemas.USD_CANDLES)
+        self.late_trades = by_batch("live/late_trades", schemas.ARRIVED_TRADES)
         self.price_board = table("live/price_board", schemas.PRICE_BOARD)
         self.silences = table("live/silences", schemas.SILENCES)
         self.silence_alerts = table("live/silence_alerts", schemas.SILENCE_ALERTS)
-        self.spread_windows = table(
-            "live/spread_windows",
-            schemas.SPREAD_WINDOWS,
-            ["window_date"],
-            extras=struct(total_spread=DOUBLE, batch_id=LONG, window_date=STRING),
-        )
-        self.match_ticks = table(
-            "live/match_ticks",
-            schemas.MATCH_TICKS,
-            ["tick_day", "batch_id"],
-            extras=struct(tick_day=LONG, batch_id=LONG),
-        )
-        self.trade_matches = table(
-            "live/trade_matches", schemas.TRADE_MATCHES, ["batch_id"], extras=struct(batch_id=LONG)
-        )
+        by_hour = partial(table, partition_by=["hour"], extras=struct(hour=LONG))
+        self.spread_windows = by_hour("live/spread_windows", schemas.SPREAD_WINDOWS)
+        self.trade_matches = by_hour("live/trade_matches", schemas.TRADE_MATCHES)
 
         self.alerts = table("ops/alerts", schemas.ALERTS, ["alert_type"])
         self.run_ledger = table("ops/run_ledger", schemas.RUN_LEDGER)
+        self.run_attempts = table("ops/run_attempts", schemas.RUN_ATTEMPTS)
         self.candle_changes = table("ops/candle_changes", schemas.CANDLE_CHANGES)
         self.restatements = table("ops/restatements", schemas.RESTATEMENTS)
         self.model_scores = table("ops/model_scores", schemas.MODEL_SCORES)
 
+        self.merged_trades = table("state/merged_trades", schemas.FILES)
+        self.merged_book_ticker = table("state/merged_book_ticker", schemas.FILES)
+        self.decoded_pages = table("state/decoded_pages", schemas.FILES)
+        self.index_trades = table("state/index_trades", schemas.TICK_EXTENTS)
+        self.index_book_ticker = table("state/index_book_ticker", schemas.TICK_EXTENTS)
+        self.applied_rates = table("state/applied_rates", schemas.FX_RATES)
+        self.stale_candles = table("state/stale_candles", schemas.STALE_CANDLES)
+        self.stale_metrics = table("state/stale_metrics", schemas.STALE_METRICS)
+        self.open_trades = table("state/open_trades", schemas.ARRIVED_TRADES)
+        self.closings = table("state/closings", schemas.CLOSINGS)
+
         for name, path in (inputs or {}).items():
             setattr(self, name, self.table(name).as_input(path))
 
     def _table(
         self, folder: str, schema: StructType, partition_by: Sequence[str] = (), **layout
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{folder}", schema, partition_by, **layout)
+        path = f"{self.root}/{folder}"
+        return Table(self.spark, path, schema, partition_by, guard=self._require_leases, **layout)
+
+    def _require_leases(self) -> None:
+        for lease in list(self._leases):
+            lease.require()
+
+    def seen_by(self, view: str, ticks: str) -> Table:
+        """The index of a silver table as it was when a live view last caught up with it."""
+        return self._table(f"state/seen_by_{view}/{ticks}", schemas.TICK_EXTENTS)
 
     def table(self, name: str) -> Table:
         """A table by its attribute name."""
@@ -123,9 +146,17 @@ class Lake:
     def exclusive(self, *areas: str, wait: bool = False) -> Iterator[None]:
         """Claim the right to write ``areas``. If another run has one of them, ``wait`` or raise.
 
-        By default they are ``trades`` and ``book_ticker``: all of silver and gold.
+        By default the claim is that of a refresh: on all of silver and gold. That raises only if
+        another refresh runs, and waits for streams, which hold those tables briefly. Once a claim
+        could not be renewed in time, no table of this lake can be written until the block ends.
         """
+        of_refresh = {"refresh": wait, "trades": True, "book_ticker": True}
+        wanted = dict.fromkeys(areas, wait) or of_refresh
         with ExitStack() as claims:
-            for area in areas or ("trades", "book_ticker"):
-                claims.enter_context(lock.exclusive(self.spark, f"{self.root}/locks/{area}", wait))
+            for area, waits in wanted.items():
+                folder = f"{self.root}/locks/{area}"
+                claim = lock.exclusive(self.spark, folder, waits, self.lease_ms)
+                lease = claims.enter_context(claim)
+                self._leases.append(lease)
+                claims.callback(self._leases.remove, lease)
             yield

@@ -22,10 +22,30 @@ class LakeBusyError(RuntimeError):
     """Another run is writing to the same tables."""
 
 
+class LeaseLostError(RuntimeError):
+    """This run could not renew its claim in time, so another may have taken over."""
+
+
+class Lease:
+    """How long a claim is certain to hold. Once it has run out, no renewal brings it back."""
+
+    def __init__(self, folder: str, lease_ms: int):
+        self._folder, self._seconds = folder, lease_ms / epoch.SECOND
+        self._ends = time.monotonic() + self._seconds
+
+    def extend(self) -> None:
+        if (now := time.monotonic()) < self._ends:
+            self._ends = now + self._seconds
+
+    def require(self) -> None:
+        if time.monotonic() >= self._ends:
+            raise LeaseLostError(f"The claim on {self._folder} has run out.")
+
+
 @contextmanager
 def exclusive(
     spark: SparkSession, folder: str, wait: bool = False, lease_ms: int = LEASE_MS
-) -> Iterator[None]:
+) -> Iterator[Lease]:
     """Run the block while no other run has a claim in ``folder``; raise or ``wait`` if one has.
 
     A run files its claim first and looks for others second, so two runs can never both proceed.
@@ -38,8 +58,9 @@ def exclusive(
             if not wait:
                 raise LakeBusyError(f"Another run holds {folder}.")
             time.sleep(random.uniform(0.1, 1))
-        with _renewed(spark, claim, lease_ms / epoch.SECOND / 6):
-            yield
+        lease = Lease(folder, lease_ms)
+        with _renewed(spark, claim, lease, lease_ms / epoch.SECOND / 6):
+            yield lease
     finally:
         claim.remove()
 
@@ -53,13 +74,16 @@ def _stands_alone(spark: SparkSession, folder: str, claim: storage.OwnPath, leas
 
 
 @contextmanager
-def _renewed(spark: SparkSession, claim: storage.OwnPath, seconds: float) -> Iterator[None]:
+def _renewed(
+    spark: SparkSession, claim: storage.OwnPath, lease: Lease, seconds: float
+) -> Iterator[None]:
     finished = threading.Event()
 
     def renew() -> None:
         while not finished.wait(seconds):
             try:
                 storage.touch(spark, claim.path)
+                lease.extend()
             except Py4JError:
                 logger.exception("Could not renew %s; trying again.", claim.path)
 

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -39,6 +39,14 @@ def as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def file_id() -> Column:
+    """Identifies the file that a stored row comes from. A file that is written anew is another."""
+    return F.expr(
+        """xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
+           AS file_id"""
+    )
+
+
 def _as_schema(rows: DataFrame, schema: StructType, optional: Iterable[str]) -> DataFrame:
     """Exactly the columns and types of ``schema``. Missing ``optional`` columns become null."""
     missing = set(optional) - set(rows.columns)
@@ -53,7 +61,10 @@ def _as_schema(rows: DataFrame, schema: StructType, optional: Iterable[str]) ->
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """``schema`` is what users see; ``extras`` is bookkeeping that other writers may leave out."""
+    """``schema`` is what users see; ``extras`` is bookkeeping that other writers may leave out.
+
+    ``guard`` is called before every write and swap, and may forbid it by raising.
+    """
 
     spark: SparkSession
     path: str
@@ -63,6 +74,7 @@ class Table:
     extras: StructType = dataclasses.field(default_factory=StructType)
     file_format: str = "parquet"
     read_only: bool = False
+    guard: Callable[[], None] | None = None
 
     @property
     def stored_schema(self) -> StructType:
@@ -80,6 +92,9 @@ class Table:
         """Unlike ``exists``, false for the empty folder that a failed first write leaves."""
         return self.exists() and not self.files().isEmpty()
 
+    def no_rows(self) -> DataFrame:
+        return no_rows(self.spark, self.schema)
+
     def read(self, extras: bool = False) -> DataFrame:
         """All rows. Only a missing table reads as empty; any other trouble raises."""
         if self.exists():
@@ -93,6 +108,7 @@ class Table:
         max_files: int | None = None,
         max_bytes: int | None = BATCH_BYTES,
         allow_rewrites: bool = False,
+        extras: bool = False,
     ) -> DataFrame:
         """The table's files, present and future, in batches bounded by files or else by bytes.
 
@@ -112,7 +128,8 @@ class Table:
         # The file source accepts a table that is a single file only if a pattern names it.
         is_file = storage.is_file(self.spark, self.path)
         source = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
-        return reader.load(source, self.file_format).selectExpr(*self.schema.names)
+        rows = reader.load(source, self.file_format)
+        return rows.selectExpr(*(self.stored_schema if extras else self.schema).names)
 
     def read_partitions_of(self, rows: DataFrame, extras: bool = False) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` belong to."""
@@ -121,16 +138,16 @@ class Table:
         return Partitions(rows, self.partition_by).inside(self.read(extras))
 
     def files(self) -> DataFrame:
-        """Each data file's partition, ``length`` and ``modificationTime``, without opening it."""
+        """Each file's ``file_id``, partition, ``length`` and ``modificationTime``, unopened."""
         partitions = {name: self.stored_schema[name].dataType for name in self.partition_by}
         listing = schemas.struct(
-            length=schemas.LONG, modificationTime=schemas.TIMESTAMP, **partitions
+            schemas.FILES, length=schemas.LONG, modificationTime=schemas.TIMESTAMP, **partitions
         )
         if not self.exists():
             return no_rows(self.spark, listing)
         with session_setting(self.spark, *_PARTITIONS_AS_TEXT):
             found = self.spark.read.load(self.path, "binaryFile")
-        return _as_schema(found, listing, optional=partitions)
+        return _as_schema(found.select("*", file_id()), listing, optional=partitions)
 
     def verify_schema(self) -> None:
         """Raise unless the files, taken together, have exactly the declared columns and types."""
@@ -162,6 +179,10 @@ class Table:
         self.recover()
         self.replace_partitions(rows, self.files() if self.partition_by else None, arrange)
 
+    def clear(self) -> None:
+        """Drop every row of an unpartitioned work list. If that is cut short, some may stay."""
+        self.overwrite(no_rows(self.spark, self.stored_schema))
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
@@ -271,6 +292,8 @@ class Table:
     def _require_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is an input of this lake and cannot be written.")
+        if self.guard is not None:
+            self.guard()
         self._require_plain_files()
 
     def _require_plain_files(self) -> None:

@@ -12,8 +12,11 @@ from ticklake.operators.monitoring import LOG_PARTITION, with_pending
 from ticklake.session import side_by_side
 from ticklake.sources import kafka
 from ticklake.sources.lake import Lake
+from ticklake.sources.scratch import Scratch
 from ticklake.streaming import runner
 
+_LETTER_POSITION = ["original_topic", "kafka_partition", "kafka_offset"]
+
 
 def ingest_bronze(
     lake: Lake,
@@ -62,6 +65,29 @@ def ingest_bronze(
     runner.run(lake, {"bronze": records.route(log).writeStream.foreachBatch(land)}, every)
 
 
+def replay_dead_letters(lake: Lake) -> int:
+    """Move the dead letters whose kept text can land into bronze; return their number.
+
+    They are appended first, unless bronze has them already, and leave the dead letters second.
+    A replay that stops in between is therefore completed by the next.
+    """
+    letters = lake.dead_letters
+    with lake.exclusive("bronze", wait=True), Scratch(lake.spark) as scratch:
+        letters.recover()
+        routed = records.route(records.as_records(letters.read()))
+        recovered = scratch.hold(routed.where(F.isnull("error")))
+        counts = dict(recovered.groupBy("destination").count().collect())
+        for destination in counts:
+            _write(lake, recovered, destination, may_be_replay=True)
+        if counts:
+            gone = records.dead_letters(
+                recovered.withColumn("destination", F.lit(records.DEAD_LETTER))
+            )
+            kept = letters.read_partitions_of(gone).join(gone, _LETTER_POSITION, "left_anti")
+            letters.replace_partitions(kept, vacated=gone)
+    return sum(counts.values())
+
+
 def positions(lake: Lake) -> DataFrame:
     """The next offset to read in each log partition, for a consumer that takes over from us."""
     furthest = F.max("committed_offset").alias("committed_offset")
@@ -71,7 +97,7 @@ def positions(lake: Lake) -> DataFrame:
 def _write(lake: Lake, routed: DataFrame, destination: str, may_be_replay: bool) -> None:
     if destination == records.DEAD_LETTER:
         table, rows = lake.dead_letters, records.dead_letters(routed)
-        position = ["original_topic", "kafka_partition", "kafka_offset"]
+        position = _LETTER_POSITION
     else:
         table, rows = lake.table(f"bronze_{destination}"), records.bronze_rows(routed, destination)
         position = ["topic", "kafka_partition", "kafka_offset"]

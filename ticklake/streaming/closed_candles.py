@@ -1,56 +1,117 @@
-"""Live one-minute candles that are written once, when they can no longer change."""
+"""Live one-minute candles that are written once, when they can no longer change.
 
-from pyspark.sql import DataFrame
+Spark's watermark would silently drop the trades of a log partition that lags, and would close
+minutes in the middle of a backlog whose files come in no useful order. So the trades of open
+minutes wait in a table, and minutes are closed whenever the stream has caught up.
+"""
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ticklake import schemas
 from ticklake.functions import epoch
-from ticklake.operators import ticks
-from ticklake.session import session_setting
+from ticklake.jobs.compaction import landed_at
+from ticklake.operators import candles, ticks
 from ticklake.sources.lake import Lake
+from ticklake.sources.literals import one_row
+from ticklake.sources.scratch import Scratch
 from ticklake.streaming import runner
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_NO_PROGRESS = Row(
+    batch_id=-1, taken_until=0, closing_batch_id=-1, landed_until=0, closed_until=epoch.YEAR_1
+)
 
 
 def emit_closed_candles(
-    lake: Lake, delay_ms: int = 2 * epoch.MINUTE, every: str | None = None
+    lake: Lake,
+    delay_ms: int = 2 * epoch.MINUTE,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Append each USD candle once it is final; set aside trades that came too late or too early.
 
-    Lateness is told by a row's own ingestion time and not by the watermark, so batch boundaries
-    don't matter. As long as bronze is read in ingestion order, the watermark then drops nothing:
-    it only closes minutes and frees their state.
+    A trade is on time if it was ingested within ``delay_ms`` and its minute is still open. Every
+    other valid trade goes to ``late_trades``. A backlog is read in bounded batches, of
+    ``max_files`` if given, and how it is cut does not matter.
     """
-    # Unlimited batches, because a limit could separate files that were ingested together.
-    trades = ticks.valid(ticks.check_trades(lake.bronze_trades.read_stream(max_bytes=None)))
-    on_time = F.expr(f"ingestion_timestamp - trade_timestamp BETWEEN 0 AND {delay_ms}")
-    writers = {
-        "closed_candles": lake.closed_candles.stream_writer(
-            _candles(trades.where(on_time), delay_ms)
-        ),
-        "late_trades": lake.late_trades.stream_writer(trades.where(~on_time)),
-    }
-    # Catching up can hold more open trades than fit in memory, so state is kept on disk.
-    with session_setting(lake.spark, _STATE_STORE, lake.spark.conf.get(_STATE_STORE, _ROCKSDB)):
-        runner.run(lake, writers, every)
-
-
-def _candles(trades: DataFrame, delay_ms: int) -> DataFrame:
-    # An aggregation, because dropDuplicates would keep any of the repeats within a batch.
-    first_deliveries = (
-        trades.withColumn("traded_at", F.timestamp_millis("trade_timestamp"))
-        .withWatermark("traded_at", f"{delay_ms} milliseconds")
-        .groupBy("trade_id", "symbol", "trade_timestamp", F.window("traded_at", "1 minute"))
-        .agg(F.min(F.struct(*ticks.ARRIVAL, "price", "quantity")).alias("trade"))
+    bronze = lake.bronze_trades.read_stream(max_files, extras=True).withColumns(
+        {"is_compacted": F.isnotnull("landed_timestamp"), "landed_timestamp": landed_at()}
     )
-    in_order = F.struct("trade_timestamp", "trade_id", "trade.price")
-    minutes = first_deliveries.groupBy("window", "symbol").agg(
-        F.min(in_order)["price"].alias("open"),
-        F.max("trade.price").alias("high"),
-        F.min("trade.price").alias("low"),
-        F.max(in_order)["price"].alias("close"),
-        F.sum("trade.quantity").alias("volume"),
-        F.count("*").alias("trade_count"),
+    trades = ticks.valid(ticks.check_trades(bronze))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        _take_in(lake, batch, batch_id, delay_ms)
+
+    def take_in_and_close(batch: DataFrame, batch_id: int) -> None:
+        take_in(batch, batch_id)
+        _close(lake, delay_ms)
+
+    with lake.exclusive("closed_candles"):
+        _emit(lake)
+        runner.run(lake, {"closed_candles": trades.writeStream.foreachBatch(take_in)})
+        _close(lake, delay_ms)
+        if every is not None:
+            writer = trades.writeStream.foreachBatch(take_in_and_close)
+            runner.run(lake, {"closed_candles": writer}, every)
+
+
+def _progress(lake: Lake) -> Row:
+    """The last batch taken in, the last one before a closing, and how far each has come."""
+    lake.closings.recover()
+    return lake.closings.read().first() or _NO_PROGRESS
+
+
+def _note(lake: Lake, progress: Row, **changes: int) -> None:
+    lake.closings.replace(one_row(lake.spark, schemas.CLOSINGS, **(progress.asDict() | changes)))
+
+
+def _take_in(lake: Lake, batch: DataFrame, batch_id: int, delay_ms: int) -> None:
+    """Store each trade as open or late. A replay adds only repeats to the former."""
+    progress = _progress(lake)
+    if batch_id <= progress.batch_id:
+        return
+    was_seen = F.col("is_compacted") & (F.col("landed_timestamp") <= progress.landed_until)
+    on_time = F.expr(f"ingestion_timestamp - trade_timestamp BETWEEN 0 AND {delay_ms}") & (
+        F.col("trade_timestamp") >= progress.closed_until
     )
-    return minutes.withColumn("trade_dt", F.col("window.start"))
+    with Scratch(lake.spark) as scratch:
+        trades = scratch.hold(batch.where(~was_seen))
+        lake.open_trades.append(trades.where(on_time))
+        lake.late_trades.overwrite(trades.where(~on_time).withColumn("batch_id", F.lit(batch_id)))
+        landed = trades.agg(F.max("landed_timestamp")).first()[0] or 0
+    _note(lake, progress, batch_id=batch_id, taken_until=max(landed, progress.taken_until))
+
+
+def _close(lake: Lake, delay_ms: int) -> None:
+    """Declare the minutes closed that ended ``delay_ms`` before the latest trade, and emit them."""
+    progress = _progress(lake)
+    if progress.batch_id > progress.closing_batch_id:
+        latest = lake.open_trades.read().agg(F.max("trade_timestamp")).first()[0] or epoch.YEAR_1
+        end = (latest - delay_ms) // epoch.MINUTE * epoch.MINUTE
+        _note(
+            lake,
+            progress,
+            closing_batch_id=progress.batch_id,
+            closed_until=max(end, progress.closed_until),
+            landed_until=progress.taken_until,
+        )
+        _emit(lake)
+
+
+def _emit(lake: Lake) -> None:
+    """Turn the waiting trades of closed minutes into candles. After a stop, this is done again."""
+    lake.open_trades.recover()
+    progress, waiting = _progress(lake), lake.open_trades.read()
+    is_closed = F.col("trade_timestamp") < progress.closed_until
+    if not waiting.where(is_closed).isEmpty():
+        closed = _candles(waiting.where(is_closed))
+        closing = F.lit(progress.closing_batch_id)
+        lake.closed_candles.overwrite(closed.withColumn("batch_id", closing))
+        lake.open_trades.replace(waiting.where(~is_closed))
+
+
+def _candles(trades: DataFrame) -> DataFrame:
+    identity = ["trade_id", "symbol", "trade_timestamp"]
+    first_delivery = F.min(F.struct(*ticks.ARRIVAL, "price", "quantity")).alias("first")
+    counted = trades.groupBy(*identity).agg(first_delivery).select(*identity, "first.*")
+    return candles.candles(counted.withColumn("price_brl", F.lit(None).cast("double")))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
 from ticklake.operators import gaps
-from ticklake.operators.ticks import QUOTES
+from ticklake.operators.ticks import check_quotes, valid
 from ticklake.sources.lake import Lake
 from ticklake.streaming import runner
-from ticklake.streaming.tick_streams import read_ticks
 
 
 def watch_for_silence(
@@ -22,6 +21,7 @@ def watch_for_silence(
     An alert opens as soon as any symbol's quotes show that the time has passed, and closes when
     its own return. The state is the stored list of pauses, not the quotes. A late quote, however
     late, shortens, splits or removes its pause, and a repeated one changes nothing.
+    ``from_bronze`` hears quotes as they land instead of once they are merged.
     """
 
     def update(quotes: DataFrame, batch_id: int) -> None:
@@ -31,7 +31,10 @@ def watch_for_silence(
         lake.silences.replace(gaps.silences(spans, ["symbol"], limit_ms))
         lake.silence_alerts.replace(_alerts(lake.silences.read(), limit_ms))
 
-    stream = read_ticks(lake, QUOTES, from_bronze, allow_rewrites=True)
+    if from_bronze:
+        stream = valid(check_quotes(lake.bronze_book_ticker.read_stream()))
+    else:
+        stream = lake.silver_book_ticker.read_stream(allow_rewrites=True)
     quotes = stream.select("symbol", "quote_timestamp")
     runner.run(lake, {"silence": quotes.writeStream.foreachBatch(update)}, every)
 

@@ -1,17 +1,18 @@
-"""Keeping silver, and gold with it, up to date from only the bronze rows that are new."""
+"""Keeping silver, and gold with it, up to date from a stream of the bronze rows that are new."""
 
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ticklake.jobs import gold, silver
-from ticklake.jobs.exchange_rates import load_rates
+from ticklake.jobs.refresh import Delivery, GateMode
+from ticklake.jobs.stages import Runner, Stage
+from ticklake.jobs.supervisor import RETRY_DELAY_SECONDS, Supervisor
 from ticklake.operators import ticks
 from ticklake.operators.rates import DEFAULT_RATE
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
-from ticklake.streaming import runner
+from ticklake.streaming.runner import run
 
 logger = logging.getLogger(__name__)
 
@@ -22,29 +23,40 @@ def follow_bronze(
     rates: DataFrame | None = None,
     default_rate: float = DEFAULT_RATE,
     every: str | None = None,
+    gate: GateMode = "off",
+    retries: int = 1,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    runner: Runner = Stage.run,
+    hourly_price: float | None = None,
 ) -> None:
-    """Merge new bronze files into silver and, ``with_gold``, correct the facts that they touch.
+    """Stream new bronze files into silver and, ``with_gold``, correct the facts that they touch.
 
+    Each batch goes through the stages of the hourly job, with its gates, retries and ledgers.
     There is no watermark and no state besides the tables. Silver keeps each row's arrival, so
     the result equals the batch job's however the files are cut, ordered or replayed. Each batch
     of trades is converted at the newest rates, unless ``rates`` are given.
     """
-    follower = partial(gold.follow, lake) if with_gold else None
+    idle = set()
 
-    def merge(kind: TickKind, batch: DataFrame, batch_id: int) -> None:
-        must_load = rates is None and kind is ticks.TRADES
-        series = load_rates(lake, default_rate) if must_load else rates
+    def process(kind: TickKind, batch: DataFrame, batch_id: int | None = None) -> None:
+        idle.discard(kind)
+        job_name = f"follow_{kind.name}"
+        supervisor = Supervisor(lake, job_name, retries, retry_delay_seconds, hourly_price)
         with lake.exclusive(kind.name, wait=True):
-            silver.merge_ticks(
-                lake, kind, series, default_rate, new_rows=batch, before_write=follower
-            )
+            delivery = Delivery(lake, {kind: batch}, default_rate, runner, rates)
+            delivery.process(supervisor, gate, with_gold)
 
     writers = {}
     for kind in ticks.KINDS:
         source = lake.table(kind.bronze_table)
         if source.exists():
-            stream = source.read_stream(allow_rewrites=True)
-            writers[kind.silver_table] = stream.writeStream.foreachBatch(partial(merge, kind))
+            idle.add(kind)
+            stream = source.read_stream()
+            writers[kind.silver_table] = stream.writeStream.foreachBatch(partial(process, kind))
         else:
             logger.warning("Not following %s, which does not exist yet.", source.path)
-    runner.run(lake, writers, every)
+    run(lake, writers, every)
+
+    # Even without a new file, rates may have returned and facts may be stale.
+    for kind in list(idle):
+        process(kind, lake.table(kind.bronze_table).no_rows())
