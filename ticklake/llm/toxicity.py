@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm import training_sample
-from ticklake.llm.arrays import blocks, distinct, nystrom_projection
+from ticklake.llm.arrays import blocks, nystrom_projection
 from ticklake.llm.sentences import Sentences
-from ticklake.llm.subsequence_kernel import SLOTS, SubsequenceKernel, subsequences
+from ticklake.llm.subsequence_kernel import SubsequenceKernel
+from ticklake.llm.suspect_words import suspect_words
 from ticklake.llm.text import or_empty
 from ticklake.llm.training_sample import SampleSize
 
@@ -102,7 +103,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:
     running = Sentences.of(texts)
-    suspects = _suspect_words(running, is_toxic)[: max(n_landmarks * 3 // 4, 1)]
+    suspects = suspect_words(running, is_toxic)[: max(n_landmarks * 3 // 4, 1)]
     if not len(suspects):
         return ToxicityModel(None, np.zeros(0), -1.0)
 
@@ -173,50 +174,6 @@ def fit_svm(
             return weights[:-1], float(weights[-1])
 
 
-def _suspect_words(running: Sentences, is_toxic: np.ndarray) -> np.ndarray:
-    """The words that explain the toxic labels, best first.
-
-    They are those whose evidence chance would give to no word of the sample. If that leaves most
-    toxic texts unexplained, the bar falls until it does not. The rest are taken for wrong labels.
-    """
-    texts = running.text_ids[running.sentence_ids]
-    in_toxic_text = is_toxic[texts]
-    if not in_toxic_text.any():
-        return np.zeros(0, np.int64)
-    own, borrowed = _evidence(running, in_toxic_text)
-    evidence = np.where(own > 0, np.maximum(own, borrowed), 0)
-    texts, word_ids = texts[in_toxic_text], running.word_ids[in_toxic_text]
-    best = np.zeros(len(is_toxic))
-    np.maximum.at(best, texts, evidence[word_ids])
-    enough = np.clip(np.median(best[is_toxic]), 1e-9, np.log(len(running.words)) + 2)
-    found = distinct(word_ids[evidence[word_ids] >= enough])
-    return found[np.lexsort((-borrowed[found], -own[found]))]
-
-
-def _evidence(running: Sentences, in_toxic_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds that each word is an insult, by its own uses and by its best subsequence's.
-
-    A use counts only after a new word, so that near copies and repeated lines prove nothing.
-    """
-    pairs = np.roll(running.word_ids, 1).astype(np.int64) << 32 | running.word_ids
-    toxic, clean = (
-        np.bincount(distinct(pairs[side]).astype(np.int32), minlength=len(running.words))
-        for side in (in_toxic_text, ~in_toxic_text)
-    )
-    usual = min(toxic.sum() / (toxic.sum() + clean.sum()), 0.9)
-    own = toxic * np.log(_LABEL_ACCURACY / usual) + clean * np.log(
-        (1 - _LABEL_ACCURACY) / (1 - usual)
-    )
-    own[[not word for word in running.words]] = 0
-
-    of_slot, borrowed = np.zeros(SLOTS), np.zeros(len(own))
-    for block, rows, slots, _ in subsequences(running.words):
-        np.add.at(of_slot, slots, own[rows + block.start])
-    for block, rows, slots, _ in subsequences(running.words):
-        np.maximum.at(borrowed, rows + block.start, of_slot[slots])
-    return own, borrowed
-
-
 def _lookalikes(insults: list[str], clean_words: list[str], n_landmarks: int) -> list[str]:
     """The clean words nearest to an insult. As landmarks they let the machine tell them apart."""
     likenesses = SubsequenceKernel(insults).blocks(clean_words)
