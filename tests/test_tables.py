@@ -65,6 +65,18 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert len(data_files(f"{skewed.path}/hour=08")) > 3
 
 
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_one(spark, table):
+    def jobs_to_keep(condition):
+        spark.sparkContext.setJobGroup(condition, "")
+        table.replace(table.read().where(condition))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(condition))
+
+    table.append(rows(spark, *((it, str(it)) for it in range(10, 24))))
+    assert jobs_to_keep("id > 1") >= jobs_to_keep("id = 2") - 1
+    assert values(table.read()) == [(2, "08")]
+    assert values(table.files(), "hour") == ["08"]
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(table):
     table.replace(table.read().where("id > 1").withColumn("id", F.col("id") * 10))
     assert values(table.read()) == [(20, "08"), (30, "09")]
@@ -79,7 +91,7 @@ def test_a_replacement_that_fails_leaves_the_table_alone(table):
 
 def test_the_next_write_finishes_a_swap_that_was_cut_short(spark, table, monkeypatch):
     def lose_a_partition(self, *_):
-        self._empty_partition({"hour": "08"})
+        self._empty_partitions(rows(spark, (0, "08")))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

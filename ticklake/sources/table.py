@@ -260,18 +260,18 @@ class Table:
         is_row = F.isnull(_IS_PLACEHOLDER)
         self.overwrite(staged.where(is_row), arrange)
         sizes = staged.groupBy(*self.partition_by).agg(F.count_if(is_row).alias("size"))
-        for partition in sizes.where("size = 0").drop("size").toLocalIterator():
-            self._empty_partition(partition.asDict())
-
-    def _empty_partition(self, values: dict[str, object]) -> None:
-        """A dynamic overwrite never visits a partition that gets no rows; a static one does."""
-        spec = ", ".join(f"{name} = :{name}" for name in values)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            args=values,
-            table=self.spark.read.load(self.path, self.file_format, self.stored_schema),
-            nothing=no_rows(self.spark, self.stored_schema).drop(*values),
-        )
+        if not (emptied := sizes.where("size = 0")).isEmpty():
+            self._empty_partitions(emptied)
+
+    def _empty_partitions(self, partitions: DataFrame) -> None:
+        """An overwrite visits only partitions that get a file, so each gets one that is hidden."""
+        self._require_writable()
+        options = self._write_options() | {"mapreduce.output.basename": "_emptied"}
+        markers = partitions.select(*self.partition_by, F.lit("").alias("_marker"))
+        markers.write.save(self.path, "text", "overwrite", list(self.partition_by), **options)
+
+    def _write_options(self) -> dict[str, str]:
+        return {"partitionOverwriteMode": "dynamic"} | storage.write_options(self.spark)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return _as_schema(rows, self.stored_schema, optional=self.extras.names)
@@ -285,7 +285,7 @@ class Table:
         rows = self._conform(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        options = {"partitionOverwriteMode": "dynamic"} | storage.write_options(self.spark)
+        options = self._write_options()
         with file_sizing(rows) if self.partition_by else nullcontext():
             rows.write.save(self.path, self.file_format, mode, list(self.partition_by), **options)
 
