@@ -36,7 +36,7 @@ class Stage:
     def run(self) -> Report:
         report = self.work()
         if report.skipped:
-            logger.warning("Skipped %s: %s is missing or empty.", self.name, self.source.path)
+            logger.warning("Skipped %s: %s has no new rows.", self.name, self.source.path)
         else:
             logger.info("Finished %s: %s", self.name, report)
         return report

@@ -34,11 +34,6 @@ class SchemaMismatchError(ValueError):
     """The files of a table do not have the declared columns and types."""
 
 
-def as_they_are(rows: DataFrame) -> DataFrame:
-    """The arrangement for rows of so few partitions that a shuffle would save no files."""
-    return rows
-
-
 def file_id() -> Column:
     """Identifies the file that a stored row comes from. A file that is written anew is another."""
     return F.expr(
