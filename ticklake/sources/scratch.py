@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.session import shared_folder
-from ticklake.sources.storage import OwnPath
+from ticklake.sources.storage import OwnPath, write_options
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnPath:
@@ -25,7 +25,7 @@ class Scratch:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The result outlives executors and changes to its sources."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**write_options(self._spark)).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
