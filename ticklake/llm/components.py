@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.frames import for_skewed_join
 from ticklake.sources.scratch import Scratch
 
 
@@ -12,11 +13,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Roots themselves are not listed. In each pass every node takes its least neighbour as its
     parent. The edge to that parent moves on to the grandparent, and every other edge moves to the
     parents of its ends, so long paths halve. A hub's edges are never gathered: they meet in a
-    partial aggregation, and in joins of stored tables, whose hot keys adaptive execution splits.
+    partial aggregation, and in joins whose hot keys adaptive execution splits.
     """
     edges = scratch.hold(_downhill(edges.toDF("node", "root").withColumn("moved", F.lit(True))))
     while not edges.where("moved").isEmpty():
-        parents = scratch.hold(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = for_skewed_join(edges.groupBy("node").agg(F.min("root").alias("parent")))
         stepped = (
             edges.join(parents, "node")
             .join(parents.toDF("root", "grandparent"), "root", "left")

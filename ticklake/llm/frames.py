@@ -39,6 +39,15 @@ def with_result(
     return evaluate_once(rows, held, argument).withColumn(name, function(F.col(held))).drop(held)
 
 
+def for_skewed_join(summary: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined back to rows with hot keys.
+
+    Adaptive execution splits those keys only if the join shuffles both sides itself, and so must
+    not find this one partitioned already.
+    """
+    return summary.hint("rebalance")
+
+
 def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of the ``rows`` for each value of ``key`` in the single column of ``wanted``.
 
@@ -72,4 +81,5 @@ def shuffled_positions(rows: DataFrame, group: str, order: Column, name: str) ->
         broadcast_if_small(starts), [group, "_slice"]
     )
     end = F.col("_start") + F.col("_end")
-    return explode_range(placed, name, end - F.col("_copies"), end - 1).select(*rows.columns, name)
+    numbered = explode_range(placed, name, end - F.col("_copies"), end - 1, tasks)
+    return numbered.select(*rows.columns, name)

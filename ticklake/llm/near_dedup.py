@@ -8,7 +8,7 @@
    rest are verified against a few pivots at a time.
 
 No bucket is gathered in a task, cut short or expanded into all its pairs. Only the texts of nodes
-that share a bucket are read a second time.
+that share a bucket are set aside for verification.
 """
 
 from dataclasses import dataclass
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from ticklake.llm import sketching
 from ticklake.llm.components import connected_components, relabel
-from ticklake.llm.frames import one_row_per_key
+from ticklake.llm.frames import for_skewed_join, one_row_per_key
 from ticklake.llm.text import or_empty
 from ticklake.operators.rows import broadcast_if_small
-from ticklake.session import checkpoint, parallelism
+from ticklake.session import checkpoint
 from ticklake.sources.scratch import Scratch
 
+_SALTS = 16
 _FIRST_PIVOTS = 8
 
 # Up to this rank, Spark cuts a ranking short in every task before it shuffles the rows.
@@ -92,8 +93,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         components = _LinkSearch(docs, nodes, similarity, scratch).components()
         own_roots = nodes.select("digest", "doc_id", F.col("node").alias("root"))
-        rooted = scratch.hold(relabel(own_roots, "root", components))
-        names = scratch.hold(rooted.groupBy("root").agg(F.min("doc_id").alias("least_id")))
+        rooted = relabel(own_roots, "root", components)
+        names = for_skewed_join(rooted.groupBy("root").agg(F.min("doc_id").alias("least_id")))
         return checkpoint(
             rows.drop("buckets")
             .join(rooted.drop("doc_id").join(names, "root"), "digest")
@@ -104,18 +105,13 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _LinkSearch:
-    """Finds enough verified links to connect whatever the buckets of ``nodes`` can connect.
-
-    Each aggregate is stored before it is joined back, which lets adaptive execution split the
-    join's hot keys.
-    """
+    """Finds enough verified links to connect whatever the buckets of ``nodes`` can connect."""
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch):
         self._similarity, self._scratch, self._hold = similarity, scratch, scratch.hold
-        self._tasks = parallelism(docs.sparkSession)
         placed = nodes.select("node", F.explode("buckets").alias("bucket"))
         sized = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n"))
-        self._members = self._hold(placed.join(self._hold(sized.where("n > 1")), "bucket"))
+        self._members = self._hold(placed.join(for_skewed_join(sized.where("n > 1")), "bucket"))
 
         sharing = nodes.join(self._members.select("node").distinct(), "node")
         wanted = self._hold(sharing.select("node", F.struct("doc_id", "digest").alias("key")))
@@ -137,7 +133,7 @@ class _LinkSearch:
             merged = connected_components(links.select("root", "pivot_root"), self._scratch)
             components = self._hold(relabel(components, "root", merged).unionByName(merged))
             untried = prefixes.join(pivots, ["shingle", "node"], "left_anti")
-            prefixes = self._hold(relabel(untried, "root", merged))
+            prefixes = relabel(untried, "root", merged)
             n_pivots = min(n_pivots * _FIRST_PIVOTS, _MOST_PIVOTS)
         return components
 
@@ -150,12 +146,13 @@ class _LinkSearch:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the stored ``pairs`` whose ``node`` and ``pivot`` are linked."""
-        pairs = broadcast_if_small(pairs)
-        pivot_texts = self._texts.toDF("pivot", "pivot_text").join(pairs, "pivot", "left_semi")
+        pivots = broadcast_if_small(pairs.select("pivot").distinct())
+        pivot_texts = self._texts.toDF("pivot", "pivot_text").join(pivots, "pivot")
         linked = sketching.are_similar(
             F.col("text"), F.col("pivot_text"), self._similarity.width, self._similarity.percent
         )
-        both_texts = self._texts.join(pairs, "node").join(pivot_texts.hint("merge"), "pivot")
+        member_texts = self._texts.join(broadcast_if_small(pairs), "node")
+        both_texts = member_texts.join(pivot_texts.hint("merge"), "pivot")
         return both_texts.where(linked).select(*pairs.columns)
 
     def _undecided(self, tried: DataFrame, components: DataFrame) -> DataFrame:
@@ -165,7 +162,7 @@ class _LinkSearch:
         members = self._hold(relabel(marked.withColumn("root", F.col("node")), "root", components))
         is_open = F.expr("min(root) != max(root) AND (count(*) > 2 OR count(was_tried) = 0)")
         buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-        inside = members.join(self._hold(buckets), "bucket")
+        inside = members.join(for_skewed_join(buckets), "bucket")
         return self._hold(inside.select("node", "root").distinct())
 
     def _prefixes(self, undecided: DataFrame) -> DataFrame:
@@ -197,7 +194,7 @@ class _LinkSearch:
 
     def _contested(self, prefixes: DataFrame) -> DataFrame:
         """The entries that may still link components, marked if theirs is the shingle's largest."""
-        shingles = self._hold(
+        shingles = for_skewed_join(
             prefixes.groupBy("shingle", "root")
             .agg(F.count("*").alias("n"), F.min("size").alias("size"))
             .groupBy("shingle")
@@ -220,11 +217,12 @@ class _LinkSearch:
 
         Those inside attract the most outsiders, and a shingle is settled once none is left.
         """
-        central_first = Window.partitionBy("shingle", "in_largest").orderBy(
-            F.col("size") - F.col("reach"), "node"
-        )
-        ranked = prefixes.withColumn("rank", F.row_number().over(central_first))
-        return ranked.where(F.col("rank") <= count)
+        central_first = Window.orderBy(F.col("size") - F.col("reach"), "node")
+        best = prefixes.withColumn("salt", F.spark_partition_id() % _SALTS)
+        for group in (["shingle", "in_largest", "salt"], ["shingle", "in_largest"]):
+            ranked = best.withColumn("rank", F.row_number().over(central_first.partitionBy(*group)))
+            best = ranked.where(F.col("rank") <= count)
+        return best
 
     def _possible_pairs(self, prefixes: DataFrame, pivots: DataFrame) -> DataFrame:
         overlap = F.least("member.reach", "pivot.reach")
