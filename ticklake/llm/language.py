@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticklake.llm import training_sample
 from ticklake.llm.arrays import blocks, code_points, nystrom_projection
 from ticklake.llm.frames import with_fields
+from ticklake.llm.handover import text_for_python
 from ticklake.llm.text import or_empty
 from ticklake.llm.training_sample import SampleSize
 
@@ -98,7 +99,7 @@ def _excerpt(text: str, chance: np.random.Generator) -> str:
     return " ".join(words[start : start + length])
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         outputs = model.outputs(texts).astype(np.float64).round(4)
@@ -109,7 +110,7 @@ def _prediction(model: LanguageModel) -> Column:
         )
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
-    return predict(or_empty(), _has_letter())
+    return predict(text_for_python(docs), _has_letter())
 
 
 def _has_letter() -> Column:
@@ -123,7 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     nothing to learn from. A text unlike all languages scores near 0. Of tied languages the first by
     name wins. Rows are scored one by one, without a shuffle, so repeated rows stay.
     """
-    return with_fields(docs, _prediction(model))
+    return with_fields(docs, _prediction(docs, model))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
@@ -134,4 +135,4 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if model.languages == [UNDETERMINED]:
         return docs.where(_has_letter())
-    return docs.where(_has_letter() & (_prediction(model)["score"] >= min_score))
+    return docs.where(_has_letter() & (_prediction(docs, model)["score"] >= min_score))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ticklake.llm import sketching
 from ticklake.llm.components import connected_components, relabel
 from ticklake.llm.frames import for_skewed_join, one_row_per_key
+from ticklake.llm.handover import text_for_python
 from ticklake.llm.text import or_empty
 from ticklake.operators.rows import broadcast_if_small
 from ticklake.session import checkpoint
@@ -81,7 +82,7 @@ def _row_key() -> Column:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = sketching.banded_sketch(
-        or_empty(), similarity.width, similarity.bands, similarity.band_size
+        text_for_python(docs), similarity.width, similarity.bands, similarity.band_size
     )
     with Scratch(docs.sparkSession) as scratch:
         sketched = docs.select("doc_id", _digest(), sketch.alias("sketch"))
@@ -116,7 +117,7 @@ class _LinkSearch:
         sharing = nodes.join(self._members.select("node").distinct(), "node")
         wanted = self._hold(sharing.select("node", F.struct("doc_id", "digest").alias("key")))
         self._texts = self._hold(
-            docs.select(_row_key().alias("key"), or_empty().alias("text"))
+            docs.select(_row_key().alias("key"), text_for_python(docs).alias("text"))
             .join(broadcast_if_small(wanted), "key")
             .select("node", "text")
             .dropDuplicates(["node"])

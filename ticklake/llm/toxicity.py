@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from ticklake.llm import training_sample
 from ticklake.llm.arrays import blocks, nystrom_projection
+from ticklake.llm.handover import text_for_python
 from ticklake.llm.sentences import Sentences
 from ticklake.llm.subsequence_kernel import SubsequenceKernel
 from ticklake.llm.suspect_words import suspect_words
-from ticklake.llm.text import or_empty
 from ticklake.llm.training_sample import SampleSize
 
-# The share of an insult's uses that are assumed to be in texts labelled toxic.
-_LABEL_ACCURACY = 0.97
-
 # The slope of the score in the margin. The machine's margins of -1 and 1 score 0.02 and 0.98.
 _SLOPE = 4.0
 
@@ -98,7 +95,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score_texts(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
-    return docs.withColumn("score", score_texts(or_empty()))
+    return docs.withColumn("score", score_texts(text_for_python(docs)))
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:

@@ -53,7 +53,7 @@ def draw(
             room -= row.n_bytes
     entries = f"array<{index.select('fingerprint', 'label').schema.simpleString()}>"
     wanted = docs.sparkSession.range(1, numPartitions=1).select(F.inline(constant(chosen, entries)))
-    texts = docs.select(identity[0], text.alias("text"))
+    texts = docs.select(identity[0], F.make_valid_utf8(text).alias("text"))
     return texts.join(F.broadcast(wanted), "fingerprint").select("text", "label").distinct()
 
 
