@@ -69,7 +69,9 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, tokenizer, library):
     for text, ids, decoded in rows:
         assert ids == library.encode(text or "", add_special_tokens=False).ids
         assert decoded == (text or "")
-    assert "Exchange" not in plan_of(coded)
+    at_once = bpe.round_trip(docs, tokenizer)
+    assert at_once.select("text", "token_ids", "decoded").collect() == rows
+    assert "Exchange" not in plan_of(coded) + plan_of(at_once)
 
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from ticklake.llm.text import or_empty
+from ticklake.llm.arrays import blocks
+from ticklake.llm.frames import with_fields
+from ticklake.llm.handover import text_for_python
 from ticklake.llm.token_automaton import TokenAutomaton
 
 # How byte-level tokenizers cut text into words. No merge crosses a cut.
@@ -28,7 +30,12 @@ _WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A word always ends where Unicode white space begins, and letters end at a full stop or comma.
 # Python's own patterns find those cuts quickly, and the chunks between them are encoded alone.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f" [A-Za-z]++(?=[ .,])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_CHUNK = re.compile(
+    rf" ?[^\W\d_]++(?=[ .,])|\n(?=[^{_SPACE}])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+"
+)
+
+# Batches are worked through in blocks, so that temporary arrays stay small.
+_BLOCK_ROWS, _BLOCK_BYTES = 256, 2**20
 
 _CACHED_CHUNKS = 2**19
 _LONGEST_CACHED_CHUNK = 64
@@ -65,7 +72,7 @@ class Tokenizer:
 
 
 class _Encoder(dict[str, bytes]):
-    """Turns texts into packed 32-bit ids, and remembers a bounded number of short chunks."""
+    """Turns texts into lists of ids, and remembers those of a bounded number of short chunks."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -74,8 +81,12 @@ class _Encoder(dict[str, bytes]):
         longest_first = sorted(tokenizer.added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._encode_part, self._added.split(text)))
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in (it for texts in batches for it in blocks(texts, _BLOCK_ROWS, _BLOCK_BYTES)):
+            parts = map(self._added.split, block.to_pylist())
+            packed = [b"".join(map(self._encode_part, it)) for it in parts]
+            offsets = np.cumsum([0, *map(len, packed)]) // 4
+            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def _encode_part(self, part: str) -> bytes:
         if part in self._tokenizer.added:
@@ -125,13 +136,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(tokenizer)
-        for texts in batches:
-            packed = [encoder.encode(cell.as_py()) for cell in texts]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        return _Encoder(tokenizer).encode(batches)
 
-    return docs.withColumn("token_ids", encode_texts(or_empty()))
+    return docs.withColumn("token_ids", encode_texts(text_for_python(docs)))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -141,15 +148,34 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     are not UTF-8 become U+FFFD.
     """
     labels = tokenizer.labels()
-    unknown = len(labels) - 1
 
     @F.arrow_udf("string")
-    def decode_ids(sequences: pa.Array) -> pa.Array:
-        ids = sequences.flatten().fill_null(unknown).to_numpy()
-        emitted = labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
-        spelled = pa.ListArray.from_arrays(np.append(0, ends), emitted)
-        joined = pc.binary_join(spelled, pa.scalar(b"", labels.type))
-        return pa.array([it.as_py().decode(errors="replace") for it in joined], pa.string())
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sequences in batches:
+            for start in range(0, len(sequences), _BLOCK_ROWS):
+                yield _emit_labels(sequences.slice(start, _BLOCK_ROWS), labels)
 
     return rows.withColumn("decoded", decode_ids("token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, without sending the ids back and forth."""
+    labels = tokenizer.labels()
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _Encoder(tokenizer).encode(batches):
+            fields = ids, _emit_labels(ids, labels)
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+    return with_fields(docs, encode_and_decode(text_for_python(docs)))
+
+
+def _emit_labels(sequences: pa.Array, labels: pa.Array) -> pa.Array:
+    unknown = len(labels) - 1
+    ids = sequences.flatten().fill_null(unknown).to_numpy()
+    emitted = labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
+    spelled = pa.ListArray.from_arrays(np.append(0, ends), emitted)
+    joined = pc.binary_join(spelled, pa.scalar(b"", labels.type))
+    return pa.array([it.decode(errors="replace") for it in joined.to_pylist()], pa.string())

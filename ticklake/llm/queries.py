@@ -23,7 +23,6 @@ from ticklake.llm import (
     toxicity,
 )
 from ticklake.llm.training_sample import in_fold
-from ticklake.operators.rows import evaluate_once
 
 
 def sql(name: str) -> str:
@@ -116,9 +115,7 @@ def token_digests(
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
     tokenizer = bpe.Tokenizer.from_file(path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    once = evaluate_once(encoded.select("doc_id", "token_ids"), "ids", F.col("token_ids"))
-    return bpe.decode(once.selectExpr("doc_id", "ids AS token_ids"), tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
