@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.reply_trees import best_paths
 from ticklake.llm.text import let, or_empty
+from ticklake.operators.rows import union_all
+from ticklake.session import checkpoint
 
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 
@@ -42,7 +44,10 @@ def format_reply_trees(
     A null role or text is empty. Rows that repeat a message's id are all turns, ordered by role
     and text. No text is shortened, so a path must fit into one row, but a tree need not.
     """
-    return _format(best_paths(messages, branches), messages, trained_role)
+    paths = checkpoint(best_paths(messages, branches))
+    key = F.struct("conv_id", "message_id").alias("key")
+    chosen = messages.select(key, "role", "text").join(paths.select(key), "key", "left_semi")
+    return _format(paths, chosen.select("key.*", "role", "text"), trained_role)
 
 
 def format_transcripts(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -59,9 +64,26 @@ def format_transcripts(turns: DataFrame, trained_role: str = "assistant") -> Dat
     return _format(best_paths(chains), messages, trained_role)
 
 
+def _on_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each message once for each path it is on, by a shuffle that also gathers those paths."""
+    spoken = messages.select(
+        "conv_id", "message_id", or_empty("role").alias("role"), or_empty("text").alias("text")
+    )
+    places = paths.select(
+        "conv_id", "message_id", F.struct("branch", "path_score", "depth").alias("place")
+    )
+    its_places = F.collect_list("place").over(Window.partitionBy("conv_id", "message_id"))
+    return (
+        union_all([spoken, places])
+        .repartition("conv_id")
+        .withColumn("places", its_places)
+        .where(F.isnull("place"))
+        .select("conv_id", "role", "text", F.inline("places"))
+    )
+
+
 def _format(paths: DataFrame, messages: DataFrame, trained_role: str) -> DataFrame:
-    key = F.struct("conv_id", "message_id").alias("key")
-    spoken = messages.select(key, or_empty("role").alias("role"), or_empty("text").alias("text"))
+    """``messages`` must be only those on ``paths``, which bounds what a conversation gathers."""
     path = ["conv_id", "branch", "path_score"]
     so_far = (
         Window.partitionBy(*path)
@@ -74,8 +96,7 @@ def _format(paths: DataFrame, messages: DataFrame, trained_role: str) -> DataFra
     in_order = F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))
     trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        paths.select(key, *path, "depth")
-        .join(spoken.where("key.message_id IS NOT NULL"), "key")
+        _on_paths(paths, messages)
         .withColumn("end", F.sum(F.octet_length(turn)).over(so_far) - len(END))
         .groupBy(*path)
         .agg(F.array_join(in_order["turn"], "").alias("formatted"), trained.alias("loss_spans"))

@@ -7,6 +7,7 @@ step is keyed by message and carries no text, so one huge tree spreads over all
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.operators.rows import broadcast_if_small, union_all
 from ticklake.session import checkpoint
 
 
@@ -31,25 +32,31 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             F.coalesce(F.max("score").cast("double"), F.lit(0.0)).alias("score"),
         )
     )
-    *levels, rooted = _climb(checkpoint(links))
-    paths = _best_leaves(rooted, levels[0] if levels else rooted, branches)
-    for exponent, level in reversed(list(enumerate(levels))):
-        paths = _add_ancestors(paths, level, 2**exponent)
+    links = checkpoint(links)
+    jumps, rooted = _climb(links)
+    paths = _best_leaves(rooted, links, branches)
+    for exponent, jump in reversed(list(enumerate(jumps))):
+        paths = _add_ancestors(paths, jump, 2**exponent)
     return paths.select("tree.conv_id", "branch", "path_score", "depth", "message_id")
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
-    """Level k sums the 2^k messages from each one upwards, and names the next one ``above``.
+def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For each k, the messages with the one 2^k ``above`` them; and all with their paths' sums.
 
-    That is null once the root is passed. A level that brings no message to its root is the last.
+    Level k sums the 2^k messages from each one upwards, and ``above`` is null once that passes the
+    root. Trees that are done leave the climb. It ends when no message reaches a root any more.
     """
-    levels, climbing = [links], None
-    while (left := levels[-1].where("above IS NOT NULL").count()) not in (0, climbing):
-        climbing = left
-        low, high = levels[-1].alias("low"), levels[-1].alias("high")
+    level, jumps, finished, before = links, [], [], None
+    while (left := level.where("above IS NOT NULL").count()) not in (0, before):
+        climbing, before = level.where("above IS NOT NULL"), left
+        jumps.append(climbing.select("tree", "message_id", "above"))
+        deep = broadcast_if_small(checkpoint(climbing.select("tree").distinct()))
+        finished.append(level.join(deep, "tree", "left_anti"))
+        level = level.join(deep, "tree", "left_semi")
+        is_next = F.expr("low.tree = high.tree AND low.above = high.message_id")
         doubled = (
-            low.where("above IS NOT NULL")
-            .join(high, F.expr("low.tree = high.tree AND low.above = high.message_id"), "left")
+            climbing.alias("low")
+            .join(level.alias("high"), is_next, "left")
             .selectExpr(
                 "low.tree",
                 "low.message_id",
@@ -58,9 +65,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
                 "low.score + coalesce(high.score, 0) AS score",
             )
         )
-        level = doubled.unionByName(levels[-1].where("above IS NULL"))
-        levels.append(checkpoint(level.repartition("tree", "message_id")))
-    return levels
+        level = checkpoint(doubled.unionByName(level.where("above IS NULL")).hint("rebalance"))
+    return jumps, union_all([*finished, level.where("above IS NULL")])
 
 
 def _best_leaves(rooted: DataFrame, links: DataFrame, branches: int) -> DataFrame:
@@ -69,17 +75,15 @@ def _best_leaves(rooted: DataFrame, links: DataFrame, branches: int) -> DataFram
         F.desc("path_score"), F.desc("depth"), "message_id"
     )
     return (
-        rooted.where("above IS NULL")
-        .join(parents, ["tree", "message_id"], "left_anti")
+        rooted.join(parents, ["tree", "message_id"], "left_anti")
         .selectExpr("tree", "message_id", "score / length AS path_score", "length - 1 AS depth")
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
     )
 
 
-def _add_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFrame:
+def _add_ancestors(paths: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
     """Add to each path the messages that lie ``distance`` above those it has."""
-    jumps = level.where("above IS NOT NULL").select("tree", "message_id", "above")
     both = F.array(
         F.struct("message_id", "depth"),
         F.struct(F.col("above").alias("message_id"), (F.col("depth") - distance).alias("depth")),
