@@ -79,7 +79,7 @@ def test_transcripts_read_back_as_they_were_given(spark):
     turns = table(spark, TURNS, rows)
     digests = chat_digests(with_clashes(turns))
     expected = run_sql(sql("chat_digests"), conversations=turns)
-    assert_same_rows(digests.drop("formatted_chars"), expected)
+    assert_same_rows(digests, expected)
     assert "Python" not in plan_of(digests)
 
 

@@ -1,10 +1,15 @@
 """The production settings on the given tables."""
 
+from hashlib import sha256
+
 import pytest
+import tokenizers
 
 from tests.llm.corpus import run_sql
-from tests.support import assert_same_rows, data_dir
+from tests.llm.test_bpe import tokenizer_file
+from tests.support import assert_same_rows, data_dir, values
 from ticklake.llm import queries
+from ticklake.llm.__main__ import main
 
 
 def given(spark, name, scale="sf0.01"):
@@ -25,7 +30,7 @@ def test_query_returns_what_its_sql_states(spark, name):
 def test_conversations_read_back_as_their_sql_states(spark):
     turns = given(spark, "conversations")
     expected = run_sql(queries.sql("chat_digests"), conversations=turns)
-    assert_same_rows(queries.chat_digests(turns).drop("formatted_chars"), expected)
+    assert_same_rows(queries.chat_digests(turns), expected)
 
 
 @pytest.mark.parametrize(
@@ -40,3 +45,22 @@ def test_held_out_accuracy(spark, query, truth, is_right):
     found = query(spark, data_dir("sf0.01"))
     assert found.count() == given(spark, "documents").count()
     assert share(found.where("held_out").join(given(spark, truth), "doc_id"), is_right) > 0.93
+
+
+def test_token_digests_are_those_of_the_librarys_ids(spark):
+    library = tokenizers.Tokenizer.from_file(tokenizer_file())
+
+    def digests(doc_id, text):
+        ids = library.encode(text, add_special_tokens=False).ids
+        spelled = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        return doc_id, len(ids), *(sha256(it.encode()).hexdigest() for it in spelled)
+
+    texts = values(given(spark, "documents", "sf0.001"), "doc_id", "text")
+    found = queries.token_digests(spark, data_dir("sf0.001"))
+    assert values(found) == [digests(*row) for row in texts]
+
+
+def test_the_command_line_writes_shards_that_grow_only_into_the_new_one(spark, tmp_path):
+    output = str(tmp_path / "shards")
+    main(["document_shards", "--data", data_dir("sf0.001"), "--output", output])
+    assert share(spark.read.parquet(output), "shard < 8 AND grown_shard IN (shard, 8)") == 1

@@ -86,6 +86,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256").drop("n_chars")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with its loss mask."""
+    return chat.format_transcripts(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format transcripts, and digest the turns and the masked text that can be read back."""
     formatted = F.col("formatted")
