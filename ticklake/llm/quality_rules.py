@@ -63,10 +63,8 @@ def fit_references(
     pass for the language. Rows without ``lang`` teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), texts.or_empty().alias("text")).dropna()
-    usable = (
-        evaluate_once(labelled, "words", texts.words_of(F.col("text")))
-        .where(F.size("words") >= max(rules.min_words, 1))
-        .withColumn("fingerprint", F.xxhash64("lang", "text"))
+    usable = labelled.where(texts.has_words(F.col("text"), max(rules.min_words, 1))).withColumn(
+        "fingerprint", F.xxhash64("lang", "text")
     )
     distinct = checkpoint(
         with_fields(usable, texts.character_counts(F.col("text")))
@@ -109,7 +107,8 @@ def _commonest_words(
     weight = 1 / (F.size("words") * F.coalesce("copies", F.lit(1)))
     by_weight = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
     commonest = (
-        usable.join(F.broadcast(most_copied), "fingerprint", "left")
+        evaluate_once(usable, "words", texts.words_of(F.col("text")))
+        .join(F.broadcast(most_copied), "fingerprint", "left")
         .select("lang", "words", weight.alias("weight"))
         .select("lang", "weight", F.explode("words").alias("word"))
         .groupBy("lang", "word")

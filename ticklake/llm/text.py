@@ -47,6 +47,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s"), "")
 
 
+def has_words(text: Column, count: int) -> Column:
+    """Whether there are at least ``count`` words, which is told without reading further."""
+    return text.rlike(rf"\A(?:\s*+\S++){{{count}}}")
+
+
 def lines_of(text: Column) -> Column:
     """The lines that hold a word."""
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
@@ -97,17 +102,16 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
 def count_repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more.
 
-    Each window first becomes one number: a hash of every other word above the window's position.
-    Only windows that share a hash are then spelled out and compared, so the count is exact.
-    ``words`` is read in a loop, so it must come from ``let``.
+    Each window first becomes a hash of every other word. Only windows that share a hash, which
+    most texts have none of, are then spelled out and compared, so the count is exact. ``words`` is
+    read in a loop, so it must come from ``let``.
     """
 
-    def mark(start: Column) -> Column:
-        probes = (F.get(words, start + offset) for offset in range(0, width, 2))
-        return F.shiftleft(F.hash(*probes).cast("long"), 32) + start
+    def probe(word: Column, at: Column) -> Column:
+        return F.hash(word, *(F.get(words, at + offset) for offset in range(2, width, 2)))
 
-    def spell(marked: Column) -> Column:
-        start = marked.bitwiseAND(2**32 - 1).cast("int")
+    def spell(mark: Column) -> Column:
+        start = mark.bitwiseAND(2**32 - 1).cast("int")
         window = F.concat_ws(" ", F.slice(words, start + 1, width))
         return F.struct(window.alias("window"), start.alias("start"))
 
@@ -116,8 +120,12 @@ def count_repeated_words(words: Column, width: int) -> Column:
             F.transform(starts, lambda it, at: F.least(F.get(starts, at + 1) - it, F.lit(width)))
         )
 
-    marks = F.transform(F.sequence(F.lit(0), F.size(words) - width), mark)
-    suspects = _sharing_a_key(marks, lambda it: F.shiftright(it, 32))
-    repeated = _sharing_a_key(F.transform(suspects, spell), lambda it: it["window"])
-    count = let(F.sort_array(repeated["start"]), covered)
-    return F.when(F.size(words) > width, count).otherwise(F.lit(0).cast("long"))
+    def count(hashes: Column) -> Column:
+        marks = F.transform(hashes, lambda it, at: F.shiftleft(it.cast("long"), 32) + at)
+        suspects = _sharing_a_key(marks, lambda it: F.shiftright(it, 32))
+        repeated = _sharing_a_key(F.transform(suspects, spell), lambda it: it["window"])
+        exact = let(F.sort_array(repeated["start"]), covered)
+        return F.when(count_repeats(hashes) > 0, exact).otherwise(F.lit(0).cast("long"))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    return let(F.transform(first_words, probe), count)
