@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticklake.llm.frames import one_row_per_key
 from ticklake.llm.text import or_empty, without_blanks
 from ticklake.operators.rows import explode_range
-from ticklake.session import checkpoint
+from ticklake.session import checkpoint, parallelism
 from ticklake.sources.scratch import Scratch
 
 Digest = Callable[[Column], Column]
@@ -73,14 +73,13 @@ def find_copies(
         return checkpoint(_report(clear, groups, ["digest"], salts).unionByName(by_content))
 
 
-def drop_copies(docs: DataFrame, **options: object) -> DataFrame:
+def drop_copies(docs: DataFrame) -> DataFrame:
     """The one row of each group that ``find_copies`` keeps, unchanged."""
-    digest = options.get("digest", sha256)
-    winners = find_copies(docs, **options).where("kept")
+    winners = find_copies(docs).where("kept")
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.length(or_empty()).alias("n_chars"),
-        digest(without_blanks(or_empty())).alias("digest"),
+        sha256(without_blanks(or_empty())).alias("digest"),
     )
     return one_row_per_key(docs, key, winners.select(F.struct("doc_id", "n_chars", "digest")))
 
@@ -122,8 +121,9 @@ def _combine(salted: DataFrame, scratch: Scratch) -> DataFrame:
 def _report(members: DataFrame, groups: DataFrame, keys: list[str], salts: int) -> DataFrame:
     last_salt = F.when(F.col("is_hot"), salts - 1).otherwise(0)
     per_salt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))).drop("is_hot")
-    joined = members.join(per_salt, [*keys, "salt"])
-    return explode_range(joined, "repeat", F.lit(1), F.col("repeats")).select(
+    joined = members.join(per_salt, [*keys, "salt"]).drop("content")
+    tasks = parallelism(members.sparkSession)
+    return explode_range(joined, "repeat", F.lit(1), F.col("repeats"), tasks).select(
         "doc_id",
         F.expr(_CLAIMANT).alias("keep_id"),
         "group_size",
