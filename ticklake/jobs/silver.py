@@ -1,5 +1,7 @@
 """Bronze to silver: quarantine the rejects, and merge the rest into the stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ticklake.operators import ticks, versions
 from ticklake.operators.merging import match_stored
 from ticklake.operators.rates import DEFAULT_RATE, convert_trades, is_official
 from ticklake.operators.ticks import TickKind
+from ticklake.session import side_by_side
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.tick_index import TickIndex
@@ -31,25 +34,31 @@ def merge_ticks(
     source = lake.table(kind.bronze_table)
     if new_rows is None and not source.exists():
         return Report(skipped=True)
-    lake.table(kind.silver_table).recover()
+    bronze = source.read() if new_rows is None else new_rows
 
-    with Scratch(lake.spark) as scratch:
-        bronze = source.read() if new_rows is None else new_rows
-        collapsed = scratch.hold(ticks.collapse(kind, kind.check(bronze)))
-        read, rejected, keys = collapsed.selectExpr(
-            "coalesce(sum(copies), 0)",
-            "coalesce(sum(copies) FILTER (WHERE rejection_code IS NOT NULL), 0)",
-            "count_if(rejection_code IS NULL)",
-        ).first()
+    def set_aside_rejects() -> None:
         if rejected:
             quarantine.top_up(lake, kind, ticks.rejected(collapsed), new_rows)
 
+    def store_winners() -> int:
+        if not keys:
+            return 0
         winners = ticks.valid(collapsed).drop("copies")
-        if kind is ticks.TRADES and keys:
+        if kind is ticks.TRADES:
             if not is_official(rates):
                 lake.deferred_trades.append(winners)
             winners = convert_trades(winners, rates, default_rate)
-        matched = _upsert(lake, kind, winners, keys, scratch) if keys else 0
+        return _upsert(lake, index, winners, keys, scratch)
+
+    with Scratch(lake.spark) as scratch:
+        parse = partial(scratch.hold, ticks.collapse(kind, kind.check(bronze)))
+        collapsed, index = side_by_side(lake.spark, [parse, partial(TickIndex, lake, kind)])
+        read, rejected, keys = collapsed.selectExpr(
+            "coalesce(sum(copies), 0)",
+            "coalesce(sum(copies) FILTER (WHERE rejection_code IS NOT NULL), 0)",
+            "count_if(rejection_code IS NULL)",
+        ).first()
+        _, matched = side_by_side(lake.spark, [set_aside_rejects, store_winners])
     return Report(
         skipped=read == 0,
         rows_read=read,
@@ -67,17 +76,17 @@ def merge_deferred(lake: Lake, rates: DataFrame) -> None:
         with Scratch(lake.spark) as scratch:
             latest = ticks.deduplicate(waiting, ticks.TRADES.keys)
             winners = scratch.hold(convert_trades(latest, rates))
-            _upsert(lake, ticks.TRADES, winners, winners.count(), scratch)
+            _upsert(lake, TickIndex(lake, ticks.TRADES), winners, winners.count(), scratch)
         lake.deferred_trades.clear()
 
 
-def _upsert(lake: Lake, kind: TickKind, winners: DataFrame, count: int, scratch: Scratch) -> int:
+def _upsert(lake: Lake, index: TickIndex, winners: DataFrame, count: int, scratch: Scratch) -> int:
     """Store those of the ``count`` winners that change silver; return how many keys it had."""
+    kind = index.kind
     target = lake.table(kind.silver_table)
     displaced, matched, unchanged = target.no_rows(), 0, 0
     if target.exists():
-        stored = TickIndex(lake, kind).near_keys(winners)
-        matches = scratch.hold(match_stored(kind, stored, winners, count))
+        matches = scratch.hold(match_stored(kind, index.near_keys(winners), winners, count))
         displaced = matches.where("NOT stays")
         verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
         matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()

@@ -33,7 +33,7 @@ class TickIndex:
     def __init__(self, lake: Lake, kind: TickKind):
         table, notes = lake.table(kind.silver_table), lake.table(f"index_{kind.name}")
         table.recover()
-        self._kind, self._exists, self._rows = kind, table.exists(), table.read(extras=True)
+        self.kind, self._exists, self._rows = kind, table.exists(), table.read(extras=True)
         if self._exists:
             log, tick_id = FileLog(table, notes), kind.id_column
             log.commit(
@@ -50,7 +50,7 @@ class TickIndex:
 
     def near_keys(self, ticks: DataFrame) -> DataFrame:
         """The stored ticks of the files that can hold a key of ``ticks``."""
-        tick_id = self._kind.id_column
+        tick_id = self.kind.id_column
         wanted = ticks.select("symbol", tick_id, _block(tick_id)).toDF("of", "id", "block")
         holds = F.expr("symbol = of AND id BETWEEN first_id AND last_id")
         return self.read(
@@ -60,5 +60,5 @@ class TickIndex:
     def in_hours(self, hours: DataFrame) -> DataFrame:
         """The stored ticks, with their ``hour``, of each ``symbol`` and ``hour`` given."""
         stored = self.read(self.extents.join(hours, SYMBOL_HOUR, "left_semi"))
-        timed = stored.select("*", hour_of(self._kind.time_column))
+        timed = stored.select("*", hour_of(self.kind.time_column))
         return timed.join(hours, SYMBOL_HOUR, "left_semi")
