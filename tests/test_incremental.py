@@ -73,6 +73,23 @@ def test_what_came_in_an_outage_is_made_good_without_new_files(lake, run):
     assert lake.deferred_trades.read().isEmpty()
 
 
+def test_without_look_ahead_a_day_before_the_rates_keeps_the_default_rate(lake):
+    lake.look_ahead = False
+    land(lake.fx_responses, fx_response(RATE))
+    land(lake.bronze_trades, bronze_row(trade_json(p=100)))
+    refresh_lake(lake, default_rate=4.0, retries=0)
+    assert prices(lake) == ([500.0],) * 2
+
+    land(lake.bronze_trades, bronze_row(trade_json(p=10, T=NOON - 30 * DAY), 1))
+    refresh_lake(lake, default_rate=4.0, retries=0)
+    assert restate_rates(lake) == 0
+    assert prices(lake) == ([40.0],) * 2
+
+    land(lake.fx_responses, fx_response(RATE | {"01/12/2025": "6.0"}, 2))
+    refresh_lake(lake, default_rate=4.0, retries=0)
+    assert prices(lake) == ([60.0],) * 2
+
+
 def test_a_rate_published_later_is_applied_and_then_a_rerun_writes_nothing(lake, run):
     land(lake.fx_responses, fx_response(RATE | {"05/01/2026": "6.0"}, 2))
     run()

@@ -99,6 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
             metavar=("TABLE", "PATH"),
             help="read a table from elsewhere",
         )
+        command.add_argument(
+            "--no-look-ahead",
+            dest="look_ahead",
+            action="store_false",
+            help="convert days before the first official rate at the default rate",
+        )
         parameters = inspect.signature(job).parameters
         if "runner" in parameters:
             if "hourly_price" not in parameters:
@@ -133,7 +139,7 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
 
 def _run_job(spark: SparkSession, given: argparse.Namespace, settings: dict) -> None:
     inputs = dict(given.input) | ({"fx_responses": given.rates} if given.rates else {})
-    lake = Lake(spark, given.lake, inputs)
+    lake = Lake(spark, given.lake, inputs, given.look_ahead)
     if "runner" in inspect.signature(given.function).parameters:
         settings["runner"] = Ledger(lake, given.hourly_price).run
     if getattr(given, "take_over", None):

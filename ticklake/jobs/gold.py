@@ -140,12 +140,13 @@ def _candles(
     if not lake.klines.exists():
         return built
     lake.klines.recover()
+    rates = load_rates(lake)
     if minutes is None:
-        missing = klines.missing_candles(lake.klines.read(), built, load_rates(lake))
+        missing = klines.missing_candles(lake.klines.read(), built, rates, lake.look_ahead)
     else:
         weeks = minutes.select(klines.week_of(F.unix_millis("trade_dt")))
         history = lake.klines.read_partitions_of(weeks)
-        missing = klines.missing_candles(history, built, load_rates(lake))
+        missing = klines.missing_candles(history, built, rates, lake.look_ahead)
         missing = missing.join(minutes, candles.KEYS, "left_semi")
     return built.unionByName(scratch.hold(_filed(missing, FROM_KLINE)))
 

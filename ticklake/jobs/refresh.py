@@ -127,7 +127,7 @@ class Delivery:
         rows, rates = self.new_rows[kind], self.rates
         if kind is ticks.TRADES:
             rates = load_rates(self.lake, self.default_rate) if rates is None else rates
-            follow_rates(self.lake, rates)
+            follow_rates(self.lake, rates, self.default_rate)
         if rows.isEmpty():
             return Report(skipped=True)
         report = silver.merge_ticks(self.lake, kind, rates, self.default_rate, new_rows=rows)

@@ -13,7 +13,7 @@ from ticklake.sources.scratch import Scratch
 from ticklake.sources.tick_index import TickIndex
 
 
-def restate_rates(lake: Lake) -> int:
+def restate_rates(lake: Lake, default_rate: float = rates.DEFAULT_RATE) -> int:
     """Convert stored trades again where their rate isn't the official one; return their number.
 
     What each trade had before is kept in the ``restatements`` table. Corrections that were held
@@ -21,15 +21,15 @@ def restate_rates(lake: Lake) -> int:
     """
     with lake.exclusive(TRADES.name, wait=True):
         lake.silver_trades.recover()
-        series = load_rates(lake)
+        series = load_rates(lake, default_rate)
         count = _restate(lake, lake.silver_trades.read(extras=True), series)
-        follow_rates(lake, series)
+        follow_rates(lake, series, default_rate)
         if lake.fact_ohlcv_1m.exists():
             gold.correct_candles(lake)
     return count
 
 
-def follow_rates(lake: Lake, series: DataFrame) -> None:
+def follow_rates(lake: Lake, series: DataFrame, default_rate: float = rates.DEFAULT_RATE) -> None:
     """Leave silver as merging all of bronze again at ``series`` would, without reading bronze.
 
     Trades deferred in an outage are merged, and those of days whose rate has since been published
@@ -37,7 +37,7 @@ def follow_rates(lake: Lake, series: DataFrame) -> None:
     """
     if not rates.is_official(series):
         return
-    silver.merge_deferred(lake, series)
+    silver.merge_deferred(lake, series, default_rate)
     lake.applied_rates.recover()
     if lake.applied_rates.exists():
         day = rates.first_changed_day(lake.applied_rates.read(), series)
@@ -51,7 +51,7 @@ def follow_rates(lake: Lake, series: DataFrame) -> None:
 
 def _restate(lake: Lake, stored: DataFrame, series: DataFrame) -> int:
     with Scratch(lake.spark) as scratch:
-        restated = scratch.hold(rates.restated(stored, series))
+        restated = scratch.hold(rates.restated(stored, series, lake.look_ahead))
         count = restated.count()
         if count:
             lake.restatements.append(restated.withColumn("restated_timestamp", F.lit(epoch.now())))

@@ -44,11 +44,12 @@ def merge_ticks(
         if not keys:
             return 0
         winners = ticks.valid(collapsed).drop("copies")
-        if kind is ticks.TRADES:
-            if not is_official(rates):
-                lake.deferred_trades.append(winners)
-            winners = convert_trades(winners, rates, default_rate)
-        return _upsert(lake, index, winners, keys, scratch)
+        if kind is not ticks.TRADES:
+            return _upsert(lake, index, winners, keys, scratch)
+        if in_outage := not is_official(rates):
+            lake.deferred_trades.append(winners)
+        converted = convert_trades(winners, rates, default_rate, lake.look_ahead)
+        return _upsert(lake, index, converted, keys, scratch, in_outage)
 
     with Scratch(lake.spark) as scratch:
         parse = partial(scratch.hold, ticks.collapse(kind, kind.check(bronze)))
@@ -69,24 +70,32 @@ def merge_ticks(
     )
 
 
-def merge_deferred(lake: Lake, rates: DataFrame) -> None:
+def merge_deferred(lake: Lake, rates: DataFrame, default_rate: float = DEFAULT_RATE) -> None:
     """Merge the trades that came during a rate outage again, at these official ``rates``."""
     waiting = lake.deferred_trades.read()
     if not waiting.isEmpty():
         with Scratch(lake.spark) as scratch:
             latest = ticks.deduplicate(waiting, ticks.TRADES.keys)
-            winners = scratch.hold(convert_trades(latest, rates))
+            winners = scratch.hold(convert_trades(latest, rates, default_rate, lake.look_ahead))
             _upsert(lake, TickIndex(lake, ticks.TRADES), winners, winners.count(), scratch)
         lake.deferred_trades.clear()
 
 
-def _upsert(lake: Lake, index: TickIndex, winners: DataFrame, count: int, scratch: Scratch) -> int:
+def _upsert(
+    lake: Lake,
+    index: TickIndex,
+    winners: DataFrame,
+    count: int,
+    scratch: Scratch,
+    in_outage: bool = False,
+) -> int:
     """Store those of the ``count`` winners that change silver; return how many keys it had."""
     kind = index.kind
     target = lake.table(kind.silver_table)
     displaced, matched, unchanged = target.no_rows(), 0, 0
     if target.exists():
-        matches = scratch.hold(match_stored(kind, index.near_keys(winners), winners, count))
+        stored = index.near_keys(winners)
+        matches = scratch.hold(match_stored(kind, stored, winners, count, in_outage))
         displaced = matches.where("NOT stays")
         verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
         matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()

@@ -130,10 +130,13 @@ def final_minutes(klines: DataFrame) -> DataFrame:
     )
 
 
-def missing_candles(klines: DataFrame, stored: DataFrame, rates: DataFrame) -> DataFrame:
+def missing_candles(
+    klines: DataFrame, stored: DataFrame, rates: DataFrame, look_ahead: bool = True
+) -> DataFrame:
     """Candles, in both currencies, for minutes in which the exchange traded and we have none."""
     missing = final_minutes(klines).where("trade_count > 0").join(stored, candles.KEYS, "left_anti")
-    rated = with_rate(missing, rates, epoch.period_number(F.unix_millis("trade_dt"), epoch.DAY))
+    day = epoch.period_number(F.unix_millis("trade_dt"), epoch.DAY)
+    rated = with_rate(missing, rates, day, look_ahead=look_ahead)
     converted = rated.withColumns({f"{name}_brl": F.expr(f"{name} * usd_brl") for name in _PRICES})
     return converted.select(*schemas.CANDLES.names)
 

@@ -24,7 +24,9 @@ _MAX_PUSHED_RANGES = 32
 _RATE = ("usd_brl", "exchange_date")
 
 
-def match_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: int) -> DataFrame:
+def match_stored(
+    kind: TickKind, stored: DataFrame, new: DataFrame, count: int, in_outage: bool = False
+) -> DataFrame:
     """The stored ticks that share a key with one of the ``count`` new ones.
 
     Each has its key, its partition, its time, and whether it ``stays`` or gives way.
@@ -39,7 +41,8 @@ def match_stored(kind: TickKind, stored: DataFrame, new: DataFrame, count: int)
         near = near.distinct()
     pairs = near.alias("old").join(new.alias("new"), kind.keys)
     old_place = (f"old.{name}" for name in place)
-    return pairs.select(*kind.keys, *old_place, _old_stays(kind).alias("stays")).distinct()
+    stays = _old_stays(kind, in_outage).alias("stays")
+    return pairs.select(*kind.keys, *old_place, stays).distinct()
 
 
 def _near(stored: DataFrame, new: DataFrame, id_column: str, shift: int) -> DataFrame:
@@ -65,11 +68,11 @@ def covering_ranges(ascending: Sequence[int], limit: int) -> list[tuple[int, int
     return list(zip(edges[::2], edges[1::2], strict=True))
 
 
-def _old_stays(kind: TickKind) -> Column:
+def _old_stays(kind: TickKind, in_outage: bool) -> Column:
     """A stored tick stays if it arrived later, or is the very same row converted the same way.
 
-    One that does not tell its arrival counts as earlier. A trade converted at an official rate
-    never gives way to one at the default rate.
+    One that does not tell its arrival counts as earlier. In an outage of the rate source, a trade
+    converted at an official rate never gives way.
     """
 
     def both(names: Sequence[str]) -> list[Column]:
@@ -79,5 +82,5 @@ def _old_stays(kind: TickKind) -> Column:
     if kind is not TRADES:
         return old >= new
     old_rate, new_rate = both(_RATE)
-    would_spoil = F.isnotnull("old.exchange_date") & F.isnull("new.exchange_date")
+    would_spoil = F.isnotnull("old.exchange_date") & F.lit(in_outage)
     return (old > new) | ((old == new) & (old_rate == new_rate)) | would_spoil

@@ -167,7 +167,7 @@ def _priced(trades: DataFrame) -> DataFrame:
     )
 
 
-def restated(trades: DataFrame, rates: DataFrame) -> DataFrame:
+def restated(trades: DataFrame, rates: DataFrame, look_ahead: bool = True) -> DataFrame:
     """The stored trades whose conversion is missing or not the official one, converted again.
 
     ``old_usd_brl`` and ``old_exchange_date`` keep what they had. Without official rates there
@@ -178,7 +178,7 @@ def restated(trades: DataFrame, rates: DataFrame) -> DataFrame:
     )
     same_rate = F.expr("old_usd_brl <=> usd_brl AND old_exchange_date <=> exchange_date")
     is_wrong = ~same_rate | F.isnull("old_price_brl")
-    converted = convert_trades(before, rates)
+    converted = convert_trades(before, rates, look_ahead=look_ahead)
     return converted.where(F.isnotnull("exchange_date") & is_wrong).drop("old_price_brl")
 
 

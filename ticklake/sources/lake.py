@@ -20,11 +20,19 @@ class Lake:
     """The tables under ``root``, a path or URI of any file system that Spark can write.
 
     ``inputs`` points tables, by attribute name, at Parquet data elsewhere. Those are only read.
+    Days before the first official rate take that rate or, without ``look_ahead``, the default one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        inputs: Mapping[str, str] | None = None,
+        look_ahead: bool = True,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.look_ahead = look_ahead
         self.lease_ms = lock.LEASE_MS
         self._leases: list[lock.Lease] = []
         table = self._table
