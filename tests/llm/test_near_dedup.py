@@ -6,10 +6,12 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, table, with_clashes
 from tests.support import assert_same_rows, values
+from ticklake.llm import near_dedup
 from ticklake.llm.components import connected_components
 from ticklake.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from ticklake.llm.queries import sql
 from ticklake.llm.sketching import shingle_hashes, shingle_set, similarity_sketch
+from ticklake.session import session_setting
 from ticklake.sources.scratch import Scratch
 
 
@@ -41,6 +43,13 @@ def test_components_match_all_pairs(spark):
     assert_same_rows(find_near_copies(docs), run_sql(sql("near_copies"), documents=docs))
 
 
+def test_components_are_the_same_when_no_side_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "broadcast_if_small", lambda rows: rows)
+    docs = documents(spark, hard_texts())
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(find_near_copies(docs), run_sql(sql("near_copies"), documents=docs))
+
+
 def test_odd_rows(spark):
     long_text = prose(40_000, 850)
     rows = [*odd_rows(), (5, long_text + " and more"), (None, long_text.upper())]
