@@ -100,6 +100,14 @@ def test_mass_copies_do_not_become_the_language(spark):
     assert quality_rules.drop_rejected(docs, quality_rules.fit_references(docs)).count() == 90
 
 
+def test_references_do_not_change_when_every_one_of_many_texts_is_repeated(spark):
+    rows = [(it, prose(25, it), "aa") for it in range(2_500)]
+    (once,), (twice,) = (quality_rules.fit_references(documents(spark, rows * n)) for n in (1, 2))
+    assert twice.words == once.words
+    assert twice.word_shares == pytest.approx(once.word_shares)
+    assert twice.class_shares == pytest.approx(once.class_shares)
+
+
 def test_without_references_the_base_rules_decide(spark):
     assert quality_rules.fit_references(documents(spark, [])) == []
     assert quality_rules.judge(documents(spark, []), []).collect() == []

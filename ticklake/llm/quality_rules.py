@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ticklake.llm import text as texts
 from ticklake.llm.frames import constant, with_fields
 from ticklake.llm.text import CHARACTER_CLASSES, let
-from ticklake.operators.rows import evaluate_once
+from ticklake.operators.rows import broadcast_if_small, evaluate_once
 from ticklake.session import checkpoint
 
 MAX_LANGUAGES = 10_000
 
-_MOST_COPIED_TEXTS = 1_000
+# A text that is more than this share of its language's rows is a mass copy.
+MASS_COPY_SHARE = 0.001
 
 _REFERENCES = """array<struct<
     lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>>"""
@@ -59,8 +60,8 @@ def fit_references(
 ) -> list[Reference]:
     """A reference for each ``lang``, from all its texts of at least ``rules.min_words`` words.
 
-    Long and short texts weigh the same, and mass copies weigh as one text, so that neither can
-    pass for the language. Rows without ``lang`` teach nothing.
+    Every row weighs the same, however long its text, but all rows of a mass copy together weigh as
+    one. So no single text can pass for the language. Rows without ``lang`` teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), texts.or_empty().alias("text")).dropna()
     usable = labelled.where(texts.has_words(F.col("text"), max(rules.min_words, 1))).withColumn(
@@ -71,23 +72,33 @@ def fit_references(
         .groupBy("lang", "fingerprint", *CHARACTER_CLASSES)
         .agg(F.count("*").alias("copies"))
     )
-    class_shares = _mean_class_shares(distinct)
-    common = _commonest_words(usable, distinct, common_words)
+    weighed = _with_weights(distinct)
+    class_shares = _mean_class_shares(weighed)
+    common = _commonest_words(usable, weighed, common_words)
     return [
         Reference(
             lang,
             shares,
             [word for word, _ in common.get(lang, [])],
-            [weight / n_texts for _, weight in common.get(lang, [])],
+            [weight / total_weight for _, weight in common.get(lang, [])],
         )
-        for lang, n_texts, shares in class_shares
+        for lang, total_weight, shares in class_shares
     ]
 
 
-def _mean_class_shares(distinct: DataFrame) -> list[tuple[str, int, list[float]]]:
-    length = sum(F.col(name) for name in CHARACTER_CLASSES)
-    shares = F.array(*(F.avg(F.col(name) / length) for name in CHARACTER_CLASSES))
-    languages = distinct.groupBy("lang").agg(F.count("*"), shares).orderBy("lang")
+def _with_weights(distinct: DataFrame) -> DataFrame:
+    """Add the ``weight`` that all ``copies`` of a text have together."""
+    totals = checkpoint(distinct.groupBy("lang").agg(F.sum("copies").alias("n_rows")))
+    is_mass_copy = F.col("copies") > MASS_COPY_SHARE * F.col("n_rows")
+    weight = F.when(is_mass_copy, 1).otherwise(F.col("copies"))
+    return distinct.join(broadcast_if_small(totals), "lang").withColumn("weight", weight)
+
+
+def _mean_class_shares(weighed: DataFrame) -> list[tuple[str, int, list[float]]]:
+    """Each language with its total weight and its weighted mean share of each character class."""
+    per_character = F.col("weight") / sum(F.col(name) for name in CHARACTER_CLASSES)
+    shares = [F.sum(F.col(name) * per_character) / F.sum("weight") for name in CHARACTER_CLASSES]
+    languages = weighed.groupBy("lang").agg(F.sum("weight"), F.array(*shares)).orderBy("lang")
     found = languages.take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it cannot hold languages.")
@@ -95,20 +106,15 @@ def _mean_class_shares(distinct: DataFrame) -> list[tuple[str, int, list[float]]
 
 
 def _commonest_words(
-    usable: DataFrame, distinct: DataFrame, limit: int
+    usable: DataFrame, weighed: DataFrame, limit: int
 ) -> dict[str, list[tuple[str, float]]]:
     """Each language's commonest words of letters, with their shares summed over its texts."""
-    most_copied = (
-        distinct.where("copies > 1")
-        .orderBy(F.desc("copies"), "fingerprint")
-        .limit(_MOST_COPIED_TEXTS)
-        .select("fingerprint", "copies")
-    )
+    mass_copies = checkpoint(weighed.where("weight < copies").select("fingerprint", "copies"))
     weight = 1 / (F.size("words") * F.coalesce("copies", F.lit(1)))
     by_weight = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
     commonest = (
         evaluate_once(usable, "words", texts.words_of(F.col("text")))
-        .join(F.broadcast(most_copied), "fingerprint", "left")
+        .join(broadcast_if_small(mass_copies), "fingerprint", "left")
         .select("lang", "words", weight.alias("weight"))
         .select("lang", "weight", F.explode("words").alias("word"))
         .groupBy("lang", "word")
