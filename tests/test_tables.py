@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, values
 from ticklake import session
 from ticklake.schemas import LONG, STRING, struct
-from ticklake.sources import lock, partitions, storage
+from ticklake.sources import file_sizes, lock, partitions, storage
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.snapshot import Snapshot
 from ticklake.sources.table import SchemaMismatchError, Table
@@ -162,6 +162,18 @@ def test_overlapping_settings_end_with_the_callers_value(spark):
     assert spark.conf.get(name, None) is None
 
 
+def test_a_small_write_does_not_shrink_the_files_of_a_large_one_beside_it(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    large, small = (file_sizes.file_sizing(spark.range(count)) for count in (10**12, 1))
+    large.__enter__()
+    with small:
+        beside_the_large = int(spark.conf.get(name))
+        large.__exit__(None, None, None)
+        alone = int(spark.conf.get(name))
+    assert (beside_the_large, alone) == (file_sizes.MAX_TASK_BYTES, file_sizes.MIN_TASK_BYTES)
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_run_that_could_not_renew_its_claim_writes_nothing_more(lake, monkeypatch):
     def unreachable(*_):
         raise Py4JError("the store does not answer")

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import itemgetter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,9 @@ RECOMMENDED_SETTINGS = {
 Result = TypeVar("Result")
 
 _settings_lock = threading.Lock()
-_originals: dict[tuple[int, str], list[str | None]] = {}
+
+# For each session and setting: the caller's value, and the value that each open block wants.
+_overrides: dict[tuple[int, str], tuple[str | None, dict[object, object]]] = {}
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
@@ -69,27 +72,32 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+def session_setting(
+    spark: SparkSession, name: str, value: object, choose: Callable[[list], object] = itemgetter(-1)
+) -> Iterator[None]:
     """Apply a Spark setting for the length of a block and put the caller's value back.
 
-    Blocks in several threads may overlap, and then see each other's value until the last ends.
+    Blocks in several threads may overlap. ``choose`` picks among the values of those that are still
+    open, by default the latest.
     """
-    key = (id(spark), name)
+    key, block = (id(spark), name), object()
     with _settings_lock:
-        originals = _originals.setdefault(key, [])
-        originals.append(spark.conf.get(name, None))
-        spark.conf.set(name, value)
+        original, wanted = _overrides.get(key, (spark.conf.get(name, None), {}))
+        spark.conf.set(name, choose([*wanted.values(), value]))
+        wanted[block] = value
+        _overrides[key] = original, wanted
     try:
         yield
     finally:
         with _settings_lock:
-            original = originals.pop()
-            if original is None:
+            del wanted[block]
+            if not wanted:
+                del _overrides[key]
+            remaining = choose(list(wanted.values())) if wanted else original
+            if remaining is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, original)
-            if not originals:
-                del _originals[key]
+                spark.conf.set(name, remaining)
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -17,11 +17,13 @@ def file_sizing(rows: DataFrame) -> Iterator[None]:
     """Split a partition once it exceeds a task's fair share of ``rows``, or a good file size.
 
     Opening a file costs more than a few rows do, so even a tiny write is spread over all cores.
+    Spark has one such size for a session. Writes that overlap get the largest of theirs, so a small
+    one cannot shatter a large one into tiny files, and no task gets more than a good file size.
     """
     spark = rows.sparkSession
     share = min(max(_input_bytes(rows) // (2 * parallelism(spark)), MIN_TASK_BYTES), MAX_TASK_BYTES)
     with (
-        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", share),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", share, max),
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
     ):
         yield

@@ -4,6 +4,7 @@ import dataclasses
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.operators.rows import union_all
-from ticklake.session import session_setting
+from ticklake.session import session_setting, side_by_side
 from ticklake.sources import storage
 from ticklake.sources.file_sizes import file_sizing
 from ticklake.sources.literals import no_rows
@@ -253,9 +254,11 @@ class Table:
             self.overwrite(staged, arrange)
             return
         is_row = F.isnull(_IS_PLACEHOLDER)
-        self.overwrite(staged.where(is_row), arrange)
         sizes = staged.groupBy(*self.partition_by).agg(F.count_if(is_row).alias("size"))
-        if not (emptied := sizes.where("size = 0")).isEmpty():
+        emptied = sizes.where("size = 0")
+        refill = partial(self.overwrite, staged.where(is_row), arrange)
+        all_refilled, _ = side_by_side(self.spark, [emptied.isEmpty, refill])
+        if not all_refilled:
             self._empty_partitions(emptied)
 
     def _empty_partitions(self, partitions: DataFrame) -> None:
