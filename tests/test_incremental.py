@@ -90,6 +90,23 @@ def test_without_look_ahead_a_day_before_the_rates_keeps_the_default_rate(lake):
     assert prices(lake) == ([60.0],) * 2
 
 
+def test_with_global_ids_a_trade_replaces_one_of_another_symbol(lake):
+    lake.global_ids = True
+    land(lake.fx_responses, fx_response(RATE))
+    first, second, third = (
+        bronze_row(trade_json(s=symbol, p=offset), offset)
+        for offset, symbol in enumerate(["AUSDT", "BUSDT", "CUSDT"], 1)
+    )
+    land(lake.bronze_trades, first, second)
+    refresh_lake(lake, retries=0)
+    assert values(lake.silver_trades.read(), "symbol") == ["busdt"]
+
+    land(lake.bronze_trades, third)
+    refresh_lake(lake, retries=0)
+    assert values(lake.silver_trades.read(), "symbol") == ["cusdt"]
+    assert prices(lake) == ([15.0],) * 2
+
+
 def test_a_rate_published_later_is_applied_and_then_a_rerun_writes_nothing(lake, run):
     land(lake.fx_responses, fx_response(RATE | {"05/01/2026": "6.0"}, 2))
     run()

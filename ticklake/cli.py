@@ -105,6 +105,11 @@ def build_parser() -> argparse.ArgumentParser:
             action="store_false",
             help="convert days before the first official rate at the default rate",
         )
+        command.add_argument(
+            "--global-ids",
+            action="store_true",
+            help="merge ticks on their id alone, for feeds that number them across symbols",
+        )
         parameters = inspect.signature(job).parameters
         if "runner" in parameters:
             if "hourly_price" not in parameters:
@@ -139,7 +144,7 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
 
 def _run_job(spark: SparkSession, given: argparse.Namespace, settings: dict) -> None:
     inputs = dict(given.input) | ({"fx_responses": given.rates} if given.rates else {})
-    lake = Lake(spark, given.lake, inputs, given.look_ahead)
+    lake = Lake(spark, given.lake, inputs, given.look_ahead, given.global_ids)
     if "runner" in inspect.signature(given.function).parameters:
         settings["runner"] = Ledger(lake, given.hourly_price).run
     if getattr(given, "take_over", None):

@@ -52,7 +52,7 @@ def merge_ticks(
         return _upsert(lake, index, converted, keys, scratch, in_outage)
 
     with Scratch(lake.spark) as scratch:
-        parse = partial(scratch.hold, ticks.collapse(kind, kind.check(bronze)))
+        parse = partial(scratch.hold, ticks.collapse(kind, kind.check(bronze), _keys(lake, kind)))
         collapsed, index = side_by_side(lake.spark, [parse, partial(TickIndex, lake, kind)])
         read, rejected, keys = collapsed.selectExpr(
             "coalesce(sum(copies), 0)",
@@ -75,12 +75,16 @@ def merge_deferred(lake: Lake, rates: DataFrame, default_rate: float = DEFAULT_R
     waiting = lake.deferred_trades.read()
     if not waiting.isEmpty():
         with Scratch(lake.spark) as scratch:
-            latest = ticks.deduplicate(waiting, ticks.TRADES.keys)
+            latest = ticks.deduplicate(waiting, _keys(lake, ticks.TRADES))
             winners = scratch.hold(convert_trades(latest, rates, default_rate, lake.look_ahead))
             _upsert(lake, TickIndex(lake, ticks.TRADES), winners, winners.count(), scratch)
         lake.deferred_trades.clear()
 
 
+def _keys(lake: Lake, kind: TickKind) -> list[str]:
+    return [kind.id_column] if lake.global_ids else kind.keys
+
+
 def _upsert(
     lake: Lake,
     index: TickIndex,
@@ -90,17 +94,17 @@ def _upsert(
     in_outage: bool = False,
 ) -> int:
     """Store those of the ``count`` winners that change silver; return how many keys it had."""
-    kind = index.kind
+    kind, keys = index.kind, _keys(lake, index.kind)
     target = lake.table(kind.silver_table)
     displaced, matched, unchanged = target.no_rows(), 0, 0
     if target.exists():
-        stored = index.near_keys(winners)
-        matches = scratch.hold(match_stored(kind, stored, winners, count, in_outage))
+        stored = index.near_ids(winners) if lake.global_ids else index.near_keys(winners)
+        matches = scratch.hold(match_stored(kind, stored, winners, count, in_outage, keys))
         displaced = matches.where("NOT stays")
-        verdicts = matches.groupBy(*kind.keys).agg(F.bool_or("stays").alias("stays"))
+        verdicts = matches.groupBy(*keys).agg(F.bool_or("stays").alias("stays"))
         matched, unchanged = verdicts.agg(F.count("*"), F.count_if("stays")).first()
         if 0 < unchanged < count:
-            winners = scratch.hold(winners.join(verdicts.where("stays"), kind.keys, "left_anti"))
+            winners = scratch.hold(winners.join(verdicts.where("stays"), keys, "left_anti"))
     if unchanged < count:
         gold.mark_stale(lake, kind, winners, displaced)
         target.upsert(winners, kind.keys, replacing=displaced)

@@ -25,24 +25,30 @@ _RATE = ("usd_brl", "exchange_date")
 
 
 def match_stored(
-    kind: TickKind, stored: DataFrame, new: DataFrame, count: int, in_outage: bool = False
+    kind: TickKind,
+    stored: DataFrame,
+    new: DataFrame,
+    count: int,
+    in_outage: bool = False,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """The stored ticks that share a key with one of the ``count`` new ones.
 
-    Each has its key, its partition, its time, and whether it ``stays`` or gives way.
+    Each has its id, its partition, its time, and whether it ``stays`` or gives way. The ``keys``
+    are by default symbol and id.
     """
-    place = ["partition_date", kind.time_column]
-    narrow = stored.select(*kind.keys, *place, *ARRIVAL, *(_RATE if kind is TRADES else ()))
+    place = [*kind.keys, "partition_date", kind.time_column]
+    narrow = stored.select(*place, *ARRIVAL, *(_RATE if kind is TRADES else ()))
     near = _near(narrow, new, kind.id_column, shift=(count // _STRETCHES).bit_length())
     if count <= MAX_BROADCAST_ROWS:
         new = F.broadcast(new)
     else:
         # All copies of a stored tick would otherwise meet in one task.
         near = near.distinct()
-    pairs = near.alias("old").join(new.alias("new"), kind.keys)
+    pairs = near.alias("old").join(new.alias("new"), list(keys or kind.keys))
     old_place = (f"old.{name}" for name in place)
     stays = _old_stays(kind, in_outage).alias("stays")
-    return pairs.select(*kind.keys, *old_place, stays).distinct()
+    return pairs.select(*old_place, stays).distinct()
 
 
 def _near(stored: DataFrame, new: DataFrame, id_column: str, shift: int) -> DataFrame:

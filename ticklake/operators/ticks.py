@@ -153,10 +153,11 @@ def current(kind: TickKind, bronze: DataFrame) -> DataFrame:
     return deduplicate(valid(kind.check(bronze)), kind.keys)
 
 
-def collapse(kind: TickKind, checked: DataFrame) -> DataFrame:
+def collapse(kind: TickKind, checked: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each key's winning row and each distinct rejected row, with the ``copies`` it stands for.
 
     One pass and one shuffle serve both silver and quarantine, so payloads are parsed only once.
+    The ``keys`` are by default symbol and id.
     """
     is_rejected = F.isnotnull("rejection_reason")
     slim = checked.drop("topic", "bronze_symbol").withColumns(
@@ -165,8 +166,8 @@ def collapse(kind: TickKind, checked: DataFrame) -> DataFrame:
             "_reject": F.when(is_rejected, F.struct(*ARRIVAL, "raw_json")),
         }
     )
-    keys = [*kind.keys, "_reject"]
-    return latest_per_key(slim, keys, ARRIVAL, copies=F.count("*")).drop("_reject")
+    identity = [*(keys or kind.keys), "_reject"]
+    return latest_per_key(slim, identity, ARRIVAL, copies=F.count("*")).drop("_reject")
 
 
 def key_collisions(trades: DataFrame, keys: Sequence[str]) -> DataFrame:

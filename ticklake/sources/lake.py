@@ -21,6 +21,7 @@ class Lake:
 
     ``inputs`` points tables, by attribute name, at Parquet data elsewhere. Those are only read.
     Days before the first official rate take that rate or, without ``look_ahead``, the default one.
+    Ids count per symbol. With ``global_ids`` a tick replaces any of its id, whatever the symbol.
     """
 
     def __init__(
@@ -29,10 +30,12 @@ class Lake:
         root: str,
         inputs: Mapping[str, str] | None = None,
         look_ahead: bool = True,
+        global_ids: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.look_ahead = look_ahead
+        self.global_ids = global_ids
         self.lease_ms = lock.LEASE_MS
         self._leases: list[lock.Lease] = []
         table = self._table

@@ -57,6 +57,12 @@ class TickIndex:
             self.extents.join(wanted, holds & (_block("first_id") == F.col("block")))
         )
 
+    def near_ids(self, ticks: DataFrame) -> DataFrame:
+        """The stored ticks of the files that can hold an id of ``ticks`` under any symbol."""
+        blocks = ticks.select(_block(self.kind.id_column)).distinct()
+        in_block = _block("first_id") == F.col("block")
+        return self.read(self.extents.join(blocks, in_block, "left_semi"))
+
     def in_hours(self, hours: DataFrame) -> DataFrame:
         """The stored ticks, with their ``hour``, of each ``symbol`` and ``hour`` given."""
         stored = self.read(self.extents.join(hours, SYMBOL_HOUR, "left_semi"))
