@@ -39,8 +39,13 @@ def or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _without_spaces(text: Column) -> Column:
+    """Most blanks are spaces, and a plain replacement takes them out far faster than a pattern."""
+    return F.replace(text, F.lit(" "))
+
+
 def without_blanks(text: Column) -> Column:
-    return F.regexp_replace(text, r"\s+", "")
+    return F.regexp_replace(_without_spaces(text), r"\s+", "")
 
 
 def words_of(text: Column) -> Column:
@@ -80,11 +85,14 @@ def character_counts(text: Column) -> Column:
             lambda it: it.withField("other", rest_size - sum(it[name] for name in rarer)),
         )
 
-    blanks = F.octet_length(text) - F.octet_length(without_blanks(text))
+    def divide(unusual: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(_without_spaces(text))
+        blanks = spaces + F.octet_length(unusual) - F.octet_length(without_blanks(unusual))
+        rest = F.regexp_replace(unusual, _BLANK_OR_LOWER, "")
+        return F.struct(blanks.alias("blank"), rest.alias("rest"))
+
     # A class of single characters is a table lookup, much faster than a range or a property.
-    unusual = F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
-    rest = F.regexp_replace(unusual, _BLANK_OR_LOWER, "")
-    return let(F.struct(blanks.alias("blank"), rest.alias("rest")), count)
+    return let(let(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), divide), count)
 
 
 def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
