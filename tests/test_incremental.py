@@ -18,6 +18,7 @@ from tests.support import (
     frame,
     fx_response,
     land,
+    quote,
     quote_json,
     run_sql,
     trade,
@@ -32,6 +33,7 @@ from ticklake.jobs.restatement import restate_rates
 from ticklake.operators.ticks import TRADES
 from ticklake.plans import sql
 from ticklake.sources.tick_index import TickIndex
+from ticklake.streaming import spread_windows
 from ticklake.streaming.price_board import maintain_price_board
 from ticklake.streaming.silver import follow_bronze
 from ticklake.streaming.spread_windows import maintain_spread_windows
@@ -250,6 +252,42 @@ def test_live_views_equal_a_batch_over_silver_after_every_kind_of_change(lake, t
     assert values(lake.price_board.read(), "price_brl", "update_id") == [(40.0, 2)]
 
 
+def test_a_view_keeps_the_hours_that_a_rewrite_left_as_they_were(spark, lake):
+    trades, view = lake.silver_trades, lake.trade_matches
+    land(trades, trade(1, NOON), trade(2, NOON + 5 * HOUR))
+    land(lake.silver_book_ticker, quote(1, NOON), quote(2, NOON + 5 * HOUR))
+    match_trades(lake)
+    at_noon = data_files(f"{view.path}/hour={NOON // HOUR}")
+
+    changed = [trade(1, NOON, price_brl=60.0), trade(2, NOON + 5 * HOUR, 99.0)]
+    trades.upsert(frame(spark, trades.schema, changed), TRADES.keys)
+    match_trades(lake)
+    assert values(view.read(), "trade_id", "is_outside") == [(1, False), (2, True)]
+    assert at_noon and at_noon < data_files(view.path)
+
+
+def test_a_view_that_stopped_half_way_is_redone_though_silver_changed_back(
+    spark, lake, monkeypatch
+):
+    quotes, write = lake.silver_book_ticker, spread_windows.replace_hours
+
+    def catch_up_with(ask):
+        quotes.replace(frame(spark, quotes.schema, [quote(1, NOON, ask=ask)] * 2))
+        maintain_spread_windows(lake)
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise InterruptedError
+
+    catch_up_with(11.0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(spread_windows, "replace_hours", write_and_stop)
+        catch_up_with(12.0)
+    assert values(lake.spread_windows.read(), "avg_spread") == [3.0] * 5
+    catch_up_with(11.0)
+    assert values(lake.spread_windows.read(), "avg_spread") == [2.0] * 5
+
+
 def test_backfill_and_refresh_correct_each_others_candles(lake):
     def page(page_id, *candles):
         request = {"symbol": "AAAUSDT", "kline_interval": "1m", "http_status": 200}
