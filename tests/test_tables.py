@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import data_files, values
+from tests.support import data_files, frame, values
 from ticklake import session
 from ticklake.schemas import LONG, STRING, struct
 from ticklake.sources import file_sizes, lock, partitions, storage
@@ -65,6 +65,24 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert len(data_files(f"{skewed.path}/hour=08")) > 3
 
 
+def test_deep_partitions_are_read_from_their_paths_and_still_pruned(spark, tmp_path, capsys):
+    schema = struct(id=LONG, symbol=STRING, day=STRING, hour=STRING)
+    deep = Table(spark, str(tmp_path / "day=x y" / "deep"), schema, ["symbol", "day", "hour"])
+    # Made up for the test: symbols that a path has to escape.
+    symbols = ["plain", "a/b", "a b+c", "100%", "%2F", "x/hour=1", "a:b*[c]?{d,e}", "_a", None]
+    stored = [(number, symbol, "2026-01-05", "07") for number, symbol in enumerate(symbols)]
+    given = frame(spark, schema, [dict(zip(schema.names, it, strict=True)) for it in stored])
+    deep.append(given)
+    assert values(deep.read()) == stored
+    assert values(deep.files(), *deep.partition_by) == values(given, *deep.partition_by)
+
+    one = deep.read_partitions_of(given.where("symbol = 'a/b'"))
+    one.explain()
+    assert "PartitionFilters: []" in capsys.readouterr().out
+    assert values(one, "id") == [1]
+    assert [file_sizes.scanned_bytes(one)] == values(deep.files().where("symbol = 'a/b'"), "length")
+
+
 def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_one(spark, table):
     def jobs_to_keep(condition):
         spark.sparkContext.setJobGroup(condition, "")
