@@ -65,6 +65,14 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert len(data_files(f"{skewed.path}/hour=08")) > 3
 
 
+def test_a_large_write_gives_each_small_partition_one_file(spark, tmp_path):
+    even = Table(spark, str(tmp_path / "even"), SCHEMA, ["hour"])
+    ids = spark.range(3_000_000, numPartitions=8)
+    even.append(ids.selectExpr("xxhash64(id) AS id", "string(id % 200) AS hour"))
+    assert len(data_files(even.path)) == 200
+    assert even.read().count() == 3_000_000
+
+
 def test_deep_partitions_are_read_from_their_paths_and_still_pruned(spark, tmp_path, capsys):
     schema = struct(id=LONG, symbol=STRING, day=STRING, hour=STRING)
     deep = Table(spark, str(tmp_path / "day=x y" / "deep"), schema, ["symbol", "day", "hour"])
