@@ -8,10 +8,11 @@ import pytest
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, values
+from tests.support import NOON, data_files, frame, land, trade, values
 from ticklake import session
 from ticklake.schemas import LONG, STRING, struct
 from ticklake.sources import file_sizes, lock, partitions, storage
+from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.snapshot import Snapshot
 from ticklake.sources.table import SchemaMismatchError, Table
@@ -213,3 +214,19 @@ def test_a_run_that_could_not_renew_its_claim_writes_nothing_more(lake, monkeypa
         with pytest.raises(lock.LeaseLostError):
             lake.alerts.append(lake.alerts.no_rows())
     lake.alerts.append(lake.alerts.no_rows())
+
+
+def test_a_claimed_table_is_listed_again_only_after_a_write(spark, lake):
+    trades, context = lake.silver_trades, spark.sparkContext
+    land(trades, *(trade(1, NOON, symbol=f"s{it}") for it in range(40)))
+    with lake.exclusive():
+        context.setJobGroup(lake.root, "")
+        for _ in range(3):
+            trades.read()
+        assert len(context.statusTracker().getJobIdsForGroup(lake.root)) == 1
+        assert trades.files().count() == 40
+        land(trades, trade(2, NOON))
+        assert trades.read().count() == trades.files().count() == 41
+
+    land(Lake(spark, lake.root).silver_trades, trade(3, NOON))
+    assert trades.read().count() == 42
