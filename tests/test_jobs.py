@@ -23,7 +23,17 @@ from tests.support import (
     write_snapshot,
 )
 from ticklake.functions.epoch import DAY, HOUR, MINUTE
-from ticklake.jobs import alerting, backfill, compaction, gates, gold, refresh, reporting, silver
+from ticklake.jobs import (
+    alerting,
+    backfill,
+    compaction,
+    gates,
+    gold,
+    quarantine,
+    refresh,
+    reporting,
+    silver,
+)
 from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.ledger import Ledger
 from ticklake.jobs.restatement import restate_rates
@@ -51,6 +61,21 @@ def landed(lake):
     return lake
 
 
+def test_a_repeated_merge_counts_only_the_rejects_in_bronze_again(landed, monkeypatch):
+    count, grouped = quarantine._count, {}
+
+    def watched_count(rows, name):
+        grouped[name] = rows.count()
+        return count(rows, name)
+
+    monkeypatch.setattr(quarantine, "_count", watched_count)
+    rates = load_rates(landed)
+    for _ in range(2):
+        silver.merge_ticks(landed, ticks.TRADES, rates, new_rows=landed.bronze_trades.read())
+    assert grouped == {"held": 2, "copies": 2}
+    assert landed.quarantine_trades.read().count() == 2
+
+
 def test_a_full_rerun_rewrites_no_silver_file_and_doubles_no_fact(landed):
     first = refresh.refresh_lake(landed, retries=0)
     assert first[refresh.TRADES_STAGE] == Report(rows_read=4, rows_rejected=2, keys_inserted=2)

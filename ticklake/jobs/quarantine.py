@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
 from ticklake.operators import ticks
-from ticklake.operators.rows import explode_range
+from ticklake.operators.rows import broadcast_if_small, explode_range
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
@@ -40,6 +40,8 @@ def top_up(
         if new_rows is not None and not counted.where("held > 0").isEmpty():
             # A new row that is known already is a replay or one more copy. Bronze knows which.
             landed = lake.table(kind.bronze_table).read_partitions_of(new_rows)
+            arrivals = broadcast_if_small(counted.select(*ticks.ARRIVAL))
+            landed = landed.join(arrivals, list(ticks.ARRIVAL), "left_semi")
             counted = scratch.hold(counted.drop("copies").join(_count(landed, "copies"), _IDENTITY))
         if lacking := counted.selectExpr("sum(greatest(copies - held, 0))").first()[0]:
             tasks = lacking // _ROWS_PER_TASK or None
