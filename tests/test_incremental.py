@@ -203,6 +203,14 @@ def test_a_merge_opens_only_the_files_that_can_hold_its_keys(spark, lake):
     assert values(stored.where("symbol = 's2' AND trade_id = 49"), "trade_date") == ["2026-03-06"]
 
 
+def test_a_file_is_found_once_however_many_of_its_keys_return(lake, monkeypatch):
+    land(lake.silver_trades, *(trade(it, NOON + it * MINUTE) for it in range(-300, 300)))
+    index = TickIndex(lake, TRADES)
+    assert index.near_keys(lake.silver_trades.read().where("trade_id = -1")).count() == 600
+    monkeypatch.setattr(index, "read", lambda extents: extents)
+    assert index.near_keys(lake.silver_trades.read().where("trade_id >= 0")).count() == 1
+
+
 def rewrite_unnoticed(file, content):
     before = file.stat()
     file.write_bytes(content)

@@ -18,6 +18,9 @@ SYMBOL_HOUR = ["symbol", "hour"]
 # Ranges are noted per block of 2^16 ids, so that one stray id does not widen them.
 _BLOCK_BITS = 16
 
+# The ids that are looked for go together in runs of up to 2^8.
+_RUN_BITS = 8
+
 
 def hour_of(millis: Column | str) -> Column:
     return epoch.period_number(millis, epoch.HOUR).alias("hour")
@@ -61,11 +64,14 @@ class TickIndex:
     def near_keys(self, ticks: DataFrame) -> DataFrame:
         """The stored ticks of the files that can hold a key of ``ticks``."""
         tick_id = self.kind.id_column
-        wanted = ticks.select("symbol", tick_id, _block(tick_id)).toDF("of", "id", "block")
-        holds = F.expr("symbol = of AND id BETWEEN first_id AND last_id")
-        return self.read(
-            self.extents.join(wanted, holds & (_block("first_id") == F.col("block")))
-        )
+        # Ranges meet ranges. Single ticks would each meet every stored hour of their block.
+        runs = ticks.groupBy("symbol", F.shiftright(tick_id, _RUN_BITS))
+        wanted = runs.agg(*_id_range(tick_id, tick_id)).toDF("of", "run", "low", "high")
+        blocks = self.extents.groupBy("file_id", "symbol", _block("first_id"))
+        held = blocks.agg(*_id_range("first_id", "last_id"))
+        overlaps = F.expr("symbol = of AND low <= last_id AND high >= first_id")
+        in_block = _block("low") == F.col("block")
+        return self.read(held.join(wanted, in_block & overlaps, "left_semi"))
 
     def near_ids(self, ticks: DataFrame) -> DataFrame:
         """The stored ticks of the files that can hold an id of ``ticks`` under any symbol."""
