@@ -1,12 +1,14 @@
 """Jobs that do only what is new end where a batch run would, whatever happens in between."""
 
 import os
+import re
 from functools import partial
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     NOON,
@@ -320,3 +322,25 @@ def test_backfill_and_refresh_correct_each_others_candles(lake):
     assert backfill.load_klines(lake) == {}
     backfill.backfill_candles(lake)
     assert stored() == [("kline", 1.0), ("kline", 8.0), ("trades", 10.0)]
+
+
+def test_a_backfill_broadcasts_no_list_of_minutes(lake, monkeypatch, capsys):
+    request = {"symbol": "AAAUSDT", "kline_interval": "1m", "http_status": 200}
+    body = str([[NOON + MINUTE, 2, 2, 2, 2, 1, 0, 1, 1]])
+    page = request | {"page_id": 1, "fetched_timestamp": NOON + HOUR, "body": body}
+    land(lake.fx_responses, fx_response(RATE))
+    land(lake.silver_trades, trade(1, NOON))
+    land(lake.kline_pages, page)
+    backfill.backfill_candles(lake)
+    land(lake.kline_pages, page | {"page_id": 2})
+    start = DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows):
+        rows.explain()
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+    backfill.backfill_candles(lake)
+    on_minutes = r"(\w+Join) \[.*(?:trade_dt|open_time).*Left(?:Semi|Anti)"
+    assert set(re.findall(on_minutes, capsys.readouterr().out)) == {"SortMergeJoin"}
+    assert values(lake.fact_ohlcv_1m.read(), "close") == [2.0, 10.0]

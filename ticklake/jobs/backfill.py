@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.jobs import gold
 from ticklake.operators import klines
-from ticklake.operators.rows import latest_per_key
+from ticklake.operators.rows import latest_per_key, shuffled
 from ticklake.operators.ticks import TRADES
 from ticklake.sources.file_log import FileLog
 from ticklake.sources.lake import Lake
@@ -44,7 +44,7 @@ def _merge(lake: Lake, decoded: DataFrame) -> None:
     table, new = lake.klines, decoded.select("*", klines.week_of("open_time"))
     table.recover()
     stored = table.read_partitions_of(new, extras=True)
-    rivals = stored.join(new, list(klines.KEYS), "left_semi")
+    rivals = stored.join(shuffled(new), list(klines.KEYS), "left_semi")
     gold.mark_stale_candles(lake, klines.final_minutes(new.unionByName(rivals)))
     if table.exists():
         new = latest_per_key(stored.unionByName(new), klines.KEYS, klines.RECENCY)

@@ -12,7 +12,7 @@ from ticklake.functions import epoch
 from ticklake.jobs.exchange_rates import load_rates
 from ticklake.jobs.stages import Report
 from ticklake.operators import candles, klines, liquidity, ticks
-from ticklake.operators.rows import union_all
+from ticklake.operators.rows import shuffled, union_all
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.file_sizes import scanned_bytes
 from ticklake.sources.lake import Lake
@@ -82,12 +82,12 @@ def correct_candles(lake: Lake) -> Report:
         hours = touched.select("symbol", hour_of(F.unix_millis("trade_dt"))).distinct()
         minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
         nearby = TickIndex(lake, ticks.TRADES).in_hours(hours).select("*", minute)
-        trades = nearby.join(touched, candles.KEYS, "left_semi").drop("trade_dt")
+        trades = nearby.join(shuffled(touched), candles.KEYS, "left_semi").drop("trade_dt")
         recomputed = _candles(lake, trades, touched, scratch)
 
         before = table.read_partitions_of(touched, extras=True)
-        _note_changes(lake, before.join(touched, candles.KEYS, "left_semi"), recomputed)
-        untouched = before.join(touched, candles.KEYS, "left_anti")
+        _note_changes(lake, before.join(shuffled(touched), candles.KEYS, "left_semi"), recomputed)
+        untouched = before.join(shuffled(touched), candles.KEYS, "left_anti")
         table.replace_partitions(untouched.unionByName(recomputed), vacated=touched)
         _strike_off(lake.stale_candles)
         return _report(trades, recomputed, _TRADES_IN_CANDLE)
@@ -147,7 +147,7 @@ def _candles(
         weeks = minutes.select(klines.week_of(F.unix_millis("trade_dt")))
         history = lake.klines.read_partitions_of(weeks)
         missing = klines.missing_candles(history, built, rates, lake.look_ahead)
-        missing = missing.join(minutes, candles.KEYS, "left_semi")
+        missing = missing.join(shuffled(minutes), candles.KEYS, "left_semi")
     return built.unionByName(scratch.hold(_filed(missing, FROM_KLINE)))
 
 

@@ -9,7 +9,7 @@ from ticklake.functions.json_text import parse_json
 from ticklake.functions.text import finite_number, whole_number
 from ticklake.operators import candles
 from ticklake.operators.rates import with_rate
-from ticklake.operators.rows import evaluate_once, latest_per_key
+from ticklake.operators.rows import evaluate_once, latest_per_key, shuffled
 from ticklake.session import parallelism
 
 # The most candles that the exchange returns for one request.
@@ -134,7 +134,8 @@ def missing_candles(
     klines: DataFrame, stored: DataFrame, rates: DataFrame, look_ahead: bool = True
 ) -> DataFrame:
     """Candles, in both currencies, for minutes in which the exchange traded and we have none."""
-    missing = final_minutes(klines).where("trade_count > 0").join(stored, candles.KEYS, "left_anti")
+    traded = final_minutes(klines).where("trade_count > 0")
+    missing = traded.join(shuffled(stored), candles.KEYS, "left_anti")
     day = epoch.period_number(F.unix_millis("trade_dt"), epoch.DAY)
     rated = with_rate(missing, rates, day, look_ahead=look_ahead)
     converted = rated.withColumns({f"{name}_brl": F.expr(f"{name} * usd_brl") for name in _PRICES})
