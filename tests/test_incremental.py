@@ -29,11 +29,12 @@ from tests.support import (
     write_snapshot,
 )
 from ticklake.functions.epoch import DAY, HOUR, MINUTE
-from ticklake.jobs import backfill, gates
+from ticklake.jobs import backfill, gates, gold
 from ticklake.jobs.refresh import refresh_lake, refresh_silver
 from ticklake.jobs.restatement import restate_rates
 from ticklake.operators.ticks import TRADES
 from ticklake.plans import sql
+from ticklake.sources.scratch import Scratch
 from ticklake.sources.tick_index import TickIndex
 from ticklake.streaming import spread_windows
 from ticklake.streaming.price_board import maintain_price_board
@@ -344,3 +345,17 @@ def test_a_backfill_broadcasts_no_list_of_minutes(lake, monkeypatch, capsys):
     on_minutes = r"(\w+Join) \[.*(?:trade_dt|open_time).*Left(?:Semi|Anti)"
     assert set(re.findall(on_minutes, capsys.readouterr().out)) == {"SortMergeJoin"}
     assert values(lake.fact_ohlcv_1m.read(), "close") == [2.0, 10.0]
+
+
+def test_trades_become_candles_before_they_meet_the_stale_minutes(lake, monkeypatch, capsys):
+    land(lake.silver_trades, trade(1, NOON), trade(2, NOON + MINUTE))
+    gold.publish_candles(lake)
+    land(lake.silver_trades, trade(3, NOON + 1, 20.0))
+    gold.mark_stale(lake, TRADES, lake.silver_trades.read().where("trade_id = 3"))
+    hold = Scratch.hold
+    monkeypatch.setattr(Scratch, "hold", lambda it, rows: rows.explain() or hold(it, rows))
+    assert gold.correct_candles(lake).rows_read == 2
+    plan = capsys.readouterr().out
+    assert re.search(r"Join \[.*trade_dt", plan).start() < plan.index("partial_min_by(price")
+    assert values(lake.fact_ohlcv_1m.read(), "close", "trade_count") == [(10.0, 1), (20.0, 2)]
+    assert values(lake.candle_changes.read(), "change_kind") == ["recomputed"]

@@ -80,9 +80,7 @@ def correct_candles(lake: Lake) -> Report:
     with Scratch(lake.spark) as scratch:
         touched = scratch.hold(_filed(stale.distinct(), FROM_TRADES))
         hours = touched.select("symbol", hour_of(F.unix_millis("trade_dt"))).distinct()
-        minute = epoch.period_start("trade_timestamp", epoch.MINUTE).alias("trade_dt")
-        nearby = TickIndex(lake, ticks.TRADES).in_hours(hours).select("*", minute)
-        trades = nearby.join(shuffled(touched), candles.KEYS, "left_semi").drop("trade_dt")
+        trades = TickIndex(lake, ticks.TRADES).in_hours(hours)
         recomputed = _candles(lake, trades, touched, scratch)
 
         before = table.read_partitions_of(touched, extras=True)
@@ -135,8 +133,12 @@ def _filed(rows: DataFrame, origin: str) -> DataFrame:
 def _candles(
     lake: Lake, trades: DataFrame, minutes: DataFrame | None, scratch: Scratch
 ) -> DataFrame:
-    """The candles of ``trades``, and the exchange's for the others of ``minutes``, or of all."""
-    built = scratch.hold(_filed(candles.candles(trades), FROM_TRADES))
+    """The candles of ``minutes``, or of all: from ``trades``, or else the exchange's."""
+    traded = candles.candles(trades)
+    if minutes is not None:
+        # Choosing among the candles, not among their trades, keeps the trades out of the shuffle.
+        traded = traded.join(shuffled(minutes.select(*candles.KEYS).distinct()), candles.KEYS)
+    built = scratch.hold(_filed(traded, FROM_TRADES))
     if not lake.klines.exists():
         return built
     lake.klines.recover()
