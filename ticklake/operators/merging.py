@@ -2,7 +2,7 @@
 
 A key can come again under any date, so the tick index chooses the files to search. Ids grow with
 time, so within those files new ticks lie in a few short stretches of ids. These let the scan skip
-row groups by their statistics, and keep the other rows out of the shuffle.
+row groups by their statistics. A filter of the new keys keeps the other rows out of the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.operators.key_filter import candidates
 from ticklake.operators.rows import MAX_BROADCAST_ROWS, shuffled
 from ticklake.operators.ticks import ARRIVAL, TRADES, TickKind
 
@@ -24,6 +25,11 @@ _MAX_PUSHED_RANGES = 32
 _RATE = ("usd_brl", "exchange_date")
 
 
+def fits_broadcast(count: int) -> bool:
+    """Whether so many new ticks can be sent to every task that reads stored ones."""
+    return count <= MAX_BROADCAST_ROWS
+
+
 def match_stored(
     kind: TickKind,
     stored: DataFrame,
@@ -32,27 +38,28 @@ def match_stored(
     in_outage: bool = False,
     keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The stored ticks that share a key with one of the ``count`` new ones.
+    """The stored ticks that share a key with one of the new ones, which are ``count`` at most.
 
     Each has its id, its partition, its time, and whether it ``stays`` or gives way. The ``keys``
     are by default symbol and id.
     """
+    keys = list(keys or kind.keys)
     place = [*kind.keys, "partition_date", kind.time_column]
     narrow = stored.select(*place, *ARRIVAL, *(_RATE if kind is TRADES else ()))
     near = _near(narrow, new, kind.id_column, shift=(count // _STRETCHES).bit_length())
-    if count <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(count):
         new = F.broadcast(new)
     else:
         # All copies of a stored tick would otherwise meet in one task.
-        near, new = near.distinct(), shuffled(new)
-    pairs = near.alias("old").join(new.alias("new"), list(keys or kind.keys))
+        near, new = candidates(near, new, keys).distinct(), shuffled(new)
+    pairs = near.alias("old").join(new.alias("new"), keys)
     old_place = (f"old.{name}" for name in place)
     stays = _old_stays(kind, in_outage).alias("stays")
     return pairs.select(*old_place, stays).distinct()
 
 
 def _near(stored: DataFrame, new: DataFrame, id_column: str, shift: int) -> DataFrame:
-    """The stored ticks in the same stretches of ``2 ** shift`` ids as new ones."""
+    """The stored ticks in a few ranges that cover the new ones' stretches of ``2 ** shift`` ids."""
     stretch = f"shiftright({id_column}, {shift})"
     listed = new.selectExpr(stretch).distinct().limit(_MAX_STRETCHES + 1).collect()
     if not 0 < len(listed) <= _MAX_STRETCHES:
@@ -62,8 +69,7 @@ def _near(stored: DataFrame, new: DataFrame, id_column: str, shift: int) -> Data
         f"{id_column} BETWEEN {first << shift}L AND {((last + 1) << shift) - 1}L"
         for first, last in covering_ranges(stretches, _MAX_PUSHED_RANGES)
     )
-    in_stretches = f"{stretch} IN ({', '.join(f'{number}L' for number in stretches)})"
-    return stored.where(in_ranges).where(in_stretches)
+    return stored.where(in_ranges)
 
 
 def covering_ranges(ascending: Sequence[int], limit: int) -> list[tuple[int, int]]:

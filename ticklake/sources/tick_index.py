@@ -5,10 +5,13 @@ time need not lie in the date it is filed under. The index is derived from the f
 brought up to date whenever it is opened, so it stays right after any writer and any crash.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
+from ticklake.operators.rows import broadcast_if_small
 from ticklake.operators.ticks import TickKind
 from ticklake.sources.file_log import FileLog, in_files
 from ticklake.sources.lake import Lake
@@ -61,6 +64,15 @@ class TickIndex:
         """All ticks of the files that these rows of ``self.extents`` describe."""
         return in_files(self._rows, extents).drop("file_id") if self._exists else self._rows
 
+    def within_stored_ids(self, ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those ``ticks`` whose ``keys`` can be stored already. Most lie beyond all stored ids."""
+        tick_id = self.kind.id_column
+        scope = [name for name in keys if name != tick_id]
+        blocks = self.extents.groupBy(*scope, _block("first_id"))
+        held = broadcast_if_small(blocks.agg(*_id_range("first_id", "last_id")))
+        ranged = ticks.select("*", _block(tick_id)).join(held, [*scope, "block"])
+        return ranged.where(f"{tick_id} BETWEEN first_id AND last_id").select(*ticks.columns)
+
     def near_keys(self, ticks: DataFrame) -> DataFrame:
         """The stored ticks of the files that can hold a key of ``ticks``."""
         tick_id = self.kind.id_column
