@@ -1,11 +1,15 @@
-"""Merges with too many keys to broadcast shuffle only the rows that those keys can concern."""
+"""Large merges use all cores, and shuffle only the stored rows that their keys can concern."""
+
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NOON, bronze_row, land, quote, quote_json, values
+from tests.support import NOON, bronze_row, frame, land, quote, quote_json, values
 from ticklake.jobs import silver
 from ticklake.operators import key_filter, merging
 from ticklake.operators.ticks import QUOTES
+from ticklake.sources import file_sizes
 
 
 def shuffled_rows(rows):
@@ -76,3 +80,25 @@ def test_a_key_filter_misses_no_key_and_repeats_no_row(spark, monkeypatch, words
     wanted = spark.range(-900, 900, 3).selectExpr("int(id) AS id")
     found = key_filter.candidates(spark.range(-900, 900), wanted.union(wanted), ["id"])
     assert values(found.where("id % 3 = 0"), "id") == list(range(-900, 900, 3))
+
+
+def test_a_delivery_in_one_file_is_parsed_by_all_cores(spark, lake, monkeypatch):
+    shares = []
+
+    def watched_check(bronze):
+        shares.extend(values(bronze.groupBy(F.spark_partition_id()).count(), "count"))
+        return QUOTES.check(bronze)
+
+    monkeypatch.setattr(file_sizes, "MIN_TASK_BYTES", 1_000)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [bronze_row(quote_json(u=it), it) for it in range(100 * cores)]
+    bronze = lake.bronze_book_ticker
+    bronze.overwrite(frame(spark, bronze.schema, rows), arrange=lambda it: it.coalesce(1))
+    assert silver.merge_ticks(lake, replace(QUOTES, check=watched_check)).keys_inserted == len(rows)
+    assert max(shares) <= 100 and sum(shares) == len(rows)
+
+
+def test_rows_that_are_spread_already_are_not_shuffled(spark):
+    rows = spark.range(1_000_000)
+    assert file_sizes.evenly_spread(rows) is rows
+    assert file_sizes.evenly_spread(rows.where("id < 0")).isEmpty()

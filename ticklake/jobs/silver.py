@@ -12,6 +12,7 @@ from ticklake.operators.merging import fits_broadcast, match_stored
 from ticklake.operators.rates import DEFAULT_RATE, convert_trades, is_official
 from ticklake.operators.ticks import TickKind
 from ticklake.session import side_by_side
+from ticklake.sources.file_sizes import evenly_spread
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
 from ticklake.sources.tick_index import TickIndex
@@ -36,6 +37,10 @@ def merge_ticks(
         return Report(skipped=True)
     bronze = source.read() if new_rows is None else new_rows
 
+    def parse() -> DataFrame:
+        checked = kind.check(evenly_spread(bronze))
+        return scratch.hold(ticks.collapse(kind, checked, _keys(lake, kind)))
+
     def set_aside_rejects() -> None:
         if rejected:
             quarantine.top_up(lake, kind, ticks.rejected(collapsed), new_rows)
@@ -52,7 +57,6 @@ def merge_ticks(
         return _upsert(lake, index, converted, keys, scratch, in_outage)
 
     with Scratch(lake.spark) as scratch:
-        parse = partial(scratch.hold, ticks.collapse(kind, kind.check(bronze), _keys(lake, kind)))
         collapsed, index = side_by_side(lake.spark, [parse, partial(TickIndex, lake, kind)])
         read, rejected, keys = collapsed.selectExpr(
             "coalesce(sum(copies), 0)",
