@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bronze_row, frame, land, quote, quote_json, values
+from tests.support import NOON, bronze_row, data_files, frame, land, quote, quote_json, values
 from ticklake.jobs import silver
 from ticklake.operators import key_filter, merging
 from ticklake.operators.ticks import QUOTES
-from ticklake.sources import file_sizes
+from ticklake.sources import file_sizes, tick_index
+from ticklake.sources.table import Table
 
 
 def shuffled_rows(rows):
@@ -102,3 +104,33 @@ def test_rows_that_are_spread_already_are_not_shuffled(spark):
     rows = spark.range(1_000_000)
     assert file_sizes.evenly_spread(rows) is rows
     assert file_sizes.evenly_spread(rows.where("id < 0")).isEmpty()
+
+
+def test_only_the_final_files_of_a_rewrite_get_statistics_and_dictionaries(lake, monkeypatch):
+    table, swap_in, staged = lake.silver_book_ticker, Table._swap_in, set()
+
+    def encodings(folder):
+        files = [pq.read_metadata(it) for it in data_files(folder)]
+        filled = [it for it in files if it.num_rows]
+        spreads = [it.row_group(0).column(it.schema.names.index("spread")) for it in filled]
+        return {(it.is_stats_set, it.has_dictionary_page) for it in spreads}
+
+    def watched_swap(*arguments):
+        staged.update(encodings(table._staging))
+        swap_in(*arguments)
+
+    land(table, *(quote(it, NOON) for it in range(100)))
+    monkeypatch.setattr(Table, "_swap_in", watched_swap)
+    table.replace_partitions(table.read().where("update_id > 0"))
+    assert (staged, encodings(table.path)) == ({(False, False)}, {(True, True)})
+    assert values(table.read(), "update_id") == list(range(1, 100))
+
+
+def test_the_index_adds_up_exact_checksums_without_wide_sums(spark, lake, capsys):
+    stored = [quote(it, NOON, ask=float(it)) for it in range(-50, 50)]
+    rows = frame(spark, lake.silver_book_ticker.schema, stored)
+    digests = values(rows.select(F.xxhash64("update_id", "quote_timestamp", *QUOTES.usd_prices)))
+    checksum = rows.agg(tick_index._checksum(QUOTES))
+    checksum.explain()
+    assert "decimal" not in capsys.readouterr().out
+    assert values(checksum, "checksum") == [sum(digest for (digest,) in digests)]

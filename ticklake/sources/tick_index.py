@@ -36,7 +36,9 @@ def _block(name: str) -> Column:
 def _checksum(kind: TickKind) -> Column:
     """Covers ids, times and USD prices. It adds up alike however ticks are dealt into files."""
     digest = F.xxhash64(kind.id_column, kind.time_column, *kind.usd_prices)
-    return F.sum(digest.cast("decimal(20, 0)")).alias("checksum")
+    # Its halves add up as plain integers. A wider sum would build objects for every row.
+    high, low = F.sum(F.shiftright(digest, 32)), F.sum(digest.bitwiseAND(2**32 - 1))
+    return (high.cast("decimal(20, 0)") * 2**32 + low).alias("checksum")
 
 
 def _id_range(first: str, last: str) -> list[Column]:
