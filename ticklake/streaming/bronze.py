@@ -11,6 +11,7 @@ from ticklake.operators import records
 from ticklake.operators.monitoring import LOG_PARTITION, with_pending
 from ticklake.session import side_by_side
 from ticklake.sources import kafka
+from ticklake.sources.file_sizes import evenly_spread
 from ticklake.sources.lake import Lake
 from ticklake.sources.scratch import Scratch
 from ticklake.streaming import runner
@@ -42,9 +43,9 @@ def ingest_bronze(
     # Only the first batch after a start can have been written, wholly or in part, before.
     may_be_replay = True
 
-    def land(routed: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_be_replay
-        routed.persist()
+        routed = records.route(evenly_spread(batch)).persist()
         try:
             destinations = routed.agg(F.collect_set("destination")).first()[0]
             writes = [partial(_write, lake, routed, name, may_be_replay) for name in destinations]
@@ -62,7 +63,7 @@ def ingest_bronze(
             routed.unpersist()
         may_be_replay = False
 
-    runner.run(lake, {"bronze": records.route(log).writeStream.foreachBatch(land)}, every)
+    runner.run(lake, {"bronze": log.writeStream.foreachBatch(land)}, every)
 
 
 def replay_dead_letters(lake: Lake) -> int:
