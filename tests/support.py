@@ -170,6 +170,24 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count what their largest shuffle wrote."""
+
+    def counts(node) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from counts(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            yield from counts(node.plan())
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan()), default=0)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB over a snapshot folder."""
     with duckdb.connect() as connection:

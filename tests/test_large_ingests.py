@@ -4,10 +4,21 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, data_files, frame, land, log_record, trade_json, values
+from tests.support import (
+    NOON,
+    data_files,
+    frame,
+    land,
+    log_record,
+    shuffled_rows,
+    trade_json,
+    values,
+)
 from ticklake.functions.epoch import HOUR
 from ticklake.operators import records
+from ticklake.session import session_setting
 from ticklake.sources import file_sizes
+from ticklake.sources.table import Table
 from ticklake.streaming import bronze
 
 
@@ -37,3 +48,21 @@ def test_a_log_in_one_file_is_routed_by_all_cores(spark, lake, monkeypatch):
     bronze.ingest_bronze(lake)
     assert max(shares) <= 100
     assert values(lake.bronze_trades.read(), "kafka_offset") == list(range(count))
+
+
+def test_a_replay_does_not_shuffle_the_bronze_rows_beside_its_letters(spark, lake, monkeypatch):
+    append, shuffles = Table.append, []
+
+    def watched_append(table, rows):
+        shuffles.append(shuffled_rows(rows))
+        append(table, rows)
+
+    # Made up for the test: a payload with a byte that is not UTF-8.
+    damaged = log_record(b"\xff" + trade_json().encode(), 1_000)
+    land(lake.log_records, damaged, *(log_record(trade_json(), it) for it in range(1_000)))
+    bronze.ingest_bronze(lake)
+    monkeypatch.setattr(Table, "append", watched_append)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert bronze.replay_dead_letters(lake) == 1
+    assert shuffles == [1]
+    assert values(lake.bronze_trades.read(), "kafka_offset") == list(range(1_001))

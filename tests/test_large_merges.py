@@ -6,7 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, bronze_row, data_files, frame, land, quote, quote_json, values
+from tests.support import (
+    NOON,
+    bronze_row,
+    data_files,
+    frame,
+    land,
+    quote,
+    quote_json,
+    shuffled_rows,
+    values,
+)
 from ticklake.jobs import silver
 from ticklake.operators import key_filter, merging
 from ticklake.operators.ticks import QUOTES
@@ -14,24 +24,6 @@ from ticklake.sources import file_sizes, tick_index
 from ticklake.sources.table import Table
 
 
-def shuffled_rows(rows):
-    """Compute ``rows``, and count what their largest shuffle wrote."""
-
-    def counts(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "ShuffleExchangeExec":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
-        if kind == "AdaptiveSparkPlanExec":
-            yield from counts(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            yield from counts(node.plan())
-        for number in range(node.children().size()):
-            yield from counts(node.children().apply(number))
-
-    rows.collect()
-    return max(counts(rows._jdf.queryExecution().executedPlan()), default=0)
-
-
 def quotes(ids, arrived):
     return ids.selectExpr(
         "id AS update_id",

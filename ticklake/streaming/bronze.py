@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import epoch
 from ticklake.operators import records
+from ticklake.operators.key_filter import candidates
 from ticklake.operators.monitoring import LOG_PARTITION, with_pending
+from ticklake.operators.rows import shuffled
 from ticklake.session import side_by_side
 from ticklake.sources import kafka
 from ticklake.sources.file_sizes import evenly_spread
@@ -78,8 +80,8 @@ def replay_dead_letters(lake: Lake) -> int:
         routed = records.route(records.as_records(letters.read()))
         recovered = scratch.hold(routed.where(F.isnull("error")))
         counts = dict(recovered.groupBy("destination").count().collect())
-        for destination in counts:
-            _write(lake, recovered, destination, may_be_replay=True)
+        writes = [partial(_write, lake, recovered, name, may_be_replay=True) for name in counts]
+        side_by_side(lake.spark, writes)
         if counts:
             gone = records.dead_letters(
                 recovered.withColumn("destination", F.lit(records.DEAD_LETTER))
@@ -104,7 +106,8 @@ def _write(lake: Lake, routed: DataFrame, destination: str, may_be_replay: bool)
         position = ["topic", "kafka_partition", "kafka_offset"]
     table.recover()
     if may_be_replay and table.exists():
-        rows = rows.join(table.read_partitions_of(rows, extras=True), position, "left_anti")
+        landed = candidates(table.read_partitions_of(rows, extras=True), rows, position)
+        rows = rows.join(shuffled(landed), position, "left_anti")
     table.append(rows)
 
 
