@@ -20,6 +20,7 @@ from tests.support import (
 from ticklake.jobs import silver
 from ticklake.operators import key_filter, merging
 from ticklake.operators.ticks import QUOTES
+from ticklake.session import session_setting
 from ticklake.sources import file_sizes, tick_index
 from ticklake.sources.table import Table
 
@@ -126,3 +127,33 @@ def test_the_index_adds_up_exact_checksums_without_wide_sums(spark, lake, capsys
     checksum.explain()
     assert "decimal" not in capsys.readouterr().out
     assert values(checksum, "checksum") == [sum(digest for (digest,) in digests)]
+
+
+def test_the_rows_that_a_large_upsert_keeps_are_not_shuffled_by_key(spark, lake, monkeypatch):
+    table, rewrite, shuffles = lake.silver_book_ticker, Table.replace_partitions, []
+
+    def watched_rewrite(target, rows, *arguments):
+        shuffles.append(shuffled_rows(rows))
+        rewrite(target, rows, *arguments)
+
+    land(table, *(quote(it, NOON) for it in [*range(2_000), 0, 1]))
+    monkeypatch.setattr(Table, "replace_partitions", watched_rewrite)
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_ROWS", 0)
+    corrected = [quote(it, NOON, ask=12.0) for it in range(0, 2_000, 100)]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.upsert(frame(spark, table.schema, corrected), QUOTES.keys)
+    # One corrected key was stored twice.
+    assert shuffles == [len(corrected) + 1]
+    assert values(table.read(), "update_id", "best_ask_price") == [
+        (it, 11.0 if it % 100 else 12.0) for it in sorted([*range(2_000), 1])
+    ]
+
+
+@pytest.mark.parametrize("words", [1, 20, 1_000])
+def test_dropping_keys_is_exact_however_full_their_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(key_filter, "_WORDS", words)
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    gone = rows.where("key % 3 = 0 OR key IS NULL").selectExpr("int(key) AS key")
+    kept = key_filter.without_keys(rows, gone, ["key"])
+    assert values(kept, "id") == [it for it in range(2_000) if it % 1_000 % 3]
